@@ -98,6 +98,25 @@ class ForecastSettings:
     clean_weather: bool = True
 
 
+@dataclass(frozen=True)
+class StreamSettings:
+    """How streams run, and how the tables that streams and corrections change are partitioned.
+
+    Attributes:
+        interval: The time between batches, like ``"5 minutes"``. Without it, a stream works off
+            the files that have arrived and then stops.
+        max_files_per_batch: Bounds a batch when a stream has to catch up.
+        period: ``"month"`` or ``"day"``, for tables partitioned by time. A change rewrites whole
+            periods, so large tables should take days. It is fixed once a table exists.
+        buckets: The number of partitions of tables keyed by series or site; likewise fixed.
+    """
+
+    interval: str | None = None
+    max_files_per_batch: int = 1000
+    period: str = "month"
+    buckets: int = 8
+
+
 @dataclass(frozen=True)
 class Settings:
     """A whole run.
@@ -118,6 +137,7 @@ class Settings:
     training: TrainingSettings = TrainingSettings()
     diagnostics: DiagnosticsSettings = DiagnosticsSettings()
     forecast: ForecastSettings = ForecastSettings()
+    streaming: StreamSettings = StreamSettings()
 
 
 def load_settings(spark: SparkSession, path: str, **overrides: Any) -> Settings:

@@ -10,10 +10,11 @@ from meterspark.operators.profiles import SERIES_MEAN, SERIES_STD, is_active
 from meterspark.operators.readings import flag_excluded
 from meterspark.operators.weather_quality import per_site_and_measure
 from meterspark.rules import DEFAULT_RULES, CleaningRules
+from meterspark.settings import StreamSettings
 from meterspark.sources.partitioned import ByHash, ByPeriod, PartitionedTable
 from meterspark.sources.schemas import SERIES
 from meterspark.sources.store import Store
-from meterspark.streaming.feeds import RunningStream, StreamSettings, start_batches
+from meterspark.streaming.feeds import RunningStream, start_batches
 
 SITE_DAY = ["site_id", "meter", "reading_date"]
 

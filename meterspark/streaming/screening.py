@@ -9,10 +9,11 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from meterspark.operators.lookup import with_site
 from meterspark.operators.readings import flag_outliers
 from meterspark.rules import DEFAULT_RULES, METER_TYPES, CleaningRules
+from meterspark.settings import StreamSettings
 from meterspark.sources.partitioned import ByPeriod, PartitionedTable
 from meterspark.sources.schemas import READING_COLUMNS, READINGS
 from meterspark.sources.store import Store
-from meterspark.streaming.feeds import RunningStream, StreamSettings, start_batches
+from meterspark.streaming.feeds import RunningStream, start_batches
 
 INGESTED = StructType([*READINGS, StructField("site_id", LongType())])
 QUARANTINED = StructType([*READINGS, StructField("reason", StringType())])

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterspark.settings import StreamSettings
 from meterspark.sources.partitioned import ByHash, PartitionedTable
 from meterspark.sources.schemas import SERIES
 from meterspark.sources.store import Store
-from meterspark.streaming.feeds import RunningStream, StreamSettings, start_batches
+from meterspark.streaming.feeds import RunningStream, start_batches
 
 MAX_GAP_HOURS = 48
 

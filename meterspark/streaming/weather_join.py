@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterspark.operators.lookup import join_lookup, with_site
+from meterspark.settings import StreamSettings
 from meterspark.sources.partitioned import ByPeriod, PartitionedTable
 from meterspark.sources.schemas import ALL_MEASURES, WEATHER, WEATHER_KEY
 from meterspark.sources.store import Store
-from meterspark.streaming.feeds import RunningStream, StreamSettings, start_batches
+from meterspark.streaming.feeds import RunningStream, start_batches
 
 
 def join_weather(
