@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from meterspark.plans.backtest import backtest
 from meterspark.plans.corrections import correct
 from meterspark.plans.ingestion import ingest_reading_lines
+from meterspark.plans.reporting import log
 from meterspark.plans.run import STAGES, open_folders, run
 from meterspark.session import start_session
 from meterspark.settings import Settings, SettingsError, load_settings
@@ -27,7 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, print its summary, and return the exit code."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("meterspark").setLevel(logging.INFO)
+    log.setLevel(logging.INFO)
     spark = start_session()
     folders = {name: getattr(options, name) for name in ("input_folder", "output_folder")}
     try:
@@ -70,12 +71,29 @@ def _stream(spark: SparkSession, settings: Settings, options: argparse.Namespace
     return stream.result().agg(F.count("*").alias("stored_rows"))
 
 
+def _export(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> DataFrame:
+    """Write a stored table as CSV files, and show its first rows."""
+    _, store = open_folders(spark, settings)
+    rows = store.read(options.table)
+    log.info("the files are in %s", store.write_csv(f"{options.table}_csv", rows))
+    return rows
+
+
+COMMANDS = {
+    "run": _run,
+    "backtest": _backtest,
+    "ingest": _ingest,
+    "correct": _correct,
+    "stream": _stream,
+    "export": _export,
+}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="meterspark", description=__doc__)
     choices = parser.add_subparsers(required=True, metavar="command")
-    jobs = {"run": _run, "backtest": _backtest, "ingest": _ingest, "correct": _correct, "stream": _stream}
     commands = {}
-    for name, job in jobs.items():
+    for name, job in COMMANDS.items():
         command = commands[name] = choices.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.add_argument("settings", help="the JSON settings file")
         command.add_argument("--input-folder", help="in place of the settings file's")
@@ -84,4 +102,5 @@ def _parser() -> argparse.ArgumentParser:
     commands["run"].add_argument("--stages", nargs="+", choices=STAGES)
     commands["backtest"].add_argument("cutoff", help="a date or time, such as 2016-10-01")
     commands["stream"].add_argument("name", choices=STREAMS)
+    commands["export"].add_argument("table", help="such as clean_readings")
     return parser

@@ -27,9 +27,8 @@ def workday_flag(ts: Column | str) -> Column:
     return (F.weekday(ts) < 5).cast("int")
 
 
-def season_code(ts: Column | str) -> Column:
-    """1 in summer, -1 in winter and 0 in the months between."""
-    month = F.month(ts)
+def season_code(month: Column) -> Column:
+    """1 for a summer month, -1 for a winter month and 0 for the months between."""
     return (
         F.when(month.isin(*SUMMER_MONTHS), SUMMER)
         .when(month.isin(*WINTER_MONTHS), WINTER)

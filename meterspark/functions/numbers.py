@@ -32,6 +32,11 @@ def truncate(value: Column) -> Column:
     return F.nanvl(value - value % 1, value)
 
 
+def weighted_mean(value: Column, weight: Column) -> Column:
+    """Aggregate: the mean of the known values, each counted ``weight`` times."""
+    return F.try_divide(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))
+
+
 def weighted_sum(names: Iterable[str], weights: Iterable[float]) -> Column:
     """The dot product of the named columns with fixed weights."""
     terms = (F.col(name) * float(weight) for name, weight in zip(names, weights, strict=True))

@@ -67,7 +67,8 @@ def learning_curve(
     # Only exact copies share a draw. They are interchangeable, so any tie-break is repeatable.
     order = {"_draw": F.xxhash64(*READING_COLUMNS, F.lit(seed)), "_copy": F.monotonically_increasing_id()}
     shuffled = with_position(training_rows(examples).withColumns(order), list(order), "_position")
-    shuffled = materialize(shuffled.drop(*order))
+    # Dealt out by position, the first examples lie in all partitions and not just the first.
+    shuffled = materialize(shuffled.drop(*order).repartition("_position"))
 
     def step(step_no: int, size: int) -> tuple:
         first = shuffled.where(F.col("_position") < size).drop("_position")

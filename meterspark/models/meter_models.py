@@ -57,6 +57,10 @@ class ModelSettings:
             raise ValueError(f"the model inputs must be some of {known}, not {list(self.inputs)}")
 
 
+def stored_as(model_name: str) -> str:
+    return f"models/{model_name}"
+
+
 def with_weather_input(features: DataFrame, weather: WeatherModel) -> DataFrame:
     """Add the weather model's output. If it had nothing to learn from, weather has no effect."""
     return weather.score(features, untrained=_USUAL_LEVEL)
@@ -121,7 +125,7 @@ class MeterModels:
             "preprocessing": self.preprocessing.to_notes(),
             "ceilings": list(self.ceilings.items()),
         }
-        with store.publishing(f"models/{name}", **notes) as version:
+        with store.publishing(stored_as(name), **notes) as version:
             saves = [
                 partial(regressor.save, store.spark, f"{version.path}/meter_{meter}")
                 for meter, regressor in self.regressors.items()
@@ -130,8 +134,9 @@ class MeterModels:
 
     @classmethod
     def load(cls, store: Store, name: str) -> MeterModels:
-        version = store.require(f"models/{name}")
+        version = store.require(stored_as(name))
         estimator, ceilings = version.notes["estimator"], dict(version.notes["ceilings"])
-        loads = [partial(ESTIMATORS[estimator].load, store.spark, f"{version.path}/meter_{meter}") for meter in ceilings]
+        load = ESTIMATORS[estimator].load
+        loads = [partial(load, store.spark, f"{version.path}/meter_{meter}") for meter in ceilings]
         regressors = dict(zip(ceilings, run_together(store.spark, loads)))
         return cls(estimator, Preprocessing.from_notes(version.notes["preprocessing"]), regressors, ceilings)

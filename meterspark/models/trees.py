@@ -30,7 +30,7 @@ class TreeSettings:
 
     min_leaf_rows: int = 100
     max_depth: int = 16
-    max_bins: int = 128
+    max_bins: int = 64
     seed: int = 0
 
 
@@ -45,9 +45,7 @@ class Tree:
         cls, examples: DataFrame, inputs: Sequence[str], label: Column, row_count: int, settings: TreeSettings
     ) -> Tree:
         """Learn ``label`` from all ``row_count`` examples, which have finite inputs."""
-        cores = examples.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, row_count / MIN_ROWS_PER_TASK), row_count / MAX_ROWS_PER_TASK)
-        rows = examples.select(*inputs, label.alias("_label")).repartition(math.ceil(tasks))
+        rows = _in_full_tasks(examples.select(*inputs, label.alias("_label")), row_count)
         learner = DecisionTreeRegressor(
             featuresCol="_features",
             labelCol="_label",
@@ -81,5 +79,12 @@ class Tree:
         return cls(DecisionTreeRegressionModel.read().session(spark).load(path))
 
 
+def _in_full_tasks(rows: DataFrame, row_count: int) -> DataFrame:
+    """Merge partitions that are too small, and shuffle only if there are too few."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = math.ceil(max(min(cores, row_count / MIN_ROWS_PER_TASK), row_count / MAX_ROWS_PER_TASK))
+    return rows.coalesce(tasks) if 2 * rows.rdd.getNumPartitions() > tasks else rows.repartition(tasks)
+
+
 def _vector(inputs: Sequence[str]) -> Column:
     return array_to_vector(F.array(*(F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in inputs)))

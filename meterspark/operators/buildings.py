@@ -49,10 +49,10 @@ def median_year_by_group(usage: DataFrame, combinations: DataFrame, buildings: D
         buildings.dropna(subset="year_built")
         .join(weights, "building_id")
         .join(combinations, "building_id")
-        .groupBy("meter_group", "year_built")
-        .agg(F.count("*").alias("buildings"), F.sum("row_count").alias("row_count"))
+        .groupBy("meter_group", F.col("year_built").alias("value"))
+        .agg(F.count("*").alias("buildings"), F.sum("row_count").alias("times"))
     )
-    medians = exact_quantiles(years, ["meter_group"], "year_built", MEDIAN, weight="row_count")
+    medians = exact_quantiles(years, ["meter_group"], MEDIAN)
     sizes = years.groupBy("meter_group").agg(F.sum("buildings").alias("building_count"))
     return medians.join(sizes, "meter_group").select(
         "meter_group",

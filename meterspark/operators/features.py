@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterspark.functions.calendar import season_code, workday_flag
-from meterspark.operators.lookup import join_lookup, with_site
+from meterspark.functions.numbers import weighted_mean
+from meterspark.operators.lookup import join_lookup, measured, with_site
 from meterspark.operators.profiles import SERIES_MEAN, SERIES_STD, relative_reading
 from meterspark.operators.weather import distinct_weather, with_shifted_hour
 from meterspark.sources.schemas import ALL_MEASURES, READING_COLUMNS, SERIES, WEATHER_KEY
@@ -44,7 +45,7 @@ def with_calendar(facts: DataFrame, buildings: DataFrame, sites: DataFrame) -> D
         F.month("ts").alias("month"),
         F.dayofyear("ts").alias("day_of_year"),
         workday_flag("ts").alias("work"),
-        season_code("ts").alias("summer"),
+        season_code(F.month("ts")).alias("summer"),
     )
 
 
@@ -100,19 +101,28 @@ def daily_weather_profile(
 
     The means run over readings, so an hour with more readings weighs more.
     """
-    series = materialize(with_site(statistics.select(*SERIES, SERIES_MEAN), buildings, "inner"))
-    relative = join_lookup(readings, series, SERIES, "inner").select(
-        *WEATHER_KEY, "meter", relative_reading()
+    series = measured(with_site(statistics.select(*SERIES, SERIES_MEAN), buildings, "inner"))
+    hourly = (
+        join_lookup(readings, series, SERIES, "inner")
+        .groupBy(*WEATHER_KEY, "meter")
+        .agg(
+            F.count("*").alias("rows"),
+            F.count(relative_reading()).alias("relative_rows"),
+            F.sum(relative_reading()).alias("relative_total"),
+        )
     )
-    means = [F.avg(name).alias(name) for name in ["relative_reading", *WEATHER_FEATURES]]
     return (
-        join_lookup(relative, weather.select(*WEATHER_KEY, *WEATHER_FEATURES), WEATHER_KEY)
+        join_lookup(hourly, weather.select(*WEATHER_KEY, *WEATHER_FEATURES), WEATHER_KEY)
         .groupBy("site_id", "meter", F.dayofyear("ts").alias("day_of_year"))
-        .agg(F.count("*").alias("reading_count"), *means)
+        .agg(
+            F.sum("rows").alias("reading_count"),
+            F.try_divide(F.sum("relative_total"), F.sum("relative_rows")).alias("relative_reading"),
+            *(weighted_mean(F.col(name), F.col("rows")).alias(name) for name in WEATHER_FEATURES),
+        )
     )
 
 
 def with_site_median(facts: DataFrame, buildings: DataFrame, site_medians: DataFrame) -> DataFrame:
     """Add the ``site_id`` and the ``site_median`` of each row's site and meter type."""
-    joined = join_lookup(with_site(facts, buildings), site_medians, ["site_id", "meter"])
+    joined = join_lookup(with_site(facts, buildings), measured(site_medians), ["site_id", "meter"])
     return joined.select(*facts.columns, "site_id", "site_median")

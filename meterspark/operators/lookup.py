@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterspark.sources.scratch import materialize
+from meterspark.sources.sizes import fits_broadcast
+
 
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
@@ -27,10 +30,12 @@ def join_lookup(
     return routed_facts.join(routed_lookup, [*keys, "_route"], how).drop("_route")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+def measured(lookup: DataFrame) -> DataFrame:
+    """Write out a lookup whose size Spark overestimates, as it does after filters and joins.
+
+    Its true size then decides whether it is broadcast, which can spare the facts a shuffle.
+    """
+    return lookup if fits_broadcast(lookup) else materialize(lookup)
 
 
 def with_site(facts: DataFrame, buildings: DataFrame, how: str = "left") -> DataFrame:

@@ -33,7 +33,7 @@ def with_total_before(
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 0 by the unique ``order``, without gathering them in one task."""
-    return with_total_before(rows, [], order, F.lit(1), name)
+    return with_total_before(rows.withColumn("_all", F.lit(0)), ["_all"], order, F.lit(1), name).drop("_all")
 
 
 def first_per_group(

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterspark.functions.calendar import BETWEEN_SEASONS, SUMMER, WINTER, season_code
-from meterspark.operators.lookup import join_lookup, with_site
+from meterspark.operators.lookup import join_lookup, measured, with_site
+from meterspark.operators.packing import packed_quantiles, packs_above
 from meterspark.operators.quantiles import MEDIAN, exact_quantiles, value_counts
 from meterspark.rules import DEFAULT_RULES, ELECTRICITY, CleaningRules
 from meterspark.sources.schemas import SERIES
@@ -33,9 +34,12 @@ def series_mean_std(readings: DataFrame) -> DataFrame:
     )
 
 
-def series_statistics(readings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """:func:`series_mean_std` with the median of the active readings, 0 if there are none."""
-    medians = exact_quantiles(readings.where(is_active(rules)), SERIES, "meter_reading", MEDIAN)
+def series_statistics(readings: DataFrame, packs: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """:func:`series_mean_std` with the median of the active readings, 0 if there are none.
+
+    ``packs`` holds the same readings, packed.
+    """
+    medians = packed_quantiles(packs_above(packs, rules.active_above), [], MEDIAN)
     moments = series_mean_std(readings)
     return moments.join(medians, SERIES, "left").select(
         *moments.columns, F.coalesce("median", F.lit(0.0)).alias("median_non_zero")
@@ -51,32 +55,31 @@ def meter_usage(readings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
     )
 
 
-def seasonal_median(readings: DataFrame) -> DataFrame:
+def seasonal_median(packs: DataFrame) -> DataFrame:
     """The median of each series per season, whose code is in the column ``summer``."""
-    keys = [*SERIES, "summer"]
-    by_season = readings.withColumn("summer", season_code("ts"))
-    medians = exact_quantiles(by_season, keys, "meter_reading", {"median_reading": 0.5})
+    by_season = packs.withColumn("summer", season_code(F.col("month")))
+    medians = packed_quantiles(by_season, ["summer"], {"median_reading": 0.5})
     return medians.withColumnRenamed("value_count", "reading_count")
 
 
-def airco_flag(readings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Flag each metered building whose median electricity use is much higher in summer.
+def airco_flag(packs: DataFrame, usage: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Flag the buildings of the ``usage`` table whose electricity use is much higher in summer.
 
-    A building without electricity readings in both seasons gets 0.
+    Medians are compared. A building without electricity readings in both seasons gets 0.
     """
-    in_season = (F.col("meter") == ELECTRICITY) & (season_code("ts") != BETWEEN_SEASONS)
+    in_season = (F.col("meter") == ELECTRICITY) & (season_code(F.col("month")) != BETWEEN_SEASONS)
 
     def median_in(season: int) -> Column:
         return F.max(F.when(F.col("summer") == season, F.col("median_reading")))
 
     medians = (
-        seasonal_median(readings.where(in_season))
+        seasonal_median(packs.where(in_season))
         .groupBy("building_id")
         .agg(median_in(SUMMER).alias("summer_median"), median_in(WINTER).alias("winter_median"))
     )
     cooled = F.col("summer_median") > F.col("winter_median") * rules.airco_ratio
     return (
-        readings.select("building_id")
+        usage.select("building_id")
         .distinct()
         .join(medians, "building_id", "left")
         .withColumn("airco", F.when(cooled, 1).otherwise(0))
@@ -87,8 +90,7 @@ def site_median(readings: DataFrame, buildings: DataFrame) -> DataFrame:
     """The exact median reading per site and meter type. Unknown buildings don't count."""
     keys = ["site_id", "meter"]
     counts = value_counts(with_site(readings, buildings, "inner"), keys, "meter_reading")
-    medians = exact_quantiles(counts, keys, "meter_reading", {"site_median": 0.5}, weight="times")
-    return medians.drop("value_count")
+    return exact_quantiles(counts, keys, {"site_median": 0.5}).drop("value_count")
 
 
 def relative_reading() -> Column:
@@ -98,5 +100,5 @@ def relative_reading() -> Column:
 
 def with_relative_reading(readings: DataFrame, statistics: DataFrame) -> DataFrame:
     """Add :func:`relative_reading`; it is null too for a series without statistics."""
-    means = statistics.select(*SERIES, SERIES_MEAN)
+    means = measured(statistics.select(*SERIES, SERIES_MEAN))
     return join_lookup(readings, means, SERIES).select(*readings.columns, relative_reading())

@@ -8,11 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterspark.operators.lookup import join_lookup, with_site
+from meterspark.operators.lookup import join_lookup, measured, with_site
 from meterspark.operators.readings import REASONS
 from meterspark.rules import METER_TYPES
 from meterspark.sources.schemas import READING_COLUMNS, READING_KEY, SERIES, WEATHER_KEY
-from meterspark.sources.scratch import materialize
 
 
 def missing_value_report(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -84,7 +83,7 @@ def request_coverage(
     requests: DataFrame, buildings: DataFrame, statistics: DataFrame, weather: DataFrame
 ) -> DataFrame:
     """Count requests and their buildings by the first thing they lack for a forecast."""
-    histories = statistics.select(*SERIES, "reading_count")
+    histories = measured(statistics.select(*SERIES, "reading_count"))
     observed = weather.select(WEATHER_KEY).distinct().withColumn("has_weather", F.lit(True))
     status = (
         F.when(~F.col("meter").isin(*METER_TYPES), "unknown_meter")

@@ -1,4 +1,8 @@
-"""Exact, linearly interpolated quantiles for groups of any size."""
+"""Exact quantiles for groups of any size.
+
+Quantile p of n sorted values lies at position ``p * (n - 1)``, counted from 0 and linearly
+interpolated.
+"""
 
 from __future__ import annotations
 
@@ -14,94 +18,49 @@ from meterspark.sources.scratch import materialize
 MEDIAN = {"median": 0.5}
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# The most rows of one group that a task sorts in memory.
-MAX_GROUP_ROWS = 200_000
+# The most values of one group that a task holds in memory.
+MAX_GROUP_VALUES = 200_000
+
+
+def value_counts(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """A scratch table of how many ``times`` each known ``value`` of a column occurs in each group.
+
+    Measurements repeat, so for large groups this is far smaller than the rows.
+    """
+    known = rows.dropna(subset=column).select(*keys, F.col(column).cast("double").alias("value"))
+    return materialize(known.groupBy(*keys, "value").agg(F.count("*").alias("times")))
 
 
 def exact_quantiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    quantiles: Mapping[str, float],
-    weight: str | None = None,
-    max_group_rows: int = MAX_GROUP_ROWS,
+    counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float], max_group_values: int = MAX_GROUP_VALUES
 ) -> DataFrame:
-    """One row per group with a known value: its keys, ``value_count`` and the named quantiles.
-
-    Quantile p lies at position ``p * (n - 1)`` of the n sorted values. A row counts ``weight``
-    times, if that is given.
+    """One row per group of :func:`value_counts`: its keys, ``value_count`` and the quantiles.
 
-    Groups are counted first. Those of up to ``max_group_rows`` rows are sorted within a task.
-    Larger ones are sorted across the cluster, and only the values at the wanted positions are
-    brought together. Both ways give the same numbers.
+    A group of up to ``max_group_values`` rows is sorted within a task. A larger one is sorted
+    across the cluster, and only its values at the wanted positions are brought together.
     """
     keys = list(keys)
-    values = rows.where(F.col(value).isNotNull()).select(
-        *keys,
-        F.col(value).cast("double").alias("_value"),
-        (F.col(weight) if weight else F.lit(1)).cast("long").alias("_times"),
-    )
-    in_task = _weighted_in_task if weight else _sorted_in_task
-    large = materialize(
-        values.groupBy(keys)
-        .agg(F.count("*").alias("_rows"), F.sum("_times").alias("value_count"))
-        .where(F.col("_rows") > max_group_rows)
+    large = (
+        counts.groupBy(keys)
+        .agg(F.count("*").alias("_rows"), F.sum("times").alias("value_count"))
+        .where(F.col("_rows") > max_group_values)
         .drop("_rows")
     )
     if large.isEmpty():
-        return in_task(values, keys, quantiles)
-    small = in_task(join_lookup(values, large, keys, "left_anti"), keys, quantiles)
-    return small.unionByName(_across_tasks(values, large, keys, quantiles))
-
-
-def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """A scratch table of how many ``times`` each known value occurs in each group.
-
-    Measurements repeat, so for a few huge groups this is far smaller than the rows.
-    """
-    known = rows.where(F.col(value).isNotNull())
-    return materialize(known.groupBy(*keys, value).agg(F.count("*").alias("times")))
+        return _within_tasks(counts, keys, quantiles)
+    large = materialize(large)
+    small = _within_tasks(join_lookup(counts, large, keys, "left_anti"), keys, quantiles)
+    return small.unionByName(_across_tasks(join_lookup(counts, large, keys, "inner"), keys, quantiles))
 
 
 def column_medians(rows: DataFrame, names: Sequence[str]) -> dict[str, float]:
     """The exact median of each named column that has a value, from one pass over the rows."""
     counts = value_counts(rows.unpivot([], list(names), "name", "value"), ["name"], "value")
-    medians = exact_quantiles(counts, ["name"], "value", MEDIAN, weight="times")
-    return {row["name"]: row["median"] for row in medians.collect()}
+    return {row["name"]: row["median"] for row in exact_quantiles(counts, ["name"], MEDIAN).collect()}
 
 
-def _sorted_in_task(values: DataFrame, keys: list[str], quantiles: Mapping[str, float]) -> DataFrame:
-    groups = values.groupBy(keys).agg(
-        F.count("*").alias("value_count"), F.sort_array(F.collect_list("_value")).alias("_sorted")
-    )
-    columns = _interpolated(quantiles, lambda place: F.get("_sorted", place.cast("int")))
-    return groups.select(*keys, "value_count", *columns)
-
-
-def _weighted_in_task(values: DataFrame, keys: list[str], quantiles: Mapping[str, float]) -> DataFrame:
-    found = F.percentile("_value", list(quantiles.values()), F.col("_times"))
-    columns = [found[index].alias(name) for index, name in enumerate(quantiles)]
-    return values.groupBy(keys).agg(F.sum("_times").alias("value_count"), *columns)
-
-
-def _across_tasks(
-    values: DataFrame, sizes: DataFrame, keys: list[str], quantiles: Mapping[str, float]
-) -> DataFrame:
-    counts = (
-        join_lookup(values, sizes, keys, "inner")
-        .groupBy(*keys, "value_count", "_value")
-        .agg(F.sum("_times").alias("_times"))
-    )
-    placed = with_total_before(counts, keys, ["_value"], F.col("_times"), "_first_place")
-    columns = _interpolated(
-        quantiles, lambda place: F.max(F.when(F.col("_first_place") <= place, F.col("_value")))
-    )
-    return placed.groupBy(*keys, "value_count").agg(*columns)
-
-
-def _interpolated(
-    quantiles: Mapping[str, float], value_at: Callable[[Column], Column]
-) -> list[Column]:
+def interpolated(quantiles: Mapping[str, float], value_at: Callable[[Column], Column]) -> list[Column]:
+    """The quantiles of ``value_count`` values, given a way to get the value at a whole position."""
     columns = []
     for name, share in quantiles.items():
         place = (F.col("value_count") - 1) * float(share)
@@ -110,3 +69,16 @@ def _interpolated(
         between = (after - place) * low + (place - before) * high
         columns.append(F.when(low == high, low).otherwise(between).alias(name))
     return columns
+
+
+def _within_tasks(counts: DataFrame, keys: list[str], quantiles: Mapping[str, float]) -> DataFrame:
+    found = F.percentile("value", list(quantiles.values()), F.col("times"))
+    columns = [found[index].alias(name) for index, name in enumerate(quantiles)]
+    return counts.groupBy(keys).agg(F.sum("times").alias("value_count"), *columns)
+
+
+def _across_tasks(counts: DataFrame, keys: list[str], quantiles: Mapping[str, float]) -> DataFrame:
+    distinct = counts.groupBy(*keys, "value_count", "value").agg(F.sum("times").alias("times"))
+    placed = with_total_before(distinct, keys, ["value"], F.col("times"), "first_place")
+    columns = interpolated(quantiles, lambda place: F.max(F.when(F.col("first_place") <= place, F.col("value"))))
+    return placed.groupBy(*keys, "value_count").agg(*columns)

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterspark.functions.numbers import truncate
-from meterspark.operators.lookup import join_lookup
-from meterspark.operators.quantiles import QUARTILES, exact_quantiles
+from meterspark.operators.lookup import join_lookup, measured
+from meterspark.operators.packing import packed_quantiles
+from meterspark.operators.quantiles import QUARTILES
 from meterspark.rules import DEFAULT_RULES, CleaningRules, ExcludedPeriod
 from meterspark.sources.schemas import READING_COLUMNS, READING_KEY, SERIES_MONTH
 
@@ -21,7 +22,7 @@ REASONS = ("missing", "excluded", "low", "high", "kept")
 def flag_excluded(
     readings: DataFrame, buildings: DataFrame, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Add ``excluded``: whether the reading lies in a known bad period.
+    """Add ``excluded``: whether a reading, or a month's pack of them, lies in a known bad period.
 
     Only the buildings of sites that a period names are looked up. An unknown building has no
     site, so periods of whole sites spare it.
@@ -30,8 +31,9 @@ def flag_excluded(
     affected = buildings.where(F.col("site_id").isin(named_sites)).select(
         "building_id", F.col("site_id").alias("_named_site")
     )
-    excluded = reduce(operator.or_, map(_in_period, rules.excluded_periods), F.lit(False))
-    return join_lookup(readings, affected, ["building_id"]).select(
+    month = F.month("ts") if "ts" in readings.columns else F.col("month")
+    excluded = reduce(operator.or_, (_in_period(period, month) for period in rules.excluded_periods), F.lit(False))
+    return join_lookup(readings, measured(affected), ["building_id"]).select(
         *readings.columns, excluded.alias("excluded")
     )
 
@@ -50,10 +52,9 @@ def trusted_readings(
     return exclude_periods(readings.dropna(subset="meter_reading"), buildings, rules)
 
 
-def monthly_median_iqr(readings: DataFrame) -> DataFrame:
+def monthly_median_iqr(packs: DataFrame) -> DataFrame:
     """The median and interquartile range of each series per month of the year, years pooled."""
-    by_month = readings.withColumn("month", F.month("ts"))
-    return exact_quantiles(by_month, SERIES_MONTH, "meter_reading", QUARTILES).select(
+    return packed_quantiles(packs, ["month"], QUARTILES).select(
         *SERIES_MONTH,
         F.col("value_count").alias("reading_count"),
         "median",
@@ -82,7 +83,7 @@ def flag_outliers(
     by_month = readings.withColumn("month", F.month("ts"))
     reading = F.col("meter_reading")
     side = F.when(reading < F.col("lower_bound"), "low").when(reading > F.col("upper_bound"), "high")
-    return join_lookup(by_month, outlier_bounds(monthly, rules), SERIES_MONTH).select(
+    return join_lookup(by_month, measured(outlier_bounds(monthly, rules)), SERIES_MONTH).select(
         *readings.columns, "lower_bound", "upper_bound", side.alias("side")
     )
 
@@ -95,6 +96,13 @@ def remove_outliers(
     return flagged.where(F.col("side").isNull()).select(readings.columns)
 
 
+def clean_readings(
+    readings: DataFrame, buildings: DataFrame, monthly: DataFrame, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """Drop missing readings, bad periods and outliers. Repeated rows stay."""
+    return remove_outliers(trusted_readings(readings, buildings, rules), monthly, rules)
+
+
 def judge_readings(
     readings: DataFrame,
     buildings: DataFrame,
@@ -123,8 +131,8 @@ def raw_vs_cleaned(judged: DataFrame) -> DataFrame:
     )
 
 
-def _in_period(period: ExcludedPeriod) -> Column:
-    matches = F.month("ts").between(period.first_month, period.last_month)
+def _in_period(period: ExcludedPeriod, month: Column) -> Column:
+    matches = month.between(period.first_month, period.last_month)
     if period.site_id is not None:
         matches = F.col("_named_site").eqNullSafe(period.site_id) & matches
     if period.building_ids:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterspark.operators.lookup import join_lookup
+from meterspark.operators.lookup import join_lookup, measured
 from meterspark.operators.weather import (
     among_peers,
     append_gap_rows,
@@ -44,7 +44,7 @@ def weather_fill_sources(weather: DataFrame, gaps: DataFrame, sites: DataFrame)
             F.count_if(since.isNull()).alias("fallback_count"),
         ]
 
-    return per_site_and_measure(join_lookup(flags, materialize(first_known), ["site_id"]), counts)
+    return per_site_and_measure(join_lookup(flags, measured(first_known), ["site_id"]), counts)
 
 
 def peer_imputation_error(weather: DataFrame, sites: DataFrame) -> DataFrame:

@@ -13,10 +13,12 @@ from meterspark.functions.calendar import wall_clock
 from meterspark.models import weather_model
 from meterspark.models.weather_model import WeatherModel
 from meterspark.operators import buildings, features, profiles, readings, weather
+from meterspark.operators.packing import pack_readings
 from meterspark.plans.reporting import log, summarise_tables
-from meterspark.session import run_together
+from meterspark.session import Once, run_together
 from meterspark.settings import CleaningSettings
 from meterspark.sources.inputs import Inputs
+from meterspark.sources.sizes import spread_over_cores
 from meterspark.sources.store import Store
 
 RAW_TABLES = ("readings", "buildings", "weather_train", "sites")
@@ -70,6 +72,7 @@ class Cleaning:
         self.settings = settings
         self.rules = settings.rules
         self.run_key = run_key
+        self._once = Once()
 
     def everything(self) -> None:
         """All parts. The weather model is fitted while the parts it doesn't need still run."""
@@ -84,42 +87,53 @@ class Cleaning:
     def together(self, *parts: Callable[[], object]) -> list:
         return run_together(self.store.spark, parts)
 
-    def monthly_median_iqr(self) -> DataFrame:
-        return self._table("monthly_median_iqr", readings.monthly_median_iqr, self._trusted_readings())
+    def meter_usage(self) -> DataFrame:
+        return self._table("meter_usage", lambda: profiles.meter_usage(self._readings(), self.rules))
 
-    def clean_readings(self) -> DataFrame:
-        monthly = self.monthly_median_iqr()
-        return self._table("clean_readings", readings.remove_outliers, self._trusted_readings(), monthly, self.rules)
+    def airco_flag(self) -> DataFrame:
+        return self._table("airco_flag", lambda: profiles.airco_flag(self._packs(), self.meter_usage(), self.rules))
 
     def series_statistics(self) -> DataFrame:
-        return self._table("series_statistics", profiles.series_statistics, self._trusted_readings(), self.rules)
+        def build() -> DataFrame:
+            trusted = map(self._outside_bad_periods, [self._readings(), self._packs()])
+            return profiles.series_statistics(*trusted, self.rules)
 
-    def meter_usage(self) -> DataFrame:
-        return self._table("meter_usage", profiles.meter_usage, self._raw_readings(), self.rules)
+        return self._table("series_statistics", build)
 
-    def airco_flag(self) -> DataFrame:
-        return self._table("airco_flag", profiles.airco_flag, self._raw_readings(), self.rules)
+    def monthly_median_iqr(self) -> DataFrame:
+        def build() -> DataFrame:
+            return readings.monthly_median_iqr(self._outside_bad_periods(self._packs()))
+
+        return self._table("monthly_median_iqr", build)
+
+    def clean_readings(self) -> DataFrame:
+        sources = (spread_over_cores(self._readings()), self.inputs["buildings"], self.monthly_median_iqr())
+        return self._table("clean_readings", lambda: readings.clean_readings(*sources, self.rules))
 
     def clean_buildings(self) -> DataFrame:
-        raw, usage = self.inputs["buildings"], self.meter_usage()
-        combinations = self._table("meter_combinations", buildings.meter_combinations, usage)
-        years, dictionary = self.together(
-            lambda: self._table("median_year_by_group", buildings.median_year_by_group, usage, combinations, raw),
-            lambda: self._table("use_dictionary", buildings.use_dictionary, raw),
+        raw = self.inputs["buildings"]
+
+        def typical_years() -> tuple[DataFrame, DataFrame]:
+            usage = self.meter_usage()
+            groups = self._table("meter_combinations", lambda: buildings.meter_combinations(usage))
+            years = self._table("median_year_by_group", lambda: buildings.median_year_by_group(usage, groups, raw))
+            return groups, years
+
+        years, uses = self.together(
+            typical_years, lambda: self._table("use_dictionary", lambda: buildings.use_dictionary(raw))
         )
-        return self._table("clean_buildings", buildings.clean_buildings, raw, combinations, years, dictionary)
+        return self._table("clean_buildings", lambda: buildings.clean_buildings(raw, *years, uses))
 
     def clean_weather(self) -> DataFrame:
         """Weather is completed for all readings, also those past ``history_end``."""
-        inputs = self.inputs
-        raw = inputs["weather_train"]
-        gaps = self._table("weather_gaps", weather.weather_gaps, inputs["readings"], inputs["buildings"], raw)
-        return self._table("clean_weather", weather.clean_weather, raw, gaps, inputs["sites"])
+        inputs, raw = self.inputs, self.inputs["weather_train"]
+        gaps = self._table("weather_gaps", lambda: weather.weather_gaps(inputs["readings"], inputs["buildings"], raw))
+        return self._table("clean_weather", lambda: weather.clean_weather(raw, gaps, inputs["sites"]))
 
     def daily_weather_profile(self) -> DataFrame:
         cleaned, statistics, hourly = self.together(self.clean_readings, self.series_statistics, self.clean_weather)
         sources = (cleaned, self.inputs["buildings"], statistics, hourly)
-        return self._table("daily_weather_profile", features.daily_weather_profile, *sources)
+        return self._table("daily_weather_profile", lambda: features.daily_weather_profile(*sources))
 
     def weather_model(self) -> None:
         profile = self.daily_weather_profile()
@@ -127,20 +141,26 @@ class Cleaning:
             WeatherModel.fit(profile, self.settings.weather_tree).save(self.store, run_key=self.run_key)
             log.info("stored the weather model")
 
-    def _raw_readings(self) -> DataFrame:
+    def _readings(self) -> DataFrame:
         rows, end = self.inputs["readings"], self.settings.history_end
         return rows if end is None else rows.where(F.col("ts") < wall_clock(end))
 
-    def _trusted_readings(self) -> DataFrame:
-        return readings.trusted_readings(self._raw_readings(), self.inputs["buildings"], self.rules)
+    def _packs(self) -> DataFrame:
+        return self._once("packs", lambda: pack_readings(self._readings(), self.meter_usage()))
+
+    def _outside_bad_periods(self, rows: DataFrame) -> DataFrame:
+        return readings.exclude_periods(rows, self.inputs["buildings"], self.rules)
+
+    def _table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        def read_or_write() -> DataFrame:
+            if self._is_ready(name):
+                log.info("reusing %s", name)
+                return self.store.read(name)
+            stored = self.store.write(name, build(), run_key=self.run_key)
+            log.info("stored %s", name)
+            return stored
 
-    def _table(self, name: str, operator: Callable[..., DataFrame], *arguments: object) -> DataFrame:
-        if self._is_ready(name):
-            log.info("reusing %s", name)
-            return self.store.read(name)
-        stored = self.store.write(name, operator(*arguments), run_key=self.run_key)
-        log.info("stored %s", name)
-        return stored
+        return self._once(name, read_or_write)
 
     def _is_ready(self, name: str) -> bool:
         if self.settings.reuse_supporting and name not in (*CLEANED_TABLES, "use_dictionary"):

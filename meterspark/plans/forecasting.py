@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterspark.models.meter_models import MeterModels, with_weather_input
+from meterspark.models.meter_models import MeterModels, stored_as, with_weather_input
 from meterspark.models.weather_model import WeatherModel
 from meterspark.operators.features import attach_features
 from meterspark.operators.quality import missing_value_report
@@ -76,6 +76,7 @@ def forecast(
     model_name: str = TrainingSettings.model_name,
 ) -> DataFrame:
     """Store a ``meter_reading`` for every request's ``row_id``, as a table and as CSV."""
+    store.require(stored_as(model_name))
     if settings.clean_weather:
         prepare_forecast_weather(inputs, store)
     scored = Forecaster.load(store, model_name).score(inputs["requests"])

@@ -48,7 +48,7 @@ def prepare_examples(store: Store, settings: TrainingSettings = TrainingSettings
     if WEATHER_INPUT in settings.model.inputs:
         examples = with_weather_input(examples, WeatherModel.load(store))
     examples = with_subset(examples, settings.hold_out).select(*READING_COLUMNS, "subset", *settings.model.inputs)
-    return store.write(f"{settings.model_name}_examples", examples)
+    return store.write(f"{settings.model_name}_examples", examples, partition_by=["meter"])
 
 
 def feature_sample(examples: DataFrame, inputs: tuple[str, ...]) -> DataFrame:

@@ -82,7 +82,7 @@ def site_median(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_median_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request with the median reading of its site and meter type."""
     inputs = Inputs(spark, data_dir)
-    medians = materialize(profiles.site_median(inputs["readings"], inputs["buildings"]))
+    medians = profiles.site_median(inputs["readings"], inputs["buildings"])
     requests = features.with_site_median(inputs["requests"], inputs["buildings"], medians)
     return requests.select("row_id", "site_id", "meter", "site_median")
 

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterspark.operators import flatlines, profiles, readings
 from meterspark.operators.corrections import apply_corrections, current_readings, open_ledger
+from meterspark.operators.packing import pack_readings
 from meterspark.plans.corrections import CorrectedReadings, MonthlyStatistics
 from meterspark.plans.ingestion import export_readings, ingest_reading_lines
 from meterspark.queries.workspace import judged_readings, monthly_statistics, new_cleaning, trusted
+from meterspark.rules import ELECTRICITY
 from meterspark.session import run_together
 from meterspark.sources.inputs import Inputs
 from meterspark.sources.scratch import materialize
@@ -34,7 +36,7 @@ def exclude_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_median_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and interquartile range of each series and month, which set outlier bounds."""
-    return readings.monthly_median_iqr(trusted(Inputs(spark, data_dir)))
+    return monthly_statistics(Inputs(spark, data_dir))
 
 
 def remove_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +64,7 @@ def series_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def relative_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its size as a multiple of its series' mean."""
     inputs = Inputs(spark, data_dir)
-    means = materialize(profiles.series_mean_std(trusted(inputs)))
-    return profiles.with_relative_reading(inputs["readings"], means)
+    return profiles.with_relative_reading(inputs["readings"], profiles.series_mean_std(trusted(inputs)))
 
 
 def meter_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,12 +74,14 @@ def meter_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median of each series in summer, in winter and in the months between."""
-    return profiles.seasonal_median(Inputs(spark, data_dir)["readings"])
+    return profiles.seasonal_median(pack_readings(Inputs(spark, data_dir)["readings"]))
 
 
 def airco_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which buildings use much more electricity in summer than in winter."""
-    return profiles.airco_flag(Inputs(spark, data_dir)["readings"])
+    raw = Inputs(spark, data_dir)["readings"]
+    usage = materialize(profiles.meter_usage(raw))
+    return profiles.airco_flag(pack_readings(raw.where(raw["meter"] == ELECTRICITY), usage), usage)
 
 
 def flatline_periods(spark: SparkSession, data_dir: str) -> DataFrame:

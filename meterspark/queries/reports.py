@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterspark.models import load_shapes
-from meterspark.operators import energy, quality
+from meterspark.operators import energy, quality, rule_discovery
 from meterspark.operators.profiles import series_mean_std
 from meterspark.queries.workspace import judged_readings, kept_readings, trusted
 from meterspark.sources.inputs import Inputs
-from meterspark.sources.scratch import materialize
 
 
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,10 +34,22 @@ def cleaning_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many requests lack a model, a building, a history or observed weather."""
     inputs = Inputs(spark, data_dir)
-    statistics = materialize(series_mean_std(trusted(inputs)))
+    statistics = series_mean_std(trusted(inputs))
     return quality.request_coverage(inputs["requests"], inputs["buildings"], statistics, inputs["weather_test"])
 
 
+def dormant_site_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months in which most of a site's meters of one type fall silent."""
+    inputs = Inputs(spark, data_dir)
+    return rule_discovery.dormant_site_months(inputs["readings"], inputs["buildings"])
+
+
+def estimate_hour_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hour offset that each site's daily temperature cycle suggests, beside the one set."""
+    inputs = Inputs(spark, data_dir)
+    return rule_discovery.estimate_hour_offsets(inputs["weather_train"], inputs["sites"])
+
+
 def site_monthly_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The energy that each site used per meter type and month, after cleaning."""
     inputs = Inputs(spark, data_dir)

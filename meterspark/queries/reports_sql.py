@@ -67,6 +67,31 @@ LEFT JOIN (SELECT site_id, ts, count(*) AS copies FROM weather_test GROUP BY ALL
 GROUP BY ALL
 """
 
+DORMANT_SITE_MONTHS = f"""
+SELECT site_id, meter, month, count(*) AS series_count, avg(share) AS active_share,
+       max(avg(share)) OVER (PARTITION BY site_id, meter) AS best_share
+FROM (SELECT site_id, building_id, meter, month(ts)::INT AS month,
+             count(*) FILTER (meter_reading > 1) / count(*) AS share
+      FROM ({READINGS}) JOIN buildings USING (building_id)
+      WHERE meter_reading IS NOT NULL GROUP BY ALL)
+GROUP BY site_id, meter, month QUALIFY active_share < best_share / 2
+"""
+
+ESTIMATE_HOUR_OFFSETS = f"""
+WITH swings AS (
+  SELECT site_id, ts, air_temperature - avg(air_temperature) OVER whole_day AS swing,
+         count(*) OVER whole_day AS n, hour(ts) * pi() / 12 AS angle
+  FROM ({TEMPERATURES}) WINDOW whole_day AS (PARTITION BY site_id, ts::DATE)
+  QUALIFY count(DISTINCT hour(ts)) OVER whole_day >= 20
+      AND count(DISTINCT air_temperature) OVER whole_day > 1
+)
+SELECT site_id, count(DISTINCT ts::DATE) AS day_count,
+       (atan2(sum(swing * sin(angle) / n), sum(swing * cos(angle) / n)) * 12 / pi() + 24) % 24
+         AS peak_hour,
+       (round(15 - peak_hour)::INT + 36) % 24 - 12 AS estimated_offset, hour_offset
+FROM swings LEFT JOIN sites USING (site_id) GROUP BY site_id, hour_offset
+"""
+
 SITE_MONTHLY_ENERGY = f"""
 SELECT site_id, meter, month, count(*) AS reading_count, sum(meter_reading) AS total_reading,
        avg(meter_reading) AS mean_reading

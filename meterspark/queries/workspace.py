@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterspark.operators.readings import judge_readings, monthly_median_iqr, remove_outliers, trusted_readings
+from meterspark.operators import readings
+from meterspark.operators.packing import pack_readings
 from meterspark.plans.cleaning import Cleaning
 from meterspark.plans.forecasting import prepare_forecast_weather
 from meterspark.plans.training import train
 from meterspark.session import run_together
 from meterspark.sources.inputs import Inputs
-from meterspark.sources.scratch import materialize
 from meterspark.sources.store import Store
 
 
@@ -43,18 +43,20 @@ def trained_store(inputs: Inputs) -> Store:
 
 def trusted(inputs: Inputs) -> DataFrame:
     """The readings with a value, outside bad periods."""
-    return trusted_readings(inputs["readings"], inputs["buildings"])
+    return readings.trusted_readings(inputs["readings"], inputs["buildings"])
 
 
 def monthly_statistics(inputs: Inputs) -> DataFrame:
-    return materialize(monthly_median_iqr(trusted(inputs)))
+    """The monthly median and interquartile range of the :func:`trusted` readings."""
+    packs = pack_readings(inputs["readings"])
+    return readings.monthly_median_iqr(readings.exclude_periods(packs, inputs["buildings"]))
 
 
 def kept_readings(inputs: Inputs) -> DataFrame:
     """The cleaned readings, for queries that read them once and needn't store them."""
-    return remove_outliers(trusted(inputs), monthly_statistics(inputs))
+    return readings.clean_readings(inputs["readings"], inputs["buildings"], monthly_statistics(inputs))
 
 
 def judged_readings(inputs: Inputs) -> DataFrame:
     """Every raw reading with the reason why cleaning keeps or removes it."""
-    return judge_readings(inputs["readings"], inputs["buildings"], monthly_statistics(inputs))
+    return readings.judge_readings(inputs["readings"], inputs["buildings"], monthly_statistics(inputs))

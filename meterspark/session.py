@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from threading import Lock
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -17,7 +18,13 @@ SESSION_DEFAULTS = {
     # Large joins rely on adaptive execution to split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Where a shuffled lookup turns out to be small per partition, hash it and don't sort the facts.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Meter data packs a million rows into 4 MB, Spark's default for the smallest input split.
+    "spark.sql.files.openCostInBytes": "1m",
+    # A run has several hundred distinct stages, many of which recur; by default 100 stay compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -37,3 +44,17 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]
+
+
+class Once:
+    """Results by name, each computed only once however many concurrent jobs ask for it."""
+
+    def __init__(self) -> None:
+        self._locks: dict[str, Lock] = {}
+        self._results: dict[str, Any] = {}
+
+    def __call__(self, name: str, compute: Callable[[], T]) -> T:
+        with self._locks.setdefault(name, Lock()):
+            if name not in self._results:
+                self._results[name] = compute()
+            return self._results[name]

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from meterspark.sources.files import MissingInputError, SharedPath
 
 # A file whose text may hold line breaks is read by one task, so files are kept moderate.
 MAX_ROWS_PER_FILE = 2_000_000
 
+# How other tools spell a missing number, besides an empty field and NaN in any case.
+_NO_NUMBER = ("", "NA", "N/A", "NULL", "null", "None")
+
 _DIALECT = {
     "header": True,
     "quote": '"',
@@ -50,18 +53,25 @@ def read_csv(
     absent = [name for name in schema.names if name not in header]
     if absent:
         raise MissingInputError(f"{path} lacks the columns {absent}")
-    layout = [
-        schema[name] if name in schema.names else StructField(name, StringType()) for name in header
-    ]
+    declared = {field.name: field.dataType for field in schema}
+    doubles = [name for name, kind in declared.items() if isinstance(kind, DoubleType)]
+    as_read = dict.fromkeys(header, StringType()) | declared | dict.fromkeys(doubles, StringType())
+    has_text = bool(_text_columns(schema)) or len(header) > len(declared)
     rows = spark.read.options(**_DIALECT).csv(
         path,
-        StructType(layout),
+        StructType([StructField(name, kind) for name, kind in as_read.items()]),
         mode="FAILFAST",
         enforceSchema=False,
-        multiLine=bool(_text_columns(StructType(layout))),
+        multiLine=has_text,
         lineSep=line_end,
     )
-    return rows.select(schema.names)
+    return rows.withColumns({name: _number(name) for name in doubles}).select(schema.names)
+
+
+def _number(name: str) -> Column:
+    text = F.col(name)
+    failure = F.raise_error(F.concat(F.lit(f"column '{name}' holds text that is no number: "), text))
+    return F.when(~text.isin(*_NO_NUMBER), F.coalesce(text.try_cast("double"), failure))
 
 
 def _text_columns(schema: StructType) -> list[str]:

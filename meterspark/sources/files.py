@@ -51,6 +51,10 @@ class SharedPath:
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(f"{self} was created by another job")
 
+    def remove(self) -> None:
+        """Remove a file or folder. Only for what the running job has itself created."""
+        self._system.delete(self._path, True)
+
     def create_temporary_folder(self) -> None:
         """Create this folder, which must be new, and remove it when the application ends."""
         if self.exists():

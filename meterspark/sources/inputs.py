@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from functools import partial
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from meterspark.functions.numbers import nan_to_null
 from meterspark.rules import SITE_GROUPS
-from meterspark.session import run_together
+from meterspark.session import Once, run_together
 from meterspark.sources.csv_files import csv_header, read_csv
 from meterspark.sources.files import MissingInputError, SharedPath
 from meterspark.sources.literals import small_table
@@ -44,14 +43,12 @@ class Inputs:
         self.folder = str(folder).rstrip("/")
         self._files = dict(files or {})
         self._built_in = {"sites": default_site_register(spark)} if default_sites else {}
-        self._opened = dict(self._built_in)
-        self._locks = {name: Lock() for name in INPUT_SCHEMAS}
+        self._once = Once()
 
     def __getitem__(self, name: str) -> DataFrame:
-        with self._locks[name]:
-            if name not in self._opened:
-                self._opened[name] = read_table(self.spark, self.path(name), INPUT_SCHEMAS[name])
-            return self._opened[name]
+        if name in self._built_in:
+            return self._built_in[name]
+        return self._once(name, lambda: read_table(self.spark, self.path(name), INPUT_SCHEMAS[name]))
 
     def check(self, names: Iterable[str]) -> None:
         """Raise :class:`MissingInputError` now if one of the tables or their columns is absent."""

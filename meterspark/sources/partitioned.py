@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
@@ -12,10 +13,12 @@ from pyspark.sql.types import StructType
 from meterspark.functions.calendar import period_number
 from meterspark.sources.files import SharedPath
 from meterspark.sources.literals import small_table
-from meterspark.sources.store import Store
+from meterspark.sources.store import Store, Version
 
 # A partition that has grown by this many appends is rewritten as one piece.
 MAX_PIECES = 16
+# How many of its latest versions a running job keeps readable, for readers that are under way.
+KEPT_VERSIONS = 32
 
 
 @dataclass(frozen=True)
@@ -57,6 +60,9 @@ class PartitionedTable:
     which versions hold each partition. The change is therefore atomic, and costs what it
     touches. The record also keeps the number of the stream ``batch`` that made the change, by
     which a restarted stream knows not to apply it again. A table never written is empty.
+
+    A long-running writer clears away what it has itself written and long since replaced. It never
+    removes what an earlier run wrote.
     """
 
     def __init__(
@@ -66,18 +72,14 @@ class PartitionedTable:
         self.name = name
         self.schema = schema
         self.layout = layout
+        self._recent: deque[Version] = deque(maxlen=KEPT_VERSIONS)
+        self._own: list[tuple[Version, set[str]]] = []
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows: all of them, or those of the given partitions."""
-        pieces = self._pieces()
-        paths = [
-            f"{self.store.folder(self.name, number)}/part={partition}"
-            for partition in (pieces if partitions is None else partitions)
-            for number in pieces.get(partition, [])
-        ]
-        if not paths:
+        if not self._pieces():
             return small_table(self.store.spark, [], self.schema)
-        return self.store.spark.read.schema(self.schema).parquet(*paths)
+        return self.store.read(self.name, partitions)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to. The layout bounds their number."""
@@ -139,6 +141,23 @@ class PartitionedTable:
         notes = {"schema": self.schema.jsonValue(), "layout": repr(self.layout), "batch": batch}
         with self.store.publishing(self.name, pieces=pieces, **notes) as version:
             rows.write.partitionBy("part").parquet(version.path)
-            for child in SharedPath(self.store.spark, version.path).child_names():
-                if child.startswith("part="):
-                    pieces.setdefault(child.removeprefix("part="), []).append(version.number)
+            children = SharedPath(self.store.spark, version.path).child_names()
+            written = {child.removeprefix("part=") for child in children if child.startswith("part=")}
+            for partition in sorted(written):
+                pieces.setdefault(partition, []).append(version.number)
+        self._own.append((version, written))
+        self._recent.append(version)
+        self._remove_own_replaced_pieces()
+
+    def _remove_own_replaced_pieces(self) -> None:
+        oldest_kept = self._recent[0]
+        expired = [(version, written) for version, written in self._own if version.number < oldest_kept.number]
+        for version, written in expired:
+            for partition in sorted(written):
+                if version.number not in oldest_kept.notes["pieces"].get(partition, []):
+                    SharedPath(self.store.spark, f"{version.path}/part={partition}").remove()
+                    written.remove(partition)
+            if not written:
+                SharedPath(self.store.spark, version.record).remove()
+                SharedPath(self.store.spark, version.path).remove()
+                self._own.remove((version, written))

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from meterspark.sources.csv_files import read_csv, write_csv
 from meterspark.sources.files import MissingInputError, SharedPath
+from meterspark.sources.literals import small_table
 from meterspark.sources.scratch import scratch_folder
 
 _ENTRY = re.compile(r"v(\d+)(.*)")
@@ -41,6 +42,10 @@ class Version:
     path: str
     notes: dict[str, Any]
 
+    @property
+    def record(self) -> str:
+        return self.path + _RECORD_SUFFIX
+
     @property
     def schema(self) -> StructType:
         return StructType.fromJson(self.notes["schema"])
@@ -58,14 +63,15 @@ class Store:
         """An empty store in the shared scratch space, gone when the application ends."""
         return cls(spark, scratch_folder(spark))
 
-    def write(self, name: str, rows: DataFrame, **notes: Any) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
         """Replace a table, and return the stored rows."""
         with self.publishing(name, schema=rows.schema.jsonValue(), **notes) as version:
-            rows.write.parquet(version.path)
-        return self._rows(version)
+            rows.write.parquet(version.path, partitionBy=list(partition_by) or None)
+        return self._rows(name, version)
 
-    def read(self, name: str) -> DataFrame:
-        return self._rows(self.require(name))
+    def read(self, name: str, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The current rows of a table. Those of a :class:`PartitionedTable` can be read in part."""
+        return self._rows(name, self.require(name), partitions)
 
     def write_csv(self, name: str, rows: DataFrame) -> str:
         """Replace a CSV export, and return the folder that holds its files."""
@@ -87,16 +93,16 @@ class Store:
     def publishing(self, name: str, **notes: Any) -> Iterator[Version]:
         """Give a new version to fill. It becomes current only if the block ends without error."""
         number = 1 + max((number for number, _ in self._entries(name)), default=0)
-        version = Version(number, self.folder(name, number), notes)
+        version = Version(number, self._folder(name, number), notes)
         yield version
-        SharedPath(self.spark, version.path + _RECORD_SUFFIX).create_text(json.dumps(version.notes))
+        SharedPath(self.spark, version.record).create_text(json.dumps(version.notes))
 
     def current(self, name: str) -> Version | None:
         """The latest finished version of an item, if there is one."""
         finished = [number for number, suffix in self._entries(name) if suffix == _RECORD_SUFFIX]
         if not finished:
             return None
-        path = self.folder(name, max(finished))
+        path = self._folder(name, max(finished))
         notes = json.loads(SharedPath(self.spark, path + _RECORD_SUFFIX).read_text())
         return Version(max(finished), path, notes)
 
@@ -108,12 +114,21 @@ class Store:
             )
         return version
 
-    def folder(self, name: str, number: int) -> str:
+    def _folder(self, name: str, number: int) -> str:
         return f"{self.root}/{name}/v{number:06d}"
 
     def _entries(self, name: str) -> list[tuple[int, str]]:
         children = SharedPath(self.spark, f"{self.root}/{name}").child_names()
         return [(int(match[1]), match[2]) for match in map(_ENTRY.fullmatch, children) if match]
 
-    def _rows(self, version: Version) -> DataFrame:
-        return self.spark.read.schema(version.schema).parquet(version.path)
+    def _rows(self, name: str, version: Version, partitions: Iterable[str] | None = None) -> DataFrame:
+        paths = [version.path]
+        if (pieces := version.notes.get("pieces")) is not None:
+            paths = [
+                f"{self._folder(name, number)}/part={partition}"
+                for partition in (pieces if partitions is None else partitions)
+                for number in pieces.get(partition, [])
+            ]
+        if not paths:
+            return small_table(self.spark, [], version.schema)
+        return self.spark.read.schema(version.schema).parquet(*paths).select(version.schema.names)

@@ -14,7 +14,7 @@ from meterspark.settings import StreamSettings
 from meterspark.sources.partitioned import ByHash, ByPeriod, PartitionedTable
 from meterspark.sources.schemas import SERIES
 from meterspark.sources.store import Store
-from meterspark.streaming.feeds import RunningStream, start_batches
+from meterspark.streaming.feeds import RunningStream, start_batches, start_folding
 
 SITE_DAY = ["site_id", "meter", "reading_date"]
 
@@ -44,7 +44,7 @@ def daily_site_energy(
             F.max("peak_reading").alias("peak_reading"),
         )
 
-    return start_batches(days, table, lambda batch, number: table.fold_in(batch, add_up, number), settings)
+    return start_folding(days, table, add_up, settings)
 
 
 def series_statistics(
@@ -70,7 +70,8 @@ def series_statistics(
             F.stddev_samp(trusted).alias(SERIES_STD),
         )
     )
-    table = PartitionedTable(store, "live_series_statistics", statistics.schema, ByHash(tuple(SERIES), settings.buckets))
+    layout = ByHash(tuple(SERIES), settings.buckets)
+    table = PartitionedTable(store, "live_series_statistics", statistics.schema, layout)
     return start_batches(statistics, table, lambda changed, _: table.upsert(changed, SERIES), settings)
 
 

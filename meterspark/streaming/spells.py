@@ -9,7 +9,7 @@ from meterspark.settings import StreamSettings
 from meterspark.sources.partitioned import ByHash, PartitionedTable
 from meterspark.sources.schemas import SERIES
 from meterspark.sources.store import Store
-from meterspark.streaming.feeds import RunningStream, start_batches
+from meterspark.streaming.feeds import RunningStream, start_folding
 
 MAX_GAP_HOURS = 48
 
@@ -29,11 +29,7 @@ def reporting_spells(
         F.lit(1).cast("long").alias("reading_count"),
     )
     table = PartitionedTable(store, "reporting_spells", moments.schema, ByHash(tuple(SERIES), settings.buckets))
-
-    def apply(batch: DataFrame, number: int) -> None:
-        table.fold_in(batch, lambda spells: merge_spells(spells, max_gap_hours), number)
-
-    return start_batches(moments, table, apply, settings)
+    return start_folding(moments, table, lambda spells: merge_spells(spells, max_gap_hours), settings)
 
 
 def merge_spells(spells: DataFrame, max_gap_hours: int = MAX_GAP_HOURS) -> DataFrame:

@@ -1,9 +1,11 @@
 """Building small tables, opening the sample data, and comparing results."""
 
+import io
 import os
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -11,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from meterspark.sources.files import SharedPath
 from meterspark.sources.literals import small_table
 from meterspark.sources.schemas import INPUT_SCHEMAS
 
@@ -45,6 +48,14 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def deliver(folder, name, rows):
+    """Add one file to an input table that a stream reads. The file appears whole."""
+    feed = Path(folder) / f"{name}.parquet"
+    feed.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, rows), feed / "_incoming")
+    (feed / "_incoming").rename(feed / f"delivery-{len(list(feed.iterdir()))}.parquet")
+
+
 def rows_of(frame, *columns):
     """The rows as sorted tuples, nulls first."""
     rows = [tuple(row) for row in (frame.select(*columns) if columns else frame).collect()]
@@ -54,6 +65,8 @@ def rows_of(frame, *columns):
 def run_sql(folder, sql):
     """Run DuckDB SQL over the input tables in a folder, and return an Arrow table."""
     with duckdb.connect() as connection:
+        # Parquet statistics leave NaN out, from which DuckDB would conclude that there is none.
+        connection.execute("SET disabled_optimizers = 'statistics_propagation'")
         for name in INPUT_SCHEMAS:
             path = Path(folder) / f"{name}.parquet"
             if path.exists():
@@ -76,6 +89,18 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
             assert left.equals(right), name
 
 
+def rmsle_of(rows):
+    """The root mean squared logarithmic error of a pandas frame's predictions."""
+    return np.sqrt(((np.log1p(rows.prediction) - np.log1p(rows.meter_reading)) ** 2).mean(skipna=False))
+
+
+def executed_plan(frame):
+    """The physical plan as text; once the frame has run, with the choices made at run time."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 @contextmanager
 def configured(spark, settings):
     """Change session settings for the length of a block."""
@@ -92,6 +117,24 @@ def configured(spark, settings):
                 spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stopping_before(name):
+    """Stop any job that has written the files of a stored item, just before they become current."""
+    create_text = SharedPath.create_text
+
+    def create_or_stop(path, text):
+        if f"/{name}/" in str(path):
+            raise Stopped(name)
+        create_text(path, text)
+
+    with patch.object(SharedPath, "create_text", create_or_stop):
+        yield
+
+
 def _tuples(name, rows):
     names = INPUT_SCHEMAS[name].names
     return [tuple(map(row.get, names)) if isinstance(row, dict) else row for row in rows]
