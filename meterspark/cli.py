@@ -1,4 +1,4 @@
-"""The command line: every command works on the folders that a settings file names."""
+"""The command line: every command works on a folder of raw tables and a folder of results."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ from meterspark.plans.ingestion import ingest_reading_lines
 from meterspark.plans.reporting import log
 from meterspark.plans.run import STAGES, open_folders, run
 from meterspark.session import start_session
-from meterspark.settings import Settings, SettingsError, load_settings
+from meterspark.settings import Settings, SettingsError, load_settings, parse_settings
 from meterspark.sources.files import MissingInputError
 from meterspark.sources.store import Store
 from meterspark.streaming.catalog import STREAMS
@@ -30,9 +30,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     spark = start_session()
-    folders = {name: getattr(options, name) for name in ("input_folder", "output_folder")}
     try:
-        settings = load_settings(spark, options.settings, **{name: path for name, path in folders.items() if path})
+        settings = _settings(spark, options)
         options.job(spark, settings, options).show(SHOWN_ROWS, truncate=False)
     except (MissingInputError, SettingsError) as error:
         print(f"meterspark: {error}", file=sys.stderr)
@@ -40,6 +39,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _settings(spark: SparkSession, options: argparse.Namespace) -> Settings:
+    folders = {name: path for name in ("input_folder", "output_folder") if (path := getattr(options, name))}
+    return load_settings(spark, options.settings, **folders) if options.settings else parse_settings(folders)
+
+
 def _run(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> DataFrame:
     """Run the stages that the settings enable, or only the ones named."""
     return run(spark, settings, options.stages)
@@ -75,7 +79,7 @@ def _export(spark: SparkSession, settings: Settings, options: argparse.Namespace
     """Write a stored table as CSV files, and show its first rows."""
     _, store = open_folders(spark, settings)
     rows = store.read(options.table)
-    log.info("the files are in %s", store.write_csv(f"{options.table}_csv", rows))
+    log.info("the files are in %s", store.write_csv(f"exports/{options.table}", rows))
     return rows
 
 
@@ -95,9 +99,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = {}
     for name, job in COMMANDS.items():
         command = commands[name] = choices.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.add_argument("settings", help="the JSON settings file")
-        command.add_argument("--input-folder", help="in place of the settings file's")
-        command.add_argument("--output-folder", help="in place of the settings file's")
+        command.add_argument("--settings", help="a JSON settings file; without one, the defaults apply")
+        command.add_argument("--input-folder", help="holds the raw tables; overrides the settings file")
+        command.add_argument("--output-folder", help="holds all results; overrides the settings file")
         command.set_defaults(job=job)
     commands["run"].add_argument("--stages", nargs="+", choices=STAGES)
     commands["backtest"].add_argument("cutoff", help="a date or time, such as 2016-10-01")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ WINTER_MONTHS = (11, 12, 1, 2, 3)
 
 def wall_clock(text: str) -> Column:
     """A time without a zone, from ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss``."""
-    return F.lit(text).cast("timestamp_ntz")
+    return F.lit(datetime.fromisoformat(text).isoformat()).cast("timestamp_ntz")
 
 
 def shifted_hour(hour: Column, hour_offset: Column | str) -> Column:

@@ -47,6 +47,16 @@ def packs_above(packs: DataFrame, threshold: float) -> DataFrame:
     return packs.withColumn("values", F.filter("values", lambda value: value > threshold))
 
 
+def unpacked(packs: DataFrame) -> DataFrame:
+    """A row for each packed ``meter_reading``, which stands for so many ``times`` that reading."""
+    others = [name for name in packs.columns if name not in ("value", "times", "values")]
+    return packs.withColumn("_listed", F.explode_outer("values")).select(
+        *others,
+        F.coalesce("value", "_listed").alias("meter_reading"),
+        F.when(F.col("value").isNull(), 1).otherwise(F.col("times")).alias("times"),
+    )
+
+
 def packed_quantiles(packs: DataFrame, within: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
     """``value_count`` and exact quantiles per series and value of the ``within`` columns."""
     keys = [*SERIES, *within]

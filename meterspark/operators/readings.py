@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from meterspark.functions.numbers import truncate
 from meterspark.operators.lookup import join_lookup, measured
-from meterspark.operators.packing import packed_quantiles
+from meterspark.operators.packing import packed_quantiles, unpacked
 from meterspark.operators.quantiles import QUARTILES
 from meterspark.rules import DEFAULT_RULES, CleaningRules, ExcludedPeriod
 from meterspark.sources.schemas import READING_COLUMNS, READING_KEY, SERIES_MONTH
@@ -19,6 +19,12 @@ from meterspark.sources.schemas import READING_COLUMNS, READING_KEY, SERIES_MONT
 REASONS = ("missing", "excluded", "low", "high", "kept")
 
 
+def is_excluded(site_id: Column, month: Column, rules: CleaningRules = DEFAULT_RULES) -> Column:
+    """Whether the row's building and meter are in a known bad period. Never null."""
+    matches = (_in_period(period, site_id, month) for period in rules.excluded_periods)
+    return reduce(operator.or_, matches, F.lit(False))
+
+
 def flag_excluded(
     readings: DataFrame, buildings: DataFrame, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -27,15 +33,11 @@ def flag_excluded(
     Only the buildings of sites that a period names are looked up. An unknown building has no
     site, so periods of whole sites spare it.
     """
-    named_sites = [period.site_id for period in rules.excluded_periods if period.site_id is not None]
-    affected = buildings.where(F.col("site_id").isin(named_sites)).select(
+    affected = buildings.where(F.col("site_id").isin(rules.named_sites)).select(
         "building_id", F.col("site_id").alias("_named_site")
     )
-    month = F.month("ts") if "ts" in readings.columns else F.col("month")
-    excluded = reduce(operator.or_, (_in_period(period, month) for period in rules.excluded_periods), F.lit(False))
-    return join_lookup(readings, measured(affected), ["building_id"]).select(
-        *readings.columns, excluded.alias("excluded")
-    )
+    excluded = is_excluded(F.col("_named_site"), _month_of(readings), rules).alias("excluded")
+    return join_lookup(readings, measured(affected), ["building_id"]).select(*readings.columns, excluded)
 
 
 def exclude_periods(
@@ -76,15 +78,11 @@ def outlier_bounds(monthly: DataFrame, rules: CleaningRules = DEFAULT_RULES) ->
     )
 
 
-def flag_outliers(
-    readings: DataFrame, monthly: DataFrame, rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
-    """Add each reading's two bounds and ``side``: 'low' or 'high' outside them, else null."""
+def flag_outliers(readings: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Add each reading's two ``bounds`` and ``side``: 'low' or 'high' outside them, else null."""
     by_month = readings.withColumn("month", F.month("ts"))
-    reading = F.col("meter_reading")
-    side = F.when(reading < F.col("lower_bound"), "low").when(reading > F.col("upper_bound"), "high")
-    return join_lookup(by_month, measured(outlier_bounds(monthly, rules)), SERIES_MONTH).select(
-        *readings.columns, "lower_bound", "upper_bound", side.alias("side")
+    return join_lookup(by_month, bounds, SERIES_MONTH).select(
+        *readings.columns, "lower_bound", "upper_bound", _side().alias("side")
     )
 
 
@@ -92,7 +90,7 @@ def remove_outliers(
     readings: DataFrame, monthly: DataFrame, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
     """Drop the readings outside their monthly bounds. Readings without bounds stay."""
-    flagged = flag_outliers(readings, monthly, rules)
+    flagged = flag_outliers(readings, measured(outlier_bounds(monthly, rules)))
     return flagged.where(F.col("side").isNull()).select(readings.columns)
 
 
@@ -103,6 +101,21 @@ def clean_readings(
     return remove_outliers(trusted_readings(readings, buildings, rules), monthly, rules)
 
 
+def kept_totals(packs: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The count and sum of each series month's readings without its outliers.
+
+    The bounds are joined to the packs, so the readings are neither read nor shuffled again.
+    """
+    bounds = measured(outlier_bounds(monthly_median_iqr(packs), rules))
+    total = F.sum(F.col("meter_reading") * F.col("times"))
+    return (
+        unpacked(join_lookup(packs, bounds, SERIES_MONTH))
+        .where(_side().isNull())
+        .groupBy(SERIES_MONTH)
+        .agg(F.sum("times").alias("reading_count"), total.alias("total_reading"))
+    )
+
+
 def judge_readings(
     readings: DataFrame,
     buildings: DataFrame,
@@ -110,7 +123,7 @@ def judge_readings(
     rules: CleaningRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Every reading with its ``reason``, the first of :data:`REASONS` that applies."""
-    flagged = flag_outliers(flag_excluded(readings, buildings, rules), monthly, rules)
+    flagged = flag_outliers(flag_excluded(readings, buildings, rules), measured(outlier_bounds(monthly, rules)))
     reason = (
         F.when(F.col("meter_reading").isNull(), "missing")
         .when(F.col("excluded"), "excluded")
@@ -131,10 +144,19 @@ def raw_vs_cleaned(judged: DataFrame) -> DataFrame:
     )
 
 
-def _in_period(period: ExcludedPeriod, month: Column) -> Column:
+def _month_of(readings_or_packs: DataFrame) -> Column:
+    return F.month("ts") if "ts" in readings_or_packs.columns else F.col("month")
+
+
+def _side() -> Column:
+    reading = F.col("meter_reading")
+    return F.when(reading < F.col("lower_bound"), "low").when(reading > F.col("upper_bound"), "high")
+
+
+def _in_period(period: ExcludedPeriod, site_id: Column, month: Column) -> Column:
     matches = month.between(period.first_month, period.last_month)
     if period.site_id is not None:
-        matches = F.col("_named_site").eqNullSafe(period.site_id) & matches
+        matches = site_id.eqNullSafe(period.site_id) & matches
     if period.building_ids:
         matches = F.col("building_id").isin(*period.building_ids) & matches
     if period.meter is not None:

@@ -21,7 +21,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterspark.operators.correlation import PANEL_SITES, correlate_tiles
+from meterspark.operators.correlation import PANEL_SITES, correlate_tiles, site_blocks
 from meterspark.operators.lookup import join_lookup
 from meterspark.operators.ordering import first_per_group
 from meterspark.operators.weather import observations
@@ -57,7 +57,8 @@ def most_similar_sites(
     weather: DataFrame, measure: str = "air_temperature", search: PartnerSearch = PartnerSearch()
 ) -> DataFrame:
     """For every site, the sites whose ``measure`` follows its own most closely, ranked from 1."""
-    values = materialize(observations(weather, measure).withColumnRenamed(measure, "value"))
+    blocks = materialize(site_blocks(observations(weather, measure).withColumnRenamed(measure, "value")))
+    values = blocks.select("site_id", F.inline("observed"))
     sites = materialize(_varying_sites(values, search))
     site_count = sites.count()
     audit_covers_all = site_count <= search.audit_sites
@@ -69,7 +70,7 @@ def most_similar_sites(
     panels = materialize(_with_panel(homes, ["tile_group"], "right_panel", search))
 
     def look(askers: DataFrame, depth: int | None = None) -> DataFrame:
-        return _candidates(values, _probes(askers, panels, depth), panels, search)
+        return _candidates(blocks, _probes(askers, panels, depth), panels, search)
 
     if audit_covers_all:
         return _best(look(sites), search)
@@ -131,21 +132,24 @@ def _with_panel(sites: DataFrame, keys: list[str], name: str, search: PartnerSea
 
 def _probes(askers: DataFrame, panels: DataFrame, depth: int | None = None) -> DataFrame:
     """The first ``depth`` panels that each asker looks at, or all, numbered in ``probe_no``."""
-    clusters = askers.select("site_id", F.posexplode("clusters").alias("cluster_no", "tile_group"))
+    in_reach = F.col("clusters") if depth is None else F.slice("clusters", 1, depth)
+    clusters = askers.select("site_id", F.posexplode(in_reach).alias("cluster_no", "tile_group"))
     choices = join_lookup(clusters, panels.select("tile_group", "right_panel").distinct(), ["tile_group"], "inner")
     order = Window.partitionBy("site_id").orderBy("cluster_no", F.xxhash64("site_id", "right_panel"))
-    probes = choices.select("site_id", "tile_group", "right_panel", F.row_number().over(order).alias("probe_no"))
+    # A cluster without sites has no panel, but it has used up a place among those in reach.
+    probe_no = F.greatest(F.row_number().over(order), F.col("cluster_no") + 1)
+    probes = choices.select("site_id", "tile_group", "right_panel", probe_no.alias("probe_no"))
     return probes if depth is None else probes.where(F.col("probe_no") <= depth)
 
 
-def _candidates(values: DataFrame, probes: DataFrame, panels: DataFrame, search: PartnerSearch) -> DataFrame:
+def _candidates(blocks: DataFrame, probes: DataFrame, panels: DataFrame, search: PartnerSearch) -> DataFrame:
     """The exact correlation of each asker with the acceptable sites in the panels it probes."""
     panel = ["tile_group", "right_panel"]
     left = _with_panel(probes.drop("probe_no"), panel, "left_panel", search)
     right = left.select(*panel, "left_panel").distinct().join(panels, panel)
     members = left.withColumn("is_left", F.lit(True)).unionByName(right.withColumn("is_left", F.lit(False)))
     return (
-        correlate_tiles(values, materialize(members.withColumn("is_right", ~F.col("is_left"))))
+        correlate_tiles(blocks, materialize(members.withColumn("is_right", ~F.col("is_left"))))
         .where((F.col("shared_count") >= search.min_shared) & F.col("correlation").isNotNull())
         .withColumnsRenamed({"site_a": "site_id", "site_b": "other_site_id"})
     )

@@ -44,7 +44,7 @@ def weather_fill_sources(weather: DataFrame, gaps: DataFrame, sites: DataFrame)
             F.count_if(since.isNull()).alias("fallback_count"),
         ]
 
-    return per_site_and_measure(join_lookup(flags, measured(first_known), ["site_id"]), counts)
+    return row_per_measure(measures_per_site(join_lookup(flags, measured(first_known), ["site_id"]), counts))
 
 
 def peer_imputation_error(weather: DataFrame, sites: DataFrame) -> DataFrame:
@@ -64,11 +64,15 @@ def peer_imputation_error(weather: DataFrame, sites: DataFrame) -> DataFrame:
         ]
 
     errors = with_peer_group(distinct_weather(weather), sites).select("site_id", *map(error, FILLED_MEASURES))
-    return per_site_and_measure(errors, figures).where(F.col("compared_count") > 0)
+    return row_per_measure(measures_per_site(errors, figures)).where(F.col("compared_count") > 0)
 
 
-def per_site_and_measure(rows: DataFrame, aggregates: Callable[[str], list[Column]]) -> DataFrame:
-    """Aggregate all measures of a site at once, and only then spread them over one row each."""
+def measures_per_site(rows: DataFrame, aggregates: Callable[[str], list[Column]]) -> DataFrame:
+    """One row per site, whose array ``measures`` holds the ``aggregates`` of each measure."""
     measures = [F.struct(F.lit(name).alias("measure"), *aggregates(name)) for name in FILLED_MEASURES]
-    by_site = rows.groupBy("site_id").agg(F.array(*measures).alias("measures"))
+    return rows.groupBy("site_id").agg(F.array(*measures).alias("measures"))
+
+
+def row_per_measure(by_site: DataFrame) -> DataFrame:
+    """Spread :func:`measures_per_site` over one row per site and measure."""
     return by_site.select("site_id", F.inline("measures"))

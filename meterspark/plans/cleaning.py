@@ -1,5 +1,4 @@
-"""The cleaning stage: from the raw tables to stored supporting tables, cleaned tables and the
-weather model."""
+"""The cleaning stage: from the raw tables to supporting tables, cleaned tables and the weather model."""
 
 from __future__ import annotations
 
@@ -51,7 +50,7 @@ def clean(inputs: Inputs, store: Store, settings: CleaningSettings = CleaningSet
 
 
 class Cleaning:
-    """The parts of the stage. Each stores its tables and returns the last of them.
+    """The parts of the stage. Each stores its table, after those that it depends on, and returns it.
 
     Statistics of level and spread see the readings outside bad periods, outliers included.
     Usage, meter combinations and air conditioning see the raw readings. The weather model sees

@@ -36,13 +36,14 @@ def exclude_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_median_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and interquartile range of each series and month, which set outlier bounds."""
-    return monthly_statistics(Inputs(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    return monthly_statistics(inputs["readings"], inputs["buildings"])
 
 
 def remove_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw readings without monthly outliers; missing values and bad periods stay."""
     inputs = Inputs(spark, data_dir)
-    return readings.remove_outliers(inputs["readings"], monthly_statistics(inputs))
+    return readings.remove_outliers(inputs["readings"], monthly_statistics(inputs["readings"], inputs["buildings"]))
 
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from meterspark.models import load_shapes
 from meterspark.operators import energy, quality, rule_discovery
 from meterspark.operators.profiles import series_mean_std
-from meterspark.queries.workspace import judged_readings, kept_readings, trusted
+from meterspark.queries.workspace import judged_readings, kept_readings, kept_totals, trusted
+from meterspark.rules import ELECTRICITY
 from meterspark.sources.inputs import Inputs
 
 
@@ -53,13 +54,13 @@ def estimate_hour_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_monthly_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The energy that each site used per meter type and month, after cleaning."""
     inputs = Inputs(spark, data_dir)
-    return energy.site_monthly_energy(kept_readings(inputs), inputs["buildings"])
+    return energy.site_monthly_energy(kept_totals(inputs), inputs["buildings"])
 
 
 def energy_intensity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten buildings per site and meter type that use most energy per square foot."""
     inputs = Inputs(spark, data_dir)
-    return energy.energy_intensity_ranking(kept_readings(inputs), inputs["buildings"])
+    return energy.energy_intensity_ranking(kept_totals(inputs), inputs["buildings"])
 
 
 def series_temperature_response(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,5 +85,5 @@ def load_profile_by_use(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_load_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buildings in five clusters, by the shape of their daily electricity use."""
     inputs = Inputs(spark, data_dir)
-    shapes = load_shapes.load_shapes(kept_readings(inputs), inputs["buildings"], inputs["sites"])
+    shapes = load_shapes.load_shapes(kept_readings(inputs, ELECTRICITY), inputs["buildings"], inputs["sites"])
     return load_shapes.cluster_load_shapes(shapes)

@@ -46,17 +46,25 @@ def trusted(inputs: Inputs) -> DataFrame:
     return readings.trusted_readings(inputs["readings"], inputs["buildings"])
 
 
-def monthly_statistics(inputs: Inputs) -> DataFrame:
-    """The monthly median and interquartile range of the :func:`trusted` readings."""
-    packs = pack_readings(inputs["readings"])
-    return readings.monthly_median_iqr(readings.exclude_periods(packs, inputs["buildings"]))
+def monthly_statistics(raw: DataFrame, buildings: DataFrame) -> DataFrame:
+    """The monthly median and interquartile range of raw readings, outside bad periods."""
+    return readings.monthly_median_iqr(readings.exclude_periods(pack_readings(raw), buildings))
 
 
-def kept_readings(inputs: Inputs) -> DataFrame:
-    """The cleaned readings, for queries that read them once and needn't store them."""
-    return readings.clean_readings(inputs["readings"], inputs["buildings"], monthly_statistics(inputs))
+def kept_readings(inputs: Inputs, meter: int | None = None) -> DataFrame:
+    """The cleaned readings, or those of one meter type, for queries that needn't store them."""
+    raw, buildings = inputs["readings"], inputs["buildings"]
+    if meter is not None:
+        raw = raw.where(raw["meter"] == meter)
+    return readings.clean_readings(raw, buildings, monthly_statistics(raw, buildings))
+
+
+def kept_totals(inputs: Inputs) -> DataFrame:
+    """The count and sum of the cleaned readings of each series and month."""
+    return readings.kept_totals(readings.exclude_periods(pack_readings(inputs["readings"]), inputs["buildings"]))
 
 
 def judged_readings(inputs: Inputs) -> DataFrame:
     """Every raw reading with the reason why cleaning keeps or removes it."""
-    return readings.judge_readings(inputs["readings"], inputs["buildings"], monthly_statistics(inputs))
+    raw, buildings = inputs["readings"], inputs["buildings"]
+    return readings.judge_readings(raw, buildings, monthly_statistics(raw, buildings))

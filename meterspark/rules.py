@@ -83,5 +83,10 @@ class CleaningRules:
     active_above: float = 1.0
     airco_ratio: float = 1.5
 
+    @property
+    def named_sites(self) -> list[int]:
+        """The sites that have an excluded period of their own."""
+        return sorted({period.site_id for period in self.excluded_periods} - {None})
+
 
 DEFAULT_RULES = CleaningRules()

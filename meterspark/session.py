@@ -14,26 +14,34 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
 
-SESSION_DEFAULTS = {
-    # Large joins rely on adaptive execution to split the partitions of hot keys.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Settings that can only be made before a session starts. They shorten planning and change no plan.
+STARTUP_SETTINGS = {
+    # A run has several hundred distinct stages, many of which recur; by default 100 stay compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the cluster or the caller has made them.
+TUNING_DEFAULTS = {
     # Where a shuffled lookup turns out to be small per partition, hash it and don't sort the facts.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Meter data packs a million rows into 4 MB, Spark's default for the smallest input split.
     "spark.sql.files.openCostInBytes": "1m",
-    # A run has several hundred distinct stages, many of which recur; by default 100 stay compiled.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column expression triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def start_session(options: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the library's defaults, overridden by ``options``."""
-    settings = {**SESSION_DEFAULTS, **(options or {})}
-    return SparkSession.builder.appName("meterspark").config(map=settings).getOrCreate()
+    """Return a session with the given Spark ``options``, tuned for the library's jobs.
+
+    Any other session works too, provided that it leaves adaptive execution on for large data.
+    """
+    spark = SparkSession.builder.appName("meterspark").config(map={**STARTUP_SETTINGS, **(options or {})}).getOrCreate()
+    already_set = spark.conf.getAll
+    for key, value in TUNING_DEFAULTS.items():
+        if key not in already_set:
+            spark.conf.set(key, value)
+    return spark
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import types
 from dataclasses import MISSING, dataclass, field, fields, is_dataclass, replace
+from datetime import datetime
 from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import SparkSession
@@ -15,12 +16,25 @@ from meterspark.models.trees import TreeSettings
 from meterspark.models.weather_model import UNPRUNED
 from meterspark.rules import DEFAULT_RULES, ELECTRICITY, CleaningRules
 from meterspark.sources.files import MissingInputError, SharedPath
+from meterspark.sources.schemas import FILLED_MEASURES
 
 
 class SettingsError(ValueError):
     """A setting is unknown, absent or has a value that cannot be used."""
 
 
+def _check_time(text: str) -> None:
+    try:
+        datetime.fromisoformat(text)
+    except ValueError as error:
+        raise SettingsError(f"{text!r} is no date or time like 2016-10-01 or 2016-10-01 12:00:00") from error
+
+
+def _check_choice(name: str, value: str, choices: list[str]) -> None:
+    if value not in choices:
+        raise SettingsError(f"the {name} must be one of {choices}, not {value!r}")
+
+
 @dataclass(frozen=True)
 class CleaningSettings:
     """The cleaning stage.
@@ -37,6 +51,10 @@ class CleaningSettings:
     rules: CleaningRules = DEFAULT_RULES
     weather_tree: TreeSettings = UNPRUNED
 
+    def __post_init__(self) -> None:
+        if self.history_end is not None:
+            _check_time(self.history_end)
+
 
 @dataclass(frozen=True)
 class Charts:
@@ -69,6 +87,11 @@ class ExplorationSettings:
     start: str = "2016-01-01"
     end: str = "2016-12-31"
 
+    def __post_init__(self) -> None:
+        _check_time(self.start)
+        _check_time(self.end)
+        _check_choice("measure", self.measure, [*FILLED_MEASURES, "rh"])
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
@@ -116,6 +139,9 @@ class StreamSettings:
     period: str = "month"
     buckets: int = 8
 
+    def __post_init__(self) -> None:
+        _check_choice("period", self.period, ["month", "day"])
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -175,6 +201,9 @@ def _parse_section(given: dict[str, Any], kind: type, where: str, default: Any)
     unknown = sorted(set(given) - set(kinds))
     if unknown:
         raise SettingsError(f"{where} has no {unknown}; it takes {list(kinds)}")
+    required = [each.name for each in fields(kind) if each.default is MISSING and each.default_factory is MISSING]
+    if not set(required) <= set(given):
+        raise SettingsError(f"{where} must give {required}")
     values = {
         each.name: _parse(given[each.name], kinds[each.name], f"{where}.{each.name}", each.default)
         for each in fields(kind)

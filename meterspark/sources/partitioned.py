@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from meterspark.functions.calendar import period_number
 from meterspark.sources.files import SharedPath
 from meterspark.sources.literals import small_table
+from meterspark.sources.sizes import fits_broadcast
 from meterspark.sources.store import Store, Version
 
 # A partition that has grown by this many appends is rewritten as one piece.
@@ -37,7 +38,7 @@ class ByHash:
     """A fixed number of partitions, chosen by a hash of some columns."""
 
     columns: tuple[str, ...]
-    buckets: int = 16
+    buckets: int
 
     def number(self) -> Column:
         return F.pmod(F.xxhash64(*self.columns), self.buckets)
@@ -108,10 +109,14 @@ class PartitionedTable:
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add one row for each key that isn't stored yet. Doing so twice changes nothing."""
-        touched = self.partitions_of(rows)
-        if touched:
-            keys = list(keys)
-            self.append(rows.dropDuplicates(keys).join(self.read(touched), keys, "left_anti"))
+        keys, touched = list(keys), self.partitions_of(rows)
+        if not touched:
+            return
+        stored = self.read(touched)
+        if fits_broadcast(rows.select(keys)):
+            # A small delivery looks up its own keys, so that the stored rows needn't be shuffled.
+            stored = stored.join(F.broadcast(rows.select(keys)), keys, "left_semi")
+        self.append(rows.dropDuplicates(keys).join(stored, keys, "left_anti"))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add ``rows`` in place of the stored rows that have their keys."""
@@ -120,7 +125,7 @@ class PartitionedTable:
             others = self.read(touched).join(rows, list(keys), "left_anti")
             self.replace(touched, others.unionByName(rows))
 
-    def fold_in(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int) -> None:
+    def fold_in(self, rows: DataFrame, batch: int, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Store what ``combine`` makes of ``rows`` and the stored rows beside them, once per batch."""
         touched = [] if self.has_applied(batch) else self.partitions_of(rows)
         if touched:

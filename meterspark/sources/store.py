@@ -70,20 +70,18 @@ class Store:
         return self._rows(name, version)
 
     def read(self, name: str, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The current rows of a table. Those of a :class:`PartitionedTable` can be read in part."""
+        """The current rows of a table or CSV export, read with the schema they were written with.
+
+        Of a :class:`PartitionedTable`, only the given ``partitions`` are read.
+        """
         return self._rows(name, self.require(name), partitions)
 
     def write_csv(self, name: str, rows: DataFrame) -> str:
         """Replace a CSV export, and return the folder that holds its files."""
-        with self.publishing(name, schema=rows.schema.jsonValue()) as version:
+        with self.publishing(name, schema=rows.schema.jsonValue(), format="csv") as version:
             write_csv(rows, version.path)
         return version.path
 
-    def read_csv(self, name: str) -> DataFrame:
-        """Read a CSV export with the schema that it was written with."""
-        version = self.require(name)
-        return read_csv(self.spark, version.path, version.schema, line_end="\n")
-
     def write_notes(self, name: str, **notes: Any) -> None:
         """Replace an item that is only a few values, such as the means of a scaler."""
         with self.publishing(name, **notes):
@@ -122,6 +120,10 @@ class Store:
         return [(int(match[1]), match[2]) for match in map(_ENTRY.fullmatch, children) if match]
 
     def _rows(self, name: str, version: Version, partitions: Iterable[str] | None = None) -> DataFrame:
+        if "schema" not in version.notes:
+            raise MissingInputError(f"'{name}' in {self.root} is not a table")
+        if version.notes.get("format") == "csv":
+            return read_csv(self.spark, version.path, version.schema, line_end="\n")
         paths = [version.path]
         if (pieces := version.notes.get("pieces")) is not None:
             paths = [

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterspark.operators.lookup import with_site
 from meterspark.operators.profiles import SERIES_MEAN, SERIES_STD, is_active
-from meterspark.operators.readings import flag_excluded
-from meterspark.operators.weather_quality import per_site_and_measure
+from meterspark.operators.readings import is_excluded
+from meterspark.operators.weather_quality import measures_per_site, row_per_measure
 from meterspark.rules import DEFAULT_RULES, CleaningRules
 from meterspark.settings import StreamSettings
 from meterspark.sources.partitioned import ByHash, ByPeriod, PartitionedTable
 from meterspark.sources.schemas import SERIES
 from meterspark.sources.store import Store
-from meterspark.streaming.feeds import RunningStream, start_batches, start_folding
+from meterspark.streaming.feeds import RunningStream, start_batches
 
 SITE_DAY = ["site_id", "meter", "reading_date"]
 
@@ -27,24 +29,23 @@ def daily_site_energy(
     Each batch is added to the stored days. A day therefore stays open for late rows forever,
     without taking up any state.
     """
-    days = with_site(feed.dropna(subset="meter_reading"), buildings, "inner").select(
-        "site_id",
-        "meter",
-        F.to_date("ts").alias("reading_date"),
-        F.lit(1).cast("long").alias("reading_count"),
-        F.col("meter_reading").alias("total_reading"),
-        F.col("meter_reading").alias("peak_reading"),
-    )
-    table = PartitionedTable(store, "daily_site_energy", days.schema, ByPeriod("reading_date", settings.period))
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(SITE_DAY).agg(
+    def add_up(days: DataFrame) -> DataFrame:
+        return days.groupBy(SITE_DAY).agg(
             F.sum("reading_count").alias("reading_count"),
             F.sum("total_reading").alias("total_reading"),
             F.max("peak_reading").alias("peak_reading"),
         )
 
-    return start_folding(days, table, add_up, settings)
+    def site_days(readings: DataFrame) -> DataFrame:
+        reading = F.col("meter_reading")
+        alone = {"reading_count": F.lit(1), "total_reading": reading, "peak_reading": reading}
+        known = with_site(readings.dropna(subset="meter_reading"), buildings, "inner")
+        return add_up(known.withColumns({"reading_date": F.to_date("ts"), **alone}))
+
+    layout = ByPeriod("reading_date", settings.period)
+    table = PartitionedTable(store, "daily_site_energy", site_days(feed).schema, layout)
+    return start_batches(feed, site_days, partial(table.fold_in, combine=add_up), table, settings)
 
 
 def series_statistics(
@@ -56,23 +57,32 @@ def series_statistics(
 ) -> RunningStream:
     """Keep each series' usage, and its mean and deviation outside bad periods.
 
-    The state is a few numbers per series, and the history is never read again.
+    The state is a few numbers per series, and the history is never read again. Spark cannot split
+    the hot keys of a join in a stream with state, so buildings are joined to series, not readings.
+    Until then a series has figures as if at each site that has bad periods, and as if at any other.
     """
-    trusted = F.when(~F.col("excluded"), F.col("meter_reading"))
-    statistics = (
-        flag_excluded(feed, buildings, rules)
-        .groupBy(SERIES)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.max("ts").alias("last_ts"),
-            (100.0 * F.count_if(is_active(rules)) / F.count("*")).alias("meter_usage"),
-            F.avg(trusted).alias(SERIES_MEAN),
-            F.stddev_samp(trusted).alias(SERIES_STD),
-        )
+
+    def figures_at(site_id: int | None) -> Column:
+        excluded = is_excluded(F.lit(site_id).cast("long"), F.month("ts"), rules)
+        trusted = F.when(~excluded, F.col("meter_reading"))
+        return F.struct(F.avg(trusted).alias(SERIES_MEAN), F.stddev_samp(trusted).alias(SERIES_STD))
+
+    by_series = feed.groupBy(SERIES).agg(
+        F.count("*").alias("row_count"),
+        F.max("ts").alias("last_ts"),
+        (100.0 * F.count_if(is_active(rules)) / F.count("*")).alias("meter_usage"),
+        figures_at(None).alias("elsewhere"),
+        *(figures_at(site_id).alias(f"at_{site_id}") for site_id in rules.named_sites),
     )
+
+    def at_own_site(series: DataFrame) -> DataFrame:
+        named = [F.when(F.col("site_id") == site_id, F.col(f"at_{site_id}")) for site_id in rules.named_sites]
+        located = with_site(series, buildings).withColumn("figures", F.coalesce(*named, "elsewhere"))
+        return located.select(*SERIES, "row_count", "last_ts", "meter_usage", "figures.*")
+
     layout = ByHash(tuple(SERIES), settings.buckets)
-    table = PartitionedTable(store, "live_series_statistics", statistics.schema, layout)
-    return start_batches(statistics, table, lambda changed, _: table.upsert(changed, SERIES), settings)
+    table = PartitionedTable(store, "live_series_statistics", at_own_site(by_series).schema, layout)
+    return start_batches(by_series, at_own_site, lambda changed, _: table.upsert(changed, SERIES), table, settings)
 
 
 def latest_weather(feed: DataFrame, store: Store, settings: StreamSettings = StreamSettings()) -> RunningStream:
@@ -86,6 +96,7 @@ def latest_weather(feed: DataFrame, store: Store, settings: StreamSettings = Str
             F.max("ts").alias("site_last_ts"),
         ]
 
-    values = per_site_and_measure(feed, latest)
-    table = PartitionedTable(store, "latest_weather", values.schema, ByHash(("site_id",), settings.buckets))
-    return start_batches(values, table, lambda changed, _: table.upsert(changed, ["site_id", "measure"]), settings)
+    by_site = measures_per_site(feed, latest)
+    layout = ByHash(("site_id",), settings.buckets)
+    table = PartitionedTable(store, "latest_weather", row_per_measure(by_site).schema, layout)
+    return start_batches(by_site, row_per_measure, lambda rows, _: table.upsert(rows, ["site_id"]), table, settings)

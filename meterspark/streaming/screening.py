@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from meterspark.operators.lookup import with_site
-from meterspark.operators.readings import flag_outliers
+from meterspark.operators.lookup import measured, with_site
+from meterspark.operators.readings import flag_outliers, outlier_bounds
 from meterspark.rules import DEFAULT_RULES, METER_TYPES, CleaningRules
 from meterspark.settings import StreamSettings
 from meterspark.sources.partitioned import ByPeriod, PartitionedTable
@@ -41,12 +41,15 @@ def ingest_readings(
         .when(F.col("site_id").isNull(), "unknown_building")
     )
 
+    def judge(readings: DataFrame) -> DataFrame:
+        return with_site(readings, buildings).withColumn("reason", reason)
+
     def apply(batch: DataFrame, number: int) -> None:
         accepted.append_new(batch.where(F.col("reason").isNull()).drop("reason"), READING_COLUMNS)
         if not quarantine.has_applied(number):
             quarantine.append(batch.dropna(subset="reason").drop("site_id"), number)
 
-    return start_batches(with_site(feed, buildings).withColumn("reason", reason), accepted, apply, settings)
+    return start_batches(feed, judge, apply, accepted, settings)
 
 
 def outlier_alerts(
@@ -57,6 +60,10 @@ def outlier_alerts(
     rules: CleaningRules = DEFAULT_RULES,
 ) -> RunningStream:
     """Store one alert for each correction whose value lies outside its ``monthly`` bounds."""
-    alerts = flag_outliers(feed.select("correction_id", *READING_COLUMNS), monthly, rules).dropna(subset="side")
-    table = PartitionedTable(store, "outlier_alerts", alerts.schema, ByPeriod("ts", settings.period))
-    return start_batches(alerts, table, lambda batch, _: table.append_new(batch, ["correction_id"]), settings)
+    bounds = measured(outlier_bounds(monthly, rules))
+
+    def alerts(corrections: DataFrame) -> DataFrame:
+        return flag_outliers(corrections.select("correction_id", *READING_COLUMNS), bounds).dropna(subset="side")
+
+    table = PartitionedTable(store, "outlier_alerts", alerts(feed).schema, ByPeriod("ts", settings.period))
+    return start_batches(feed, alerts, lambda raised, _: table.append_new(raised, ["correction_id"]), table, settings)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from meterspark.settings import StreamSettings
 from meterspark.sources.partitioned import ByHash, PartitionedTable
 from meterspark.sources.schemas import SERIES
 from meterspark.sources.store import Store
-from meterspark.streaming.feeds import RunningStream, start_folding
+from meterspark.streaming.feeds import RunningStream, start_batches
 
 MAX_GAP_HOURS = 48
 
@@ -29,7 +31,8 @@ def reporting_spells(
         F.lit(1).cast("long").alias("reading_count"),
     )
     table = PartitionedTable(store, "reporting_spells", moments.schema, ByHash(tuple(SERIES), settings.buckets))
-    return start_folding(moments, table, lambda spells: merge_spells(spells, max_gap_hours), settings)
+    merge = partial(merge_spells, max_gap_hours=max_gap_hours)
+    return start_batches(moments, merge, partial(table.fold_in, combine=merge), table, settings)
 
 
 def merge_spells(spells: DataFrame, max_gap_hours: int = MAX_GAP_HOURS) -> DataFrame:

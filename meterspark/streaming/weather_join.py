@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from meterspark.operators.lookup import join_lookup, with_site
 from meterspark.settings import StreamSettings
 from meterspark.sources.partitioned import ByPeriod, PartitionedTable
-from meterspark.sources.schemas import ALL_MEASURES, WEATHER, WEATHER_KEY
+from meterspark.sources.schemas import ALL_MEASURES, READINGS, WEATHER, WEATHER_KEY
 from meterspark.sources.store import Store
 from meterspark.streaming.feeds import RunningStream, start_batches
 
@@ -27,11 +27,10 @@ def join_weather(
     settings: StreamSettings = StreamSettings(),
 ) -> RunningStream:
     """Store each reading of a known building with its weather, as soon as both have arrived."""
-    readings = with_site(reading_feed, buildings, "inner")
-    layout = ByPeriod("ts", settings.period)
-    joined_schema = StructType([*readings.schema, *(WEATHER[name] for name in ALL_MEASURES)])
-    joined = PartitionedTable(store, "readings_with_weather", joined_schema, layout)
-    waiting = PartitionedTable(store, "readings_awaiting_weather", readings.schema, layout)
+    layout, located = ByPeriod("ts", settings.period), StructType([*READINGS, WEATHER["site_id"]])
+    complete = StructType([*located, *(WEATHER[name] for name in ALL_MEASURES)])
+    joined = PartitionedTable(store, "readings_with_weather", complete, layout)
+    waiting = PartitionedTable(store, "readings_awaiting_weather", located, layout)
     seen = PartitionedTable(store, "weather_seen", WEATHER, layout)
 
     def apply(batch: DataFrame, number: int) -> None:
@@ -41,13 +40,13 @@ def join_weather(
         seen.append_new(batch.where("is_weather").select(WEATHER.names), WEATHER_KEY)
         touched = joined.partitions_of(batch)
         weather = seen.read(touched)
-        arrived = batch.where(~F.col("is_weather")).select(readings.columns)
+        arrived = with_site(batch.where(~F.col("is_weather")).select(READINGS.names), buildings, "inner")
         unmatched = waiting.read(touched).unionByName(arrived)
         if not joined.has_applied(number):
             joined.append(join_lookup(unmatched, weather, WEATHER_KEY, "inner"), number)
         waiting.replace(touched, join_lookup(unmatched, weather.select(WEATHER_KEY), WEATHER_KEY, "left_anti"), number)
 
-    both = readings.withColumn("is_weather", F.lit(False)).unionByName(
+    both = reading_feed.withColumn("is_weather", F.lit(False)).unionByName(
         weather_feed.withColumn("is_weather", F.lit(True)), allowMissingColumns=True
     )
-    return start_batches(both, joined, apply, settings)
+    return start_batches(both, lambda batch: batch, apply, joined, settings)

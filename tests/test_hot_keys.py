@@ -5,11 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterspark.operators import profiles, readings
+from meterspark.operators.energy import site_monthly_energy
 from meterspark.operators.lookup import join_lookup, measured
 from meterspark.operators.ordering import first_per_group, with_position, with_total_before
 from meterspark.operators.packing import pack_readings
 from meterspark.operators.quantiles import exact_quantiles, value_counts
-from meterspark.queries import readings_sql
+from meterspark.queries import readings_sql, reports_sql
 from meterspark.sources.inputs import Inputs
 from meterspark.sources.literals import small_table
 from meterspark.sources.sizes import fits_broadcast
@@ -46,6 +47,7 @@ def test_crowded_series_get_the_same_statistics_without_large_arrays(spark, awkw
     for found, sql in [
         (readings.monthly_median_iqr(trusted_packs), readings_sql.MONTHLY_MEDIAN_IQR),
         (statistics, readings_sql.SERIES_STATISTICS),
+        (site_monthly_energy(readings.kept_totals(trusted_packs), buildings), reports_sql.SITE_MONTHLY_ENERGY),
         (profiles.airco_flag(packs, profiles.meter_usage(raw)), readings_sql.AIRCO_FLAG),
     ]:
         assert_same_rows(found.toArrow(), run_sql(awkward_dir, sql))

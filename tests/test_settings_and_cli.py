@@ -12,7 +12,7 @@ from meterspark.rules import ExcludedPeriod
 from meterspark.settings import Settings, SettingsError, load_settings, parse_settings
 from meterspark.sources.store import Store
 from tests.awkward_data import awkward_tables
-from tests.support import arrow_table
+from tests.support import arrow_table, rows_of
 
 FOLDERS = {"input_folder": "in", "output_folder": "out"}
 EXAMPLE = Path(__file__).parent.parent / "examples" / "settings.json"
@@ -46,6 +46,9 @@ def test_a_partial_section_keeps_its_own_other_defaults():
         (FOLDERS | {"training": {"hold_out": {"share": 1}}}, "held-out share"),
         (FOLDERS | {"training": {"model": {"inputs": ["meter_reading"]}}}, "model inputs"),
         (FOLDERS | {"training": {"model": {"estimator": "forest"}}}, "estimator"),
+        (FOLDERS | {"exploration": {"end": "2016-13-01"}}, "no date or time"),
+        (FOLDERS | {"exploration": {"measure": "wind_direction"}}, "measure must be one of"),
+        (FOLDERS | {"streaming": {"period": "week"}}, "period must be one of"),
     ],
 )
 def test_mistakes_are_named(given, message):
@@ -67,19 +70,24 @@ def test_a_run_on_csv_files_resumes_from_stored_stages(spark, tmp_path, capsys):
     training = {"model_name": "lines", "model": {"estimator": "linear"}}
     path = settings_file(tmp_path, default_sites=True, cleaning=off, exploration=off, training=training)
 
-    assert main(["run", path]) == 1
+    assert main(["run", "--settings", path]) == 1
     assert "'clean_readings' is not stored" in capsys.readouterr().err
-    assert main(["run", path, "--stages", "cleaning"]) == 0
-    assert main(["run", path]) == 0
+    assert main(["run", "--settings", path, "--stages", "cleaning"]) == 0
+    assert main(["run", "--settings", path]) == 0
     assert "lines_learning_curve" in capsys.readouterr().out
     store = Store(spark, tmp_path / "out")
     assert store.require("clean_readings").number == 1
-    assert store.read_csv("forecast_csv").count() == len(tables["requests"])
+    assert store.read("forecast_csv").count() == len(tables["requests"])
+
+    assert main(["export", "clean_buildings", "--settings", path]) == 0
+    assert rows_of(store.read("exports/clean_buildings")) == rows_of(store.read("clean_buildings"))
+    assert main(["export", "weather_model", "--settings", path]) == 1
+    assert "is not a table" in capsys.readouterr().err
 
 
 @pytest.mark.parametrize(
     "command, stored", [(["ingest"], "quarantined_lines"), (["stream", "latest_weather"], "latest_weather")]
 )
 def test_other_commands_store_their_tables(spark, awkward_dir, tmp_path, command, stored):
-    assert main([command[0], settings_file(tmp_path), *command[1:], "--input-folder", awkward_dir]) == 0
+    assert main([*command, "--input-folder", awkward_dir, "--output-folder", str(tmp_path / "out")]) == 0
     assert Store(spark, tmp_path / "out").current(stored)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterspark.sources import partitioned
+from meterspark.sources.csv_files import read_csv
 from meterspark.sources.files import MissingInputError
 from meterspark.sources.partitioned import ByHash, ByPeriod, PartitionedTable
 from meterspark.sources.schemas import READING_KEY, READINGS
@@ -19,10 +20,11 @@ def by_month(spark, store):
     return stored
 
 
-def test_absent_items_are_named(store):
-    for read in (store.read, store.read_csv):
-        with pytest.raises(MissingInputError, match="'numbers' is not stored"):
-            read("numbers")
+def test_absent_items_are_named(spark, store):
+    with pytest.raises(MissingInputError, match="'numbers' is not stored"):
+        store.read("numbers")
+    with pytest.raises(MissingInputError, match="no CSV files at .*numbers"):
+        read_csv(spark, f"{store.root}/numbers", READINGS)
 
 
 def test_replacing_leaves_earlier_readers_their_rows(spark, store):
@@ -43,7 +45,7 @@ def test_an_empty_table_keeps_its_schema(spark, store):
     nothing = table(spark, "readings", [])
     store.write("table", nothing)
     store.write_csv("export", nothing)
-    for stored in (store.read("table"), store.read_csv("export")):
+    for stored in (store.read("table"), store.read("export")):
         assert (stored.schema, stored.count()) == (READINGS, 0)
 
 
@@ -88,4 +90,4 @@ def test_a_writer_clears_away_only_what_it_wrote_and_replaced(spark, store, by_m
 
 def test_the_layout_cannot_change(store, by_month):
     with pytest.raises(ValueError, match="is stored ByPeriod"):
-        PartitionedTable(store, "readings", READINGS, ByHash(("meter",))).read()
+        PartitionedTable(store, "readings", READINGS, ByHash(("meter",), 4)).read()
