@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterspark.functions.calendar import day_block
@@ -10,6 +10,8 @@ from meterspark.sources.schemas import READING_KEY, SERIES
 
 BLOCK_DAYS = 64
 
+_RUN = [*SERIES, "_block", "_run", "stuck_value"]
+
 
 def flatline_periods(readings: DataFrame, min_points: int = 24) -> DataFrame:
     """The runs of at least ``min_points`` consecutive equal values in each series.
@@ -25,38 +27,50 @@ def flatline_periods(readings: DataFrame, min_points: int = 24) -> DataFrame:
         .groupBy(READING_KEY)
         .agg(F.max("meter_reading").alias("stuck_value"))
     )
-    pieces = _runs_within_blocks(points).where(F.col("_at_edge") | (F.col("point_count") >= min_points))
     return (
-        _joined_across_blocks(pieces)
+        _joined_across_blocks(_runs_within_blocks(points, min_points))
         .where(F.col("point_count") >= min_points)
         .select(*SERIES, "start_ts", "end_ts", "point_count", "stuck_value")
     )
 
 
-def _runs_within_blocks(points: DataFrame) -> DataFrame:
+def _runs_within_blocks(points: DataFrame, min_points: int) -> DataFrame:
+    """The runs of each block that are long enough, or that touch its edge and may yet grow."""
     in_block = Window.partitionBy(*SERIES, "_block").orderBy("ts")
-    at_edge = F.lag("ts").over(in_block).isNull() | F.lead("ts").over(in_block).isNull()
-    marked = points.withColumn("_block", day_block("ts", BLOCK_DAYS)).withColumn("_at_edge", at_edge)
+    value = F.col("stuck_value")
+    before, after = F.lag(value).over(in_block), F.lead(value).over(in_block)
+    marks = {
+        "_starts": ~value.eqNullSafe(before),
+        "_ends": ~value.eqNullSafe(after),
+        "_at_edge": before.isNull() | after.isNull(),
+    }
+    marked = points.withColumn("_block", day_block("ts", BLOCK_DAYS)).withColumns(marks)
+    if min_points > 1:
+        # Most points are runs of one, which needn't be numbered and grouped to be ruled out.
+        marked = marked.where(F.col("_at_edge") | ~(F.col("_starts") & F.col("_ends")))
     return (
-        _with_run_number(marked, in_block)
-        .groupBy(*SERIES, "_block", "_run", "stuck_value")
+        marked.withColumn("_run", _run_number(in_block))
+        .groupBy(_RUN)
         .agg(
             F.min("ts").alias("start_ts"),
             F.max("ts").alias("end_ts"),
             F.count("*").alias("point_count"),
             F.bool_or("_at_edge").alias("_at_edge"),
         )
+        .where(F.col("_at_edge") | (F.col("point_count") >= min_points))
     )
 
 
-def _joined_across_blocks(pieces: DataFrame) -> DataFrame:
-    """Join the first piece of a block to the piece before it, if their values are equal."""
-    # Pieces inside a block are final. They keep to their block, out of the way of the edge pieces.
-    pieces = pieces.withColumn("_block", F.when(~F.col("_at_edge"), F.col("_block")))
+def _joined_across_blocks(runs: DataFrame) -> DataFrame:
+    """Join the first run of a block to the run before it, if their values are equal."""
     in_order = Window.partitionBy(*SERIES, "_block").orderBy("start_ts")
+    continues = (F.col("_run") == 1) & F.col("stuck_value").eqNullSafe(F.lag("stuck_value").over(in_order))
     return (
-        _with_run_number(pieces, in_order, may_continue=F.col("_run") == 1)
-        .groupBy(*SERIES, "_block", "_run", "stuck_value")
+        # Runs inside a block are final and keep to it. Only the runs at edges come together.
+        runs.withColumn("_block", F.when(~F.col("_at_edge"), F.col("_block")))
+        .withColumn("_starts", ~continues)
+        .withColumn("_run", _run_number(in_order))
+        .groupBy(_RUN)
         .agg(
             F.min("start_ts").alias("start_ts"),
             F.max("end_ts").alias("end_ts"),
@@ -65,8 +79,5 @@ def _joined_across_blocks(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _with_run_number(rows: DataFrame, order: WindowSpec, may_continue=True) -> DataFrame:
-    """Number the runs of equal values from 1 in ``_run``."""
-    continues = F.col("stuck_value").eqNullSafe(F.lag("stuck_value").over(order)) & may_continue
-    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    return rows.withColumn("_starts", ~continues).withColumn("_run", F.count_if("_starts").over(so_far))
+def _run_number(order: WindowSpec) -> Column:
+    return F.count_if("_starts").over(order.rowsBetween(Window.unboundedPreceding, 0))

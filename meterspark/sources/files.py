@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -27,11 +29,10 @@ class SharedPath:
     def is_folder(self) -> bool:
         return self.exists() and self._system.getFileStatus(self._path).isDirectory()
 
-    def child_names(self) -> list[str]:
+    def child_names(self) -> Iterator[str]:
         """The names directly inside this folder; none if it doesn't exist."""
-        if not self.exists():
-            return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._path)]
+        children = self._system.listStatus(self._path) if self.exists() else []
+        return (status.getPath().getName() for status in children)
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

@@ -71,21 +71,27 @@ class Inputs:
         return files.agg(F.hex(digest)).first()[0]
 
 
+def is_csv(path: str) -> bool:
+    return path.endswith((".csv", ".csv.gz"))
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read the declared columns from CSV, if the path ends in ``.csv``, or else from Parquet."""
-    is_csv = path.endswith((".csv", ".csv.gz"))
-    found = csv_header(spark, path) if is_csv else spark.read.parquet(path).columns
-    delivered = StructType(
-        [StructField(_delivered_name(field.name, found, path), field.dataType) for field in schema]
-    )
-    rows = read_csv(spark, path, delivered) if is_csv else spark.read.schema(delivered).parquet(path)
-    return without_nan(rows.select(delivered.names).toDF(*schema.names))
-
-
-def without_nan(rows: DataFrame) -> DataFrame:
-    """Replace NaN by null in every double column."""
-    doubles = [field.name for field in rows.schema if isinstance(field.dataType, DoubleType)]
-    return rows.withColumns({name: nan_to_null(F.col(name)) for name in doubles})
+    """Read the declared columns from CSV, if the path is named so, or else from Parquet."""
+    delivered = delivered_schema(spark, path, schema)
+    rows = read_csv(spark, path, delivered) if is_csv(path) else spark.read.schema(delivered).parquet(path)
+    return as_declared(rows.select(delivered.names), schema)
+
+
+def delivered_schema(spark: SparkSession, path: str, schema: StructType) -> StructType:
+    """The declared schema under the column names that the files use. They must have every column."""
+    found = csv_header(spark, path) if is_csv(path) else spark.read.parquet(path).columns
+    return StructType([StructField(_delivered_name(field.name, found, path), field.dataType) for field in schema])
+
+
+def as_declared(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Give delivered columns their declared names, and replace NaN by null."""
+    doubles = [field.name for field in schema if isinstance(field.dataType, DoubleType)]
+    return rows.toDF(*schema.names).withColumns({name: nan_to_null(F.col(name)) for name in doubles})
 
 
 def default_site_register(spark: SparkSession) -> DataFrame:

@@ -98,10 +98,16 @@ class PartitionedTable:
         """Replace the whole table. The rows are written where they lie, without a shuffle."""
         self._publish(self._numbered(rows), {}, None)
 
-    def replace(self, partitions: Sequence[str], rows: DataFrame, batch: int | None = None) -> None:
-        """Drop the stored rows of ``partitions`` and add ``rows``, in one step."""
+    def replace(
+        self, partitions: Sequence[str], rows: DataFrame, batch: int | None = None, regroup: bool = True
+    ) -> None:
+        """Drop the stored rows of ``partitions`` and add ``rows``, in one step.
+
+        ``regroup`` shuffles the rows by partition, so that scattered rows don't make many small files.
+        """
         kept = {key: numbers for key, numbers in self._pieces().items() if key not in partitions}
-        self._publish(self._numbered(rows).hint("rebalance", "part"), kept, batch)
+        numbered = self._numbered(rows)
+        self._publish(numbered.hint("rebalance", "part") if regroup else numbered, kept, batch)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         crowded = [key for key, numbers in self._pieces().items() if len(numbers) >= MAX_PIECES]

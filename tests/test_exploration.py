@@ -2,8 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
+from meterspark.models import load_shapes
 from meterspark.models.load_shapes import cluster_load_shapes
 from meterspark.operators import charts, distributions
 from meterspark.queries import exploration, reports, reports_sql
@@ -104,3 +106,12 @@ def test_few_distinct_shapes_get_a_cluster_each(spark):
     assert rows_of(clustered, "building_id", "cluster_id") == [(number, 1 - number % 2) for number in range(1, 9)]
     assert clustered.agg(F.max("distance")).first()[0] == 0
     assert cluster_load_shapes(small_table(spark, [], SHAPES)).isEmpty()
+
+
+def test_clusters_that_k_means_leaves_empty_go_to_the_worst_fitting_shapes(spark, monkeypatch):
+    monkeypatch.setattr(load_shapes, "KMeans", lambda **options: KMeans(**options | {"k": 3}))
+    peaks = [[24.0 * (hour == number % 7) for hour in range(24)] for number in range(14)]
+    found = cluster_load_shapes(small_table(spark, enumerate(peaks), SHAPES))
+    clusters = [cluster_id for _, cluster_id in rows_of(found, "building_id", "cluster_id")]
+    assert list(dict.fromkeys(clusters)) == [0, 1, 2, 3, 4]
+    assert clusters[:7] == clusters[7:]

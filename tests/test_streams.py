@@ -3,12 +3,15 @@
 import random
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from meterspark.plans.cleaning import Cleaning
 from meterspark.queries import readings_sql, streams_sql
 from meterspark.settings import Settings, StreamSettings
+from meterspark.sources.files import MissingInputError
 from meterspark.sources.inputs import Inputs
 from meterspark.sources.literals import small_table
 from meterspark.streaming.catalog import STREAMS
@@ -79,6 +82,17 @@ def test_shuffled_deliveries_with_stops_and_a_replay(spark, store, awkward_dir,
         assert_same_rows(quarantine_table(store).read().toArrow(), run_sql(awkward_dir, QUARANTINED))
 
 
+def test_a_feed_may_start_empty_but_not_lack_a_column(spark, store, tmp_path):
+    def run():
+        return STREAMS["latest_weather"](Inputs(spark, tmp_path), store, Settings(str(tmp_path), store.root)).result()
+
+    (tmp_path / "weather_test.parquet").mkdir()
+    assert run().isEmpty()
+    pq.write_table(pa.table({"site_id": [1]}), tmp_path / "weather_test.parquet" / "first.parquet")
+    with pytest.raises(MissingInputError, match="lacks the column 'ts'"):
+        run()
+
+
 def test_a_late_reading_joins_two_spells_in_a_running_stream(spark, store, tmp_path):
     deliver(tmp_path, "readings", [(1, 0, at("01-01"), 1.0), (1, 0, at("01-05"), 1.0), (1, 0, at("01-03"), None)])
     settings = Settings(str(tmp_path), store.root, streaming=StreamSettings(interval="100 milliseconds"))
