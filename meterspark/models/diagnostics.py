@@ -9,12 +9,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterspark.concurrency import run_together
 from meterspark.functions.labels import rmsle
 from meterspark.models.meter_models import MeterModels, ModelSettings
 from meterspark.models.split import TRAIN, VALIDATION, training_rows, validation_rows
 from meterspark.models.weather_model import WeatherModel
 from meterspark.operators.ordering import with_position
-from meterspark.session import run_together
 from meterspark.sources.literals import small_table
 from meterspark.sources.schemas import READING_COLUMNS
 from meterspark.sources.scratch import materialize

@@ -9,11 +9,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterspark.concurrency import run_together
 from meterspark.functions.calendar import shifted_hour
 from meterspark.functions.numbers import is_finite
 from meterspark.operators.lookup import join_lookup, with_site
 from meterspark.rules import ELECTRICITY
-from meterspark.session import run_together
 from meterspark.sources.literals import small_table
 from meterspark.sources.scratch import materialize
 

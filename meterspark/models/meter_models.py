@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterspark.concurrency import run_together
 from meterspark.functions.labels import log_label, reading_from_label
 from meterspark.functions.numbers import all_finite
 from meterspark.models import weather_model
@@ -17,7 +18,6 @@ from meterspark.models.trees import Tree, TreeSettings
 from meterspark.models.weather_model import WeatherModel
 from meterspark.operators.features import CALENDAR_FEATURES, FEATURE_COLUMNS, SERIES_FEATURES
 from meterspark.rules import METER_TYPES
-from meterspark.session import run_together
 from meterspark.sources.store import Store
 
 DEFAULT_INPUTS = (*SERIES_FEATURES, weather_model.OUTPUT, *CALENDAR_FEATURES, "airco")

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They write nothing but scratch tables."""
+"""Transformations from DataFrames to DataFrames.
+
+They expect a missing value to be null, never NaN, which is how :mod:`meterspark.sources.inputs`
+delivers tables. They write nothing but scratch tables; those that do run that part when called.
+"""

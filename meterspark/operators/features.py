@@ -49,9 +49,7 @@ def with_calendar(facts: DataFrame, buildings: DataFrame, sites: DataFrame) -> D
     )
 
 
-def building_profiles(
-    buildings: DataFrame, statistics: DataFrame, usage: DataFrame, airco: DataFrame
-) -> DataFrame:
+def building_profiles(buildings: DataFrame, statistics: DataFrame, usage: DataFrame, airco: DataFrame) -> DataFrame:
     """A scratch table of all that is known per building, so that facts need one join for it.
 
     It has ``site_id``, ``airco`` and ``series``, a map from each of the building's few meter
@@ -85,9 +83,7 @@ def attach_features(facts: DataFrame, profiles: DataFrame, weather: DataFrame) -
     return joined.select(*facts.columns, *FEATURE_COLUMNS)
 
 
-def training_features(
-    readings: DataFrame, buildings: DataFrame, profiles: DataFrame, weather: DataFrame
-) -> DataFrame:
+def training_features(readings: DataFrame, buildings: DataFrame, profiles: DataFrame, weather: DataFrame) -> DataFrame:
     """The features of those cleaned readings whose cleaned building and weather have no hole."""
     complete_profiles = profiles.join(buildings.dropna(), "building_id", "left_semi")
     features = attach_features(readings.select(READING_COLUMNS), complete_profiles, weather.dropna())

@@ -11,9 +11,7 @@ from meterspark.sources.scratch import materialize
 from meterspark.sources.sizes import fits_broadcast
 
 
-def join_lookup(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
-) -> DataFrame:
+def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``facts``, in which one key may hold a large share of the rows, to ``lookup``.
 
     A lookup within the session's broadcast limit is broadcast, and the facts don't move.

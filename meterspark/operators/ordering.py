@@ -26,9 +26,7 @@ def with_total_before(
     totals = ranges.groupBy(piece).agg(F.sum("_weight").alias("_weight"))
     starts = totals.select(*piece, _weight_before(keys, ["_range"]).alias("_start"))
     counted = ranges.withColumn(name, _weight_before(piece, order))
-    return join_lookup(counted, starts, piece).select(
-        *rows.columns, (F.col("_start") + F.col(name)).alias(name)
-    )
+    return join_lookup(counted, starts, piece).select(*rows.columns, (F.col("_start") + F.col(name)).alias(name))
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

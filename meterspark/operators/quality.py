@@ -79,9 +79,7 @@ def cleaning_loss_report(judged: DataFrame, buildings: DataFrame) -> DataFrame:
     )
 
 
-def request_coverage(
-    requests: DataFrame, buildings: DataFrame, statistics: DataFrame, weather: DataFrame
-) -> DataFrame:
+def request_coverage(requests: DataFrame, buildings: DataFrame, statistics: DataFrame, weather: DataFrame) -> DataFrame:
     """Count requests and their buildings by the first thing they lack for a forecast."""
     histories = measured(statistics.select(*SERIES, "reading_count"))
     observed = weather.select(WEATHER_KEY).distinct().withColumn("has_weather", F.lit(True))

@@ -25,9 +25,7 @@ def is_excluded(site_id: Column, month: Column, rules: CleaningRules = DEFAULT_R
     return reduce(operator.or_, matches, F.lit(False))
 
 
-def flag_excluded(
-    readings: DataFrame, buildings: DataFrame, rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
+def flag_excluded(readings: DataFrame, buildings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Add ``excluded``: whether a reading, or a month's pack of them, lies in a known bad period.
 
     Only the buildings of sites that a period names are looked up. An unknown building has no
@@ -40,16 +38,12 @@ def flag_excluded(
     return join_lookup(readings, measured(affected), ["building_id"]).select(*readings.columns, excluded)
 
 
-def exclude_periods(
-    readings: DataFrame, buildings: DataFrame, rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
+def exclude_periods(readings: DataFrame, buildings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Drop the readings of known bad periods."""
     return flag_excluded(readings, buildings, rules).where(~F.col("excluded")).drop("excluded")
 
 
-def trusted_readings(
-    readings: DataFrame, buildings: DataFrame, rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
+def trusted_readings(readings: DataFrame, buildings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The readings that statistics are taken from: those with a value, outside bad periods."""
     return exclude_periods(readings.dropna(subset="meter_reading"), buildings, rules)
 
@@ -86,9 +80,7 @@ def flag_outliers(readings: DataFrame, bounds: DataFrame) -> DataFrame:
     )
 
 
-def remove_outliers(
-    readings: DataFrame, monthly: DataFrame, rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
+def remove_outliers(readings: DataFrame, monthly: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Drop the readings outside their monthly bounds. Readings without bounds stay."""
     flagged = flag_outliers(readings, measured(outlier_bounds(monthly, rules)))
     return flagged.where(F.col("side").isNull()).select(readings.columns)

@@ -98,9 +98,7 @@ def _sketches(values: DataFrame, sites: DataFrame) -> DataFrame:
     draw = F.xxhash64("ts")
     term = F.signum(draw) * F.try_divide(F.col("value") - F.col("mean"), "norm")
     slots = F.map_from_entries(F.collect_list(F.struct("slot", "total")))
-    sketch = F.transform(
-        F.sequence(F.lit(0), F.lit(SKETCH_SIZE - 1)), lambda slot: F.coalesce(slots[slot], F.lit(0.0))
-    )
+    sketch = F.transform(F.sequence(F.lit(0), F.lit(SKETCH_SIZE - 1)), lambda slot: F.coalesce(slots[slot], F.lit(0.0)))
     return materialize(
         join_lookup(values, sites, ["site_id"], "inner")
         .groupBy("site_id", F.pmod(draw, SKETCH_SIZE).cast("int").alias("slot"))

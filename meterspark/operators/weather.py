@@ -11,11 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from meterspark.concurrency import run_together
 from meterspark.functions.calendar import day_block, shifted_hour, workday_flag
 from meterspark.functions.humidity import relative_humidity
 from meterspark.operators.lookup import join_lookup, with_site
 from meterspark.operators.quantiles import column_medians
-from meterspark.session import run_together
 from meterspark.sources.schemas import ALL_MEASURES, FILLED_MEASURES, WEATHER_KEY
 from meterspark.sources.scratch import materialize
 
@@ -104,12 +104,8 @@ def fill_in_time(
 def with_shifted_hour(rows: DataFrame, sites: DataFrame) -> DataFrame:
     """Add ``hour``, the hour of day moved by the site's offset so that sites line up."""
     offsets = sites.select("site_id", "hour_offset")
-    return (
-        join_lookup(rows, offsets, ["site_id"])
-        .select(*rows.columns, "hour_offset")
-        .withColumn("hour", shifted_hour(F.hour("ts"), "hour_offset"))
-        .drop("hour_offset")
-    )
+    hour = shifted_hour(F.hour("ts"), "hour_offset").alias("hour")
+    return join_lookup(rows, offsets, ["site_id"]).select(*rows.columns, hour)
 
 
 def with_humidity(weather: DataFrame) -> DataFrame:

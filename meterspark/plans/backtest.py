@@ -5,9 +5,8 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from meterspark.functions.calendar import wall_clock
+from meterspark.models.baselines import later_readings
 from meterspark.models.diagnostics import error_report
 from meterspark.models.meter_models import MeterModels
 from meterspark.models.split import HoldOut
@@ -38,7 +37,7 @@ def backtest(
     examples = prepare_examples(store, replace(training, hold_out=HoldOut(share=0)))
     MeterModels.fit(examples, training.model).save(store, training.model_name)
 
-    later = inputs["readings"].where((F.col("ts") >= wall_clock(cutoff)) & (F.col("meter_reading") >= 0))
+    later = later_readings(inputs["readings"], cutoff)
     scored = Forecaster.load(store, training.model_name, weather_table="clean_weather").score(later)
     stored = store.write("backtest", scored.select(*READING_COLUMNS, "prediction"))
     publish_report(store, "backtest_errors", error_report(stored))

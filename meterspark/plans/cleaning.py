@@ -8,13 +8,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterspark.concurrency import Once, run_together
 from meterspark.functions.calendar import wall_clock
 from meterspark.models import weather_model
 from meterspark.models.weather_model import WeatherModel
 from meterspark.operators import buildings, features, profiles, readings, weather
 from meterspark.operators.packing import pack_readings
 from meterspark.plans.reporting import log, summarise_tables
-from meterspark.session import Once, run_together
 from meterspark.settings import CleaningSettings
 from meterspark.sources.inputs import Inputs
 from meterspark.sources.sizes import spread_over_cores

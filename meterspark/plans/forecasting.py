@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterspark.concurrency import run_together
+from meterspark.models.baselines import fall_back_on_baseline
 from meterspark.models.meter_models import MeterModels, stored_as, with_weather_input
 from meterspark.models.weather_model import WeatherModel
 from meterspark.operators.features import attach_features
@@ -14,7 +16,6 @@ from meterspark.operators.quality import missing_value_report
 from meterspark.operators.weather import clean_weather, weather_gaps
 from meterspark.plans.reporting import log, publish_report
 from meterspark.plans.training import stored_profiles
-from meterspark.session import run_together
 from meterspark.settings import ForecastSettings, TrainingSettings
 from meterspark.sources.inputs import Inputs
 from meterspark.sources.schemas import ALL_MEASURES
@@ -80,7 +81,11 @@ def forecast(
     if settings.clean_weather:
         prepare_forecast_weather(inputs, store)
     scored = Forecaster.load(store, model_name).score(inputs["requests"])
-    return publish_forecast(store, "forecast", scored.select("row_id", F.col("prediction").alias("meter_reading")))
+    if settings.fall_back:
+        answers = fall_back_on_baseline(scored, store.read("clean_readings"))
+    else:
+        answers = scored.select("row_id", F.col("prediction").alias("meter_reading"))
+    return publish_forecast(store, "forecast", answers)
 
 
 def publish_forecast(store: Store, name: str, answers: DataFrame) -> DataFrame:

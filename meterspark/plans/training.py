@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from meterspark.concurrency import run_together
 from meterspark.models.diagnostics import error_report, feature_importances, learning_curve
 from meterspark.models.meter_models import MeterModels, usable_examples, with_weather_input
 from meterspark.models.split import training_rows, validation_rows, with_subset
@@ -13,7 +14,6 @@ from meterspark.models.weather_model import OUTPUT as WEATHER_INPUT
 from meterspark.models.weather_model import WeatherModel
 from meterspark.operators.features import building_profiles, training_features
 from meterspark.plans.reporting import publish_report, summarise_tables
-from meterspark.session import run_together
 from meterspark.settings import DiagnosticsSettings, TrainingSettings
 from meterspark.sources.schemas import READING_COLUMNS
 from meterspark.sources.store import Store

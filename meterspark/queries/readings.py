@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterspark.concurrency import run_together
 from meterspark.operators import flatlines, profiles, readings
 from meterspark.operators.corrections import apply_corrections, current_readings, open_ledger
 from meterspark.operators.packing import pack_readings
@@ -11,7 +12,6 @@ from meterspark.plans.corrections import CorrectedReadings, MonthlyStatistics
 from meterspark.plans.ingestion import export_readings, ingest_reading_lines
 from meterspark.queries.workspace import judged_readings, monthly_statistics, new_cleaning, trusted
 from meterspark.rules import ELECTRICITY
-from meterspark.session import run_together
 from meterspark.sources.inputs import Inputs
 from meterspark.sources.scratch import materialize
 from meterspark.sources.store import Store

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterspark.concurrency import run_together
 from meterspark.operators import readings
 from meterspark.operators.packing import pack_readings
 from meterspark.plans.cleaning import Cleaning
 from meterspark.plans.forecasting import prepare_forecast_weather
 from meterspark.plans.training import train
-from meterspark.session import run_together
 from meterspark.sources.inputs import Inputs
 from meterspark.sources.store import Store
 

@@ -1,19 +1,11 @@
-"""Starting a Spark session, and keeping it busy with independent jobs."""
+"""Starting a Spark session that suits the library's jobs."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from threading import Lock
-from typing import Any, TypeVar
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
-
-MAX_CONCURRENT_JOBS = 8
-
 # Settings that can only be made before a session starts. They shorten planning and change no plan.
 STARTUP_SETTINGS = {
     # A run has several hundred distinct stages, many of which recur; by default 100 stay compiled.
@@ -42,27 +34,3 @@ def start_session(options: Mapping[str, str] | None = None) -> SparkSession:
         if key not in already_set:
             spark.conf.set(key, value)
     return spark
-
-
-def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark jobs side by side and return their results in order.
-
-    The jobs inherit the caller's job group and scheduler pool.
-    """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        return [future.result() for future in futures]
-
-
-class Once:
-    """Results by name, each computed only once however many concurrent jobs ask for it."""
-
-    def __init__(self) -> None:
-        self._locks: dict[str, Lock] = {}
-        self._results: dict[str, Any] = {}
-
-    def __call__(self, name: str, compute: Callable[[], T]) -> T:
-        with self._locks.setdefault(name, Lock()):
-            if name not in self._results:
-                self._results[name] = compute()
-            return self._results[name]

@@ -115,10 +115,16 @@ class DiagnosticsSettings:
 
 @dataclass(frozen=True)
 class ForecastSettings:
-    """The forecast stage. Without ``clean_weather`` it reuses the stored forecast weather."""
+    """The forecast stage.
+
+    Attributes:
+        clean_weather: Clean the forecast weather, instead of reusing the stored table.
+        fall_back: Answer the requests that the models cannot score from typical past readings.
+    """
 
     enabled: bool = True
     clean_weather: bool = True
+    fall_back: bool = False
 
 
 @dataclass(frozen=True)

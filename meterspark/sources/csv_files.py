@@ -41,9 +41,7 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**_DIALECT).csv(path).columns
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType, line_end: str | None = None
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, line_end: str | None = None) -> DataFrame:
     """Read the declared columns by header name, in whichever order the files have them.
 
     A value that doesn't fit its type fails the job; it never turns into null unnoticed.

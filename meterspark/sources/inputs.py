@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from meterspark.concurrency import Once, run_together
 from meterspark.functions.numbers import nan_to_null
 from meterspark.rules import SITE_GROUPS
-from meterspark.session import Once, run_together
 from meterspark.sources.csv_files import csv_header, read_csv
 from meterspark.sources.files import MissingInputError, SharedPath
 from meterspark.sources.literals import small_table

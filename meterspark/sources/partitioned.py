@@ -66,9 +66,7 @@ class PartitionedTable:
     removes what an earlier run wrote.
     """
 
-    def __init__(
-        self, store: Store, name: str, schema: StructType, layout: ByPeriod | ByHash | ByValue
-    ):
+    def __init__(self, store: Store, name: str, schema: StructType, layout: ByPeriod | ByHash | ByValue):
         self.store = store
         self.name = name
         self.schema = schema

@@ -37,12 +37,8 @@ def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
-READINGS = _schema(
-    building_id=LongType(), meter=IntegerType(), ts=TimestampNTZType(), meter_reading=DoubleType()
-)
-REQUESTS = _schema(
-    row_id=LongType(), building_id=LongType(), meter=IntegerType(), ts=TimestampNTZType()
-)
+READINGS = _schema(building_id=LongType(), meter=IntegerType(), ts=TimestampNTZType(), meter_reading=DoubleType())
+REQUESTS = _schema(row_id=LongType(), building_id=LongType(), meter=IntegerType(), ts=TimestampNTZType())
 BUILDINGS = _schema(
     building_id=LongType(),
     site_id=LongType(),
@@ -59,9 +55,7 @@ SITES = _schema(
     is_donor=BooleanType(),
     hour_offset=IntegerType(),
 )
-WEATHER = _schema(
-    site_id=LongType(), ts=TimestampNTZType(), **dict.fromkeys(ALL_MEASURES, DoubleType())
-)
+WEATHER = _schema(site_id=LongType(), ts=TimestampNTZType(), **dict.fromkeys(ALL_MEASURES, DoubleType()))
 CORRECTIONS = _schema(
     correction_id=LongType(),
     building_id=LongType(),

@@ -107,11 +107,16 @@ class Store:
     def require(self, name: str) -> Version:
         version = self.current(name)
         if version is None:
-            raise MissingInputError(
-                f"'{name}' is not stored in {self.root}; run the stage that makes it first"
-            )
+            raise MissingInputError(f"'{name}' is not stored in {self.root}; run the stage that makes it first")
         return version
 
+    def superseded(self, name: str) -> list[str]:
+        """The folders of an item that its current version no longer needs, for a retention job."""
+        current = self.require(name)
+        shared = {number for numbers in current.notes.get("pieces", {}).values() for number in numbers}
+        older = {number for number, suffix in self._entries(name) if number < current.number and not suffix}
+        return [self._folder(name, number) for number in sorted(older - shared)]
+
     def _folder(self, name: str, number: int) -> str:
         return f"{self.root}/{name}/v{number:06d}"
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from meterspark.models.baselines import past_means, skill_by_site
 from meterspark.models.diagnostics import learning_curve
 from meterspark.models.meter_models import MeterModels, ModelSettings, with_weather_input
 from meterspark.models.preprocessing import Preprocessing, Scaler
@@ -16,7 +17,7 @@ from meterspark.queries import features, features_sql, training
 from meterspark.sources.inputs import Inputs
 from meterspark.sources.literals import small_table
 from meterspark.sources.schemas import READING_KEY
-from tests.support import assert_same_rows, at, rows_of, run_sql, sample_data
+from tests.support import assert_same_rows, at, rows_of, run_sql, sample_data, table
 
 STEP = ModelSettings(inputs=("hour", "work"))
 EXAMPLES = "meter int, hour int, work int, meter_reading double"
@@ -126,6 +127,15 @@ def test_a_step_with_too_few_rows_on_one_side_is_not_split(spark):
     assert [(tree.leaf_count, tree.importances) for tree in trees.values()] == [(2, [0, 1]), (1, [0, 0])]
 
 
+def test_skill_compares_both_errors_on_the_same_readings(spark):
+    schema = "building_id long, meter int, meter_reading double, prediction double"
+    scored = small_table(spark, [(1, 0, 99.0, 9.0), (1, 0, 5.0, None), (2, 0, 5.0, 7.0)], schema)
+    history = table(spark, "readings", [(1, 0, at("09-30"), 0.0), (1, 0, at("09-30"), -4.0), (1, 0, at("10-01"), 99.0)])
+    buildings = table(spark, "buildings", [{"building_id": 1, "site_id": 4}])
+    skill = skill_by_site(scored, past_means(history, "2016-10-01"), buildings)
+    assert rows_of(skill) == [pytest.approx((4, 0, 1, np.log(10), np.log(100), 0.5))]
+
+
 @pytest.mark.parametrize("train_count, sizes", [(1000, []), (1300, [1000, 1130, 1260])])
 def test_learning_curve_sizes_start_at_a_thousand(spark, train_count, sizes):
     times = [at("01-01") + timedelta(hours=min(number, 700)) for number in range(train_count)]

@@ -31,6 +31,7 @@ def test_replacing_leaves_earlier_readers_their_rows(spark, store):
     earlier = store.write("numbers", spark.range(3))
     store.write("numbers", earlier.union(earlier))
     assert (earlier.count(), store.read("numbers").count()) == (3, 6)
+    assert store.superseded("numbers") == [f"{store.root}/numbers/v000001"]
 
 
 def test_a_failed_write_is_never_read(spark, store):
@@ -85,6 +86,7 @@ def test_a_writer_clears_away_only_what_it_wrote_and_replaced(spark, store, by_m
         "v000005/part=201601",
     ]
     assert not list(folder.glob("v000003*"))
+    assert store.superseded("readings") == [f"{folder}/v000001", f"{folder}/v000004"]
     assert rows_of(by_month.read()) == [JANUARY, FEBRUARY]
 
 
