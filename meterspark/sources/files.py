@@ -23,6 +23,10 @@ class SharedPath:
     def __str__(self) -> str:
         return self._text
 
+    def qualified(self) -> str:
+        """The path in full, with its file system."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

@@ -24,10 +24,32 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage for good, and tells the optimizer the true size of the rows.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    return _written(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
+class Scratch:
+    """The intermediate tables of one step, which are removed when its ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = SharedPath(spark, scratch_folder(spark))
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folder.remove()
+
+    def new_path(self) -> str:
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, for a table that nothing reads after the block."""
+        return _written(rows, self.new_path())
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -35,7 +57,6 @@ def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="meterspark-"))
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"
