@@ -44,15 +44,17 @@ def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     return documents.join(ids, documents["doc_id"] == ids["unwanted_id"], "left_anti")
 
 
-def later_occurrences(occurrences: DataFrame, scratch: Scratch) -> DataFrame:
+def later_occurrences(occurrences: DataFrame, scratch: Scratch, shared_only: bool = False) -> DataFrame:
     """Of rows with a ``key``, a ``doc_id`` and a ``position``, all but the first of each key.
 
     They gain the place of that first one as ``first_id`` and ``first_position``. A frequent key makes no
     large group and no pairs: its first place is found by partial aggregation, and then looked up.
+    With ``shared_only``, keys that occur in a single document are left out.
     """
-    place = F.struct("doc_id", "position")
-    firsts = occurrences.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("count"))
-    repeated = firsts.where(F.col("count") > 1).select(
+    first = F.min(F.struct("doc_id", "position"))
+    repeats = first["doc_id"] < F.max("doc_id") if shared_only else F.count("*") > 1
+    firsts = occurrences.groupBy("key").agg(first.alias("first"), repeats.alias("repeats"))
+    repeated = firsts.where("repeats").select(
         "key", F.col("first.doc_id").alias("first_id"), F.col("first.position").alias("first_position")
     )
     linked = join_lookup(occurrences, scratch.materialize(repeated), ["key"], "inner")

@@ -64,10 +64,10 @@ def remove_repeated_passages(
 
 
 def _seeds(texts: DataFrame, winnowing: Winnowing, scratch: Scratch) -> DataFrame:
-    """For each tile and each tile of an earlier document, the ``seeds`` that link them."""
+    """For each tile and each earlier tile, the ``seeds`` that link them."""
     anchors = over_texts(partial(_anchors, winnowing), "array<struct<position: int, key: long>>")
     occurrences = scratch.materialize(texts.select("doc_id", F.inline(anchors)))
-    seeds = later_occurrences(occurrences, scratch).where(F.col("first_id") < F.col("doc_id"))
+    seeds = later_occurrences(occurrences, scratch, shared_only=True)
     return seeds.groupBy(
         "doc_id", _tile_of("position").alias("tile"), "first_id", _tile_of("first_position").alias("first_tile")
     ).agg(F.collect_list(F.struct("position", "first_position")).alias("seeds"))
@@ -110,13 +110,17 @@ def _passages(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
 
 
 def _extended(seeds: DataFrame, tiles: DataFrame, winnowing: Winnowing) -> DataFrame:
-    """For each pair of tiles, the ``matches`` that its seeds grow into, and their ``unmatched`` windows."""
+    """For each pair of tiles, the ``matches`` that its seeds grow into, and their ``unmatched`` windows.
+
+    A match within one document is no repeat, but its unmatched windows may be the source of one.
+    """
     first_tiles = tiles.toDF("first_id", "first_tile", "first_base", "first_words")
     pairs = join_lookup(seeds, tiles, ["doc_id", "tile"], "inner")
     pairs = join_lookup(pairs, first_tiles, ["first_id", "first_tile"], "inner")
     result_type = f"matches {_SPANS}, unmatched array<struct<position: int, key: binary>>"
     grown = over_texts(partial(_extend, winnowing), result_type, "words", "base", "first_words", "first_base", "seeds")
-    return pairs.select("doc_id", grown.alias("grown")).select("doc_id", "grown.*")
+    matches = F.when(F.col("first_id") < F.col("doc_id"), F.col("grown.matches")).alias("matches")
+    return pairs.withColumn("grown", grown).select("doc_id", matches, "grown.unmatched")
 
 
 def _extend(
@@ -154,7 +158,7 @@ def _extend(
 
 def _reseeded(extended: DataFrame, window: int, scratch: Scratch) -> DataFrame:
     """The unmatched windows that an earlier document has among its own."""
-    repeats = later_occurrences(extended.select("doc_id", F.inline("unmatched")), scratch)
+    repeats = later_occurrences(extended.select("doc_id", F.inline("unmatched")), scratch, shared_only=True)
     return repeats.where(F.col("first_id") < F.col("doc_id")).select("doc_id", "position", F.col("position") + window)
 
 
