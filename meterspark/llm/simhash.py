@@ -87,7 +87,8 @@ def covering_masks(mask: int, max_distance: int) -> list[int]:
     it shows the bits whose vector has an odd product with its own. ``max_distance`` vectors never span that
     space, so some mask has an even product with them all. Masks are signed 64-bit numbers.
     """
-    vectors = range(1, 2 ** (max_distance + 1))
+    # With the unit vectors first, every mask shows a further bit as long as more than ``max_distance`` are hidden.
+    vectors = sorted(range(1, 2 ** (max_distance + 1)), key=int.bit_count)
     bits = [1 << place for place in range(BITS - 1)] + [-(1 << BITS - 1)]
     hidden = [(bit, vectors[index % len(vectors)]) for index, bit in enumerate(bit for bit in bits if not mask & bit)]
     return sorted({mask | sum(bit for bit, vector in hidden if (vector & own).bit_count() % 2) for own in vectors})
