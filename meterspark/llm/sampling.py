@@ -54,11 +54,9 @@ def sample_texts(rows: DataFrame, size: SampleSize, label: str | None = None, ba
     parts = max(len(totals), 1)
     part = SampleSize(max(size.rows // parts, 1), size.text_bytes // parts)
 
-    spark = rows.sparkSession
-    thinned = drawn.join(F.broadcast(small_table(spark, totals, "stratum long, total long")), "stratum").where(
-        (_as_share(F.col("draw")) * F.col("total") <= _SURPLUS * part.rows)
-        & (F.octet_length("text") <= _MAX_TEXT_SHARE * part.text_bytes)
-    )
+    spark, total = rows.sparkSession, F.create_map(*(F.lit(value) for pair in totals for value in pair))
+    is_drawn = _as_share(F.col("draw")) * total.cast("map<long, long>")[F.col("stratum")] <= _SURPLUS * part.rows
+    thinned = drawn.where(is_drawn & (F.octet_length("text") <= _MAX_TEXT_SHARE * part.text_bytes))
     with Scratch(spark) as scratch:
         candidates = scratch.materialize(thinned.distinct())
         sizes = candidates.select("draw", "stratum", F.octet_length("text").cast("long").alias("size"))

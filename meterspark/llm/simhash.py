@@ -116,18 +116,20 @@ def _bit_counts(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def _buckets(fingerprints: DataFrame, max_distance: int, bucket_size: int, scratch: Scratch) -> DataFrame:
     """Lists of 2 to ``bucket_size`` ``members``, such that any two close fingerprints meet in one."""
-    crowd, masks, settled = fingerprints.withColumn("parent", F.lit(0).cast("long")), [0], []
-    while masks:
-        widened = [(parent, mask) for parent in masks for mask in covering_masks(parent, max_distance)]
-        family = small_table(fingerprints.sparkSession, widened, "parent long, mask long")
-        visible = F.col("fingerprint").bitwiseAND(F.col("mask")).alias("visible")
-        entries = crowd.join(F.broadcast(family), "parent").select("mask", visible, "fingerprint")
+    masked, settled = fingerprints.withColumn("mask", F.explode(F.lit(covering_masks(0, max_distance)))), []
+    while True:
+        entries = masked.select(F.col("mask").cast("long"), "fingerprint", F.expr("fingerprint & mask AS visible"))
         crowded = scratch.materialize(entries.groupBy(_BUCKET).count().where(F.col("count") > bucket_size))
         settled.append(join_lookup(entries, crowded, _BUCKET, "left_anti"))
-        crowd = join_lookup(entries, crowded, _BUCKET, "left_semi").select("fingerprint", F.col("mask").alias("parent"))
-        masks = [row.mask for row in crowded.select("mask").distinct().collect()]
-    buckets = reduce(DataFrame.unionByName, settled).groupBy(_BUCKET).agg(F.collect_set("fingerprint").alias("members"))
-    return buckets.where(F.size("members") > 1).select("members")
+        parents = [row.mask for row in crowded.select("mask").distinct().collect()]
+        if not parents:
+            break
+        widened = [(parent, mask) for parent in parents for mask in covering_masks(parent, max_distance)]
+        family = small_table(fingerprints.sparkSession, widened, "parent long, mask long")
+        crowd = join_lookup(entries, crowded, _BUCKET, "left_semi").withColumnRenamed("mask", "parent")
+        masked = scratch.materialize(crowd.join(F.broadcast(family), "parent").select("mask", "fingerprint").distinct())
+    buckets = reduce(DataFrame.unionByName, settled).groupBy(_BUCKET)
+    return buckets.agg(F.collect_set("fingerprint").alias("members")).where(F.size("members") > 1).select("members")
 
 
 def _links(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
