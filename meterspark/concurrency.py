@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from threading import Lock
 from typing import Any, TypeVar
 
@@ -18,10 +19,10 @@ MAX_CONCURRENT_JOBS = 8
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run the jobs at the same time and return their results in order.
 
-    The jobs inherit the caller's job group and scheduler pool.
+    The jobs inherit the caller's job group, scheduler pool and scratch scope.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]
 
 

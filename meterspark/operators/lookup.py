@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterspark.sources.scratch import materialize
-from meterspark.sources.sizes import fits_broadcast
+from meterspark.sources.sizes import fits_broadcast, looks_small
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``facts``, in which one key may hold a large share of the rows, to ``lookup``.
 
-    A lookup within the session's broadcast limit is broadcast, and the facts don't move.
+    A lookup within the session's broadcast limit, by bytes and by rows, is broadcast, and the facts don't move.
 
     Beyond the limit both sides are shuffled, and adaptive execution splits the partitions of hot
     keys. It declines to split a join that shares its partitioning with a neighbouring join or
@@ -23,6 +23,9 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     keys = list(keys)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
+    if looks_small(lookup):
+        # Left to itself, Spark would go by the size of the files and broadcast it.
+        lookup = lookup.hint("shuffle_hash")
     route = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
     routed_facts, routed_lookup = (side.withColumn("_route", route) for side in (facts, lookup))
     return routed_facts.join(routed_lookup, [*keys, "_route"], how).drop("_route")
@@ -33,7 +36,7 @@ def measured(lookup: DataFrame) -> DataFrame:
 
     Its true size then decides whether it is broadcast, which can spare the facts a shuffle.
     """
-    return lookup if fits_broadcast(lookup) else materialize(lookup)
+    return lookup if looks_small(lookup) else materialize(lookup)
 
 
 def with_site(facts: DataFrame, buildings: DataFrame, how: str = "left") -> DataFrame:

@@ -4,7 +4,7 @@ Every exact median or quartile of a series, be it monthly, seasonal or overall,
 whole months of the year, and bad periods are whole months too. The *packs* therefore serve them
 all, at a fraction of the rows.
 
-An ordinary series has one pack per ``month``, with its readings in the array ``values``. A
+An ordinary series has one pack per ``month``, with its sorted readings in ``values``. A
 *crowded* series has too many readings for that. It has one pack per month and distinct ``value``,
 which occurs so many ``times``, and these packs spread over the cluster like any other rows.
 """
@@ -34,11 +34,21 @@ def pack_readings(
         sizes = readings.groupBy(SERIES).agg(F.count("*").alias("row_count"))
     crowded = measured(sizes.where(F.col("row_count") > max_series_rows).select(*SERIES, "row_count"))
     reading, is_crowded = F.col("meter_reading"), F.col("row_count").isNotNull()
-    return materialize(
+    packs = materialize(
         join_lookup(readings.dropna(subset="meter_reading"), crowded, SERIES)
         .groupBy(*SERIES, F.month("ts").alias("month"), F.when(is_crowded, reading).alias("value"))
-        .agg(F.count("*").alias("times"), F.collect_list(F.when(~is_crowded, reading)).alias("values"))
+        .agg(F.count("*").alias("times"), F.sort_array(F.collect_list(F.when(~is_crowded, reading))).alias("values"))
     )
+    # Told once that no pack has a ``value``, the optimizer drops the work for crowded series from every plan.
+    return packs.withColumn("value", F.lit(None).cast("double")) if crowded.isEmpty() else packs
+
+
+def ordinary_packs(packs: DataFrame) -> DataFrame:
+    return packs.where(F.col("value").isNull())
+
+
+def crowded_packs(packs: DataFrame) -> DataFrame:
+    return packs.where(F.col("value").isNotNull())
 
 
 def packs_above(packs: DataFrame, threshold: float) -> DataFrame:
@@ -57,16 +67,17 @@ def unpacked(packs: DataFrame) -> DataFrame:
     )
 
 
+def with_quantiles(packs: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
+    """Add the ``value_count`` and the quantiles of each row's own sorted ``values``. Rows without any go."""
+    counted = packs.withColumn("value_count", F.size("values").cast("long")).where(F.col("value_count") > 0)
+    return counted.select("*", *interpolated(quantiles, lambda place: F.get("values", place.cast("int"))))
+
+
 def packed_quantiles(packs: DataFrame, within: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
     """``value_count`` and exact quantiles per series and value of the ``within`` columns."""
-    keys = [*SERIES, *within]
-    in_order = F.sort_array(F.flatten(F.collect_list("values")))
-    ordinary = (
-        packs.where(F.col("value").isNull())
-        .groupBy(keys)
-        .agg(in_order.alias("values"), F.sum(F.size("values")).alias("value_count"))
-        .where(F.col("value_count") > 0)
-        .select(*keys, "value_count", *interpolated(quantiles, lambda place: F.get("values", place.cast("int"))))
-    )
-    crowded = packs.where(F.col("value").isNotNull()).select(*keys, "value", "times")
+    keys, groups = [*SERIES, *within], ordinary_packs(packs)
+    if "month" not in within:
+        groups = groups.groupBy(keys).agg(F.sort_array(F.flatten(F.collect_list("values"))).alias("values"))
+    ordinary = with_quantiles(groups, quantiles).select(*keys, "value_count", *quantiles)
+    crowded = crowded_packs(packs).select(*keys, "value", "times")
     return ordinary if crowded.isEmpty() else ordinary.unionByName(exact_quantiles(crowded, keys, quantiles))

@@ -9,11 +9,14 @@ from meterspark.functions.calendar import BETWEEN_SEASONS, SUMMER, WINTER, seaso
 from meterspark.operators.lookup import join_lookup, measured, with_site
 from meterspark.operators.packing import packed_quantiles, packs_above
 from meterspark.operators.quantiles import MEDIAN, exact_quantiles, value_counts
+from meterspark.operators.readings import flag_excluded
 from meterspark.rules import DEFAULT_RULES, ELECTRICITY, CleaningRules
 from meterspark.sources.schemas import SERIES
 
 SERIES_MEAN = "mean_meter_reading_building"
 SERIES_STD = "std_meter_reading_building"
+MOMENT_COLUMNS = [*SERIES, "reading_count", SERIES_MEAN, SERIES_STD]
+USAGE_COLUMNS = [*SERIES, "row_count", "active_count", "meter_usage"]
 
 
 def is_active(rules: CleaningRules = DEFAULT_RULES) -> Column:
@@ -23,36 +26,29 @@ def is_active(rules: CleaningRules = DEFAULT_RULES) -> Column:
 
 def series_mean_std(readings: DataFrame) -> DataFrame:
     """Count, mean and sample standard deviation of each series; one reading has no deviation."""
-    return (
-        readings.dropna(subset="meter_reading")
-        .groupBy(SERIES)
-        .agg(
-            F.count("*").alias("reading_count"),
-            F.avg("meter_reading").alias(SERIES_MEAN),
-            F.stddev_samp("meter_reading").alias(SERIES_STD),
-        )
-    )
+    return readings.dropna(subset="meter_reading").groupBy(SERIES).agg(*_moments(F.col("meter_reading")))
 
 
-def series_statistics(readings: DataFrame, packs: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """:func:`series_mean_std` with the median of the active readings, 0 if there are none.
+def series_statistics(moments: DataFrame, packs: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The ``moments`` of :func:`series_mean_std`, with the median of the active readings, 0 if there are none.
 
     ``packs`` holds the same readings, packed.
     """
     medians = packed_quantiles(packs_above(packs, rules.active_above), [], MEDIAN)
-    moments = series_mean_std(readings)
     return moments.join(medians, SERIES, "left").select(
-        *moments.columns, F.coalesce("median", F.lit(0.0)).alias("median_non_zero")
+        *MOMENT_COLUMNS, F.coalesce("median", F.lit(0.0)).alias("median_non_zero")
     )
 
 
 def meter_usage(readings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The percentage of each series' rows, missing ones included, in which it is in use."""
-    return (
-        readings.groupBy(SERIES)
-        .agg(F.count("*").alias("row_count"), F.count_if(is_active(rules)).alias("active_count"))
-        .withColumn("meter_usage", 100.0 * F.col("active_count") / F.col("row_count"))
-    )
+    return readings.groupBy(SERIES).agg(*_usage(rules))
+
+
+def usage_and_moments(readings: DataFrame, buildings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """:func:`meter_usage` of all readings and :func:`series_mean_std` of those outside bad periods, in one pass."""
+    trusted = F.when(~F.col("excluded"), F.col("meter_reading"))
+    return flag_excluded(readings, buildings, rules).groupBy(SERIES).agg(*_usage(rules), *_moments(trusted))
 
 
 def seasonal_median(packs: DataFrame) -> DataFrame:
@@ -102,3 +98,12 @@ def with_relative_reading(readings: DataFrame, statistics: DataFrame) -> DataFra
     """Add :func:`relative_reading`; it is null too for a series without statistics."""
     means = measured(statistics.select(*SERIES, SERIES_MEAN))
     return join_lookup(readings, means, SERIES).select(*readings.columns, relative_reading())
+
+
+def _moments(reading: Column) -> list[Column]:
+    return [F.count(reading).alias("reading_count"), F.avg(reading).alias(SERIES_MEAN), F.stddev(reading).alias(SERIES_STD)]
+
+
+def _usage(rules: CleaningRules) -> list[Column]:
+    rows, active = F.count("*"), F.count_if(is_active(rules))
+    return [rows.alias("row_count"), active.alias("active_count"), (100.0 * active / rows).alias("meter_usage")]

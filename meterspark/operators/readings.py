@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from meterspark.functions.numbers import truncate
 from meterspark.operators.lookup import join_lookup, measured
-from meterspark.operators.packing import packed_quantiles, unpacked
+from meterspark.operators.packing import crowded_packs, ordinary_packs, packed_quantiles, unpacked, with_quantiles
 from meterspark.operators.quantiles import QUARTILES
-from meterspark.rules import DEFAULT_RULES, CleaningRules, ExcludedPeriod
+from meterspark.rules import DEFAULT_RULES, CleaningRules, ExcludedPeriod, OutlierFactors
 from meterspark.sources.schemas import READING_COLUMNS, READING_KEY, SERIES_MONTH
 
 # What cleaning can decide about a reading, in the order in which it is tested.
@@ -54,22 +54,14 @@ def monthly_median_iqr(packs: DataFrame) -> DataFrame:
         *SERIES_MONTH,
         F.col("value_count").alias("reading_count"),
         "median",
-        (F.col("q3") - F.col("q1")).alias("iqr"),
+        _iqr().alias("iqr"),
     )
 
 
 def outlier_bounds(monthly: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The lowest and highest acceptable reading of each series month whose meter has bounds."""
-    bounded = [each for each in rules.outlier_factors if each.meter not in rules.exempt_meters]
-    below = _by_meter({each.meter: each.below for each in bounded})
-    above = _by_meter({each.meter: each.above for each in bounded})
-    lower = F.col("median") - below * F.col("iqr")
-    upper = F.col("median") + above * F.col("iqr")
-    if rules.truncate_bounds:
-        lower, upper = truncate(lower), truncate(upper)
-    return monthly.where(F.col("meter").isin([each.meter for each in bounded])).select(
-        *SERIES_MONTH, lower.alias("lower_bound"), upper.alias("upper_bound")
-    )
+    bounded = monthly.where(F.col("meter").isin([each.meter for each in _bounded_meters(rules)]))
+    return bounded.withColumns(_bounds(rules)).select(*SERIES_MONTH, "lower_bound", "upper_bound")
 
 
 def flag_outliers(readings: DataFrame, bounds: DataFrame) -> DataFrame:
@@ -96,12 +88,15 @@ def clean_readings(
 def kept_totals(packs: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The count and sum of each series month's readings without its outliers.
 
-    The bounds are joined to the packs, so the readings are neither read nor shuffled again.
+    The readings are neither read nor shuffled again. An ordinary pack is a whole series month, so it
+    finds its bounds by itself; only the packs of crowded series have theirs joined.
     """
-    bounds = measured(outlier_bounds(monthly_median_iqr(packs), rules))
+    crowded = crowded_packs(packs)
+    crowded = join_lookup(crowded, outlier_bounds(monthly_median_iqr(crowded), rules), SERIES_MONTH)
+    ordinary = with_quantiles(ordinary_packs(packs), QUARTILES).withColumn("iqr", _iqr()).withColumns(_bounds(rules))
     total = F.sum(F.col("meter_reading") * F.col("times"))
     return (
-        unpacked(join_lookup(packs, bounds, SERIES_MONTH))
+        unpacked(crowded.unionByName(ordinary.select(crowded.columns)))
         .where(_side().isNull())
         .groupBy(SERIES_MONTH)
         .agg(F.sum("times").alias("reading_count"), total.alias("total_reading"))
@@ -140,6 +135,23 @@ def _month_of(readings_or_packs: DataFrame) -> Column:
     return F.month("ts") if "ts" in readings_or_packs.columns else F.col("month")
 
 
+def _iqr() -> Column:
+    return F.col("q3") - F.col("q1")
+
+
+def _bounded_meters(rules: CleaningRules) -> list[OutlierFactors]:
+    return [each for each in rules.outlier_factors if each.meter not in rules.exempt_meters]
+
+
+def _bounds(rules: CleaningRules) -> dict[str, Column]:
+    """The two bounds around a row's ``median``, by its ``iqr``; null for a meter type that has none."""
+    below = _by_meter({each.meter: each.below for each in _bounded_meters(rules)})
+    above = _by_meter({each.meter: each.above for each in _bounded_meters(rules)})
+    median, iqr = F.col("median"), F.col("iqr")
+    bounds = {"lower_bound": median - below * iqr, "upper_bound": median + above * iqr}
+    return {name: truncate(bound) for name, bound in bounds.items()} if rules.truncate_bounds else bounds
+
+
 def _side() -> Column:
     reading = F.col("meter_reading")
     return F.when(reading < F.col("lower_bound"), "low").when(reading > F.col("upper_bound"), "high")

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from meterspark.concurrency import run_together
 from meterspark.functions.calendar import day_block, shifted_hour, workday_flag
 from meterspark.functions.humidity import relative_humidity
 from meterspark.operators.lookup import join_lookup, with_site
@@ -41,10 +40,14 @@ def weather_gaps(facts: DataFrame, buildings: DataFrame, weather: DataFrame) ->
 
 
 def append_gap_rows(weather: DataFrame, gaps: DataFrame) -> DataFrame:
-    """The distinct weather rows and one empty row per gap, told apart by ``is_gap``."""
-    present = distinct_weather(weather).select(*WEATHER_KEY, F.lit(False).alias("is_gap"), *ALL_MEASURES)
+    """The distinct weather rows and one empty row per gap, told apart by ``is_gap``.
+
+    A gap whose weather has arrived in the meantime adds no row.
+    """
+    present = weather.select(*WEATHER_KEY, F.lit(False).alias("is_gap"), *ALL_MEASURES)
     absent = gaps.select(*WEATHER_KEY, F.lit(True).alias("is_gap"))
-    return present.unionByName(absent, allowMissingColumns=True)
+    by_key = present.unionByName(absent, allowMissingColumns=True).groupBy(WEATHER_KEY)
+    return by_key.agg(F.bool_and("is_gap").alias("is_gap"), *(F.max(name).alias(name) for name in ALL_MEASURES))
 
 
 def with_peer_group(weather: DataFrame, sites: DataFrame) -> DataFrame:
@@ -116,13 +119,9 @@ def with_humidity(weather: DataFrame) -> DataFrame:
 def clean_weather(weather: DataFrame, gaps: DataFrame, sites: DataFrame) -> DataFrame:
     """One complete row per site and time, gaps included, with calendar features and humidity."""
     borrowed = impute_from_peers(append_gap_rows(weather, gaps), sites)
-    borrowed, medians = run_together(
-        weather.sparkSession,
-        [
-            lambda: materialize(borrowed.select(*WEATHER_KEY, *FILLED_MEASURES)),
-            lambda: column_medians(distinct_weather(weather), FILLED_MEASURES),
-        ],
-    )
+    borrowed = materialize(borrowed.select(*WEATHER_KEY, *FILLED_MEASURES))
+    lacking = _measures_that_a_site_lacks(borrowed)
+    medians = column_medians(distinct_weather(weather), lacking) if lacking else {}
     filled = fill_in_time(borrowed)
     return (
         (filled.fillna(medians) if medians else filled)
@@ -132,6 +131,13 @@ def clean_weather(weather: DataFrame, gaps: DataFrame, sites: DataFrame) -> Data
     )
 
 
+def _measures_that_a_site_lacks(weather: DataFrame) -> list[str]:
+    """The measures of which some site has no value at all, so that filling in time cannot complete them."""
+    by_site = weather.groupBy("site_id").agg(*(F.count(name).alias(name) for name in FILLED_MEASURES))
+    fewest = by_site.agg(*map(F.min, FILLED_MEASURES)).first()
+    return [name for name, count in zip(FILLED_MEASURES, fewest) if count == 0]
+
+
 def _carried_into_weeks(rows: DataFrame, measures: Sequence[str], backward: bool) -> DataFrame:
     """Per site and week, the values for rows that nothing in their own week precedes."""
     by_week = Window.partitionBy("site_id").orderBy("_week")

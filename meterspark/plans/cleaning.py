@@ -17,7 +17,7 @@ from meterspark.operators.packing import pack_readings
 from meterspark.plans.reporting import log, summarise_tables
 from meterspark.settings import CleaningSettings
 from meterspark.sources.inputs import Inputs
-from meterspark.sources.sizes import spread_over_cores
+from meterspark.sources.scratch import materialize, scratch_scope
 from meterspark.sources.store import Store
 
 RAW_TABLES = ("readings", "buildings", "weather_train", "sites")
@@ -33,6 +33,8 @@ SUPPORTING_TABLES = {
     "airco_flag": "airco",
 }
 CLEANED_TABLES = {"clean_buildings": "volume", "clean_weather": "rh", "clean_readings": "meter_reading"}
+# The gaps say which rows the cleaned weather needs, so they must come from the same inputs as it does.
+NEVER_REUSED = (*CLEANED_TABLES, "use_dictionary", "weather_gaps")
 
 
 def clean(inputs: Inputs, store: Store, settings: CleaningSettings = CleaningSettings()) -> DataFrame:
@@ -44,7 +46,8 @@ def clean(inputs: Inputs, store: Store, settings: CleaningSettings = CleaningSet
     inputs.check(RAW_TABLES)
     sources = [inputs.fingerprint(RAW_TABLES), settings]
     if settings.reuse_supporting:
-        sources += [store.require(name).number for name in [*SUPPORTING_TABLES, weather_model.STORED_AS]]
+        reused = [name for name in [*SUPPORTING_TABLES, weather_model.STORED_AS] if name not in NEVER_REUSED]
+        sources += [store.require(name).number for name in reused]
     Cleaning(inputs, store, settings, hashlib.sha256(repr(sources).encode()).hexdigest()).everything()
     return summarise_tables(store, SUPPORTING_TABLES | CLEANED_TABLES)
 
@@ -75,27 +78,25 @@ class Cleaning:
 
     def everything(self) -> None:
         """All parts. The weather model is fitted while the parts it doesn't need still run."""
-        self.together(self.weather_model, self.clean_buildings, self.airco_flag)
+        self._complete(self.weather_model)
 
     def tables(self) -> None:
         """All parts but the weather model."""
-        self.together(
-            self.clean_readings, self.clean_weather, self.series_statistics, self.clean_buildings, self.airco_flag
-        )
+        self._complete(self.clean_readings, self.clean_weather, self.series_statistics)
 
     def together(self, *parts: Callable[[], object]) -> list:
         return run_together(self.store.spark, parts)
 
     def meter_usage(self) -> DataFrame:
-        return self._table("meter_usage", lambda: profiles.meter_usage(self._readings(), self.rules))
+        return self._table("meter_usage", lambda: self._by_series().select(profiles.USAGE_COLUMNS))
 
     def airco_flag(self) -> DataFrame:
         return self._table("airco_flag", lambda: profiles.airco_flag(self._packs(), self.meter_usage(), self.rules))
 
     def series_statistics(self) -> DataFrame:
         def build() -> DataFrame:
-            trusted = map(self._outside_bad_periods, [self._readings(), self._packs()])
-            return profiles.series_statistics(*trusted, self.rules)
+            moments = self._by_series().where(F.col("reading_count") > 0)
+            return profiles.series_statistics(moments, self._outside_bad_periods(self._packs()), self.rules)
 
         return self._table("series_statistics", build)
 
@@ -105,8 +106,11 @@ class Cleaning:
 
         return self._table("monthly_median_iqr", build)
 
+    def site_median(self) -> DataFrame:
+        return self._table("site_median", lambda: profiles.site_median(self._readings(), self.inputs["buildings"]))
+
     def clean_readings(self) -> DataFrame:
-        sources = (spread_over_cores(self._readings()), self.inputs["buildings"], self.monthly_median_iqr())
+        sources = (self._readings(), self.inputs["buildings"], self.monthly_median_iqr())
         return self._table("clean_readings", lambda: readings.clean_readings(*sources, self.rules))
 
     def clean_buildings(self) -> DataFrame:
@@ -140,12 +144,21 @@ class Cleaning:
             WeatherModel.fit(profile, self.settings.weather_tree).save(self.store, run_key=self.run_key)
             log.info("stored the weather model")
 
+    def _complete(self, *parts: Callable[[], object]) -> None:
+        optional = [self.site_median] if self.settings.site_medians else []
+        with scratch_scope(self.store.spark):
+            self.together(*parts, self.clean_buildings, self.airco_flag, *optional)
+
+    def _by_series(self) -> DataFrame:
+        sources = (self._readings(), self.inputs["buildings"], self.rules)
+        return self._once("by_series", lambda: materialize(profiles.usage_and_moments(*sources)))
+
     def _readings(self) -> DataFrame:
         rows, end = self.inputs["readings"], self.settings.history_end
         return rows if end is None else rows.where(F.col("ts") < wall_clock(end))
 
     def _packs(self) -> DataFrame:
-        return self._once("packs", lambda: pack_readings(self._readings(), self.meter_usage()))
+        return self._once("packs", lambda: pack_readings(self._readings(), self._by_series()))
 
     def _outside_bad_periods(self, rows: DataFrame) -> DataFrame:
         return readings.exclude_periods(rows, self.inputs["buildings"], self.rules)
@@ -162,7 +175,7 @@ class Cleaning:
         return self._once(name, read_or_write)
 
     def _is_ready(self, name: str) -> bool:
-        if self.settings.reuse_supporting and name not in (*CLEANED_TABLES, "use_dictionary"):
+        if self.settings.reuse_supporting and name not in NEVER_REUSED:
             return True
         version = self.store.current(name) if self.run_key else None
         return version is not None and version.notes.get("run_key") == self.run_key

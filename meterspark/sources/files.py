@@ -33,6 +33,10 @@ class SharedPath:
     def is_folder(self) -> bool:
         return self.exists() and self._system.getFileStatus(self._path).isDirectory()
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def child_names(self) -> Iterator[str]:
         """The names directly inside this folder; none if it doesn't exist."""
         children = self._system.listStatus(self._path) if self.exists() else []

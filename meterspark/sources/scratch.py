@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,8 @@ from meterspark.sources.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[Scratch | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """Create a new folder that all executors can reach. It lasts as long as the application."""
@@ -22,9 +27,22 @@ def scratch_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
-    This cuts the lineage for good, and tells the optimizer the true size of the rows.
+    This cuts the lineage for good, and tells the optimizer the true size of the rows. The table lasts
+    until the end of the surrounding :func:`scratch_scope`, or else as long as the application.
     """
-    return _written(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+    scope = _scope.get()
+    return _written(rows, scope.new_path() if scope else f"{scratch_folder(rows.sparkSession)}/rows")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove all that :func:`materialize` writes within a block, whose results must be stored elsewhere."""
+    with Scratch(spark) as scratch:
+        outer = _scope.set(scratch)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 class Scratch:

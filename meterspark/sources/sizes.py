@@ -1,26 +1,34 @@
-"""Decisions that depend on how large a table is, taken from Spark's estimate without running it."""
+"""Deciding whether a table is small enough for every executor to hold."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Spark makes no input split smaller than this, although so many bytes hold a million readings.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_BYTES_WORTH_A_TASK = 2**19
+# The broadcast limit is meant for compressed files. In memory a table may take so many times as much.
+_MEMORY_FACTOR = 8
+# Files this much smaller than the limit fit however well they compress, so their rows aren't counted.
+_SURELY_SMALL = 8
+_BYTES_PER_FIELD = 8
+
+
+def looks_small(rows: DataFrame) -> bool:
+    """Whether Spark's estimate, from the sizes of files, is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return _estimated_bytes(rows) <= _broadcast_limit(rows)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows) <= limit
+    """Whether the table :func:`looks_small`, and its rows bear that out.
+
+    Keys such as site and time compress to two bytes a row, so a small file can hold millions of them.
+    """
+    estimate, limit = _estimated_bytes(rows), _broadcast_limit(rows)
+    if estimate > limit or estimate * _SURELY_SMALL <= limit:
+        return estimate <= limit
+    return rows.count() * (len(rows.columns) + 1) * _BYTES_PER_FIELD <= _MEMORY_FACTOR * limit
 
 
-def spread_over_cores(rows: DataFrame) -> DataFrame:
-    """Deal out a table that is too small to be read by all cores. A large one is left as it is."""
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(rows)
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    is_read_by_few = size < tasks * _SMALLEST_SPLIT_BYTES / 2
-    return rows.repartition(tasks, *rows.columns) if tasks > 1 and is_read_by_few else rows
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -10,12 +10,14 @@ from tests.support import sample_data, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = start_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving time shows up any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.enabled": "false",

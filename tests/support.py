@@ -1,8 +1,7 @@
 """Building small tables, opening the sample data, and comparing results."""
 
-import io
 import os
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -11,6 +10,8 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from meterspark.sources.files import SharedPath
@@ -22,6 +23,8 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 def sample_data(scale):
     """The folder of the sample tables at one scale, such as ``"sf0.01"``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -96,9 +99,20 @@ def rmsle_of(rows):
 
 def executed_plan(frame):
     """The physical plan as text; once the frame has run, with the choices made at run time."""
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain()
-    return text.getvalue()
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def written_plans():
+    """Gather the physical plan of every frame that a block writes, be it to a store or to scratch space."""
+    plans, start_writer = [], DataFrameWriter.__init__
+
+    def note_and_start(writer, frame):
+        plans.append(executed_plan(frame))
+        start_writer(writer, frame)
+
+    with patch.object(DataFrameWriter, "__init__", note_and_start):
+        yield plans
 
 
 @contextmanager

@@ -13,7 +13,7 @@ from meterspark.operators.quantiles import exact_quantiles, value_counts
 from meterspark.queries import readings_sql, reports_sql
 from meterspark.sources.inputs import Inputs
 from meterspark.sources.literals import small_table
-from meterspark.sources.sizes import fits_broadcast
+from meterspark.sources.sizes import fits_broadcast, looks_small
 from tests.support import NO_BROADCAST, assert_same_rows, configured, executed_plan, rows_of, run_sql
 
 MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -43,7 +43,8 @@ def test_crowded_series_get_the_same_statistics_without_large_arrays(spark, awkw
     assert packs.where("building_id = 1232 AND meter = 0 AND size(values) > 0").isEmpty()
 
     trusted_packs = readings.exclude_periods(packs, buildings)
-    statistics = profiles.series_statistics(readings.exclude_periods(raw, buildings), trusted_packs)
+    moments = profiles.series_mean_std(readings.exclude_periods(raw, buildings))
+    statistics = profiles.series_statistics(moments, trusted_packs)
     for found, sql in [
         (readings.monthly_median_iqr(trusted_packs), readings_sql.MONTHLY_MEDIAN_IQR),
         (statistics, readings_sql.SERIES_STATISTICS),
@@ -78,6 +79,13 @@ def test_a_lookup_is_broadcast_by_its_true_size(spark):
     assert fits_broadcast(measured(filtered))
 
 
+def test_a_small_file_of_very_many_rows_is_not_broadcast(spark):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k"}):
+        lookup = measured(spark.range(0, 1_000_000, numPartitions=1).select(F.floor(F.col("id") / 1000).alias("id")))
+        assert looks_small(lookup)
+        assert "Broadcast" not in executed_plan(join_lookup(spark.range(10**6), lookup, ["id"]))
+
+
 def test_first_rows_are_limited_before_the_shuffle(spark):
     first = first_per_group(spark.range(100).withColumn("key", F.col("id") % 2), ["key"], ["id"], 2, "rank")
     assert rows_of(first) == [(0, 0, 1), (1, 1, 1), (2, 0, 2), (3, 1, 2)]

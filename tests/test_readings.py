@@ -70,7 +70,7 @@ def test_level_spread_and_usage(spark):
     rows = series(1, 0, [1.0, 2.0, 4.0, 10.0]) + series(2, 0, [1.0, None]) + series(3, 0, [None])
     readings = table(spark, "readings", rows)
     packs = pack_readings(readings)
-    assert rows_of(profiles.series_statistics(readings, packs)) == [
+    assert rows_of(profiles.series_statistics(profiles.series_mean_std(readings), packs)) == [
         (1, 0, 4, 4.25, pytest.approx(4.031129), 4),
         (2, 0, 1, 1, None, 0),
     ]
