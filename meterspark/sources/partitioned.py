@@ -1,22 +1,24 @@
-"""Stored tables that change a few partitions at a time, for merges and streams."""
+"""Stored tables that change a little at a time, for merges and streams."""
 
 from __future__ import annotations
 
+import operator
 from collections import deque
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterspark.functions.calendar import period_number
+from meterspark.functions.calendar import period_number, wall_clock
+from meterspark.operators.lookup import join_lookup
 from meterspark.sources.files import SharedPath
 from meterspark.sources.literals import small_table
-from meterspark.sources.sizes import fits_broadcast
-from meterspark.sources.store import Store, Version
+from meterspark.sources.store import REMOVED, WRITTEN_IN, Store, Version
 
-# A partition that has grown by this many appends is rewritten as one piece.
+# A partition with this many pieces has its newest ones merged.
 MAX_PIECES = 16
 # How many of its latest versions a running job keeps readable, for readers that are under way.
 KEPT_VERSIONS = 32
@@ -34,43 +36,51 @@ class ByPeriod:
 
 
 @dataclass(frozen=True)
-class ByHash:
-    """A fixed number of partitions, chosen by a hash of some columns."""
+class ByValue:
+    """One partition per value of an integer column that has few values."""
 
-    columns: tuple[str, ...]
-    buckets: int
+    column: str
 
     def number(self) -> Column:
-        return F.pmod(F.xxhash64(*self.columns), self.buckets)
+        return F.col(self.column)
 
 
 @dataclass(frozen=True)
-class ByValue:
-    """One partition per value of an integer column that has few values."""
+class SortedBy:
+    """A single partition, for tables in which any batch touches rows all over."""
 
     column: str
 
     def number(self) -> Column:
-        return F.col(self.column)
+        return F.lit(0)
 
 
 class PartitionedTable:
-    """A table in a :class:`Store` whose versions share the partitions that didn't change.
+    """A table in a :class:`Store` to which a change adds only the rows that it changes.
 
-    A change writes only the partitions it touches, and the record of the new version lists
-    which versions hold each partition. The change is therefore atomic, and costs what it
-    touches. The record also keeps the number of the stream ``batch`` that made the change, by
-    which a restarted stream knows not to apply it again. A table never written is empty.
+    They become one more *piece* of each partition that they fall in, sorted by the layout's column. The
+    record of the new version lists all pieces, so the change is atomic. In a table with ``keys``, a row
+    replaces the earlier one of its key when the table is read; the keys must determine the partition.
+    Small pieces are merged now and then. A table never written is empty.
 
-    A long-running writer clears away what it has itself written and long since replaced. It never
-    removes what an earlier run wrote.
+    The record also names the last ``batch`` that was applied, by which a restarted job knows not to apply
+    it again. A long-running writer clears away what it has itself written and long since replaced. It
+    never removes what an earlier run wrote.
     """
 
-    def __init__(self, store: Store, name: str, schema: StructType, layout: ByPeriod | ByHash | ByValue):
+    def __init__(
+        self,
+        store: Store,
+        name: str,
+        schema: StructType,
+        layout: ByPeriod | ByValue | SortedBy,
+        keys: Sequence[str] = (),
+    ):
         self.store = store
         self.name = name
         self.schema = schema
         self.layout = layout
+        self.keys = list(keys)
         self._recent: deque[Version] = deque(maxlen=KEPT_VERSIONS)
         self._own: list[tuple[Version, set[str]]] = []
 
@@ -80,63 +90,63 @@ class PartitionedTable:
             return small_table(self.store.spark, [], self.schema)
         return self.store.read(self.name, partitions)
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` belong to. The layout bounds their number."""
-        return [str(row[0]) for row in rows.select(self.layout.number()).distinct().collect()]
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """Of a table by period, the rows between the first and last time that ``rows`` have in each period."""
+        time = F.col(self.layout.column)
+        spans = rows.groupBy(self.layout.number()).agg(F.min(time).cast("string"), F.max(time).cast("string")).collect()
+        within = (time.between(wall_clock(first), wall_clock(last)) for _, first, last in spans)
+        return self.read(str(period) for period, _, _ in spans).where(_any_of(list(within)))
+
+    def partitions(self) -> list[str]:
+        return list(self._pieces())
+
+    def stored_bytes(self, partition: str) -> int:
+        return sum(self._piece_bytes(partition, number) for number in self._pieces().get(partition, []))
 
     def require(self) -> None:
         """Raise :class:`MissingInputError` if the table was never written."""
         self.store.require(self.name)
 
-    def has_applied(self, batch: int) -> bool:
-        version = self.store.current(self.name)
-        return version is not None and version.notes["batch"] == batch
+    def has_applied(self, batch: str | None) -> bool:
+        return batch is not None and self._last_batch() == batch
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table. The rows are written where they lie, without a shuffle."""
-        self._publish(self._numbered(rows), {}, None)
-
-    def replace(
-        self, partitions: Sequence[str], rows: DataFrame, batch: int | None = None, regroup: bool = True
-    ) -> None:
-        """Drop the stored rows of ``partitions`` and add ``rows``, in one step.
+        self._publish(self._stamped(rows), {}, None, regroup=False)
 
-        ``regroup`` shuffles the rows by partition, so that scattered rows don't make many small files.
-        """
+    def replace(self, partitions: Sequence[str], rows: DataFrame) -> None:
+        """Drop the stored rows of ``partitions`` and add ``rows``, in one step."""
         kept = {key: numbers for key, numbers in self._pieces().items() if key not in partitions}
-        numbered = self._numbered(rows)
-        self._publish(numbered.hint("rebalance", "part") if regroup else numbered, kept, batch)
+        self._publish(self._stamped(rows), kept, None)
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        crowded = [key for key, numbers in self._pieces().items() if len(numbers) >= MAX_PIECES]
-        self.replace(crowded, self.read(crowded).unionByName(rows), batch)
+    def append(self, rows: DataFrame, batch: str | None = None, removed: DataFrame | None = None) -> None:
+        """Add ``rows``, unless ``batch`` is applied already. Keys that are only in ``removed`` are deleted."""
+        if self.has_applied(batch):
+            return
+        changes, pieces = self._stamped(rows), self._pieces()
+        if removed is not None:
+            gone = self._stamped(removed.join(rows, self.keys, "left_anti"))
+            changes = changes.unionByName(gone.withColumn(REMOVED, F.lit(True)))
+        small = {key: self._small_pieces(key, numbers) for key, numbers in pieces.items() if len(numbers) >= MAX_PIECES}
+        if small:
+            changes = self.store.merged_pieces(self.name, small, changes)
+            pieces |= {key: pieces[key][: -len(numbers)] for key, numbers in small.items()}
+        self._publish(changes, pieces, batch)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add one row for each key that isn't stored yet. Doing so twice changes nothing."""
-        keys, touched = list(keys), self.partitions_of(rows)
-        if not touched:
-            return
-        stored = self.read(touched)
-        if fits_broadcast(rows.select(keys)):
-            # A small delivery looks up its own keys, so that the stored rows needn't be shuffled.
-            stored = stored.join(F.broadcast(rows.select(keys)), keys, "left_semi")
-        self.append(rows.dropDuplicates(keys).join(stored, keys, "left_anti"))
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add ``rows`` in place of the stored rows that have their keys."""
-        touched = self.partitions_of(rows)
-        if touched:
-            others = self.read(touched).join(rows, list(keys), "left_anti")
-            self.replace(touched, others.unionByName(rows))
-
-    def fold_in(self, rows: DataFrame, batch: int, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Store what ``combine`` makes of ``rows`` and the stored rows beside them, once per batch."""
-        touched = [] if self.has_applied(batch) else self.partitions_of(rows)
-        if touched:
-            self.replace(touched, combine(self.read(touched).unionByName(rows)), batch)
-
-    def _numbered(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names, self.layout.number().alias("part"))
+        """To a table by period, add one row for each key that isn't stored yet. Doing so twice changes nothing."""
+        # A small delivery looks up its own keys, so that the stored rows needn't be shuffled.
+        known = join_lookup(self.read_around(rows), rows.select(*keys), keys, "left_semi")
+        self.append(rows.dropDuplicates(list(keys)).join(known, list(keys), "left_anti"))
+
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        rows, version = rows.select(self.schema.names), self.store.current(self.name)
+        stamps = {WRITTEN_IN: F.lit(version.number + 1 if version else 0), REMOVED: F.lit(False)}
+        return rows.withColumns(stamps) if self.keys else rows
+
+    def _last_batch(self) -> str | None:
+        version = self.store.current(self.name)
+        return version and version.notes["batch"]
 
     def _pieces(self) -> dict[str, list[int]]:
         version = self.store.current(self.name)
@@ -146,9 +156,21 @@ class PartitionedTable:
             raise ValueError(f"'{self.name}' is stored {version.notes['layout']}, not {self.layout}")
         return version.notes["pieces"]
 
-    def _publish(self, rows: DataFrame, pieces: dict[str, list[int]], batch: int | None) -> None:
-        notes = {"schema": self.schema.jsonValue(), "layout": repr(self.layout), "batch": batch}
-        with self.store.publishing(self.name, pieces=pieces, **notes) as version:
+    def _piece_bytes(self, partition: str, number: int) -> int:
+        return SharedPath(self.store.spark, self.store.piece_path(self.name, partition, number)).size()
+
+    def _small_pieces(self, partition: str, numbers: list[int]) -> list[int]:
+        """The newest pieces, back to one that is larger than all after it. So a row is seldom rewritten."""
+        sizes = [self._piece_bytes(partition, number) for number in numbers]
+        first = next((first for first in range(len(sizes)) if sizes[first] <= sum(sizes[first + 1 :])), -2)
+        return numbers[first:]
+
+    def _publish(self, rows: DataFrame, pieces: dict[str, list[int]], batch: str | None, regroup: bool = True) -> None:
+        rows = rows.withColumn("part", self.layout.number())
+        if regroup:
+            rows = rows.hint("rebalance", "part").sortWithinPartitions("part", self.layout.column)
+        notes = {"schema": self.schema.jsonValue(), "layout": repr(self.layout), "keys": self.keys}
+        with self.store.publishing(self.name, pieces=pieces, batch=batch or self._last_batch(), **notes) as version:
             rows.write.partitionBy("part").parquet(version.path)
             children = SharedPath(self.store.spark, version.path).child_names()
             written = {child.removeprefix("part=") for child in children if child.startswith("part=")}
@@ -170,3 +192,10 @@ class PartitionedTable:
                 SharedPath(self.store.spark, version.record).remove()
                 SharedPath(self.store.spark, version.path).remove()
                 self._own.remove((version, written))
+
+
+def _any_of(conditions: list[Column]) -> Column:
+    """The conditions joined by OR, as a balanced tree that stays shallow for many days."""
+    if len(conditions) <= 2:
+        return reduce(operator.or_, conditions, F.lit(False))
+    return _any_of(conditions[::2]) | _any_of(conditions[1::2])

@@ -56,6 +56,11 @@ SITES = _schema(
     hour_offset=IntegerType(),
 )
 WEATHER = _schema(site_id=LongType(), ts=TimestampNTZType(), **dict.fromkeys(ALL_MEASURES, DoubleType()))
+CLEAN_WEATHER = _schema(
+    **{name: WEATHER[name].dataType for name in [*WEATHER_KEY, *FILLED_MEASURES]},
+    **dict.fromkeys(["hour", "month", "work"], IntegerType()),
+    rh=DoubleType(),
+)
 CORRECTIONS = _schema(
     correction_id=LongType(),
     building_id=LongType(),

@@ -17,19 +17,23 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterspark.sources.csv_files import read_csv, write_csv
+from meterspark.sources.csv_files import read_csv, text_columns, write_csv
 from meterspark.sources.files import MissingInputError, SharedPath
 from meterspark.sources.literals import small_table
 from meterspark.sources.scratch import scratch_folder
 
+# The hidden columns of a table with keys: which version wrote a row, and whether it deletes its key.
+WRITTEN_IN, REMOVED = "_written_in", "_removed"
+
 _ENTRY = re.compile(r"v(\d+)(.*)")
 _RECORD_SUFFIX = ".json"
 
@@ -117,6 +121,22 @@ class Store:
         older = {number for number, suffix in self._entries(name) if number < current.number and not suffix}
         return [self._folder(name, number) for number in sorted(older - shared)]
 
+    def piece_path(self, name: str, partition: str, number: int) -> str:
+        """The folder with what one version of a :class:`PartitionedTable` added to a partition."""
+        return f"{self._folder(name, number)}/part={partition}"
+
+    def merged_pieces(self, name: str, pieces: Mapping[str, list[int]], newer: DataFrame | None = None) -> DataFrame:
+        """The rows of some pieces of each partition, and ``newer`` ones. Of a key, only the latest row."""
+        version = self.require(name)
+        keys = version.notes["keys"]
+        schema = version.schema.add(WRITTEN_IN, "integer").add(REMOVED, "boolean") if keys else version.schema
+        paths = [self.piece_path(name, partition, number) for partition in pieces for number in pieces[partition]]
+        rows = self._parquet(paths, schema) if newer is None else self._parquet(paths, schema).unionByName(newer)
+        if not keys or (newer is None and all(len(numbers) <= 1 for numbers in pieces.values())):
+            return rows
+        age = F.row_number().over(Window.partitionBy(keys).orderBy(F.desc(WRITTEN_IN)))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
     def _folder(self, name: str, number: int) -> str:
         return f"{self.root}/{name}/v{number:06d}"
 
@@ -128,14 +148,13 @@ class Store:
         if "schema" not in version.notes:
             raise MissingInputError(f"'{name}' in {self.root} is not a table")
         if version.notes.get("format") == "csv":
-            return read_csv(self.spark, version.path, version.schema, line_end="\n")
-        paths = [version.path]
-        if (pieces := version.notes.get("pieces")) is not None:
-            paths = [
-                f"{self._folder(name, number)}/part={partition}"
-                for partition in (pieces if partitions is None else partitions)
-                for number in pieces.get(partition, [])
-            ]
+            return read_csv(self.spark, version.path, version.schema, "\n", bool(text_columns(version.schema)))
+        if (pieces := version.notes.get("pieces")) is None:
+            return self._parquet([version.path], version.schema)
+        rows = self.merged_pieces(name, pieces if partitions is None else {key: pieces.get(key, []) for key in partitions})
+        return (rows.where(~F.col(REMOVED)) if version.notes["keys"] else rows).select(version.schema.names)
+
+    def _parquet(self, paths: list[str], schema: StructType) -> DataFrame:
         if not paths:
-            return small_table(self.spark, [], version.schema)
-        return self.spark.read.schema(version.schema).parquet(*paths).select(version.schema.names)
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*paths).select(schema.names)

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterspark.operators.lookup import with_site
+from meterspark.operators.lookup import join_lookup, with_site
 from meterspark.operators.profiles import SERIES_MEAN, SERIES_STD, is_active
 from meterspark.operators.readings import is_excluded
 from meterspark.operators.weather_quality import measures_per_site, row_per_measure
 from meterspark.rules import DEFAULT_RULES, CleaningRules
 from meterspark.settings import StreamSettings
-from meterspark.sources.partitioned import ByHash, ByPeriod, PartitionedTable
+from meterspark.sources.partitioned import ByPeriod, PartitionedTable, SortedBy
 from meterspark.sources.schemas import SERIES
 from meterspark.sources.store import Store
 from meterspark.streaming.feeds import RunningStream, start_batches
@@ -43,9 +41,13 @@ def daily_site_energy(
         known = with_site(readings.dropna(subset="meter_reading"), buildings, "inner")
         return add_up(known.withColumns({"reading_date": F.to_date("ts"), **alone}))
 
+    def apply(days: DataFrame, batch: str) -> None:
+        so_far = join_lookup(table.read_around(days), days.select(SITE_DAY), SITE_DAY, "left_semi")
+        table.append(add_up(so_far.unionByName(days)), batch)
+
     layout = ByPeriod("reading_date", settings.period)
-    table = PartitionedTable(store, "daily_site_energy", site_days(feed).schema, layout)
-    return start_batches(feed, site_days, partial(table.fold_in, combine=add_up), table, settings)
+    table = PartitionedTable(store, "daily_site_energy", site_days(feed).schema, layout, SITE_DAY)
+    return start_batches(feed, site_days, apply, table, settings)
 
 
 def series_statistics(
@@ -80,9 +82,9 @@ def series_statistics(
         located = with_site(series, buildings).withColumn("figures", F.coalesce(*named, "elsewhere"))
         return located.select(*SERIES, "row_count", "last_ts", "meter_usage", "figures.*")
 
-    layout = ByHash(tuple(SERIES), settings.buckets)
-    table = PartitionedTable(store, "live_series_statistics", at_own_site(by_series).schema, layout)
-    return start_batches(by_series, at_own_site, lambda changed, _: table.upsert(changed, SERIES), table, settings)
+    schema = at_own_site(by_series).schema
+    table = PartitionedTable(store, "live_series_statistics", schema, SortedBy("building_id"), SERIES)
+    return start_batches(by_series, at_own_site, table.append, table, settings)
 
 
 def latest_weather(feed: DataFrame, store: Store, settings: StreamSettings = StreamSettings()) -> RunningStream:
@@ -97,6 +99,6 @@ def latest_weather(feed: DataFrame, store: Store, settings: StreamSettings = Str
         ]
 
     by_site = measures_per_site(feed, latest)
-    layout = ByHash(("site_id",), settings.buckets)
-    table = PartitionedTable(store, "latest_weather", row_per_measure(by_site).schema, layout)
-    return start_batches(by_site, row_per_measure, lambda rows, _: table.upsert(rows, ["site_id"]), table, settings)
+    schema = row_per_measure(by_site).schema
+    table = PartitionedTable(store, "latest_weather", schema, SortedBy("site_id"), ["site_id", "measure"])
+    return start_batches(by_site, row_per_measure, table.append, table, settings)

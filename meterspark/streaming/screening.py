@@ -29,7 +29,7 @@ def ingest_readings(
 ) -> RunningStream:
     """Store each distinct valid reading once, with its site, and quarantine the invalid ones.
 
-    A resent row has the time of its original, so it is looked for in one partition only,
+    A resent row has the time of its original, so it is looked for at that time only,
     however long after the original it comes.
     """
     accepted = PartitionedTable(store, "ingested_readings", INGESTED, ByPeriod("ts", settings.period))
@@ -44,10 +44,9 @@ def ingest_readings(
     def judge(readings: DataFrame) -> DataFrame:
         return with_site(readings, buildings).withColumn("reason", reason)
 
-    def apply(batch: DataFrame, number: int) -> None:
-        accepted.append_new(batch.where(F.col("reason").isNull()).drop("reason"), READING_COLUMNS)
-        if not quarantine.has_applied(number):
-            quarantine.append(batch.dropna(subset="reason").drop("site_id"), number)
+    def apply(rows: DataFrame, batch: str) -> None:
+        accepted.append_new(rows.where(F.col("reason").isNull()).drop("reason"), READING_COLUMNS)
+        quarantine.append(rows.dropna(subset="reason"), batch)
 
     return start_batches(feed, judge, apply, accepted, settings)
 

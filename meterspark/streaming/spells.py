@@ -7,9 +7,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterspark.functions.calendar import period_number, wall_clock
+from meterspark.operators.lookup import join_lookup
 from meterspark.settings import StreamSettings
-from meterspark.sources.partitioned import ByHash, PartitionedTable
+from meterspark.sources.partitioned import ByPeriod, PartitionedTable
 from meterspark.sources.schemas import SERIES
+from meterspark.sources.scratch import materialize
 from meterspark.sources.store import Store
 from meterspark.streaming.feeds import RunningStream, start_batches
 
@@ -22,7 +25,8 @@ def reporting_spells(
     """Keep a table of spells: readings of a series that are at most ``max_gap_hours`` apart.
 
     Every reading comes in as a spell of its own and is merged with the stored ones, so a late
-    reading can join two spells into one.
+    reading can join two spells into one. A batch reads only the spells that end late enough to
+    meet it, and writes only those that it changes.
     """
     moments = feed.dropna(subset="meter_reading").select(
         *SERIES,
@@ -30,9 +34,19 @@ def reporting_spells(
         F.col("ts").alias("end_ts"),
         F.lit(1).cast("long").alias("reading_count"),
     )
-    table = PartitionedTable(store, "reporting_spells", moments.schema, ByHash(tuple(SERIES), settings.buckets))
+    keys = [*SERIES, "start_ts", "end_ts"]
+    table = PartitionedTable(store, "reporting_spells", moments.schema, ByPeriod("end_ts", settings.period), keys)
     merge = partial(merge_spells, max_gap_hours=max_gap_hours)
-    return start_batches(moments, merge, partial(table.fold_in, combine=merge), table, settings)
+
+    def apply(spells: DataFrame, batch: str) -> None:
+        reach = F.min("start_ts") - F.make_dt_interval(hours=F.lit(max_gap_hours))
+        first_period, first_end = spells.agg(period_number(reach, settings.period), reach.cast("string")).first()
+        recent = table.read(key for key in table.partitions() if int(key) >= first_period)
+        near = join_lookup(recent.where(F.col("end_ts") >= wall_clock(first_end)), spells, SERIES, "left_semi")
+        merged = materialize(merge(near.unionByName(spells)))
+        table.append(merged.join(near, merged.columns, "left_anti"), batch, near.join(merged, keys, "left_anti"))
+
+    return start_batches(moments, merge, apply, table, settings)
 
 
 def merge_spells(spells: DataFrame, max_gap_hours: int = MAX_GAP_HOURS) -> DataFrame:

@@ -1,8 +1,9 @@
 """Joining the meter feed with the weather feed, whichever side arrives first.
 
 Spark's own stream-stream join would have to keep every reading in its state forever, since rows
-may be any amount late. But a site and time has only one weather row, so a reading needs keeping
-only until that row has come. The few readings still waiting are a table, as is the weather seen.
+may be any amount late. But a site and time has only one weather row, so only the readings that
+come before theirs need keeping. They are a table, as is the weather seen. Both only grow, and a
+batch reads of them just the times that it brings.
 """
 
 from __future__ import annotations
@@ -12,9 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterspark.operators.lookup import join_lookup, with_site
+from meterspark.operators.weather import distinct_weather
 from meterspark.settings import StreamSettings
 from meterspark.sources.partitioned import ByPeriod, PartitionedTable
 from meterspark.sources.schemas import ALL_MEASURES, READINGS, WEATHER, WEATHER_KEY
+from meterspark.sources.scratch import materialize
 from meterspark.sources.store import Store
 from meterspark.streaming.feeds import RunningStream, start_batches
 
@@ -30,23 +33,24 @@ def join_weather(
     layout, located = ByPeriod("ts", settings.period), StructType([*READINGS, WEATHER["site_id"]])
     complete = StructType([*located, *(WEATHER[name] for name in ALL_MEASURES)])
     joined = PartitionedTable(store, "readings_with_weather", complete, layout)
-    waiting = PartitionedTable(store, "readings_awaiting_weather", located, layout)
+    early = PartitionedTable(store, "readings_before_weather", located, layout)
     seen = PartitionedTable(store, "weather_seen", WEATHER, layout)
 
-    def apply(batch: DataFrame, number: int) -> None:
-        # The waiting table changes last: until then, a repeated batch finds it as the first did.
-        if waiting.has_applied(number):
+    def apply(rows: DataFrame, batch: str) -> None:
+        # The weather seen changes last: until then, a repeated batch finds the same weather new as the first did.
+        if seen.has_applied(batch):
             return
-        seen.append_new(batch.where("is_weather").select(WEATHER.names), WEATHER_KEY)
-        touched = joined.partitions_of(batch)
-        weather = seen.read(touched)
-        arrived = with_site(batch.where(~F.col("is_weather")).select(READINGS.names), buildings, "inner")
-        unmatched = waiting.read(touched).unionByName(arrived)
-        if not joined.has_applied(number):
-            joined.append(join_lookup(unmatched, weather, WEATHER_KEY, "inner"), number)
-        waiting.replace(touched, join_lookup(unmatched, weather.select(WEATHER_KEY), WEATHER_KEY, "left_anti"), number)
+        old_weather = seen.read_around(rows)
+        delivered = distinct_weather(rows.where("is_weather").select(WEATHER.names))
+        new_weather = materialize(delivered.join(old_weather, WEATHER_KEY, "left_anti"))
+        weather = old_weather.unionByName(new_weather)
+        readings = with_site(rows.where(~F.col("is_weather")).select(READINGS.names), buildings, "inner")
+        released = join_lookup(early.read_around(new_weather), new_weather, WEATHER_KEY, "inner")
+        joined.append(join_lookup(readings, weather, WEATHER_KEY, "inner").unionByName(released), batch)
+        early.append(join_lookup(readings, weather.select(WEATHER_KEY), WEATHER_KEY, "left_anti"), batch)
+        seen.append(new_weather, batch)
 
     both = reading_feed.withColumn("is_weather", F.lit(False)).unionByName(
         weather_feed.withColumn("is_weather", F.lit(True)), allowMissingColumns=True
     )
-    return start_batches(both, lambda batch: batch, apply, joined, settings)
+    return start_batches(both, lambda rows: rows, apply, joined, settings)

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from meterspark.sources import partitioned
 from meterspark.sources.csv_files import read_csv
 from meterspark.sources.files import MissingInputError
-from meterspark.sources.partitioned import ByHash, ByPeriod, PartitionedTable
+from meterspark.sources.partitioned import ByPeriod, ByValue, PartitionedTable
 from meterspark.sources.schemas import READING_KEY, READINGS
-from tests.support import at, rows_of, table
+from tests.support import at, configured, executed_plan, rows_of, table
 
 JANUARY, FEBRUARY = (1, 0, at("01-01"), 1.0), (1, 0, at("02-01"), 2.0)
 
@@ -50,12 +50,35 @@ def test_an_empty_table_keeps_its_schema(spark, store):
         assert (stored.schema, stored.count()) == (READINGS, 0)
 
 
-def test_upsert_rewrites_only_the_touched_partition(spark, by_month):
-    january_files = by_month.read(["201601"]).inputFiles()
-    restated, march = (*FEBRUARY[:3], 9.0), (1, 0, at("03-01"), 3.0)
-    by_month.upsert(table(spark, "readings", [restated, march]), READING_KEY)
-    assert rows_of(by_month.read()) == [JANUARY, restated, march]
-    assert by_month.read(["201601"]).inputFiles() == january_files
+@pytest.mark.parametrize("max_pieces", [2, 16])
+def test_the_latest_row_of_a_key_counts_and_other_partitions_stay(spark, store, monkeypatch, max_pieces):
+    monkeypatch.setattr(partitioned, "MAX_PIECES", max_pieces)
+    keyed = PartitionedTable(store, "readings", READINGS, ByPeriod("ts"), READING_KEY)
+    second, restated, march = (2, *FEBRUARY[1:]), (*FEBRUARY[:3], 9.0), (1, 0, at("03-01"), 3.0)
+    keyed.overwrite(table(spark, "readings", [JANUARY, FEBRUARY, second]))
+    january_files = keyed.read(["201601"]).inputFiles()
+    keyed.append(table(spark, "readings", [march]), removed=table(spark, "readings", [FEBRUARY, second, march]))
+    keyed.append(table(spark, "readings", [restated]), "once")
+    keyed.append(table(spark, "readings", [FEBRUARY]), "once")
+    assert rows_of(store.read("readings")) == [JANUARY, restated, march]
+    assert keyed.read(["201601"]).inputFiles() == january_files
+
+
+def test_reading_around_some_rows_prunes_periods_and_pushes_down_their_times(spark, by_month):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        near = by_month.read_around(table(spark, "readings", [FEBRUARY]))
+        assert (rows_of(near), len(near.inputFiles())) == ([FEBRUARY], 1)
+        assert "LessThanOrEqual(ts,2016-02-01" in executed_plan(near)
+
+
+def test_compaction_leaves_a_large_piece_alone(spark, by_month, monkeypatch):
+    monkeypatch.setattr(partitioned, "MAX_PIECES", 3)
+    by_month.overwrite(table(spark, "readings", [(key, *JANUARY[1:]) for key in range(5000)]))
+    large = set(by_month.read().inputFiles())
+    for _ in range(4):
+        by_month.append(table(spark, "readings", [JANUARY]))
+    assert len(set(by_month.read().inputFiles()) ^ large) <= 2
+    assert by_month.read().count() == 5004
 
 
 def test_a_partition_can_lose_its_last_row(spark, by_month):
@@ -76,7 +99,7 @@ def test_a_writer_clears_away_only_what_it_wrote_and_replaced(spark, store, by_m
     monkeypatch.setattr(partitioned, "KEPT_VERSIONS", 2)
     writer = PartitionedTable(store, "readings", READINGS, ByPeriod("ts"))
     for rows in ([JANUARY, FEBRUARY], [JANUARY], [JANUARY], [JANUARY]):
-        writer.upsert(table(spark, "readings", rows), READING_KEY)
+        writer.replace([f"{row[2]:%Y%m}" for row in rows], table(spark, "readings", rows))
     folder = tmp_path / "store" / "readings"
     assert sorted(str(path.relative_to(folder)) for path in folder.glob("*/part=*")) == [
         "v000001/part=201601",
@@ -92,4 +115,4 @@ def test_a_writer_clears_away_only_what_it_wrote_and_replaced(spark, store, by_m
 
 def test_the_layout_cannot_change(store, by_month):
     with pytest.raises(ValueError, match="is stored ByPeriod"):
-        PartitionedTable(store, "readings", READINGS, ByHash(("meter",), 4)).read()
+        PartitionedTable(store, "readings", READINGS, ByValue("meter")).read()

@@ -31,7 +31,7 @@ CASES = {
     "join_weather": (
         ["readings", "weather_train"],
         streams_sql.READINGS_WITH_WEATHER,
-        ["readings_with_weather", "readings_awaiting_weather"],
+        ["readings_with_weather", "readings_before_weather", "weather_seen"],
     ),
 }
 
@@ -82,6 +82,15 @@ def test_shuffled_deliveries_with_stops_and_a_replay(spark, store, awkward_dir,
         assert_same_rows(quarantine_table(store).read().toArrow(), run_sql(awkward_dir, QUARANTINED))
 
 
+def test_a_stream_whose_progress_was_reset_does_not_skip_its_first_batch(spark, store, tmp_path):
+    for name in ("old", "new"):
+        deliver(tmp_path / name, "readings", [(1, 0, at("01-01"), 1.0)])
+        settings = Settings(str(tmp_path / name), store.root)
+        spells = STREAMS["reporting_spells"](Inputs(spark, tmp_path / name), store, settings).result()
+        (tmp_path / "store" / "checkpoints").rename(tmp_path / f"{name}_progress")
+    assert rows_of(spells, "reading_count") == [(2,)]
+
+
 def test_a_feed_may_start_empty_but_not_lack_a_column(spark, store, tmp_path):
     def run():
         return STREAMS["latest_weather"](Inputs(spark, tmp_path), store, Settings(str(tmp_path), store.root)).result()
