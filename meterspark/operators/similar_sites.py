@@ -1,34 +1,40 @@
 """Finding each site's best-correlated partners among all sites, without trying every pair.
 
-1. Sites are clustered by a short sketch of their series, and clusters are cut into panels. Every
-   site orders the panels from the most to the least promising.
-2. A fixed number of *audit* sites is compared with all panels. Their exact answers show how far
-   down that order a site has to look to find partners within the tolerance of its true best.
-3. All other sites look that far. One that finds too few partners looks at all panels.
+The search goes in passes, each twice as wide as the one before.
 
-So the search depth follows from the data, and every correlation that is returned is exact.
+1. Within every block of days, the sites that report in it are put in a fresh random order in which
+   similar weather tends to stand close together. The order is cut into groups of the pass's width.
+2. Each searching site is correlated with its groups, over those blocks only.
+3. Its most promising new partners are then correlated exactly, over all shared times.
+
+Sites stop once a pass, with all its added width, has bettered hardly any partner. One that is short of
+partners goes on until it has met every site that shares a block with it.
 """
 
 from __future__ import annotations
 
-import math
+import itertools
+import sys
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterspark.operators.correlation import PANEL_SITES, correlate_tiles, site_blocks
+from meterspark.operators.correlation import PANEL_SITES, TILE, correlate_tiles, site_blocks
 from meterspark.operators.lookup import join_lookup
-from meterspark.operators.ordering import first_per_group
+from meterspark.operators.ordering import first_per_group, with_total_before
 from meterspark.operators.weather import observations
+from meterspark.sources.literals import small_table
 from meterspark.sources.scratch import materialize
 
-SKETCH_SIZE = 256
-MAX_CLUSTERS = 1024
+# Tasks carry this module's functions with them, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_PARTNERS = "site_id long, similarity_rank int, other_site_id long, shared_count long, correlation double"
+_PAIR = ["site_id", "other_site_id"]
 
 
 @dataclass(frozen=True)
@@ -38,19 +44,18 @@ class PartnerSearch:
     Attributes:
         partners: The number of partners per site.
         min_shared: The fewest times at which both sites must have a value.
-        tolerance: How far below the true correlation of its rank a partner may be.
-        coverage: The share of the audited partners that the search depth must find.
-        audit_sites: How many sites are compared with all others. With no more sites than this,
-            the whole result is exact.
-        panel_sites: The number of sites that one task compares with as many others.
+        tolerance: A partner counts as bettered if the correlation of its rank rises by more than this.
+        settled_share: The search ends after a pass that bettered at most this share of the partners.
+        shortlist: How many of a site's estimates are verified in each pass.
+        panel_sites: The width of the first pass, and the number of sites that a task compares with as many.
     """
 
     partners: int = 3
     min_shared: int = 100
     tolerance: float = 0.02
-    coverage: float = 0.99
-    audit_sites: int = 256
-    panel_sites: int = PANEL_SITES
+    settled_share: float = 0.01
+    shortlist: int = 8
+    panel_sites: int = PANEL_SITES // 2
 
 
 def most_similar_sites(
@@ -58,118 +63,88 @@ def most_similar_sites(
 ) -> DataFrame:
     """For every site, the sites whose ``measure`` follows its own most closely, ranked from 1."""
     blocks = materialize(site_blocks(observations(weather, measure).withColumnRenamed(measure, "value")))
-    values = blocks.select("site_id", F.inline("observed"))
-    sites = materialize(_varying_sites(values, search))
-    site_count = sites.count()
-    audit_covers_all = site_count <= search.audit_sites
-    if audit_covers_all:
-        sites = sites.select("site_id", F.lit([0]).alias("clusters"))
-    else:
-        sites = _with_cluster_order(_sketches(values, sites), site_count)
-    homes = sites.select("site_id", F.col("clusters")[0].alias("tile_group"))
-    panels = materialize(_with_panel(homes, ["tile_group"], "right_panel", search))
-
-    def look(askers: DataFrame, depth: int | None = None) -> DataFrame:
-        return _candidates(blocks, _probes(askers, panels, depth), panels, search)
-
-    if audit_covers_all:
-        return _best(look(sites), search)
-    audited = materialize(sites.orderBy(F.xxhash64("site_id")).limit(search.audit_sites))
-    audit = materialize(look(audited))
-    others = sites.join(audited, "site_id", "left_anti")
-    depth = _depth_needed(audit, _probes(audited, panels), panels, search)
-    found = materialize(_best(look(others, depth), search))
-    satisfied = found.where(F.col("similarity_rank") == search.partners)
-    unsatisfied = others.join(satisfied, "site_id", "left_anti")
-    exact = _best(audit.unionByName(look(unsatisfied)), search)
-    return found.join(satisfied, "site_id", "left_semi").unionByName(exact)
-
-
-def _varying_sites(values: DataFrame, search: PartnerSearch) -> DataFrame:
-    """The sites that can have a partner at all, with the mean and norm of their series."""
+    sites = searching = materialize(_varying_sites(blocks, search))
+    blocks = join_lookup(blocks, sites, ["site_id"], "left_semi")
+    most_in_a_block = blocks.groupBy("block").count().agg(F.max("count")).first()[0] or 0
+
+    best = small_table(weather.sparkSession, [], _PARTNERS)
+    for number in itertools.count():
+        tiles = _tiles(_panels(blocks, search.panel_sites, seed=number), searching, group_panels=2**number)
+        estimates = _ranked(_acceptable(correlate_tiles(blocks, tiles), search), max(search.shortlist, search.partners))
+        verified = _acceptable(_correlate_pairs(blocks, estimates.join(best, _PAIR, "left_anti")), search)
+        before, best = best, materialize(_ranked(verified.unionByName(best.drop("similarity_rank")), search.partners))
+        if search.panel_sites * 2**number >= most_in_a_block:
+            return best
+        if _bettered_share(before, best, search.tolerance) <= search.settled_share:
+            satisfied = best.where(F.col("similarity_rank") == search.partners)
+            searching = materialize(sites.join(satisfied, "site_id", "left_anti"))
+            if searching.isEmpty():
+                return best
+
+
+def _varying_sites(blocks: DataFrame, search: PartnerSearch) -> DataFrame:
+    """The sites that can have a partner at all."""
     usable = (F.count("*") >= search.min_shared) & (F.min("value") < F.max("value"))
-    norm = F.sqrt(F.var_pop("value") * F.count("*"))
-    sites = values.groupBy("site_id").agg(F.avg("value").alias("mean"), norm.alias("norm"), usable.alias("usable"))
-    return sites.where(F.col("usable") & ~F.isnan("norm")).drop("usable")
-
-
-def _sketches(values: DataFrame, sites: DataFrame) -> DataFrame:
-    """A count sketch of each standardised series. Dot products of sketches estimate correlations."""
-    draw = F.xxhash64("ts")
-    term = F.signum(draw) * F.try_divide(F.col("value") - F.col("mean"), "norm")
-    slots = F.map_from_entries(F.collect_list(F.struct("slot", "total")))
-    sketch = F.transform(F.sequence(F.lit(0), F.lit(SKETCH_SIZE - 1)), lambda slot: F.coalesce(slots[slot], F.lit(0.0)))
-    return materialize(
-        join_lookup(values, sites, ["site_id"], "inner")
-        .groupBy("site_id", F.pmod(draw, SKETCH_SIZE).cast("int").alias("slot"))
-        .agg(F.sum(term).alias("total"))
-        .groupBy("site_id")
-        .agg(sketch.alias("sketch"))
+    values = blocks.select("site_id", F.inline("observed"))
+    return values.groupBy("site_id").agg(usable.alias("usable")).where("usable").drop("usable")
+
+
+def _panels(blocks: DataFrame, panel_sites: int, seed: int) -> DataFrame:
+    """Each site's ``panel`` in each ``block``, numbered along the order of random-hyperplane signatures."""
+    draws = F.transform("observed.ts", lambda ts: F.xxhash64(ts, F.lit(seed)))
+    signature = F.arrow_udf(_signatures, "long")("observed.value", draws)
+    signed = materialize(blocks.select("site_id", "block", signature.alias("signature")))
+    placed = with_total_before(signed, ["block"], ["signature", "site_id"], F.lit(1), "place")
+    return placed.select("site_id", "block", F.floor(F.col("place") / panel_sites).alias("panel"))
+
+
+def _signatures(values: pa.Array, draws: pa.Array) -> pa.Array:
+    """The side on which each centred series lies of 64 hyperplanes, whose normals are the bits of its times' draws."""
+    sides = np.zeros((len(values), 64), bool)
+    for row, (series, own_draws) in enumerate(zip(values.to_numpy(False), draws.to_numpy(False))):
+        sides[row] = (series - series.mean()) @ np.unpackbits(own_draws.view(np.uint8)).reshape(-1, 64) > 0
+    return pa.array(np.packbits(sides).view(np.int64))
+
+
+def _tiles(panels: DataFrame, searching: DataFrame, group_panels: int) -> DataFrame:
+    """The members of tiles in which the searching sites of each panel meet every panel of their group."""
+    first = F.floor(F.col("panel") / group_panels) * group_panels
+    left = panels.join(searching, "site_id", "left_semi").select(
+        "site_id",
+        "block",
+        F.col("panel").alias("left_panel"),
+        F.explode(F.sequence(first, first + group_panels - 1)).alias("right_panel"),
     )
+    wanted = left.drop("site_id").distinct()
+    right = panels.withColumnRenamed("panel", "right_panel").join(wanted, ["block", "right_panel"])
+    return materialize(_as_members(left, right).withColumn("tile_group", F.lit(0)))
 
 
-def _with_cluster_order(sketches: DataFrame, site_count: int) -> DataFrame:
-    """Each site with ``clusters``: all cluster numbers, from its own to the most distant."""
-    cluster_count = min(max(2, math.isqrt(site_count)), MAX_CLUSTERS)
-    vectors = sketches.select(array_to_vector("sketch").alias("features"))
-    centres = np.array(KMeans(k=cluster_count, maxIter=10, seed=0).fit(vectors).clusterCenters())
-
-    @F.pandas_udf("array<int>")
-    def nearest_first(sketch: pd.Series) -> pd.Series:
-        distances = (centres**2).sum(axis=1) - 2 * np.stack(sketch) @ centres.T
-        return pd.Series(list(np.argsort(distances, axis=1).astype(np.int32)))
-
-    return materialize(sketches.select("site_id", nearest_first("sketch").alias("clusters")))
-
+def _correlate_pairs(blocks: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Exact figures for chosen pairs, from one tile per site that holds it and its few partners."""
+    tiled = materialize(pairs.select(_PAIR)).withColumns(dict.fromkeys(TILE, F.col("site_id")))
+    left = tiled.select("site_id", *TILE).distinct()
+    return correlate_tiles(blocks, _as_members(left, tiled.select(F.col("other_site_id").alias("site_id"), *TILE)))
 
-def _with_panel(sites: DataFrame, keys: list[str], name: str, search: PartnerSearch) -> DataFrame:
-    """Deal the sites of each group into as many panels as it takes to keep them small."""
-    panel_counts = sites.groupBy(keys).agg(F.ceil(F.count("*") / search.panel_sites).alias(name))
-    return join_lookup(sites, panel_counts, keys).withColumn(name, F.pmod(F.xxhash64("site_id"), F.col(name)))
 
-
-def _probes(askers: DataFrame, panels: DataFrame, depth: int | None = None) -> DataFrame:
-    """The first ``depth`` panels that each asker looks at, or all, numbered in ``probe_no``."""
-    in_reach = F.col("clusters") if depth is None else F.slice("clusters", 1, depth)
-    clusters = askers.select("site_id", F.posexplode(in_reach).alias("cluster_no", "tile_group"))
-    choices = join_lookup(clusters, panels.select("tile_group", "right_panel").distinct(), ["tile_group"], "inner")
-    order = Window.partitionBy("site_id").orderBy("cluster_no", F.xxhash64("site_id", "right_panel"))
-    # A cluster without sites has no panel, but it has used up a place among those in reach.
-    probe_no = F.greatest(F.row_number().over(order), F.col("cluster_no") + 1)
-    probes = choices.select("site_id", "tile_group", "right_panel", probe_no.alias("probe_no"))
-    return probes if depth is None else probes.where(F.col("probe_no") <= depth)
+def _as_members(left: DataFrame, right: DataFrame) -> DataFrame:
+    members = left.withColumn("is_left", F.lit(True)).unionByName(right.withColumn("is_left", F.lit(False)))
+    return members.withColumn("is_right", ~F.col("is_left"))
 
 
-def _candidates(blocks: DataFrame, probes: DataFrame, panels: DataFrame, search: PartnerSearch) -> DataFrame:
-    """The exact correlation of each asker with the acceptable sites in the panels it probes."""
-    panel = ["tile_group", "right_panel"]
-    left = _with_panel(probes.drop("probe_no"), panel, "left_panel", search)
-    right = left.select(*panel, "left_panel").distinct().join(panels, panel)
-    members = left.withColumn("is_left", F.lit(True)).unionByName(right.withColumn("is_left", F.lit(False)))
-    return (
-        correlate_tiles(blocks, materialize(members.withColumn("is_right", ~F.col("is_left"))))
-        .where((F.col("shared_count") >= search.min_shared) & F.col("correlation").isNotNull())
-        .withColumnsRenamed({"site_a": "site_id", "site_b": "other_site_id"})
-    )
+def _acceptable(correlations: DataFrame, search: PartnerSearch) -> DataFrame:
+    enough = correlations.where((F.col("shared_count") >= search.min_shared) & F.col("correlation").isNotNull())
+    return enough.withColumnsRenamed({"site_a": "site_id", "site_b": "other_site_id"})
 
 
-def _best(candidates: DataFrame, search: PartnerSearch) -> DataFrame:
-    order = [F.desc("correlation"), "other_site_id"]
-    best = first_per_group(candidates, ["site_id"], order, search.partners, "similarity_rank")
+def _ranked(candidates: DataFrame, count: int) -> DataFrame:
+    best = first_per_group(candidates, ["site_id"], [F.desc("correlation"), "other_site_id"], count, "similarity_rank")
     return best.select("site_id", "similarity_rank", "other_site_id", "shared_count", "correlation")
 
 
-def _depth_needed(audit: DataFrame, probes: DataFrame, panels: DataFrame, search: PartnerSearch) -> int:
-    """The number of panels after which the audit sites had found partners that are good enough."""
-    targets = _best(audit, search).select(
-        "site_id", "similarity_rank", (F.col("correlation") - search.tolerance).alias("good_enough")
-    )
-    good = (
-        audit.join(panels.withColumnRenamed("site_id", "other_site_id"), "other_site_id")
-        .join(probes, ["site_id", "tile_group", "right_panel"])
-        .join(targets, "site_id")
-        .where(F.col("correlation") >= F.col("good_enough"))
-    )
-    earliest = first_per_group(good, ["site_id", "similarity_rank"], ["probe_no"], search.partners, "found")
-    needed = earliest.where(F.col("found") == F.col("similarity_rank"))
-    return math.ceil(needed.agg(F.percentile("probe_no", search.coverage)).first()[0] or 1)
+def _bettered_share(before: DataFrame, after: DataFrame, tolerance: float) -> float:
+    """The share of the ranks that are newly filled or clearly better; 1 while there are none."""
+    place = ["site_id", "similarity_rank"]
+    compared = after.join(before.select(*place, F.col("correlation").alias("earlier")), place, "left")
+    is_bettered = F.coalesce(F.col("correlation") > F.col("earlier") + tolerance, F.lit(True))
+    return compared.agg(F.coalesce(F.avg(is_bettered.cast("int")), F.lit(1.0))).first()[0]

@@ -4,9 +4,13 @@ import random
 from datetime import timedelta
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from meterspark.operators.correlation import site_correlation
+from meterspark.operators import similar_sites
+from meterspark.operators.correlation import BLOCK_DAYS, site_correlation
 from meterspark.operators.peer_groups import smallest_connected
 from meterspark.operators.similar_sites import PartnerSearch, most_similar_sites
 from meterspark.queries import weather_sql
@@ -45,8 +49,8 @@ def test_a_large_portfolio_is_correlated_tile_by_tile(spark, climates_dir):
     assert_same_rows(found.toArrow(), run_sql(climates_dir, weather_sql.SITE_CORRELATION))
 
 
-def test_the_audited_search_finds_partners_within_its_tolerance(spark, climates_dir):
-    search = PartnerSearch(audit_sites=40, panel_sites=6)
+def test_the_search_finds_partners_within_its_tolerance_and_as_many_as_there_are(spark, climates_dir):
+    search = PartnerSearch(panel_sites=16)
     found = most_similar_sites(Inputs(spark, climates_dir)["weather_train"], search=search).toPandas()
     best = run_sql(climates_dir, weather_sql.MOST_SIMILAR_SITES).to_pandas()
     pairs = run_sql(climates_dir, weather_sql.PAIR_CORRELATIONS).to_pandas()
@@ -59,6 +63,39 @@ def test_the_audited_search_finds_partners_within_its_tolerance(spark, climates_
     np.testing.assert_allclose(exact.correlation_x, exact.correlation_y, atol=1e-12)
 
 
+@pytest.mark.parametrize("site_count, most_pairs", [(16, 16 * 15), (2000, 2000**2 // 5)])
+def test_one_search_serves_few_and_many_sites_that_overlap_in_part(spark, monkeypatch, site_count, most_pairs):
+    draw, hours = np.random.default_rng(4), np.arange(400)
+    climates = 8 * np.sin(hours / 30) + draw.normal(0, 2, (site_count // 8, len(hours)))
+    values = climates[np.arange(site_count) // 8] + draw.normal(0, 0.8, (site_count, len(hours)))
+    first_hour = draw.integers(0, 160, (site_count, 1))
+    values[(hours < first_hour) | (hours >= first_hour + 240) | (draw.random(values.shape) < 0.1)] = np.nan
+    sites, times = np.nonzero(~np.isnan(values))
+    ts = np.datetime64("2016-01-01", "us") + times * np.timedelta64(5, "h")
+    weather = pa.table({"site_id": sites, "ts": ts, "air_temperature": values[sites, times]})
+
+    compared, correlate_tiles = [], similar_sites.correlate_tiles
+
+    def note_and_correlate(blocks, members):
+        sizes = members.groupBy(*{*members.columns} - {"site_id", "is_left", "is_right"})
+        tiles = sizes.agg(F.expr("count_if(is_left) * (count_if(is_right) - 1) AS pairs"))
+        compared.append(tiles.agg(F.sum("pairs")).first()[0] if "block" in members.columns else 0)
+        return correlate_tiles(blocks, members)
+
+    monkeypatch.setattr(similar_sites, "correlate_tiles", note_and_correlate)
+    schema = "site_id long, ts timestamp_ntz, air_temperature double"
+    found = most_similar_sites(spark.createDataFrame(weather, schema)).toPandas()
+
+    exact = pd.DataFrame(values.T).corr(min_periods=100).to_numpy(copy=True)
+    np.fill_diagonal(exact, np.nan)
+    true_best = -np.sort(-exact, axis=1)[found.site_id, found.similarity_rank - 1]
+    assert len(found) == 3 * site_count
+    np.testing.assert_allclose(found.correlation, exact[found.site_id, found.other_site_id], atol=1e-9)
+    assert (found.correlation >= true_best - 0.02).mean() >= 0.95
+    block_count = len(np.unique(ts.astype("datetime64[D]").astype(int) // BLOCK_DAYS))
+    assert sum(compared) / block_count <= most_pairs
+
+
 def test_long_chains_and_hubs_end_at_their_smallest_node(spark):
     shuffled = random.Random(0).sample(range(100, 140), 40)
     links = [*zip(range(30), range(1, 31)), *zip(shuffled, shuffled[1:]), *((299, leaf) for leaf in range(200, 230))]
