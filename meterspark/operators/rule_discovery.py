@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterspark.operators.lookup import join_lookup, with_site
@@ -12,6 +12,7 @@ from meterspark.operators.profiles import is_active
 from meterspark.operators.weather import observations
 from meterspark.rules import DEFAULT_RULES, CleaningRules
 from meterspark.sources.schemas import SERIES
+from meterspark.sources.scratch import materialize
 
 # Air is warmest at about this hour of the local day.
 WARMEST_HOUR = 15
@@ -19,26 +20,26 @@ MIN_HOURS_PER_DAY = 20
 
 
 def dormant_site_months(
-    readings: DataFrame, buildings: DataFrame, drop: float = 0.5, rules: CleaningRules = DEFAULT_RULES
+    readings: DataFrame, buildings: DataFrame, silent_share: float = 0.5, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The months in which a site's meters of one type are active far less often than they can be.
+    """The months of the year in which more than ``silent_share`` of a site's meters of one type are silent.
 
-    ``active_share`` is the share of active readings, averaged over the site's series so that a
-    large one doesn't decide alone. A month is listed if that is below ``drop`` times the share
-    of the best month. Such months are candidates for excluded periods, unless the season
-    explains them, as it does for heating in summer.
+    A series is silent in a month without an active reading, be it that it reads zero, sends nulls or sends
+    nothing. Every month in which any building has a row is judged. Such months are candidates for excluded
+    periods, unless the season explains them, as it does for heating in summer.
     """
-    by_series = (
-        readings.dropna(subset="meter_reading")
-        .groupBy(*SERIES, F.month("ts").alias("month"))
-        .agg(F.avg(is_active(rules).cast("int")).alias("active_share"))
+    by_month = materialize(
+        readings.groupBy(*SERIES, F.month("ts").alias("month")).agg(F.count_if(is_active(rules)).alias("active_rows"))
     )
+    months = [row.month for row in by_month.select("month").distinct().collect()]
+    active_months = F.collect_list(F.when(F.col("active_rows") > 0, F.col("month"))).alias("active_months")
+    is_silent = ~F.array_contains("active_months", F.col("month"))
     return (
-        with_site(by_series, buildings, "inner")
+        with_site(by_month.groupBy(SERIES).agg(active_months), buildings, "inner")
+        .withColumn("month", F.explode(F.lit(months).cast("array<int>")))
         .groupBy("site_id", "meter", "month")
-        .agg(F.count("*").alias("series_count"), F.avg("active_share").alias("active_share"))
-        .withColumn("best_share", F.max("active_share").over(Window.partitionBy("site_id", "meter")))
-        .where(F.col("active_share") < drop * F.col("best_share"))
+        .agg(F.count("*").alias("series_count"), F.count_if(is_silent).alias("silent_count"))
+        .where(F.col("silent_count") > silent_share * F.col("series_count"))
     )
 
 

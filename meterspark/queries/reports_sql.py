@@ -68,13 +68,15 @@ GROUP BY ALL
 """
 
 DORMANT_SITE_MONTHS = f"""
-SELECT site_id, meter, month, count(*) AS series_count, avg(share) AS active_share,
-       max(avg(share)) OVER (PARTITION BY site_id, meter) AS best_share
-FROM (SELECT site_id, building_id, meter, month(ts)::INT AS month,
-             count(*) FILTER (meter_reading > 1) / count(*) AS share
-      FROM ({READINGS}) JOIN buildings USING (building_id)
-      WHERE meter_reading IS NOT NULL GROUP BY ALL)
-GROUP BY site_id, meter, month QUALIFY active_share < best_share / 2
+WITH active AS (
+  SELECT DISTINCT building_id, meter, month(ts)::INT AS month, true AS is_active
+  FROM ({READINGS}) WHERE meter_reading > 1
+)
+SELECT site_id, meter, month, count(*) AS series_count, count(*) - count(is_active) AS silent_count
+FROM (SELECT DISTINCT building_id, meter FROM readings) JOIN buildings USING (building_id)
+CROSS JOIN (SELECT DISTINCT month(ts)::INT AS month FROM readings)
+LEFT JOIN active USING (building_id, meter, month)
+GROUP BY ALL HAVING 2 * silent_count > series_count
 """
 
 ESTIMATE_HOUR_OFFSETS = f"""
