@@ -36,7 +36,7 @@ def error_report(scored: DataFrame, keys: Sequence[str] = ("meter",)) -> DataFra
 def feature_importances(spark: SparkSession, models: MeterModels, weather: WeatherModel) -> DataFrame:
     """How much each input contributes to each meter tree and to the weather tree."""
     rows = [("weather", *pair) for pair in weather.importances.items()]
-    if models.estimator == "tree":
+    if models.estimator != "linear":
         for meter, tree in models.regressors.items():
             rows += [(f"meter_{meter}", *pair) for pair in zip(models.preprocessing.names, tree.importances)]
     return small_table(spark, rows, "model_name string, feature string, importance double")

@@ -14,14 +14,15 @@ from meterspark.functions.numbers import all_finite
 from meterspark.models import weather_model
 from meterspark.models.linear import LinearModel
 from meterspark.models.preprocessing import EXPLAINED_SHARE, Preprocessing
-from meterspark.models.trees import Tree, TreeSettings
+from meterspark.models.trees import BoostedTrees, BoostingSettings, Tree, TreeSettings
 from meterspark.models.weather_model import WeatherModel
-from meterspark.operators.features import CALENDAR_FEATURES, FEATURE_COLUMNS, SERIES_FEATURES
+from meterspark.operators.features import CALENDAR_FEATURES, FEATURE_COLUMNS, OPTIONAL_FEATURES, SERIES_FEATURES
 from meterspark.rules import METER_TYPES
 from meterspark.sources.store import Store
 
 DEFAULT_INPUTS = (*SERIES_FEATURES, weather_model.OUTPUT, *CALENDAR_FEATURES, "airco")
-ESTIMATORS = {"tree": Tree, "linear": LinearModel}
+KNOWN_INPUTS = (*FEATURE_COLUMNS, *OPTIONAL_FEATURES, "building_id", weather_model.OUTPUT)
+ESTIMATORS = {"tree": Tree, "boosted_trees": BoostedTrees, "linear": LinearModel}
 
 # The relative reading of a meter that the weather doesn't move.
 _USUAL_LEVEL = 1.0
@@ -32,9 +33,10 @@ class ModelSettings:
     """What the energy models see and how they learn.
 
     Attributes:
-        inputs: The feature columns, in order.
-        estimator: ``"tree"`` or ``"linear"``.
-        tree: The limits of the trees.
+        inputs: Some of :data:`KNOWN_INPUTS`, in order.
+        estimator: ``"tree"``, ``"boosted_trees"`` or ``"linear"``.
+        tree: The limits of single trees.
+        boosting: The number and limits of boosted trees.
         l2_penalty: The weight penalty of the linear models.
         scale: Standardise the inputs. Linear models and ``pca`` always do.
         pca: Replace the inputs by the fewest principal components that explain more than
@@ -44,6 +46,7 @@ class ModelSettings:
     inputs: tuple[str, ...] = DEFAULT_INPUTS
     estimator: str = "tree"
     tree: TreeSettings = TreeSettings()
+    boosting: BoostingSettings = BoostingSettings()
     l2_penalty: float = 0.0001
     scale: bool = False
     pca: bool = False
@@ -52,9 +55,10 @@ class ModelSettings:
     def __post_init__(self) -> None:
         if self.estimator not in ESTIMATORS:
             raise ValueError(f"the estimator must be one of {list(ESTIMATORS)}, not {self.estimator!r}")
-        known = [*FEATURE_COLUMNS, weather_model.OUTPUT]
-        if not self.inputs or not set(self.inputs) <= set(known):
-            raise ValueError(f"the model inputs must be some of {known}, not {list(self.inputs)}")
+        if unknown := [name for name in self.inputs if name not in KNOWN_INPUTS]:
+            raise ValueError(f"the model inputs {unknown} are unknown; choose from {list(KNOWN_INPUTS)}")
+        if not self.inputs or len(set(self.inputs)) < len(self.inputs):
+            raise ValueError(f"the model inputs must be one or more different names, not {list(self.inputs)}")
 
 
 def stored_as(model_name: str) -> str:
@@ -95,7 +99,8 @@ class MeterModels:
             rows = prepared.where(F.col("meter") == meter)
             if settings.estimator == "linear":
                 return LinearModel.fit(rows, preprocessing.outputs, label, settings.l2_penalty)
-            return Tree.fit(rows, preprocessing.outputs, label, row_count, settings.tree)
+            limits = settings.tree if settings.estimator == "tree" else settings.boosting
+            return ESTIMATORS[settings.estimator].fit(rows, preprocessing.outputs, label, row_count, limits)
 
         fitted = run_together(examples.sparkSession, [partial(fit_one, meter, count) for meter, count, _ in meters])
         ceilings = {meter: largest for meter, _, largest in meters}

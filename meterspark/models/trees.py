@@ -1,18 +1,23 @@
-"""Squared-error regression trees, grown across the cluster by MLlib."""
+"""Squared-error regression trees, alone and in ensembles, grown across the cluster by MLlib."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any, ClassVar, Self
 
+from pyspark.ml import regression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Every task of a fit sends histograms for every open node, so tasks should be few and full.
-MIN_ROWS_PER_TASK = 100_000
+# The deepest tree that MLlib can grow. It has room for a billion leaves.
+MAX_DEPTH = 30
+
+# Every task of a fit sends histograms for every open node, so tasks should be few and full. Their number
+# grows as the root of the rows, counted in the first figure, until each has as many as the second.
+ROWS_FOR_ONE_TASK = 25_000
 MAX_ROWS_PER_TASK = 2_000_000
 
 
@@ -22,43 +27,67 @@ class TreeSettings:
 
     Attributes:
         min_leaf_rows: The fewest training rows in a leaf.
-        max_depth: At most 30. It bounds the passes over the data, and the size of the model,
-            which every executor holds, to ``2 ** max_depth`` leaves.
+        max_depth: At most 30. A lower limit bounds the passes over the data, and the size of the
+            model, which every executor holds, to ``2 ** max_depth`` leaves.
         max_bins: The number of candidate thresholds per input.
         seed: Seeds the choice of those thresholds.
     """
 
     min_leaf_rows: int = 100
-    max_depth: int = 16
-    max_bins: int = 64
+    max_depth: int = MAX_DEPTH
+    max_bins: int = 256
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class BoostingSettings(TreeSettings):
+    """An ensemble of ``trees``, each of which mends ``learning_rate`` of the error that those before it left.
+
+    The trees are shallow on purpose: it is their number that lets the ensemble fit.
+    """
+
+    max_depth: int = 7
+    trees: int = 20
+    learning_rate: float = 0.5
+
+
 @dataclass(frozen=True)
 class Tree:
     """A fitted tree. Each leaf outputs the mean label of its training rows."""
 
-    model: DecisionTreeRegressionModel
+    model: Any
+    model_type: ClassVar[type] = regression.DecisionTreeRegressionModel
 
     @classmethod
-    def fit(
-        cls, examples: DataFrame, inputs: Sequence[str], label: Column, row_count: int, settings: TreeSettings
-    ) -> Tree:
-        """Learn ``label`` from all ``row_count`` examples, which have finite inputs."""
-        rows = _in_full_tasks(examples.select(*inputs, label.alias("_label")), row_count)
-        learner = DecisionTreeRegressor(
+    def fit(cls, examples: DataFrame, inputs: Sequence[str], label: Column, row_count: int, settings: TreeSettings) -> Self:
+        """Learn ``label`` from all ``row_count`` examples, which have finite inputs.
+
+        Examples with equal inputs become one weighted row, which leads to the same splits. These rows are
+        dealt out and ordered by their values, so that neither the cluster nor the layout of the files
+        decides which of them MLlib samples its thresholds from.
+        """
+        tasks = math.ceil(max(math.sqrt(row_count / ROWS_FOR_ONE_TASK), row_count / MAX_ROWS_PER_TASK))
+        weighted = examples.groupBy(*inputs).agg(F.avg(label).alias("_label"), F.count("*").alias("_weight"))
+        rows = weighted.repartition(tasks, *inputs).sortWithinPartitions(*inputs)
+        can_split = row_count >= 2 * settings.min_leaf_rows
+        learner = cls._learner(settings).setParams(
             featuresCol="_features",
             labelCol="_label",
+            weightCol="_weight",
             predictionCol="_output",
-            minInstancesPerNode=settings.min_leaf_rows,
-            maxDepth=settings.max_depth,
+            minWeightFractionPerNode=(settings.min_leaf_rows - 0.5) / row_count if can_split else 0.0,
+            maxDepth=settings.max_depth if can_split else 0,
             maxBins=settings.max_bins,
             seed=settings.seed,
         )
-        return cls(learner.fit(rows.select(_vector(inputs).alias("_features"), "_label")))
+        return cls(learner.fit(rows.select(_vector(inputs).alias("_features"), "_label", "_weight")))
+
+    @staticmethod
+    def _learner(settings: TreeSettings) -> regression.DecisionTreeRegressor:
+        return regression.DecisionTreeRegressor()
 
     def with_output(self, rows: DataFrame, inputs: Sequence[str], name: str) -> DataFrame:
-        """Add the tree's output as ``name``. It means nothing for rows with a null input."""
+        """Add the model's output as ``name``. It means nothing for rows with a null input."""
         scored = self.model.transform(rows.withColumn("_features", _vector(inputs)))
         return scored.select(*rows.columns, F.col("_output").alias(name, metadata={}))
 
@@ -75,15 +104,23 @@ class Tree:
         self.model.write().session(spark).save(path)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Tree:
-        return cls(DecisionTreeRegressionModel.read().session(spark).load(path))
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        return cls(cls.model_type.read().session(spark).load(path))
+
+
+class BoostedTrees(Tree):
+    """Fitted gradient-boosted trees, whose outputs add up."""
 
+    model_type = regression.GBTRegressionModel
 
-def _in_full_tasks(rows: DataFrame, row_count: int) -> DataFrame:
-    """Merge partitions that are too small, and shuffle only if there are too few."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = math.ceil(max(min(cores, row_count / MIN_ROWS_PER_TASK), row_count / MAX_ROWS_PER_TASK))
-    return rows.coalesce(tasks) if 2 * rows.rdd.getNumPartitions() > tasks else rows.repartition(tasks)
+    @staticmethod
+    def _learner(settings: BoostingSettings) -> regression.GBTRegressor:
+        # MLlib fits each further tree to twice the remaining error.
+        return regression.GBTRegressor(maxIter=settings.trees, stepSize=settings.learning_rate / 2)
+
+    @property
+    def leaf_count(self) -> int:
+        return (self.model.totalNumNodes + self.model.getNumTrees) // 2
 
 
 def _vector(inputs: Sequence[str]) -> Column:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterspark.functions.calendar import season_code, workday_flag
@@ -26,6 +28,10 @@ WEATHER_FEATURES = [
 # The model inputs that come straight from tables, without the weather model.
 TABLE_FEATURES = [*SERIES_FEATURES, *CALENDAR_FEATURES, "airco"]
 FEATURE_COLUMNS = ["site_id", *TABLE_FEATURES, *WEATHER_FEATURES]
+# Further model inputs, which the facts are given only if a model asks for them.
+BUILDING_TRAITS = ["use_code", "square_feet", "year_built", "floor_count", "volume"]
+SERIES_TRAITS = ["median_non_zero", "reading_count", "row_count", "active_count"]
+OPTIONAL_FEATURES = [*BUILDING_TRAITS, *SERIES_TRAITS, "dew_temperature", "site_median"]
 
 
 def join_context(facts: DataFrame, buildings: DataFrame, weather: DataFrame) -> DataFrame:
@@ -49,44 +55,58 @@ def with_calendar(facts: DataFrame, buildings: DataFrame, sites: DataFrame) -> D
     )
 
 
-def building_profiles(buildings: DataFrame, statistics: DataFrame, usage: DataFrame, airco: DataFrame) -> DataFrame:
+def building_profiles(
+    buildings: DataFrame,
+    statistics: DataFrame,
+    usage: DataFrame,
+    airco: DataFrame,
+    site_medians: DataFrame | None = None,
+) -> DataFrame:
     """A scratch table of all that is known per building, so that facts need one join for it.
 
-    It has ``site_id``, ``airco`` and ``series``, a map from each of the building's few meter
-    types to the features of that series. Each is null where its source lacks the building.
+    It has the columns of ``buildings``, ``airco`` and ``series``, a map from each of the building's few
+    meter types to the features of that series. ``site_medians`` become such a map too. Each column is
+    null where its source lacks the building.
     """
-    entry = F.struct("meter", F.struct(*SERIES_FEATURES))
-    series = (
-        usage.join(statistics, SERIES, "left")
-        .groupBy("building_id")
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("series"))
-    )
-    metered = series.join(airco.select("building_id", "airco"), "building_id", "left")
-    return materialize(buildings.select("building_id", "site_id").join(metered, "building_id", "full"))
 
+    def by_meter(value: Column | str) -> Column:
+        return F.map_from_entries(F.collect_list(F.struct("meter", value)))
 
-def attach_profiles(facts: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add ``site_id``, the series features and ``airco`` from :func:`building_profiles`."""
-    of_series = F.try_element_at("series", "meter")
-    return join_lookup(facts, profiles, ["building_id"]).select(
-        *facts.columns, "site_id", *(of_series[name].alias(name) for name in SERIES_FEATURES), "airco"
-    )
+    features = F.struct(*SERIES_FEATURES, *SERIES_TRAITS)
+    series = usage.join(statistics, SERIES, "left").groupBy("building_id").agg(by_meter(features).alias("series"))
+    metered = series.join(airco.select("building_id", "airco"), "building_id", "left")
+    if site_medians is not None:
+        by_site = site_medians.groupBy("site_id").agg(by_meter("site_median").alias("site_medians"))
+        buildings = join_lookup(buildings, by_site, ["site_id"])
+    return materialize(buildings.drop("primary_use").join(metered, "building_id", "full"))
 
 
-def attach_features(facts: DataFrame, profiles: DataFrame, weather: DataFrame) -> DataFrame:
-    """Add all of :data:`FEATURE_COLUMNS`, from the profiles and the cleaned weather.
+def attach_features(facts: DataFrame, profiles: DataFrame, weather: DataFrame, inputs: Sequence[str] = ()) -> DataFrame:
+    """Add all of :data:`FEATURE_COLUMNS`, and the optional ones among ``inputs``.
 
-    No row is lost: a feature is null where its source has no row.
+    They come from the :func:`building_profiles` and the cleaned weather. No row is lost: a feature is null
+    where its source has no row.
     """
-    hourly = weather.select(*WEATHER_KEY, *CALENDAR_FEATURES, *WEATHER_FEATURES)
-    joined = join_lookup(attach_profiles(facts, profiles), hourly, WEATHER_KEY)
-    return joined.select(*facts.columns, *FEATURE_COLUMNS)
 
+    def feature(name: str) -> Column:
+        if name in (*SERIES_FEATURES, *SERIES_TRAITS):
+            return F.try_element_at("series", "meter")[name]
+        return F.try_element_at("site_medians", "meter") if name == "site_median" else F.col(name)
+
+    names = [*FEATURE_COLUMNS, *(name for name in OPTIONAL_FEATURES if name in inputs)]
+    hourly = [name for name in names if name in (*CALENDAR_FEATURES, *WEATHER_FEATURES, "dew_temperature")]
+    profiled = join_lookup(facts, profiles, ["building_id"]).select(
+        *facts.columns, *(feature(name).alias(name) for name in names if name not in hourly)
+    )
+    return join_lookup(profiled, weather.select(*WEATHER_KEY, *hourly), WEATHER_KEY).select(*facts.columns, *names)
 
-def training_features(readings: DataFrame, buildings: DataFrame, profiles: DataFrame, weather: DataFrame) -> DataFrame:
+
+def training_features(
+    readings: DataFrame, buildings: DataFrame, profiles: DataFrame, weather: DataFrame, inputs: Sequence[str] = ()
+) -> DataFrame:
     """The features of those cleaned readings whose cleaned building and weather have no hole."""
     complete_profiles = profiles.join(buildings.dropna(), "building_id", "left_semi")
-    features = attach_features(readings.select(READING_COLUMNS), complete_profiles, weather.dropna())
+    features = attach_features(readings.select(READING_COLUMNS), complete_profiles, weather.dropna(), inputs)
     return features.where(F.col("hour").isNotNull())
 
 

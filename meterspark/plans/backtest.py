@@ -33,7 +33,8 @@ def backtest(
     model have seen the held-out readings. Here every table and model comes from before the
     cutoff. They replace those in ``store``, so give a backtest a store of its own.
     """
-    Cleaning(inputs, store, replace(cleaning, history_end=cutoff, reuse_supporting=False)).everything()
+    cleaning = replace(cleaning.feeding(training.model), history_end=cutoff, reuse_supporting=False)
+    Cleaning(inputs, store, cleaning).everything()
     examples = prepare_examples(store, replace(training, hold_out=HoldOut(share=0)))
     MeterModels.fit(examples, training.model).save(store, training.model_name)
 

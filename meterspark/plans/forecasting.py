@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,9 @@ from meterspark.plans.reporting import log, publish_report
 from meterspark.plans.training import stored_profiles
 from meterspark.settings import ForecastSettings, TrainingSettings
 from meterspark.sources.inputs import Inputs
-from meterspark.sources.schemas import ALL_MEASURES
+from meterspark.sources.partitioned import ByPeriod, PartitionedTable
+from meterspark.sources.schemas import ALL_MEASURES, CLEAN_WEATHER
+from meterspark.sources.scratch import scratch_scope
 from meterspark.sources.store import Store
 
 FORECAST_WEATHER = "clean_forecast_weather"
@@ -38,10 +41,11 @@ class Forecaster:
         cls, store: Store, model_name: str = TrainingSettings.model_name, weather_table: str = FORECAST_WEATHER
     ) -> Forecaster:
         """Read all parts back. Raises :class:`MissingInputError` if one was never stored."""
+        inputs = store.require(stored_as(model_name)).notes["preprocessing"]["inputs"]
         loads = [
             lambda: MeterModels.load(store, model_name),
             lambda: WeatherModel.load(store),
-            lambda: stored_profiles(store),
+            lambda: stored_profiles(store, inputs),
             lambda: store.read(weather_table),
         ]
         return cls(*run_together(store.spark, loads))
@@ -52,10 +56,15 @@ class Forecaster:
         A row needs ``building_id``, ``meter`` and ``ts``. One that cannot be scored stays, with
         a null prediction.
         """
-        features = attach_features(requests, self.profiles, self.weather)
+        features = attach_features(requests, self.profiles, self.weather, self.models.preprocessing.inputs)
         return self.models.predict(with_weather_input(features, self.weather_model))
 
 
+def forecast_weather_table(store: Store) -> PartitionedTable:
+    """The cleaned forecast weather. It is kept by month, as a batch of requests needs only a little of it."""
+    return PartitionedTable(store, FORECAST_WEATHER, CLEAN_WEATHER, ByPeriod("ts"))
+
+
 def prepare_forecast_weather(inputs: Inputs, store: Store) -> DataFrame:
     """Store complete weather for every site and time that the requests need."""
     raw = inputs["weather_test"]
@@ -67,7 +76,10 @@ def prepare_forecast_weather(inputs: Inputs, store: Store) -> DataFrame:
             lambda: publish_report(store, "forecast_weather_missing", missing),
         ],
     )
-    return store.write(FORECAST_WEATHER, clean_weather(raw, gaps, inputs["sites"]))
+    table = forecast_weather_table(store)
+    with scratch_scope(store.spark):
+        table.replace(table.partitions(), clean_weather(raw, gaps, inputs["sites"]))
+    return table.read()
 
 
 def forecast(
@@ -75,17 +87,23 @@ def forecast(
     store: Store,
     settings: ForecastSettings = ForecastSettings(),
     model_name: str = TrainingSettings.model_name,
+    shown: Sequence[str] = (),
 ) -> DataFrame:
-    """Store a ``meter_reading`` for every request's ``row_id``, as a table and as CSV."""
+    """Store a ``meter_reading`` for every request's ``row_id``, as a table and as CSV.
+
+    Unless it falls back on the baseline, the table also has the ``shown`` columns of the requests or
+    of their features.
+    """
     store.require(stored_as(model_name))
     if settings.clean_weather:
         prepare_forecast_weather(inputs, store)
-    scored = Forecaster.load(store, model_name).score(inputs["requests"])
-    if settings.fall_back:
-        answers = fall_back_on_baseline(scored, store.read("clean_readings"))
-    else:
-        answers = scored.select("row_id", F.col("prediction").alias("meter_reading"))
-    return publish_forecast(store, "forecast", answers)
+    with scratch_scope(store.spark):
+        scored = Forecaster.load(store, model_name).score(inputs["requests"])
+        if settings.fall_back:
+            answers = fall_back_on_baseline(scored, store.read("clean_readings"))
+        else:
+            answers = scored.select("row_id", *shown, F.col("prediction").alias("meter_reading"))
+        return publish_forecast(store, "forecast", answers)
 
 
 def publish_forecast(store: Store, name: str, answers: DataFrame) -> DataFrame:

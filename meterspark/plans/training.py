@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,9 @@ from meterspark.models.weather_model import WeatherModel
 from meterspark.operators.features import building_profiles, training_features
 from meterspark.plans.reporting import publish_report, summarise_tables
 from meterspark.settings import DiagnosticsSettings, TrainingSettings
+from meterspark.sources.literals import small_table
 from meterspark.sources.schemas import READING_COLUMNS
+from meterspark.sources.scratch import scratch_scope
 from meterspark.sources.store import Store
 
 SAMPLE_ROWS = 5
@@ -30,30 +33,34 @@ class Training:
     validation: DataFrame
 
 
-def stored_profiles(store: Store) -> DataFrame:
-    """The per-building features, put together from the stored tables."""
+def stored_profiles(store: Store, inputs: Sequence[str] = ()) -> DataFrame:
+    """The per-building features for models with these ``inputs``, put together from the stored tables."""
     sources = ["clean_buildings", "series_statistics", "meter_usage", "airco_flag"]
-    return building_profiles(*map(store.read, sources))
+    site_medians = store.read("site_median") if "site_median" in inputs else None
+    return building_profiles(*map(store.read, sources), site_medians)
 
 
-def stored_features(store: Store) -> DataFrame:
-    """The labelled feature table, put together from the stored tables."""
+def stored_features(store: Store, inputs: Sequence[str] = ()) -> DataFrame:
+    """The labelled feature table, with the optional features among ``inputs``, from the stored tables."""
     readings, buildings, weather = map(store.read, ["clean_readings", "clean_buildings", "clean_weather"])
-    return training_features(readings, buildings, stored_profiles(store), weather)
+    return training_features(readings, buildings, stored_profiles(store, inputs), weather, inputs)
 
 
 def prepare_examples(store: Store, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
     """Store the examples that models learn from: a reading, its ``subset`` and the inputs."""
-    examples = usable_examples(stored_features(store))
-    if WEATHER_INPUT in settings.model.inputs:
-        examples = with_weather_input(examples, WeatherModel.load(store))
-    examples = with_subset(examples, settings.hold_out).select(*READING_COLUMNS, "subset", *settings.model.inputs)
-    return store.write(f"{settings.model_name}_examples", examples, partition_by=["meter"])
+    inputs = settings.model.inputs
+    with scratch_scope(store.spark):
+        examples = usable_examples(stored_features(store, inputs))
+        if WEATHER_INPUT in inputs:
+            examples = with_weather_input(examples, WeatherModel.load(store))
+        examples = with_subset(examples, settings.hold_out).select(*dict.fromkeys([*READING_COLUMNS, "subset", *inputs]))
+        return store.write(f"{settings.model_name}_examples", examples, partition_by=["meter"])
 
 
 def feature_sample(examples: DataFrame, inputs: tuple[str, ...]) -> DataFrame:
-    """The inputs of the first few examples, which show a model's user what it expects."""
-    return examples.orderBy(READING_COLUMNS).limit(SAMPLE_ROWS).select(*inputs)
+    """The inputs of the first few stored examples, which show a model's user what it expects."""
+    rows = examples.select(*inputs)
+    return small_table(rows.sparkSession, rows.take(SAMPLE_ROWS), rows.schema)
 
 
 def train(store: Store, settings: TrainingSettings = TrainingSettings()) -> Training:

@@ -16,6 +16,7 @@ from meterspark.models.trees import TreeSettings
 from meterspark.models.weather_model import UNPRUNED
 from meterspark.rules import DEFAULT_RULES, ELECTRICITY, CleaningRules
 from meterspark.sources.files import MissingInputError, SharedPath
+from meterspark.sources.inputs import MULTI_LINE_TABLES
 from meterspark.sources.schemas import FILLED_MEASURES
 
 
@@ -41,13 +42,16 @@ class CleaningSettings:
 
     Attributes:
         reuse_supporting: Read the stored supporting tables and weather model instead of making
-            them anew; only the three cleaned tables are rebuilt.
+            them anew; only the three cleaned tables and the list of weather gaps are rebuilt.
         history_end: Use only the readings before this time, as a backtest does.
+        site_medians: Also store the median reading of each site and meter type. A run does so
+            by itself if the models take ``site_median`` as an input.
     """
 
     enabled: bool = True
     reuse_supporting: bool = False
     history_end: str | None = None
+    site_medians: bool = False
     rules: CleaningRules = DEFAULT_RULES
     weather_tree: TreeSettings = UNPRUNED
 
@@ -55,6 +59,10 @@ class CleaningSettings:
         if self.history_end is not None:
             _check_time(self.history_end)
 
+    def feeding(self, model: ModelSettings) -> CleaningSettings:
+        """These settings, with whatever optional table the model's inputs come from."""
+        return replace(self, site_medians=self.site_medians or "site_median" in model.inputs)
+
 
 @dataclass(frozen=True)
 class Charts:
@@ -135,15 +143,16 @@ class StreamSettings:
         interval: The time between batches, like ``"5 minutes"``. Without it, a stream works off
             the files that have arrived and then stops.
         max_files_per_batch: Bounds a batch when a stream has to catch up.
-        period: ``"month"`` or ``"day"``, for tables partitioned by time. A change rewrites whole
-            periods, so large tables should take days. It is fixed once a table exists.
-        buckets: The number of partitions of tables keyed by series or site; likewise fixed.
+        max_file_age_days: A file that is this much older than the newest one is ignored. That bounds
+            how many file names a stream has to remember.
+        period: ``"month"`` or ``"day"``, for tables partitioned by time. Large tables should take
+            days. It is fixed once a table exists.
     """
 
     interval: str | None = None
     max_files_per_batch: int = 1000
+    max_file_age_days: int = 366
     period: str = "month"
-    buckets: int = 8
 
     def __post_init__(self) -> None:
         _check_choice("period", self.period, ["month", "day"])
@@ -158,12 +167,17 @@ class Settings:
         output_folder: Holds everything that the stages store and read back.
         input_files: File names of inputs that aren't named after their table.
         default_sites: Use the built-in register of sites 0-15 in place of a ``sites`` table.
+        multi_line_inputs: The CSV inputs whose fields may hold line breaks. Their files cannot be split.
+        stored_readings: Start the stages from the readings that have been loaded and corrected in
+            the output folder, in place of the raw ones.
     """
 
     input_folder: str
     output_folder: str
     input_files: dict[str, str] = field(default_factory=dict)
     default_sites: bool = False
+    multi_line_inputs: tuple[str, ...] = MULTI_LINE_TABLES
+    stored_readings: bool = False
     cleaning: CleaningSettings = CleaningSettings()
     exploration: ExplorationSettings = ExplorationSettings()
     training: TrainingSettings = TrainingSettings()

@@ -11,6 +11,7 @@ from meterspark.models.diagnostics import learning_curve
 from meterspark.models.meter_models import MeterModels, ModelSettings, with_weather_input
 from meterspark.models.preprocessing import Preprocessing, Scaler
 from meterspark.models.split import HoldOut, with_subset
+from meterspark.models.trees import MAX_DEPTH, BoostingSettings, Tree, TreeSettings
 from meterspark.models.weather_model import INPUTS, OUTPUT, WeatherModel
 from meterspark.operators.features import TABLE_FEATURES
 from meterspark.queries import features, features_sql, training
@@ -112,7 +113,16 @@ def test_a_weather_model_without_examples_has_no_effect(spark, store):
     assert rows_of(with_weather_input(days, model), OUTPUT) == [(1,)]
 
 
-@pytest.mark.parametrize("options", [{}, {"scale": True}, {"pca": True}, {"estimator": "linear", "l2_penalty": 0}])
+@pytest.mark.parametrize(
+    "options",
+    [
+        {},
+        {"scale": True},
+        {"pca": True},
+        {"estimator": "linear", "l2_penalty": 0},
+        {"estimator": "boosted_trees", "boosting": BoostingSettings(trees=3)},
+    ],
+)
 def test_stored_meter_models_route_each_row_to_its_own_meter(spark, store, options):
     examples = [(0, 3, 0, 9.0), (0, 3, 1, 99.0)] * 200 + [(1, 3, 1, 4.0), (4, 3, 1, 1.0)]
     MeterModels.fit(small_table(spark, examples, EXAMPLES), ModelSettings(STEP.inputs, **options)).save(store, "step")
@@ -127,6 +137,33 @@ def test_a_step_with_too_few_rows_on_one_side_is_not_split(spark):
     assert [(tree.leaf_count, tree.importances) for tree in trees.values()] == [(2, [0, 1]), (1, [0, 0])]
 
 
+def test_the_leaf_size_ends_the_growth_of_a_lopsided_tree_and_not_the_depth(spark):
+    steps = spark.range(2500).select(F.floor(F.col("id") / 100).alias("step"))
+    tree = Tree.fit(steps, ["step"], F.pow(3.0, "step"), 2500, TreeSettings())
+    assert tree.leaf_count == 25
+    assert 16 < tree.model.depth < MAX_DEPTH
+
+
+def test_a_tree_does_not_depend_on_the_partitioning_of_its_examples(spark):
+    def fitted(partitions):
+        rows = spark.range(0, 60_000, numPartitions=partitions)
+        tree = Tree.fit(rows, ["id"], F.sqrt("id"), 60_000, TreeSettings(max_depth=3, max_bins=32))
+        return tree.model.toDebugString.splitlines()[1:]
+
+    assert fitted(1) == fitted(7)
+
+
+def test_the_weather_model_tells_hundreds_of_sites_apart(spark):
+    site_id = F.floor(F.col("id") / 4)
+    days = spark.range(1600).select(
+        site_id.alias("site_id"),
+        (F.pmod(F.xxhash64(site_id), 100) / 50).alias("relative_reading"),
+        *(F.lit(1).alias(name) for name in INPUTS[1:]),
+    )
+    fitted = WeatherModel.fit(days).score(days).toPandas()
+    assert ((fitted[OUTPUT] - fitted.relative_reading) ** 2).mean() <= fitted.relative_reading.var(ddof=0) / 2
+
+
 def test_skill_compares_both_errors_on_the_same_readings(spark):
     schema = "building_id long, meter int, meter_reading double, prediction double"
     scored = small_table(spark, [(1, 0, 99.0, 9.0), (1, 0, 5.0, None), (2, 0, 5.0, 7.0)], schema)
