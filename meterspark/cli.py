@@ -11,10 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterspark.plans.backtest import backtest
-from meterspark.plans.corrections import correct
+from meterspark.plans.corrections import (
+    CORRECTED_READINGS,
+    MONTHLY_STATISTICS,
+    CorrectedReadings,
+    MonthlyStatistics,
+    correct,
+)
+from meterspark.plans.deliveries import load_deliveries
 from meterspark.plans.ingestion import ingest_reading_lines
+from meterspark.plans.reforecast import reforecast
 from meterspark.plans.reporting import log
-from meterspark.plans.run import STAGES, open_folders, run
+from meterspark.plans.run import STAGES, open_folders, open_for_stages, run
 from meterspark.session import start_session
 from meterspark.settings import Settings, SettingsError, load_settings, parse_settings
 from meterspark.sources.files import MissingInputError
@@ -51,16 +59,21 @@ def _run(spark: SparkSession, settings: Settings, options: argparse.Namespace) -
 
 def _backtest(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> DataFrame:
     """Learn from the readings before a cutoff and report the error on those after it."""
-    inputs, store = open_folders(spark, settings)
+    inputs, store = open_for_stages(spark, settings)
     own_store = Store(spark, f"{store.root}/backtest")
     backtest(inputs, own_store, options.cutoff, settings.cleaning, settings.training)
     return own_store.read("backtest_errors").orderBy("meter")
 
 
 def _ingest(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> DataFrame:
-    """Load delivered CSV lines into a readings table, and quarantine the malformed ones."""
+    """Add a folder of CSV files to the stored readings, or parse the input table of delivered lines."""
     inputs, store = open_folders(spark, settings)
-    return ingest_reading_lines(inputs["reading_lines"], store).groupBy("status").count()
+    if options.folder is None:
+        return ingest_reading_lines(inputs["reading_lines"], store).groupBy("status").count()
+    statistics = None
+    if store.current(MONTHLY_STATISTICS):
+        statistics = MonthlyStatistics(store, inputs["buildings"], settings.cleaning.rules)
+    return load_deliveries(options.folder, store, settings.streaming.period, statistics).orderBy(F.desc("last_ts"))
 
 
 def _correct(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> DataFrame:
@@ -69,6 +82,12 @@ def _correct(spark: SparkSession, settings: Settings, options: argparse.Namespac
     return statistics.groupBy("refreshed").agg(F.count("*").alias("series_months"))
 
 
+def _reforecast(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> DataFrame:
+    """Rebuild the stored readings with the delivered lines and corrections, then clean, train and forecast."""
+    answers = reforecast(*open_folders(spark, settings), settings)
+    return answers.agg(F.count("*").alias("requests"), F.count("meter_reading").alias("answered"))
+
+
 def _stream(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> DataFrame:
     """Keep a stored table current from the files that arrive in an input table."""
     stream = STREAMS[options.name](*open_folders(spark, settings), settings)
@@ -78,7 +97,10 @@ def _stream(spark: SparkSession, settings: Settings, options: argparse.Namespace
 def _export(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> DataFrame:
     """Write a stored table as CSV files, and show its first rows."""
     _, store = open_folders(spark, settings)
-    rows = store.read(options.table)
+    if options.table == CORRECTED_READINGS:
+        rows = CorrectedReadings(store, settings.streaming.period).read()
+    else:
+        rows = store.read(options.table)
     log.info("the files are in %s", store.write_csv(f"exports/{options.table}", rows))
     return rows
 
@@ -88,6 +110,7 @@ COMMANDS = {
     "backtest": _backtest,
     "ingest": _ingest,
     "correct": _correct,
+    "reforecast": _reforecast,
     "stream": _stream,
     "export": _export,
 }
@@ -105,6 +128,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
     commands["run"].add_argument("--stages", nargs="+", choices=STAGES)
     commands["backtest"].add_argument("cutoff", help="a date or time, such as 2016-10-01")
+    commands["ingest"].add_argument("folder", nargs="?", help="holds delivered CSV files; each is loaded once")
     commands["stream"].add_argument("name", choices=STREAMS)
     commands["export"].add_argument("table", help="such as clean_readings")
     return parser

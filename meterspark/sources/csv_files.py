@@ -25,7 +25,7 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write rows into a new folder. Empty text is written like null, as an empty field."""
-    blanked = {name: F.nullif(name, F.lit("")) for name in _text_columns(rows.schema)}
+    blanked = {name: F.nullif(name, F.lit("")) for name in text_columns(rows.schema)}
     (
         rows.withColumns(blanked)
         .write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=MAX_ROWS_PER_FILE)
@@ -41,11 +41,14 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**_DIALECT).csv(path).columns
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, line_end: str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, line_end: str | None = None, multi_line: bool = False
+) -> DataFrame:
     """Read the declared columns by header name, in whichever order the files have them.
 
     A value that doesn't fit its type fails the job; it never turns into null unnoticed.
-    ``line_end`` is detected unless it is given.
+    ``line_end`` is detected unless it is given. With ``multi_line`` a quoted field may hold line
+    breaks, but then each file is read by a single task.
     """
     header = csv_header(spark, path)
     absent = [name for name in schema.names if name not in header]
@@ -54,13 +57,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, line_end: str |
     declared = {field.name: field.dataType for field in schema}
     doubles = [name for name, kind in declared.items() if isinstance(kind, DoubleType)]
     as_read = dict.fromkeys(header, StringType()) | declared | dict.fromkeys(doubles, StringType())
-    has_text = bool(_text_columns(schema)) or len(header) > len(declared)
     rows = spark.read.options(**_DIALECT).csv(
         path,
         StructType([StructField(name, kind) for name, kind in as_read.items()]),
         mode="FAILFAST",
         enforceSchema=False,
-        multiLine=has_text,
+        multiLine=multi_line,
         lineSep=line_end,
     )
     return rows.withColumns({name: _number(name) for name in doubles}).select(schema.names)
@@ -72,5 +74,5 @@ def _number(name: str) -> Column:
     return F.when(~text.isin(*_NO_NUMBER), F.coalesce(text.try_cast("double"), failure))
 
 
-def _text_columns(schema: StructType) -> list[str]:
+def text_columns(schema: StructType) -> list[str]:
     return [field.name for field in schema if isinstance(field.dataType, StringType)]

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
+from copy import copy
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from meterspark.sources.schemas import INPUT_SCHEMAS, SITES
 
 # Other names under which a delivery may carry a declared column.
 COLUMN_ALIASES = {"ts": "timestamp"}
+# The inputs with free text, whose CSV fields may hold line breaks.
+MULTI_LINE_TABLES = ("buildings", "reading_lines")
 
 
 class Inputs:
@@ -30,6 +33,7 @@ class Inputs:
         folder: Where the tables lie. Each is one file or a folder of files.
         files: File names that differ from the table's name, such as ``{"readings": "2016.csv"}``.
         default_sites: Use the built-in register of sites 0-15 in place of a ``sites`` table.
+        multi_line: The tables whose CSV fields may hold line breaks. Their files cannot be split.
     """
 
     def __init__(
@@ -38,17 +42,26 @@ class Inputs:
         folder: str,
         files: Mapping[str, str] | None = None,
         default_sites: bool = False,
+        multi_line: Collection[str] = MULTI_LINE_TABLES,
     ):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._files = dict(files or {})
-        self._built_in = {"sites": default_site_register(spark)} if default_sites else {}
+        self._multi_line = multi_line
+        self._given = {"sites": (default_site_register(spark), "built in")} if default_sites else {}
         self._once = Once()
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self._built_in:
-            return self._built_in[name]
-        return self._once(name, lambda: read_table(self.spark, self.path(name), INPUT_SCHEMAS[name]))
+        if name in self._given:
+            return self._given[name][0]
+        multi_line = name in self._multi_line
+        return self._once(name, lambda: read_table(self.spark, self.path(name), INPUT_SCHEMAS[name], multi_line))
+
+    def with_table(self, name: str, rows: DataFrame, state: str) -> Inputs:
+        """These inputs with ``rows`` in place of one table. ``state`` must change whenever the rows do."""
+        changed = copy(self)
+        changed._given = self._given | {name: (rows, state)}
+        return changed
 
     def check(self, names: Iterable[str]) -> None:
         """Raise :class:`MissingInputError` now if one of the tables or their columns is absent."""
@@ -63,22 +76,26 @@ class Inputs:
                 return path
         raise MissingInputError(f"input '{name}' is absent: no {' or '.join(choices)} in {self.folder}")
 
-    def fingerprint(self, names: Iterable[str]) -> str:
+    def fingerprint(self, names: Collection[str]) -> str:
         """A digest of the names, sizes and times of the tables' files. Their rows aren't read."""
-        paths = [self.path(name) for name in names if name not in self._built_in]
+        paths = [self.path(name) for name in names if name not in self._given]
         files = self.spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
         digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        return files.agg(F.hex(digest)).first()[0]
+        states = [self._given[name][1] for name in names if name in self._given]
+        return repr([files.agg(F.hex(digest)).first()[0], *states])
 
 
 def is_csv(path: str) -> bool:
     return path.endswith((".csv", ".csv.gz"))
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
     """Read the declared columns from CSV, if the path is named so, or else from Parquet."""
     delivered = delivered_schema(spark, path, schema)
-    rows = read_csv(spark, path, delivered) if is_csv(path) else spark.read.schema(delivered).parquet(path)
+    if is_csv(path):
+        rows = read_csv(spark, path, delivered, multi_line=multi_line)
+    else:
+        rows = spark.read.schema(delivered).parquet(path)
     return as_declared(rows.select(delivered.names), schema)
 
 
