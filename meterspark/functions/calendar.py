@@ -48,6 +48,16 @@ def day_block(ts: Column | str, days: int) -> Column:
     return F.floor(F.unix_date(F.to_date(ts)) / days).cast("int")
 
 
+def hour_number(ts: Column | str) -> Column:
+    """The whole hours on the wall clock since the start of 1970."""
+    return F.unix_date(F.to_date(ts)) * 24 + F.hour(ts)
+
+
+def hour_start(number: Column) -> Column:
+    """The time at which the hour of a :func:`hour_number` begins."""
+    return wall_clock("1970-01-01") + F.make_dt_interval(hours=number)
+
+
 def period_number(ts: Column | str, period: str) -> Column:
     """The calendar ``"month"`` as the integer yyyyMM, or the ``"day"`` as yyyyMMdd."""
     month = F.year(ts) * 100 + F.month(ts)

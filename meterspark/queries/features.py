@@ -9,7 +9,7 @@ from meterspark.functions.labels import log_label, reading_from_label
 from meterspark.models.meter_models import usable_examples
 from meterspark.models.preprocessing import EXPLAINED_SHARE, Preprocessing
 from meterspark.models.split import with_subset
-from meterspark.operators import features, profiles
+from meterspark.operators import drift, features, profiles
 from meterspark.plans.forecasting import prepare_forecast_weather
 from meterspark.plans.training import stored_features, stored_profiles
 from meterspark.queries.workspace import cleaned_store, new_cleaning
@@ -68,6 +68,15 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.attach_features(inputs["requests"], known, weather).drop("building_id", "ts")
 
 
+def input_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter type, how far each model input of the requests has drifted from the training data."""
+    cleaning = new_cleaning(spark, data_dir)
+    inputs, store = cleaning.inputs, cleaning.store
+    _, weather = cleaning.together(cleaning.tables, lambda: prepare_forecast_weather(inputs, store))
+    requests = features.attach_features(inputs["requests"], stored_profiles(store), weather)
+    return drift.input_drift_report(stored_features(store), requests)
+
+
 def daily_weather_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relative energy use and weather per site, meter type and day."""
     return new_cleaning(spark, data_dir).daily_weather_profile()

@@ -5,6 +5,7 @@ from meterspark.queries.buildings_sql import BUILDINGS, CLEAN_BUILDINGS
 from meterspark.queries.readings_sql import (
     AIRCO_FLAG,
     CLEAN_READINGS,
+    DELIVERED_AND_CORRECTED_READINGS,
     METER_USAGE,
     READINGS,
     SEASON,
@@ -90,3 +91,36 @@ STANDARD_SCALE = f"""
 WITH training AS MATERIALIZED ({TRAINING_FEATURES})
 SELECT row_id, {for_each(_SCALED, TABLE_FEATURES)} FROM ({REQUEST_FEATURES}) r
 """
+
+_COMPARED = [*TABLE_FEATURES, *WEATHER_FEATURES]
+
+INPUT_DRIFT_REPORT = f"""
+WITH both_sides AS (
+  SELECT meter, false AS asked, {for_each("@::DOUBLE AS @", _COMPARED)} FROM ({TRAINING_FEATURES})
+  UNION ALL SELECT meter, true, {", ".join(_COMPARED)} FROM ({REQUEST_FEATURES})
+), long AS MATERIALIZED (
+  SELECT * FROM both_sides UNPIVOT INCLUDE NULLS (x FOR feature IN ({", ".join(_COMPARED)}))
+  WHERE meter BETWEEN 0 AND 3
+), placed AS (
+  SELECT *, min(x) FILTER (NOT asked) OVER whole AS lowest, max(x) FILTER (NOT asked) OVER whole AS highest,
+         count(x) FILTER (NOT asked) OVER below / nullif(count(x) FILTER (NOT asked) OVER whole, 0)
+         - count(x) FILTER (asked) OVER below / nullif(count(x) FILTER (asked) OVER whole, 0) AS difference
+  FROM long WINDOW whole AS (PARTITION BY meter, feature), below AS (PARTITION BY meter, feature ORDER BY round(x, 6))
+)
+SELECT meter, feature, count(x) FILTER (NOT asked) AS train_count, count(x) FILTER (asked) AS request_count,
+       max(abs(difference)) AS distance,
+       if(distance IS NULL, NULL, count(*) FILTER (asked AND (x < lowest - 1e-6 OR x > highest + 1e-6))) AS outside_count
+FROM placed GROUP BY meter, feature
+"""
+
+HISTORY_AFTER_DELIVERIES = f"""
+WITH history AS MATERIALIZED ({DELIVERED_AND_CORRECTED_READINGS})
+SELECT * FROM (
+  WITH readings AS (SELECT * FROM history)
+  SELECT row_id, coalesce(n, 0) AS clean_count, coalesce(total, 0) AS clean_total,
+         mean_meter_reading_building, std_meter_reading_building, meter_usage, airco
+  FROM requests {_HISTORY_JOINS}
+  LEFT JOIN (SELECT building_id, meter, count(*) AS n, sum(meter_reading) AS total FROM ({CLEAN_READINGS}) GROUP BY ALL)
+    USING (building_id, meter)
+)
+"""

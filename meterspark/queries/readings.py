@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterspark.concurrency import run_together
-from meterspark.operators import flatlines, profiles, readings
-from meterspark.operators.corrections import apply_corrections, current_readings, open_ledger
+from meterspark.operators import flatlines, level_shifts, profiles, readings, resampling
 from meterspark.operators.packing import pack_readings
 from meterspark.plans.corrections import CorrectedReadings, MonthlyStatistics
 from meterspark.plans.ingestion import export_readings, ingest_reading_lines
-from meterspark.queries.workspace import judged_readings, monthly_statistics, new_cleaning, trusted
+from meterspark.queries.workspace import judged_readings, kept_readings, monthly_statistics, new_cleaning, trusted
 from meterspark.rules import ELECTRICITY
 from meterspark.sources.inputs import Inputs
 from meterspark.sources.scratch import materialize
@@ -90,6 +89,16 @@ def flatline_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatlines.flatline_periods(Inputs(spark, data_dir)["readings"])
 
 
+def level_shift_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series cut into periods of steady level, whose borders point to refits and faults."""
+    return level_shifts.level_shift_periods(Inputs(spark, data_dir)["readings"])
+
+
+def regular_hourly_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned readings as one value per series and hour, with holes of up to six hours bridged."""
+    return resampling.regular_hourly_readings(kept_readings(Inputs(spark, data_dir)))
+
+
 def merge_reading_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the readings, merge the corrections into them, and return the table."""
     inputs = Inputs(spark, data_dir)
@@ -101,14 +110,9 @@ def merge_reading_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_monthly_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the monthly statistics, then recompute only the months that corrections touch."""
-    inputs = Inputs(spark, data_dir)
-    table = MonthlyStatistics(Store.temporary(spark), inputs["buildings"])
-    _, ledger = run_together(
-        spark,
-        [
-            lambda: table.create(inputs["readings"]),
-            lambda: apply_corrections(open_ledger(inputs["readings"]), inputs["corrections"]),
-        ],
-    )
-    table.refresh(current_readings(ledger), inputs["corrections"])
-    return table.read()
+    inputs, store = Inputs(spark, data_dir), Store.temporary(spark)
+    history, statistics = CorrectedReadings(store), MonthlyStatistics(store, inputs["buildings"])
+    run_together(spark, [lambda: history.create(inputs["readings"]), lambda: statistics.create(inputs["readings"])])
+    history.merge(inputs["corrections"])
+    statistics.refresh(history, inputs["corrections"])
+    return statistics.read()

@@ -158,3 +158,26 @@ SELECT s.*, EXISTS (
   WHERE c.building_id = s.building_id AND c.meter = s.meter AND month(c.ts) = s.month) AS refreshed
 FROM (WITH readings AS (SELECT * FROM merged) {MONTHLY_MEDIAN_IQR}) s
 """
+
+REGULAR_HOURLY_READINGS = f"""
+WITH hours AS (
+  SELECT building_id, meter, date_trunc('hour', ts) AS start, avg(meter_reading) AS mean, count(*) AS n
+  FROM ({CLEAN_READINGS}) WHERE meter_reading >= 0 GROUP BY ALL
+), borders AS (
+  SELECT *, lead(mean) OVER along AS next_mean, date_diff('hour', start, lead(start) OVER along) AS apart
+  FROM hours WINDOW along AS (PARTITION BY building_id, meter ORDER BY start)
+)
+SELECT building_id, meter, start AS ts, mean AS meter_reading, n AS reading_count, false AS estimated FROM hours
+UNION ALL
+SELECT building_id, meter, start + to_hours(step), (mean * (apart - step) + next_mean * step) / apart, 0, true
+FROM borders JOIN range(1, 7) steps(step) ON step < apart WHERE apart <= 7
+"""
+
+DELIVERED_AND_CORRECTED_READINGS = f"""
+WITH delivered AS (
+  {READINGS} UNION ALL
+  SELECT building_id, meter, ts, meter_reading FROM ({INGEST_READINGS_CSV}) WHERE status = 'ok'
+)
+SELECT building_id, meter, ts, meter_reading
+FROM (WITH readings AS (SELECT * FROM delivered) SELECT * FROM ({MERGE_READING_CORRECTIONS}))
+"""

@@ -10,6 +10,7 @@ from meterspark.operators.packing import pack_readings
 from meterspark.plans.cleaning import Cleaning
 from meterspark.plans.forecasting import prepare_forecast_weather
 from meterspark.plans.training import train
+from meterspark.settings import CleaningSettings, TrainingSettings
 from meterspark.sources.inputs import Inputs
 from meterspark.sources.store import Store
 
@@ -29,13 +30,13 @@ def cleaned_store(spark: SparkSession, data_dir: str, weather_model: bool = True
     return cleaning.store
 
 
-def trained_store(inputs: Inputs) -> Store:
+def trained_store(inputs: Inputs, settings: TrainingSettings = TrainingSettings()) -> Store:
     """A temporary store with all that scoring needs: features, models and forecast weather."""
     store = Store.temporary(inputs.spark)
 
     def learn() -> None:
-        Cleaning(inputs, store).everything()
-        train(store)
+        Cleaning(inputs, store, CleaningSettings().feeding(settings.model)).everything()
+        train(store, settings)
 
     run_together(inputs.spark, [learn, lambda: prepare_forecast_weather(inputs, store)])
     return store
