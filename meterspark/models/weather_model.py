@@ -20,7 +20,7 @@ from meterspark.sources.store import Store
 STORED_AS = "weather_model"
 INPUTS = ("site_id", "meter", *WEATHER_FEATURES)
 OUTPUT = "reading_weather_based"
-UNPRUNED = TreeSettings(min_leaf_rows=1, max_bins=32)
+UNPRUNED = TreeSettings(min_leaf_rows=1)
 
 
 def weather_examples(daily_profile: DataFrame) -> DataFrame:
