@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterspark.llm.corpus import identified, later_occurrences, step, texts_by_id
-from meterspark.operators.lookup import join_lookup
 from meterspark.sources.scratch import materialize
 
 _PADDING = " \t\r"
@@ -36,7 +35,8 @@ def remove_repeated_lines(documents: DataFrame, window_lines: int = 3) -> DataFr
         covered = F.flatten(F.collect_list(F.sequence("position", "last_position")))
         removals = materialize(repeats.groupBy("doc_id").agg(F.sort_array(F.array_distinct(covered)).alias("removed")))
 
-    judged = join_lookup(texts, removals, ["doc_id"]).select(
+    # The removals grow with the corpus, and runs of line numbers compress too well to judge their size by.
+    judged = texts.join(removals.hint("shuffle_hash"), "doc_id", "left").select(
         "doc_id", _lines().alias("lines"), F.coalesce("removed", F.array()).alias("removed_lines")
     )
     kept = F.array_except(F.transform("lines", lambda _, number: number), "removed_lines")
