@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,11 @@ from meterspark.sources.scratch import Scratch
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# How many steps of each session are under way. They may nest, or run in several threads.
+_open_steps: Counter[SparkSession] = Counter()
+_cleanup_before: dict[SparkSession, str] = {}
+_steps_lock = Lock()
+
 
 def identified(documents: DataFrame) -> DataFrame:
     """The rows that have a ``doc_id``. Only these can be compared, ordered and referred to."""
@@ -67,10 +74,16 @@ def step(spark: SparkSession) -> Iterator[Scratch]:
 
     Otherwise Spark keeps the shuffle files of a finished write until some later garbage collection.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    with _steps_lock:
+        _open_steps[spark] += 1
+        _cleanup_before.setdefault(spark, spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         with Scratch(spark) as scratch:
             yield scratch
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        with _steps_lock:
+            _open_steps[spark] -= 1
+            if not _open_steps[spark]:
+                del _open_steps[spark]
+                spark.conf.set(_SHUFFLE_CLEANUP, _cleanup_before.pop(spark))

@@ -19,7 +19,11 @@ from meterspark.llm.kernels.ragged import offsets_of, ranges, run_starts
 from meterspark.llm.kernels.words import Words
 
 # The two layouts of tokenizer files that are supported: words in lower case without whitespace, and all bytes.
-WORD_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 WORD_PRE_TOKENIZERS = [
     {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True},
@@ -105,7 +109,7 @@ class PreTokenizer:
 
     def _classify(self, codes: np.ndarray) -> np.ndarray:
         if self._classes is None:
-            self._classes, self._lower_case = np.zeros(sys.maxunicode + 1, np.uint8), np.zeros(sys.maxunicode + 1, "<u4")
+            self._classes, self._lower_case = (np.zeros(sys.maxunicode + 1, kind) for kind in ("u1", "<u4"))
         classes = self._classes.take(codes)
         if classes.all():
             return classes

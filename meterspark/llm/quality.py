@@ -31,7 +31,7 @@ def fit_quality_model(
     Other labels, null ones and those without a document are ignored, and equal examples count once.
     Without examples of both classes, all texts get one score; it is 0.5 if there is no example at all.
     """
-    known = labels.where(F.col(label).cast("double").isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
+    known = labels.select("doc_id", F.col(label).try_cast("double").alias("label")).where(F.col("label").isin(0, 1))
     with Scratch(documents.sparkSession) as scratch:
         usable = scratch.materialize(known.join(documents.select("doc_id"), "doc_id", "left_semi"))
         chosen = scratch.materialize(sample_rows(usable, sample.rows))

@@ -7,9 +7,10 @@ is local to each document, so nothing is shuffled.
 
 from __future__ import annotations
 
+import heapq
 import re
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import ahocorasick
@@ -92,7 +93,9 @@ def find_secrets(documents: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RUL
     return documents.select("doc_id", spans.alias("secrets"))
 
 
-def mask_secrets(documents: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES, mask: str = "[SECRET]") -> DataFrame:
+def mask_secrets(
+    documents: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES, mask: str = "[SECRET]"
+) -> DataFrame:
     """Replace each secret, or run of overlapping ones, by ``mask``. A null text becomes empty."""
     scanner = _Scanner(rules)
 
@@ -120,12 +123,12 @@ class _Scanner:
                 _, sharing_rules = self._automaton.get(keyword, (0, ()))
                 self._automaton.add_word(keyword, (len(keyword), (*sharing_rules, rule_no)))
         self._automaton.make_automaton()
+        self._longest = max(length for length, _ in self._automaton.values())
 
     def scan(self, text: bytes) -> list[tuple[str, int, int]]:
         """The kind, first byte and end of each secret, in order."""
-        hits = [(last + 1 - length, rule_nos) for last, (length, rule_nos) in self._automaton.iter(_folded(text))]
         found, matched_until = [], [0] * len(self._rules)
-        for position, rule_nos in sorted(hits):
+        for position, rule_nos in self._keyword_starts(text):
             for rule_no in rule_nos:
                 if position >= matched_until[rule_no] and (match := self._patterns[rule_no].match(text, position)):
                     matched_until[rule_no] = match.end()
@@ -134,6 +137,15 @@ class _Scanner:
                         found.append((start, rule_no, end))
         return [(self._rules[rule_no].kind, start, end) for start, rule_no, end in sorted(found)]
 
+    def _keyword_starts(self, text: bytes) -> Iterator[tuple[int, tuple[int, ...]]]:
+        """The automaton finds keywords by their ends. Each waits only until none can start before it."""
+        waiting = []
+        for last, (length, rule_nos) in self._automaton.iter(_folded(text)):
+            heapq.heappush(waiting, (last + 1 - length, rule_nos))
+            while waiting and waiting[0][0] <= last + 1 - self._longest:
+                yield heapq.heappop(waiting)
+        yield from sorted(waiting)
+
 
 def _folded(text: bytes) -> str:
     return text.translate(_FOLDED).decode("latin-1")

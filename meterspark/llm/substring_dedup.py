@@ -151,8 +151,8 @@ def _extend(
     starts = words.window_starts(window)
     picks, _ = winnowing.picks(words.hashes(), starts)
     starts = starts[(starts < covered_from[picks]) | (starts + window > covered_to[picks])]
-    owners = words.owners()[starts]
-    windows = structs(position=(starts - shifts[owners]).astype(np.int32), key=_passages(words, starts, starts + window))
+    owners, keys = words.owners()[starts], _passages(words, starts, starts + window)
+    windows = structs(position=(starts - shifts[owners]).astype(np.int32), key=keys)
     return structs(matches=matches, unmatched=lists(windows, owners, count))
 
 

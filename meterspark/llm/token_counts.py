@@ -56,7 +56,7 @@ class LengthTable:
         order = np.argsort(homes, kind="stable")
         slots = np.maximum.accumulate(homes[order] - numbers) + numbers
         size = max(2**self._bits, slots.max(initial=0) + 2)
-        self._low, self._high, self._lengths = np.zeros(size, np.uint64), np.zeros(size, np.uint64), np.zeros(size, np.uint8)
+        self._low, self._high, self._lengths = (np.zeros(size, kind) for kind in (np.uint64, np.uint64, np.uint8))
         self._low[slots], self._high[slots], self._lengths[slots] = low[order], high[order], lengths[order]
 
     def lookup(self, pre_tokens: Words) -> np.ndarray:

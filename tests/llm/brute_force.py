@@ -139,4 +139,6 @@ def exact_dedup(documents):
     groups = defaultdict(list)
     for doc_id, text in documents.items():
         groups[text or ""].append(doc_id)
-    return sorted((key, max(ids), len(ids), key == max(ids), sha256(text)) for text, ids in groups.items() for key in ids)
+    return sorted(
+        (key, max(ids), len(ids), key == max(ids), sha256(text)) for text, ids in groups.items() for key in ids
+    )

@@ -55,14 +55,15 @@ def test_the_gradients_of_the_network_equal_finite_differences():
 
     for name, gradient in network.gradients(windows, labels).items():
         weights = network.weights[name]
-        slopes = [(loss_with(weights, at, 1e-6) - loss_with(weights, at, -1e-6)) / 2e-6 for at in np.ndindex(weights.shape)]
-        np.testing.assert_allclose(gradient.ravel(), slopes, atol=1e-6, err_msg=name)
+        rises = [loss_with(weights, at, 1e-6) - loss_with(weights, at, -1e-6) for at in np.ndindex(weights.shape)]
+        np.testing.assert_allclose(gradient.ravel(), np.divide(rises, 2e-6), atol=1e-6, err_msg=name)
 
 
 def test_the_language_of_most_of_a_text_wins_wherever_it_stands():
     chance, languages = random.Random(0), list(SYLLABLES)
     labels = np.arange(60) % 3
-    network = ByteCnn(3, NetworkSettings(steps=100)).fit([prose(chance, 50, languages[no]).encode() for no in labels], labels)
+    examples = [prose(chance, 50, languages[label]).encode() for label in labels]
+    network = ByteCnn(3, NetworkSettings(steps=100)).fit(examples, labels)
     little, much = prose(chance, 2000, "aa"), prose(chance, 20_000, "bb")
     texts = [f"{little} {much}", f"{much} {little}", prose(chance, 3, "cc")]
     assert network.probabilities([text.encode() for text in texts]).argmax(axis=1).tolist() == [1, 1, 2]

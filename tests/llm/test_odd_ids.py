@@ -44,7 +44,8 @@ def test_operators_on_single_texts_answer_every_row(reports, name):
 
 
 def test_a_row_without_an_id_is_no_copy_and_a_repeated_id_counts_once(reports):
-    assert [row[:4] for row in reports["exact_dedup"]] == [(None, None, 1, True)] * 2 + [(1, 2, 2, False), (2, 2, 2, True)]
+    alone = (None, None, 1, True)
+    assert [row[:4] for row in reports["exact_dedup"]] == [alone, alone, (1, 2, 2, False), (2, 2, 2, True)]
     assert [row[::2] for row in reports["simhash_dedup"]] == [(None, None)] * 2 + [(1, 1), (2, 1)]
 
 

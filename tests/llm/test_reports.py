@@ -74,7 +74,7 @@ def test_quality_holds_up_on_held_out_labels(report, texts, folder):
     rows, labels = report("quality_classifier"), dict(read_columns(folder, "labels", "doc_id", "quality"))
     assert [row[:2] for row in rows] == with_hold_out(texts)
     assert all(0 <= score <= 1 and predicted == (score >= 0.7) for *_, score, predicted in rows)
-    judged = [labels[key] == predicted for key, held_out, _, predicted in rows if held_out and labels.get(key) in (0, 1)]
+    judged = [labels[key] == guess for key, held_out, _, guess in rows if held_out and labels.get(key) in (0, 1)]
     assert sum(judged) >= 0.9 * len(judged)
 
 

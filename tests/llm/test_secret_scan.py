@@ -14,7 +14,8 @@ from tests.support import rows_of
 
 
 def digits(number, alphabet, count):
-    return bytes(alphabet[number // len(alphabet) ** place % len(alphabet)] for place in reversed(range(count))).decode()
+    base = len(alphabet)
+    return bytes(alphabet[number // base**place % base] for place in reversed(range(count))).decode()
 
 
 def with_crc32(prefix, body="MadeUpForTheTest" + "x" * 14):

@@ -92,4 +92,5 @@ def test_overlapping_windows_merge_and_two_shared_lines_stay(spark):
 
 def test_a_text_of_very_many_lines_takes_linear_time(spark):
     text = numbers(0, 100_000).replace(" ", "\n")
-    assert rows_of(remove_repeated_lines(documents(spark, [(1, text), (2, f"{text}\nend")])), "text") == [(text,), ("end",)]
+    cut = remove_repeated_lines(documents(spark, [(1, text), (2, f"{text}\nend")]))
+    assert rows_of(cut, "text") == [(text,), ("end",)]

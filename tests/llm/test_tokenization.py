@@ -75,7 +75,8 @@ def test_a_byte_level_vocabulary_gives_every_text_back(spark):
 
 
 def test_decoding_skips_null_and_unknown_ids(spark):
-    encoded = small_table(spark, [(1, None), (2, []), (3, [0, None, -1, 10**6, 1])], "doc_id long, token_ids array<int>")
+    ids = [(1, None), (2, []), (3, [0, None, -1, 10**6, 1])]
+    encoded = small_table(spark, ids, "doc_id long, token_ids array<int>")
     assert rows_of(decode_documents(encoded, load_tokenizer())) == [(1, ""), (2, ""), (3, '! "')]
 
 
