@@ -59,7 +59,9 @@ class Tree:
     model_type: ClassVar[type] = regression.DecisionTreeRegressionModel
 
     @classmethod
-    def fit(cls, examples: DataFrame, inputs: Sequence[str], label: Column, row_count: int, settings: TreeSettings) -> Self:
+    def fit(
+        cls, examples: DataFrame, inputs: Sequence[str], label: Column, row_count: int, settings: TreeSettings
+    ) -> Self:
         """Learn ``label`` from all ``row_count`` examples, which have finite inputs.
 
         Examples with equal inputs become one weighted row, which leads to the same splits. These rows are

@@ -101,7 +101,11 @@ def with_relative_reading(readings: DataFrame, statistics: DataFrame) -> DataFra
 
 
 def _moments(reading: Column) -> list[Column]:
-    return [F.count(reading).alias("reading_count"), F.avg(reading).alias(SERIES_MEAN), F.stddev(reading).alias(SERIES_STD)]
+    return [
+        F.count(reading).alias("reading_count"),
+        F.avg(reading).alias(SERIES_MEAN),
+        F.stddev_samp(reading).alias(SERIES_STD),
+    ]
 
 
 def _usage(rules: CleaningRules) -> list[Column]:

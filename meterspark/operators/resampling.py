@@ -27,7 +27,8 @@ def regular_hourly_readings(readings: DataFrame, max_hole_hours: int = MAX_HOLE_
     distance, step, mean = F.col("distance"), F.col("step"), F.col("mean")
     last_step = F.when(distance <= max_hole_hours + 1, distance - 1).otherwise(0)
     return (
-        hours.withColumns({"distance": F.lead("hour").over(in_order) - F.col("hour"), "next": F.lead(mean).over(in_order)})
+        hours.withColumn("distance", F.lead("hour").over(in_order) - F.col("hour"))
+        .withColumn("next", F.lead(mean).over(in_order))
         .withColumn("step", F.explode(F.sequence(F.lit(0), last_step)))
         .select(
             *SERIES,

@@ -53,7 +53,8 @@ def prepare_examples(store: Store, settings: TrainingSettings = TrainingSettings
         examples = usable_examples(stored_features(store, inputs))
         if WEATHER_INPUT in inputs:
             examples = with_weather_input(examples, WeatherModel.load(store))
-        examples = with_subset(examples, settings.hold_out).select(*dict.fromkeys([*READING_COLUMNS, "subset", *inputs]))
+        columns = dict.fromkeys([*READING_COLUMNS, "subset", *inputs])
+        examples = with_subset(examples, settings.hold_out).select(*columns)
         return store.write(f"{settings.model_name}_examples", examples, partition_by=["meter"])
 
 

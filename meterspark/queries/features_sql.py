@@ -109,7 +109,8 @@ WITH both_sides AS (
 )
 SELECT meter, feature, count(x) FILTER (NOT asked) AS train_count, count(x) FILTER (asked) AS request_count,
        max(abs(difference)) AS distance,
-       if(distance IS NULL, NULL, count(*) FILTER (asked AND (x < lowest - 1e-6 OR x > highest + 1e-6))) AS outside_count
+       if(distance IS NULL, NULL, count(*) FILTER (asked AND (x < lowest - 1e-6 OR x > highest + 1e-6)))
+         AS outside_count
 FROM placed GROUP BY meter, feature
 """
 

@@ -151,7 +151,9 @@ class Store:
             return read_csv(self.spark, version.path, version.schema, "\n", bool(text_columns(version.schema)))
         if (pieces := version.notes.get("pieces")) is None:
             return self._parquet([version.path], version.schema)
-        rows = self.merged_pieces(name, pieces if partitions is None else {key: pieces.get(key, []) for key in partitions})
+        if partitions is not None:
+            pieces = {partition: pieces.get(partition, []) for partition in partitions}
+        rows = self.merged_pieces(name, pieces)
         return (rows.where(~F.col(REMOVED)) if version.notes["keys"] else rows).select(version.schema.names)
 
     def _parquet(self, paths: list[str], schema: StructType) -> DataFrame:

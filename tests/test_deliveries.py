@@ -35,7 +35,8 @@ def test_the_ledger_counts_every_line_of_every_file(store, inbox, monkeypatch):
         ("header.csv", 1, 0, 0, None, None, None, None),
         ("nothing.csv", 0, 0, 0, None, None, None, None),
     ]
-    assert [row[1:] for row in rows_of(store.read(QUARANTINE))] == [(4, '1,"0', "bad_format"), (6, "a\rb", "bad_format")]
+    rejected = rows_of(store.read(QUARANTINE).drop("file_name"))
+    assert rejected == [(4, '1,"0', "bad_format"), (6, "a\rb", "bad_format")]
     assert CorrectedReadings(store).read().count() == 3
 
 
@@ -66,7 +67,7 @@ def test_the_folder_may_be_empty_but_not_absent(store, inbox):
         load_deliveries(inbox / "elsewhere", store)
 
 
-def test_corrections_reach_the_cleaned_readings_even_if_they_come_before_their_reading(spark, store, inbox, awkward_dir):
+def test_corrections_reach_the_cleaned_readings_even_if_they_come_first(spark, store, inbox, awkward_dir):
     def cleaned():
         run(spark, Settings(awkward_dir, store.root, stored_readings=True), ["cleaning"])
         return rows_of(store.read("clean_readings"), *READING_COLUMNS[::3])

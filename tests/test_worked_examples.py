@@ -111,7 +111,8 @@ EXAMPLES = {
     ),
     reports.key_integrity_report: (
         {
-            "readings": [(1, 0, MONDAY, value) for value in (None, math.nan, -1.0, -1.0, -1.0)] + series(9, 4, [1.0] * 4),
+            "readings": [(1, 0, MONDAY, value) for value in (None, math.nan, -1.0, -1.0, -1.0)]
+            + series(9, 4, [1.0] * 4),
             "requests": [(number, 9, 0, MONDAY) for number in range(5)],
             "buildings": [building(1), building(2), building(3, site_id=8)],
             "sites": [site(1)],
