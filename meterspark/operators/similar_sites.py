@@ -53,7 +53,7 @@ class PartnerSearch:
     partners: int = 3
     min_shared: int = 100
     tolerance: float = 0.02
-    settled_share: float = 0.01
+    settled_share: float = 0.02
     shortlist: int = 8
     panel_sites: int = PANEL_SITES // 2
 
@@ -64,12 +64,12 @@ def most_similar_sites(
     """For every site, the sites whose ``measure`` follows its own most closely, ranked from 1."""
     blocks = materialize(site_blocks(observations(weather, measure).withColumnRenamed(measure, "value")))
     sites = searching = materialize(_varying_sites(blocks, search))
-    blocks = join_lookup(blocks, sites, ["site_id"], "left_semi")
-    most_in_a_block = blocks.groupBy("block").count().agg(F.max("count")).first()[0] or 0
+    anomalies = materialize(_anomalies(join_lookup(blocks, sites, ["site_id"], "left_semi")))
+    most_in_a_block = anomalies.groupBy("block").count().agg(F.max("count")).first()[0] or 0
 
     best = small_table(weather.sparkSession, [], _PARTNERS)
     for number in itertools.count():
-        tiles = _tiles(_panels(blocks, search.panel_sites, seed=number), searching, group_panels=2**number)
+        tiles = _tiles(_panels(anomalies, search.panel_sites, seed=number), searching, group_panels=2**number)
         estimates = _ranked(_acceptable(correlate_tiles(blocks, tiles), search), max(search.shortlist, search.partners))
         verified = _acceptable(_correlate_pairs(blocks, estimates.join(best, _PAIR, "left_anti")), search)
         before, best = best, materialize(_ranked(verified.unionByName(best.drop("similarity_rank")), search.partners))
@@ -89,8 +89,15 @@ def _varying_sites(blocks: DataFrame, search: PartnerSearch) -> DataFrame:
     return values.groupBy("site_id").agg(usable.alias("usable")).where("usable").drop("usable")
 
 
+def _anomalies(blocks: DataFrame) -> DataFrame:
+    """The blocks less the mean of all sites at each time. Seasons, which all sites share, would drown the rest."""
+    values = blocks.select("site_id", F.inline("observed"))
+    usual = values.groupBy("ts").agg(F.avg("value").alias("usual"))
+    return site_blocks(join_lookup(values, usual, ["ts"]).withColumn("value", F.col("value") - F.col("usual")))
+
+
 def _panels(blocks: DataFrame, panel_sites: int, seed: int) -> DataFrame:
-    """Each site's ``panel`` in each ``block``, numbered along the order of random-hyperplane signatures."""
+    """Each site's ``panel`` in each ``block``, numbered along the order of their :func:`_signatures`."""
     draws = F.transform("observed.ts", lambda ts: F.xxhash64(ts, F.lit(seed)))
     signature = F.arrow_udf(_signatures, "long")("observed.value", draws)
     signed = materialize(blocks.select("site_id", "block", signature.alias("signature")))
@@ -99,11 +106,15 @@ def _panels(blocks: DataFrame, panel_sites: int, seed: int) -> DataFrame:
 
 
 def _signatures(values: pa.Array, draws: pa.Array) -> pa.Array:
-    """The side on which each centred series lies of 64 hyperplanes, whose normals are the bits of its times' draws."""
-    sides = np.zeros((len(values), 64), bool)
+    """Cross-polytope hashing: the eight of 128 random directions that each series leans to most, as one number.
+
+    The bits of the draws for a series' times give 64 of the directions, and their opposites are the others.
+    """
+    leanings = np.zeros((len(values), 64))
     for row, (series, own_draws) in enumerate(zip(values.to_numpy(False), draws.to_numpy(False))):
-        sides[row] = (series - series.mean()) @ np.unpackbits(own_draws.view(np.uint8)).reshape(-1, 64) > 0
-    return pa.array(np.packbits(sides).view(np.int64))
+        leanings[row] = (series - series.mean()) @ np.unpackbits(own_draws.view(np.uint8)).reshape(-1, 64)
+    directions = np.argsort(np.hstack([-leanings, leanings]), axis=1)[:, :8]
+    return pa.array(directions @ 128 ** np.arange(7, -1, -1))
 
 
 def _tiles(panels: DataFrame, searching: DataFrame, group_panels: int) -> DataFrame:

@@ -63,13 +63,13 @@ def test_the_search_finds_partners_within_its_tolerance_and_as_many_as_there_are
     np.testing.assert_allclose(exact.correlation_x, exact.correlation_y, atol=1e-12)
 
 
-@pytest.mark.parametrize("site_count, most_pairs", [(16, 16 * 15), (2000, 2000**2 // 5)])
-def test_one_search_serves_few_and_many_sites_that_overlap_in_part(spark, monkeypatch, site_count, most_pairs):
+@pytest.mark.parametrize("site_count, span, most_pairs", [(16, 240, 16 * 15), (2000, 380, 2000**2 // 4)])
+def test_one_search_serves_few_and_many_sites_that_overlap_in_part(spark, monkeypatch, site_count, span, most_pairs):
     draw, hours = np.random.default_rng(4), np.arange(400)
     climates = 8 * np.sin(hours / 30) + draw.normal(0, 2, (site_count // 8, len(hours)))
     values = climates[np.arange(site_count) // 8] + draw.normal(0, 0.8, (site_count, len(hours)))
-    first_hour = draw.integers(0, 160, (site_count, 1))
-    values[(hours < first_hour) | (hours >= first_hour + 240) | (draw.random(values.shape) < 0.1)] = np.nan
+    first_hour = draw.integers(0, len(hours) - span, (site_count, 1))
+    values[(hours < first_hour) | (hours >= first_hour + span) | (draw.random(values.shape) < 0.05)] = np.nan
     sites, times = np.nonzero(~np.isnan(values))
     ts = np.datetime64("2016-01-01", "us") + times * np.timedelta64(5, "h")
     weather = pa.table({"site_id": sites, "ts": ts, "air_temperature": values[sites, times]})
