@@ -63,6 +63,7 @@ class SharedPath:
     def remove(self) -> None:
         """Remove a file or folder. Only for what the running job has itself created."""
         self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
 
     def create_temporary_folder(self) -> None:
         """Create this folder, which must be new, and remove it when the application ends."""
