@@ -27,7 +27,7 @@ from meterspark.llm.workers import over_texts
 from meterspark.operators.lookup import join_lookup
 from meterspark.sources.scratch import Scratch, materialize
 
-TILE_WORDS = 128
+TILE_WORDS = 64
 
 _SPANS = "array<struct<start: int, end: int>>"
 
@@ -86,22 +86,25 @@ def _anchors(winnowing: Winnowing, texts: list[bytes]) -> pa.Array:
 
 
 def _tiles(texts: DataFrame, seeds: DataFrame, winnowing: Winnowing) -> DataFrame:
-    """Each tile that a seed touches, once: its ``words`` with a margin, and the position ``base`` of the first."""
-    wanted = seeds.select("doc_id", "tile").union(seeds.select("first_id", "first_tile"))
-    by_document = wanted.groupBy("doc_id").agg(F.collect_set("tile").alias("tiles"))
-    tiles = over_texts(
-        partial(_excerpts, winnowing), "array<struct<tile: long, base: long, words: binary>>", "text", "tiles"
-    )
+    """Each tile that a seed touches, once for either end of seeds, which ``is_first`` tells apart.
+
+    A tile has its ``words`` with a margin, and the position ``base`` of the first of them.
+    """
+    wanted = seeds.select("doc_id", "tile", F.lit(0).alias("is_first"))
+    wanted = wanted.union(seeds.select("first_id", "first_tile", F.lit(1)))
+    by_document = wanted.groupBy("doc_id").agg(F.collect_set(F.struct("tile", "is_first")).alias("tiles"))
+    result_type = "array<struct<is_first: int, tile: long, base: long, words: binary>>"
+    tiles = over_texts(partial(_excerpts, winnowing), result_type, "text", "tiles")
     return texts.join(by_document, "doc_id").select("doc_id", F.inline(tiles))
 
 
 def _excerpts(winnowing: Winnowing, texts: list[bytes], wanted: pa.Array) -> pa.Array:
     words = Words.split([single_spaced(text) for text in texts])
-    owners, tiles = unnest(wanted)
+    owners, tiles, is_first = unnest(wanted)
     bases = np.maximum(tiles * TILE_WORDS - winnowing.reach, 0)
     ends = np.minimum((tiles + 1) * TILE_WORDS - 1 + winnowing.window, words.counts[owners])
     excerpts = _passages(words, words.offsets[owners] + bases, words.offsets[owners] + ends)
-    return lists(structs(tile=tiles, base=bases, words=excerpts), owners, len(texts))
+    return lists(structs(is_first=is_first, tile=tiles, base=bases, words=excerpts), owners, len(texts))
 
 
 def _passages(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -114,8 +117,9 @@ def _extended(seeds: DataFrame, tiles: DataFrame, winnowing: Winnowing) -> DataF
 
     A match within one document is no repeat, but its unmatched windows may be the source of one.
     """
-    first_tiles = tiles.toDF("first_id", "first_tile", "first_base", "first_words")
-    pairs = join_lookup(seeds, tiles, ["doc_id", "tile"], "inner")
+    later_tiles, first_tiles = (tiles.where(F.col("is_first") == end).drop("is_first") for end in (0, 1))
+    first_tiles = first_tiles.toDF("first_id", "first_tile", "first_base", "first_words")
+    pairs = join_lookup(seeds, later_tiles, ["doc_id", "tile"], "inner")
     pairs = join_lookup(pairs, first_tiles, ["first_id", "first_tile"], "inner")
     result_type = f"matches {_SPANS}, unmatched array<struct<position: int, key: binary>>"
     grown = over_texts(partial(_extend, winnowing), result_type, "words", "base", "first_words", "first_base", "seeds")
