@@ -20,6 +20,8 @@ MAX_DEPTH = 30
 ROWS_FOR_ONE_TASK = 25_000
 MAX_ROWS_PER_TASK = 2_000_000
 
+_LARGEST_FLOAT = 3.4e38
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -82,7 +84,7 @@ class Tree:
             maxBins=settings.max_bins,
             seed=settings.seed,
         )
-        return cls(learner.fit(rows.select(_vector(inputs).alias("_features"), "_label", "_weight")))
+        return cls(learner.fit(rows.select(_vector(rows, inputs).alias("_features"), "_label", "_weight")))
 
     @staticmethod
     def _learner(settings: TreeSettings) -> regression.DecisionTreeRegressor:
@@ -90,7 +92,7 @@ class Tree:
 
     def with_output(self, rows: DataFrame, inputs: Sequence[str], name: str) -> DataFrame:
         """Add the model's output as ``name``. It means nothing for rows with a null input."""
-        scored = self.model.transform(rows.withColumn("_features", _vector(inputs)))
+        scored = self.model.transform(rows.withColumn("_features", _vector(rows, inputs)))
         return scored.select(*rows.columns, F.col("_output").alias(name, metadata={}))
 
     @property
@@ -125,5 +127,17 @@ class BoostedTrees(Tree):
         return (self.model.totalNumNodes + self.model.getNumTrees) // 2
 
 
-def _vector(inputs: Sequence[str]) -> Column:
-    return array_to_vector(F.array(*(F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in inputs)))
+def _vector(rows: DataFrame, inputs: Sequence[str]) -> Column:
+    """The inputs as one vector, with fractions in single precision.
+
+    Means of equal values differ in their last bit. No threshold fits between two such neighbours, and MLlib
+    would then count a row on one side of a split but send it to the other.
+    """
+    types = dict(rows.dtypes)
+
+    def element(name: str) -> Column:
+        value = F.coalesce(F.col(name).cast("double"), F.lit(0.0))
+        in_range = F.least(F.greatest(value, F.lit(-_LARGEST_FLOAT)), F.lit(_LARGEST_FLOAT))
+        return in_range.cast("float").cast("double") if types[name] == "double" else value
+
+    return array_to_vector(F.array(*map(element, inputs)))

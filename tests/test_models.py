@@ -144,6 +144,12 @@ def test_the_leaf_size_ends_the_growth_of_a_lopsided_tree_and_not_the_depth(spar
     assert 16 < tree.model.depth < MAX_DEPTH
 
 
+def test_inputs_that_differ_in_their_last_bit_still_get_the_mean_of_their_leaf(spark):
+    rows = small_table(spark, [(1 + number * 2.0**-52, float(number)) for number in range(8)], "x double, y double")
+    scored = Tree.fit(rows, ["x"], F.col("y"), 8, TreeSettings(min_leaf_rows=1)).with_output(rows, ["x"], "output")
+    assert all(output == pytest.approx(mean) for output, mean in scored.groupBy("output").avg("y").collect())
+
+
 def test_a_tree_does_not_depend_on_the_partitioning_of_its_examples(spark):
     def fitted(partitions):
         rows = spark.range(0, 60_000, numPartitions=partitions)
