@@ -37,10 +37,16 @@ class MergeTable:
         if (np.maximum(made_at[lefts], made_at[rights]) >= ranks).any() or not run_starts(self._keys).all():
             raise ValueError("merges must not repeat, and must follow those that make their parts")
 
+        lengths = [1] * len(made_at)
+        for left, right, token in zip(lefts.tolist(), rights.tolist(), merged.tolist()):
+            lengths[token] = max(lengths[token], lengths[left] + lengths[right])
+        self._longest_token = max(lengths)
+
     def apply(self, symbols: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge words, given as one flat array of symbols and their counts, as far as they go.
 
-        In each round every word merges all occurrences of its lowest-ranked pair. Finished words retire.
+        In each round a pair merges if none of lower rank is within a token's length of it, as nothing further
+        away can take its symbols first. So a long word merges all along its length. Finished stretches retire.
         """
         word_offsets, final = offsets_of(counts), np.full(len(symbols), -1, np.int32)
         symbols, places = symbols.copy(), np.arange(len(symbols))
@@ -53,14 +59,12 @@ class MergeTable:
             changed = changed[~is_last[changed]]
             ranks[changed] = self._rank_of(symbols[changed], symbols[changed + 1])
 
-            ends = np.flatnonzero(is_last) + 1
-            counts = np.diff(ends, prepend=0)
-            lowest = np.repeat(np.minimum.reduceat(ranks, ends - counts), counts)
+            lowest = _lowest_nearby(ranks, np.roll(is_last, 1), self._longest_token)
             stays = lowest != _NO_MERGE
             retired = np.flatnonzero(~stays)
-            final[places[retired]] = symbols[retired]
+            final[places[retired]], is_last[retired - 1] = symbols[retired], True
 
-            lefts = _without_overlaps(np.flatnonzero((ranks == lowest) & stays))
+            lefts = _without_overlaps(np.flatnonzero((ranks == lowest) & stays), ranks)
             symbols[lefts], is_last[lefts], stays[lefts + 1] = self._merged[ranks[lefts]], is_last[lefts + 1], False
             ranks[lefts] = -1
             staying = np.flatnonzero(stays)
@@ -76,11 +80,26 @@ class MergeTable:
         return np.where(self._keys[rows] == keys, self._ranks[rows], _NO_MERGE)
 
 
-def _without_overlaps(lefts: np.ndarray) -> np.ndarray:
-    """Of pairs that follow each other directly, as in ``aaaa``, take the first, third and so on."""
+def _lowest_nearby(ranks: np.ndarray, is_first: np.ndarray, reach: int) -> np.ndarray:
+    """For each symbol, the lowest rank in a stretch of its word that goes at least ``reach`` either way."""
+    is_cut = is_first.copy()
+    is_cut[::reach] = True
+    cuts = np.flatnonzero(is_cut)
+    own = np.minimum.reduceat(ranks, cuts)
+    lowest, inner = own.copy(), np.flatnonzero(~is_first[cuts])
+    lowest[inner] = np.minimum(own[inner], own[inner - 1])
+    lowest[inner - 1] = np.minimum(lowest[inner - 1], own[inner])
+    return np.repeat(lowest, np.diff(cuts, append=len(ranks)))
+
+
+def _without_overlaps(lefts: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Of pairs that follow each other directly, as in ``aaaa``, take the first, third and so on.
+
+    A run whose first pair isn't among ``lefts`` waits, because it may yet come to start elsewhere.
+    """
     numbers = np.arange(len(lefts))
     firsts = np.maximum.accumulate(numbers * run_starts(lefts - numbers))
-    return lefts[(numbers - firsts) & 1 == 0]
+    return lefts[((numbers - firsts) & 1 == 0) & (ranks[lefts[firsts] - 1] != ranks[lefts])]
 
 
 class BpeTokenizer:

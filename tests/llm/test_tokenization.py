@@ -3,8 +3,10 @@
 import json
 import os
 import random
+import string
 import sys
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -55,6 +57,30 @@ def test_the_lowest_rank_merges_first_and_from_the_left():
     assert (ids.tolist(), counts.tolist()) == ([0, 5, 8, 0, 1, 7, 6], [2, 2, 1, 2])
 
 
+@pytest.mark.parametrize("seed", range(40))
+def test_merging_all_along_a_word_equals_merging_rank_by_rank(seed):
+    chance, merges = random.Random(seed), {}
+    while len(merges) < 8:
+        merges.setdefault((chance.randrange(3 + len(merges)), chance.randrange(3 + len(merges))), 3 + len(merges))
+    runs = [[symbol] * length for symbol in range(3) for length in (1, 1, 1, 2, 3, 31)]
+    words = [sum(chance.choices(runs, k=size), []) for size in (1, 300, 4, 90)]
+
+    expected = [bytes(word) for word in words]
+    for pair, token in merges.items():
+        expected = [word.replace(bytes(pair), bytes([token])) for word in expected]
+    table = MergeTable(np.array([[*pair, token] for pair, token in merges.items()]))
+    ids, counts = table.apply(np.concatenate(words), np.array([len(word) for word in words]))
+    assert (ids.tolist(), counts.tolist()) == (list(b"".join(expected)), [len(word) for word in expected])
+
+
+def test_a_very_long_word_takes_far_fewer_merge_passes_than_it_has_different_tokens():
+    word = "".join(random.Random(0).choices(string.ascii_lowercase, k=100_000))
+    with patch.object(tokenizer_module, "_lowest_nearby", wraps=tokenizer_module._lowest_nearby) as passes:
+        ids = load_tokenizer().encode([word.encode()])[0].as_py()
+    assert ids == library_tokenizer(WORD_LEVEL).encode(word, add_special_tokens=False).ids
+    assert passes.call_count < len(set(ids)) / 10
+
+
 def test_a_full_cache_starts_over_and_changes_nothing(monkeypatch):
     monkeypatch.setattr(tokenizer_module, "CACHE_ENTRIES", 30)
     tokenizer, texts = load_tokenizer(), [text.encode() for text in hard_texts(50)]
