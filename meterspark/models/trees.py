@@ -19,6 +19,8 @@ MAX_DEPTH = 30
 # grows as the root of the rows, counted in the first figure, until each has as many as the second.
 ROWS_FOR_ONE_TASK = 25_000
 MAX_ROWS_PER_TASK = 2_000_000
+# The same tasks search the nodes for their best splits, which is most of the work where leaves are tiny.
+LEAVES_FOR_ONE_TASK = 1_000
 
 _LARGEST_FLOAT = 3.4e38
 
@@ -70,9 +72,8 @@ class Tree:
         dealt out and ordered by their values, so that neither the cluster nor the layout of the files
         decides which of them MLlib samples its thresholds from.
         """
-        tasks = math.ceil(max(math.sqrt(row_count / ROWS_FOR_ONE_TASK), row_count / MAX_ROWS_PER_TASK))
         weighted = examples.groupBy(*inputs).agg(F.avg(label).alias("_label"), F.count("*").alias("_weight"))
-        rows = weighted.repartition(tasks, *inputs).sortWithinPartitions(*inputs)
+        rows = weighted.repartition(_task_count(row_count, settings), *inputs).sortWithinPartitions(*inputs)
         can_split = row_count >= 2 * settings.min_leaf_rows
         learner = cls._learner(settings).setParams(
             featuresCol="_features",
@@ -127,6 +128,12 @@ class BoostedTrees(Tree):
         return (self.model.totalNumNodes + self.model.getNumTrees) // 2
 
 
+def _task_count(row_count: int, settings: TreeSettings) -> int:
+    most_leaves = min(row_count / settings.min_leaf_rows, 2**settings.max_depth)
+    load = max(row_count / ROWS_FOR_ONE_TASK, most_leaves / LEAVES_FOR_ONE_TASK)
+    return math.ceil(max(math.sqrt(load), row_count / MAX_ROWS_PER_TASK))
+
+
 def _vector(rows: DataFrame, inputs: Sequence[str]) -> Column:
     """The inputs as one vector, with fractions in single precision.
 
