@@ -65,12 +65,12 @@ def rows_of(frame, *columns):
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
-def run_sql(folder, sql):
+def run_sql(folder, sql, tables=INPUT_SCHEMAS):
     """Run DuckDB SQL over the input tables in a folder, and return an Arrow table."""
     with duckdb.connect() as connection:
         # Parquet statistics leave NaN out, from which DuckDB would conclude that there is none.
         connection.execute("SET disabled_optimizers = 'statistics_propagation'")
-        for name in INPUT_SCHEMAS:
+        for name in tables:
             path = Path(folder) / f"{name}.parquet"
             if path.exists():
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
