@@ -5,10 +5,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from meterspark.llm import queries
+from meterspark.llm import queries, queries_sql
 from tests.llm import brute_force
 from tests.llm.corpora import library_tokenizer, read_columns
-from tests.support import NO_BROADCAST, configured, rows_of
+from tests.support import NO_BROADCAST, configured, rows_of, run_sql
 
 COLUMNS = {
     "secret_scan": "n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string,spans:string",
@@ -22,6 +22,11 @@ COLUMNS = {
     "language_id": "held_out:boolean,lang_pred:string,score:double",
     "exact_dedup": "keep_id:bigint,group_size:bigint,kept:boolean,text_sha256:string",
 }
+SQL_OF = {
+    "decontamination": queries_sql.BENCHMARK_OVERLAP,
+    "substring_dedup": queries_sql.REPEATED_PASSAGES,
+    "exact_dedup": queries_sql.EXACT_COPY_GROUPS,
+}
 # The awkward data runs without broadcasts, so that joins take the way they take on large tables.
 SESSION_FOR = {"sample_dir": {}, "awkward_corpus_dir": NO_BROADCAST, "empty_corpus_dir": {}}
 
@@ -60,6 +65,13 @@ def test_report_equals_brute_force(report, texts, name):
     assert report(name) == getattr(brute_force, name)(texts)
 
 
+@pytest.mark.parametrize("name", SQL_OF)
+def test_report_equals_its_sql(report, folder, name):
+    expected = run_sql(folder, SQL_OF[name], tables=["documents", "benchmark"])
+    assert expected.column_names == ["doc_id", *(column.split(":")[0] for column in COLUMNS[name].split(","))]
+    assert report(name) == sorted(tuple(row.values()) for row in expected.to_pylist())
+
+
 @pytest.mark.parametrize("name", ["bpe_round_trip", "token_counts"])
 def test_tokens_equal_those_of_the_library(report, texts, name):
     assert report(name) == getattr(brute_force, name)(texts, library_tokenizer())
