@@ -34,8 +34,8 @@ class LinearModel:
         objective = max(0.0, found.covariance[-1, -1] - weights @ with_label) / 2
         return cls(float(intercept), weights.tolist(), found.count, float(objective))
 
-    def with_output(self, rows: DataFrame, inputs: Sequence[str], name: str) -> DataFrame:
-        return rows.withColumn(name, self.intercept + weighted_sum(inputs, self.weights))
+    def with_output(self, rows: DataFrame, inputs: Sequence[str], name: str, wanted: Column | bool = True) -> DataFrame:
+        return rows.withColumn(name, F.when(F.lit(wanted), self.intercept + weighted_sum(inputs, self.weights)))
 
     def save(self, spark: SparkSession, path: str) -> None:
         SharedPath(spark, f"{path}/coefficients.json").create_text(json.dumps(asdict(self)))

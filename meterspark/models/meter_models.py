@@ -12,9 +12,10 @@ from meterspark.concurrency import run_together
 from meterspark.functions.labels import log_label, reading_from_label
 from meterspark.functions.numbers import all_finite
 from meterspark.models import weather_model
+from meterspark.models.boosting import BoostedTrees, BoostingSettings
 from meterspark.models.linear import LinearModel
 from meterspark.models.preprocessing import EXPLAINED_SHARE, Preprocessing
-from meterspark.models.trees import BoostedTrees, BoostingSettings, Tree, TreeSettings
+from meterspark.models.trees import Tree, TreeSettings
 from meterspark.models.weather_model import WeatherModel
 from meterspark.operators.features import CALENDAR_FEATURES, FEATURE_COLUMNS, OPTIONAL_FEATURES, SERIES_FEATURES
 from meterspark.rules import METER_TYPES
@@ -23,6 +24,7 @@ from meterspark.sources.store import Store
 DEFAULT_INPUTS = (*SERIES_FEATURES, weather_model.OUTPUT, *CALENDAR_FEATURES, "airco")
 KNOWN_INPUTS = (*FEATURE_COLUMNS, *OPTIONAL_FEATURES, "building_id", weather_model.OUTPUT)
 ESTIMATORS = {"tree": Tree, "boosted_trees": BoostedTrees, "linear": LinearModel}
+Regressor = Tree | BoostedTrees | LinearModel
 
 # The relative reading of a meter that the weather doesn't move.
 _USUAL_LEVEL = 1.0
@@ -82,7 +84,7 @@ class MeterModels:
 
     estimator: str
     preprocessing: Preprocessing
-    regressors: dict[int, Tree | LinearModel]
+    regressors: dict[int, Regressor]
     ceilings: dict[int, float]
 
     @classmethod
@@ -95,7 +97,7 @@ class MeterModels:
         known_types = examples.where(F.col("meter").isin(*METER_TYPES))
         meters = sorted(known_types.groupBy("meter").agg(F.count("*"), F.max("meter_reading")).collect())
 
-        def fit_one(meter: int, row_count: int) -> Tree | LinearModel:
+        def fit_one(meter: int, row_count: int) -> Regressor:
             rows = prepared.where(F.col("meter") == meter)
             if settings.estimator == "linear":
                 return LinearModel.fit(rows, preprocessing.outputs, label, settings.l2_penalty)
@@ -115,9 +117,10 @@ class MeterModels:
         scored = self.preprocessing.transform(rows)
         label = ceiling = F.when(~all_finite(self.preprocessing.inputs), F.lit(None).cast("double"))
         for meter, regressor in self.regressors.items():
-            scored = regressor.with_output(scored, self.preprocessing.outputs, f"_label_{meter}")
-            label = label.when(F.col("meter") == meter, F.col(f"_label_{meter}"))
-            ceiling = ceiling.when(F.col("meter") == meter, self.ceilings[meter])
+            is_own = F.col("meter") == meter
+            scored = regressor.with_output(scored, self.preprocessing.outputs, f"_label_{meter}", is_own)
+            label = label.when(is_own, F.col(f"_label_{meter}"))
+            ceiling = ceiling.when(is_own, self.ceilings[meter])
         reading = reading_from_label("_label")
         prediction = F.when(reading > F.col("_ceiling"), F.col("_ceiling")).otherwise(reading)
         routed = scored.withColumns({"_label": label, "_ceiling": ceiling})

@@ -1,28 +1,48 @@
-"""Squared-error regression trees, alone and in ensembles, grown across the cluster by MLlib."""
+"""Squared-error regression trees, grown across the cluster in the manner of PLANET (Panda and others, 2009).
+
+Examples with equal inputs are merged into weighted points. The root and all other large nodes are split
+from histograms that Spark sums up, one pass per level. Then a single shuffle brings the points of each
+small node together, and its whole branch is grown there. Both ways find the very same splits, so a tree
+depends only on its examples and settings. Only large nodes cost passes, however many leaves there are.
+"""
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any, ClassVar, Self
+from functools import cached_property, partial
 
-from pyspark.ml import regression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-# The deepest tree that MLlib can grow. It has room for a billion leaves.
-MAX_DEPTH = 30
-
-# Every task of a fit sends histograms for every open node, so tasks should be few and full. Their number
-# grows as the root of the rows, counted in the first figure, until each has as many as the second.
-ROWS_FOR_ONE_TASK = 25_000
-MAX_ROWS_PER_TASK = 2_000_000
-# The same tasks search the nodes for their best splits, which is most of the work where leaves are tiny.
-LEAVES_FOR_ONE_TASK = 1_000
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from meterspark.models.tree_splits import (
+    HISTOGRAM,
+    ROOT,
+    SPLITS,
+    SUMS,
+    Router,
+    SplitSearch,
+    as_matrix,
+    by_side,
+    candidate_thresholds,
+    children,
+)
+from meterspark.sources.files import SharedPath
+from meterspark.sources.scratch import Scratch
+
+# The deepest level whose node numbers fit into 64 bits.
+MAX_DEPTH = 62
+# About so many points are drawn, by their hash, to place the candidate thresholds.
+THRESHOLD_SAMPLE = 2**16
 
 _LARGEST_FLOAT = 3.4e38
+_TOTAL_BITS = 61
 
 
 @dataclass(frozen=True)
@@ -31,120 +51,151 @@ class TreeSettings:
 
     Attributes:
         min_leaf_rows: The fewest training rows in a leaf.
-        max_depth: At most 30. A lower limit bounds the passes over the data, and the size of the
-            model, which every executor holds, to ``2 ** max_depth`` leaves.
-        max_bins: The number of candidate thresholds per input.
+        max_depth: At most 62. A lower limit bounds the size of the model to ``2 ** max_depth`` leaves.
+        max_bins: The most ranges into which candidate thresholds cut an input.
         seed: Seeds the choice of those thresholds.
+        branch_points: The most different examples of which one task grows a branch. It changes only the cost.
+        max_leaves: Every worker holds the tree, at 64 bytes a leaf. A fit that could exceed this is refused.
     """
 
     min_leaf_rows: int = 100
     max_depth: int = MAX_DEPTH
     max_bins: int = 256
     seed: int = 0
+    branch_points: int = 2**17
+    max_leaves: int = 2**25
 
-
-@dataclass(frozen=True)
-class BoostingSettings(TreeSettings):
-    """An ensemble of ``trees``, each of which mends ``learning_rate`` of the error that those before it left.
-
-    The trees are shallow on purpose: it is their number that lets the ensemble fit.
-    """
-
-    max_depth: int = 7
-    trees: int = 20
-    learning_rate: float = 0.5
+    def __post_init__(self) -> None:
+        if self.min_leaf_rows < 1 or self.max_bins < 2 or not 0 <= self.max_depth <= MAX_DEPTH:
+            raise ValueError(f"a tree needs a row per leaf, two bins, and a depth from 0 to {MAX_DEPTH}")
 
 
 @dataclass(frozen=True)
 class Tree:
-    """A fitted tree. Each leaf outputs the mean label of its training rows."""
+    """A fitted tree. Each leaf outputs the mean label of its training rows.
 
-    model: Any
-    model_type: ClassVar[type] = regression.DecisionTreeRegressionModel
+    Attributes:
+        splits: A row for each inner node, in the order of their numbers.
+        mean: The mean of all labels.
+    """
+
+    splits: pa.Table
+    mean: float
+    input_count: int
 
     @classmethod
     def fit(
         cls, examples: DataFrame, inputs: Sequence[str], label: Column, row_count: int, settings: TreeSettings
-    ) -> Self:
-        """Learn ``label`` from all ``row_count`` examples, which have finite inputs.
+    ) -> Tree:
+        """Learn ``label`` from all ``row_count`` examples, which have finite inputs and labels.
 
-        Examples with equal inputs become one weighted row, which leads to the same splits. These rows are
-        dealt out and ordered by their values, so that neither the cluster nor the layout of the files
-        decides which of them MLlib samples its thresholds from.
+        Labels are summed in fixed point, with the precision that 61 bits leave for so many rows.
+        Raises ``ValueError``, before growing anything, if the tree could get more than ``max_leaves``.
         """
-        weighted = examples.groupBy(*inputs).agg(F.avg(label).alias("_label"), F.count("*").alias("_weight"))
-        rows = weighted.repartition(_task_count(row_count, settings), *inputs).sortWithinPartitions(*inputs)
-        can_split = row_count >= 2 * settings.min_leaf_rows
-        learner = cls._learner(settings).setParams(
-            featuresCol="_features",
-            labelCol="_label",
-            weightCol="_weight",
-            predictionCol="_output",
-            minWeightFractionPerNode=(settings.min_leaf_rows - 0.5) / row_count if can_split else 0.0,
-            maxDepth=settings.max_depth if can_split else 0,
-            maxBins=settings.max_bins,
-            seed=settings.seed,
-        )
-        return cls(learner.fit(rows.select(_vector(rows, inputs).alias("_features"), "_label", "_weight")))
-
-    @staticmethod
-    def _learner(settings: TreeSettings) -> regression.DecisionTreeRegressor:
-        return regression.DecisionTreeRegressor()
-
-    def with_output(self, rows: DataFrame, inputs: Sequence[str], name: str) -> DataFrame:
-        """Add the model's output as ``name``. It means nothing for rows with a null input."""
-        scored = self.model.transform(rows.withColumn("_features", _vector(rows, inputs)))
-        return scored.select(*rows.columns, F.col("_output").alias(name, metadata={}))
+        largest = examples.agg(F.max(F.abs(label))).first()[0]
+        unit = math.ldexp(1, math.frexp(largest)[1] + row_count.bit_length() - _TOTAL_BITS) or math.ulp(0)
+        values = [value.alias(f"input_{number}") for number, value in enumerate(input_values(examples, inputs))]
+        sums = F.count("*").alias("weight"), F.sum(F.rint(label / unit).cast("long")).alias("total")
+        with Scratch(examples.sparkSession) as scratch:
+            points = scratch.materialize(examples.groupBy(*values).agg(*sums))
+            point_count, total = points.agg(F.count("*"), F.sum("total")).first()
+            if min(point_count, row_count // settings.min_leaf_rows, 2**settings.max_depth) > settings.max_leaves:
+                enough = row_count // settings.max_leaves + 1
+                raise ValueError(f"the tree could exceed max_leaves; raise that, or set min_leaf_rows to {enough}")
+            thresholds = _thresholds(points.drop(*SUMS), point_count, settings)
+            search = SplitSearch(thresholds, unit, settings.min_leaf_rows, settings.max_depth)
+            splits = _grow(points, search, settings.branch_points)
+        return cls(splits.sort_by("node"), total / row_count * unit, len(inputs))
+
+    def with_output(self, rows: DataFrame, inputs: Sequence[str], name: str, wanted: Column | bool = True) -> DataFrame:
+        """Add the model's output as ``name``. It means nothing for rows that have a null input or aren't ``wanted``."""
+        shared = self._shared_router
+
+        @F.arrow_udf("double")
+        def output(is_wanted: pa.Array, *values: pa.Array) -> pa.Array:
+            router, outputs = Router(*shared.value), np.zeros(len(is_wanted))
+            own = np.flatnonzero(is_wanted.fill_null(False))
+            outputs[own] = router.means[router.slots(as_matrix(values)[own])]
+            return pa.array(outputs)
+
+        return rows.withColumn(name, output(F.lit(wanted), *input_values(rows, inputs)))
+
+    @cached_property
+    def _shared_router(self) -> Broadcast:
+        """Sent once, however many batches of a stream are scored, and as plain arrays that any worker can read."""
+        return SparkContext.getOrCreate().broadcast(tuple(Router.of(self.splits, self.mean)))
 
     @property
     def leaf_count(self) -> int:
-        return (self.model.numNodes + 1) // 2
+        return len(self.splits) + 1
+
+    @property
+    def depth(self) -> int:
+        return int(self.splits["node"].to_numpy().max(initial=0)).bit_length()
 
     @property
     def importances(self) -> list[float]:
         """Each input's share of the fall in squared training error; all 0 without a split."""
-        return self.model.featureImportances.toArray().tolist()
+        gains = np.bincount(self.splits["input"].to_numpy(), self.splits["gain"].to_numpy(), self.input_count)
+        return (gains / (gains.sum() or 1)).tolist()
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.model.write().session(spark).save(path)
+        spark.createDataFrame(self.splits).write.parquet(f"{path}/splits")
+        notes = {"mean": self.mean, "input_count": self.input_count}
+        SharedPath(spark, f"{path}/tree.json").create_text(json.dumps(notes))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
-        return cls(cls.model_type.read().session(spark).load(path))
+    def load(cls, spark: SparkSession, path: str) -> Tree:
+        splits = spark.read.schema(from_arrow_schema(SPLITS)).parquet(f"{path}/splits").toArrow()
+        return cls(splits.sort_by("node"), **json.loads(SharedPath(spark, f"{path}/tree.json").read_text()))
+
+
+def input_values(rows: DataFrame, inputs: Sequence[str]) -> list[Column]:
+    """The inputs as trees see them: 0 for null, and fractions in single precision.
 
+    Means of equal values differ in their last bit, by the order of addition. No split should depend on that.
+    """
+    types = dict(rows.dtypes)
 
-class BoostedTrees(Tree):
-    """Fitted gradient-boosted trees, whose outputs add up."""
+    def value_of(name: str) -> Column:
+        value = F.coalesce(F.col(name).cast("double"), F.lit(0.0))
+        in_range = F.least(F.greatest(value, F.lit(-_LARGEST_FLOAT)), F.lit(_LARGEST_FLOAT))
+        return in_range.cast("float").cast("double") if types[name] == "double" else value
 
-    model_type = regression.GBTRegressionModel
+    return list(map(value_of, inputs))
 
-    @staticmethod
-    def _learner(settings: BoostingSettings) -> regression.GBTRegressor:
-        # MLlib fits each further tree to twice the remaining error.
-        return regression.GBTRegressor(maxIter=settings.trees, stepSize=settings.learning_rate / 2)
 
-    @property
-    def leaf_count(self) -> int:
-        return (self.model.totalNumNodes + self.model.getNumTrees) // 2
+def _thresholds(values: DataFrame, count: int, settings: TreeSettings) -> list[np.ndarray]:
+    draw = F.pmod(F.xxhash64(F.lit(settings.seed), *values.columns), F.lit(count))
+    sample = values.where(draw < THRESHOLD_SAMPLE).toArrow()
+    return [candidate_thresholds(column.to_numpy(), settings.max_bins) for column in sample.columns]
 
 
-def _task_count(row_count: int, settings: TreeSettings) -> int:
-    most_leaves = min(row_count / settings.min_leaf_rows, 2**settings.max_depth)
-    load = max(row_count / ROWS_FOR_ONE_TASK, most_leaves / LEAVES_FOR_ONE_TASK)
-    return math.ceil(max(math.sqrt(load), row_count / MAX_ROWS_PER_TASK))
+def _grow(points: DataFrame, search: SplitSearch, branch_points: int) -> pa.Table:
+    top, large, small = SPLITS.empty_table(), np.array([ROOT]), np.empty(0, np.int64)
+    while len(large) and large[0] < 2**search.max_depth:
+        level = _split_large_nodes(points, search, Router.of(top), large)
+        nodes, is_large = children(level), by_side(level, "points") > branch_points
+        top, large, small = pa.concat_tables([top, level]), nodes[is_large], np.append(small, nodes[~is_large])
+    return pa.concat_tables([top, _grow_branches(points, search, Router.of(top), small)]) if len(small) else top
 
 
-def _vector(rows: DataFrame, inputs: Sequence[str]) -> Column:
-    """The inputs as one vector, with fractions in single precision.
+def _split_large_nodes(points: DataFrame, search: SplitSearch, top: Router, nodes: np.ndarray) -> pa.Table:
+    """One pass over the points. A node's group has a row per input and bin, however many points it holds."""
+    parts = points.mapInArrow(partial(search.partial_histograms, top, nodes), from_arrow_schema(HISTOGRAM))
+    histograms = parts.groupBy("node", "input", "bin").agg(*(F.sum(name).alias(name) for name in SUMS))
 
-    Means of equal values differ in their last bit. No threshold fits between two such neighbours, and MLlib
-    would then count a row on one side of a split but send it to the other.
-    """
-    types = dict(rows.dtypes)
+    def best_split(histogram: pa.Table) -> pa.Table:
+        return search.best_splits(histogram.sort_by([("input", "ascending"), ("bin", "ascending")]))
 
-    def element(name: str) -> Column:
-        value = F.coalesce(F.col(name).cast("double"), F.lit(0.0))
-        in_range = F.least(F.greatest(value, F.lit(-_LARGEST_FLOAT)), F.lit(_LARGEST_FLOAT))
-        return in_range.cast("float").cast("double") if types[name] == "double" else value
+    return histograms.groupBy("node").applyInArrow(best_split, from_arrow_schema(SPLITS)).toArrow()
+
+
+def _grow_branches(points: DataFrame, search: SplitSearch, top: Router, nodes: np.ndarray) -> pa.Table:
+    """The splits below these small nodes. The points of a large node that has no split stay where they are."""
+
+    def branch(own: pa.Table) -> pa.Table:
+        return search.branch(own)
 
-    return array_to_vector(F.array(*map(element, inputs)))
+    placed = points.mapInArrow(partial(search.placed, top, nodes), f"{points.schema.toDDL()}, node long")
+    return placed.groupBy("node").applyInArrow(branch, from_arrow_schema(SPLITS)).toArrow()

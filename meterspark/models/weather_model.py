@@ -20,7 +20,8 @@ from meterspark.sources.store import Store
 STORED_AS = "weather_model"
 INPUTS = ("site_id", "meter", *WEATHER_FEATURES)
 OUTPUT = "reading_weather_based"
-UNPRUNED = TreeSettings(min_leaf_rows=1)
+# With this many bins, thousands of sites can each be told from their neighbours in ``site_id``.
+UNPRUNED = TreeSettings(min_leaf_rows=1, max_bins=2**14)
 
 
 def weather_examples(daily_profile: DataFrame) -> DataFrame:

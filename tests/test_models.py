@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterspark.models.baselines import past_means, skill_by_site
+from meterspark.models.boosting import BoostingSettings
 from meterspark.models.diagnostics import learning_curve
 from meterspark.models.meter_models import MeterModels, ModelSettings, with_weather_input
 from meterspark.models.preprocessing import Preprocessing, Scaler
 from meterspark.models.split import HoldOut, with_subset
-from meterspark.models.trees import MAX_DEPTH, BoostingSettings, Tree, TreeSettings
+from meterspark.models.trees import MAX_DEPTH, Tree, TreeSettings
 from meterspark.models.weather_model import INPUTS, OUTPUT, WeatherModel
 from meterspark.operators.features import TABLE_FEATURES
 from meterspark.queries import features, features_sql, training
@@ -141,7 +142,7 @@ def test_the_leaf_size_ends_the_growth_of_a_lopsided_tree_and_not_the_depth(spar
     steps = spark.range(2500).select(F.floor(F.col("id") / 100).alias("step"))
     tree = Tree.fit(steps, ["step"], F.pow(3.0, "step"), 2500, TreeSettings())
     assert tree.leaf_count == 25
-    assert 16 < tree.model.depth < MAX_DEPTH
+    assert 16 < tree.depth < MAX_DEPTH
 
 
 def test_inputs_that_differ_in_their_last_bit_still_get_the_mean_of_their_leaf(spark):
@@ -153,8 +154,7 @@ def test_inputs_that_differ_in_their_last_bit_still_get_the_mean_of_their_leaf(s
 def test_a_tree_does_not_depend_on_the_partitioning_of_its_examples(spark):
     def fitted(partitions):
         rows = spark.range(0, 60_000, numPartitions=partitions)
-        tree = Tree.fit(rows, ["id"], F.sqrt("id"), 60_000, TreeSettings(max_depth=3, max_bins=32))
-        return tree.model.toDebugString.splitlines()[1:]
+        return Tree.fit(rows, ["id"], F.sqrt("id"), 60_000, TreeSettings(max_depth=3, max_bins=32))
 
     assert fitted(1) == fitted(7)
 
