@@ -27,6 +27,9 @@ from meterspark.operators.lookup import join_lookup
 from meterspark.sources.files import MissingInputError, SharedPath
 from meterspark.sources.scratch import Scratch, materialize
 
+# A task holds the digests of one shard while it builds or applies a filter, so shards grow in number only.
+DIGESTS_PER_SHARD = 2**20
+
 _TEXTS = "digest binary, text binary, keep_id long, group_size long"
 _FILTERS = "shard long, seed long, segment_bits long, table binary"
 _GROUP = ["digest", "keep_id", "group_size"]
@@ -39,12 +42,12 @@ class Snapshot:
     Attributes:
         texts: Each different ``text`` with its ``digest``, largest id ``keep_id`` and ``group_size``.
         filters: One binary fuse filter for each ``shard`` of the digests.
-        buckets: The number of buckets, and of shards.
+        shards: Their number.
     """
 
     texts: DataFrame
     filters: DataFrame
-    buckets: int
+    shards: int
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Snapshot:
@@ -52,9 +55,10 @@ class Snapshot:
         seal = SharedPath(spark, f"{path}/sealed.json")
         if not seal.exists():
             raise MissingInputError(f"no sealed snapshot in {path}")
-        buckets = int(json.loads(seal.read_text())["buckets"])
+        layout = json.loads(seal.read_text())
+        buckets = int(layout["buckets"])
         filters = spark.read.schema(_FILTERS).parquet(f"{path}/filters")
-        return cls(_read_buckets(spark, f"{path}/texts", buckets), filters, buckets)
+        return cls(_read_buckets(spark, f"{path}/texts", buckets), filters, int(layout.get("shards", buckets)))
 
 
 def add_batch(documents: DataFrame, path: str, earlier: Sequence[Snapshot] = ()) -> DataFrame:
@@ -118,9 +122,10 @@ def _seal(texts: DataFrame, path: str) -> Snapshot:
         groups.write.bucketBy(buckets, "digest").saveAsTable(name, "parquet", path=location)
 
     keys = _read_buckets(spark, f"{path}/texts", buckets).select(_filter_key().alias("key"))
-    sharded = keys.withColumn("shard", F.pmod("key", F.lit(buckets)))
+    shards = max(buckets, math.ceil(keys.count() / DIGESTS_PER_SHARD))
+    sharded = keys.withColumn("shard", F.pmod("key", F.lit(shards)))
     sharded.groupBy("shard").applyInArrow(_build_filter, _FILTERS).write.parquet(f"{path}/filters")
-    SharedPath(spark, f"{path}/sealed.json").create_text(json.dumps({"buckets": buckets}))
+    SharedPath(spark, f"{path}/sealed.json").create_text(json.dumps({"buckets": buckets, "shards": shards}))
     return Snapshot.open(spark, path)
 
 
@@ -161,9 +166,9 @@ def _screen(batch: Snapshot, snapshot: Snapshot) -> DataFrame:
 
     A small snapshot's filters are repeated, so that a large batch is still screened in many parts.
     """
-    parts = math.ceil(batch.buckets / snapshot.buckets) * snapshot.buckets
+    parts = math.ceil(batch.shards / snapshot.shards) * snapshot.shards
     digests = batch.texts.select("digest", _filter_key().alias("key")).withColumn("part", F.pmod("key", F.lit(parts)))
-    served_parts = F.explode(F.sequence("shard", F.lit(parts - 1), F.lit(snapshot.buckets)))
+    served_parts = F.explode(F.sequence("shard", F.lit(parts - 1), F.lit(snapshot.shards)))
     filters = snapshot.filters.withColumn("part", served_parts).drop("shard")
     return digests.groupBy("part").cogroup(filters.groupBy("part")).applyInArrow(_passing, "digest binary")
 

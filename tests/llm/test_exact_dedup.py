@@ -38,6 +38,16 @@ def test_only_positives_reach_the_buckets_and_no_text_is_shuffled(spark, tmp_pat
     assert (plan.count("Bucketed: true"), plan.count("Exchange hashpartitioning")) == (2, 2)
 
 
+def test_filters_stay_small_however_few_the_buckets_are(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "DIGESTS_PER_SHARD", 100)
+    texts = {doc_id: str(doc_id % 800) for doc_id in range(1000)}
+    older, newer = list(texts.items())[:300], list(texts.items())[300:]
+    _, old = seal(spark, tmp_path / "old", older, buckets=1)
+    verdicts, new = seal(spark, tmp_path / "new", newer, [old], buckets=1)
+    assert (old.filters.count(), new.filters.count()) == (old.shards, new.shards) == (3, 7)
+    assert rows_of(verdicts) == brute_force.exact_dedup(texts)[300:]
+
+
 def test_equal_digests_of_different_texts_are_never_taken_for_copies(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(exact_dedup, "_digest", lambda: F.length("text").cast("string").cast("binary"))
     _, old = seal(spark, tmp_path / "old", [(8, "abc"), (9, "same")])
