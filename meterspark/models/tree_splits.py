@@ -1,7 +1,8 @@
 """The arithmetic of regression trees: histograms of binned examples, the best split in each, and routing.
 
 Nodes are numbered as in a heap: the root is 1, and node ``n`` has the children ``2n`` and ``2n + 1``.
-Labels are whole numbers here, so their sums are exact and no order of addition can change a split.
+Labels are summed in fixed point, so that no order of addition can change a split. Each node has its own
+``scale``, a power of two that bounds its sums, so a huge label costs precision only in the nodes that hold it.
 """
 
 from __future__ import annotations
@@ -21,16 +22,21 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ROOT = 1
 
 # A point stands for all examples with equal inputs: ``weight`` is their number and ``total`` their labels' sum.
-SUMS = ("points", "weight", "total")
-HISTOGRAM = pa.schema([(name, pa.int64()) for name in ("node", "input", "bin", *SUMS)])
+# ``mass`` bounds the totals of some points, whatever their signs.
+SUMS = ("points", "weight", "total", "mass")
+CELL = ("node", "scale", "input", "bin")
+HISTOGRAM = pa.schema([(name, pa.int64()) for name in (*CELL, *SUMS)])
 SPLITS = pa.schema(
-    [(name, pa.int64()) for name in ("node", "input", "left_points", "right_points")]
+    [(name, pa.int64()) for name in ("node", "input", "left_points", "right_points", "left_scale", "right_scale")]
     + [(name, pa.float64()) for name in ("threshold", "gain", "left_mean", "right_mean")]
 )
 
 Batches = Iterator[pa.RecordBatch]
 
 _POINTS_AT_ONCE = 2**17
+_TOTAL_BITS = 61
+# Means that agree in so many leading bits differ only by rounding.
+_MEAN_BITS = 40
 
 
 class Router(NamedTuple):
@@ -38,22 +44,22 @@ class Router(NamedTuple):
 
     Attributes:
         nodes: The node in each slot. The root has the last one.
-        means: The mean label in each slot.
+        outputs: Some measure of the node in each slot, such as its mean label.
         onward: The split of the node in each slot, or -1 at a leaf.
     """
 
     inputs: np.ndarray
     thresholds: np.ndarray
     nodes: np.ndarray
-    means: np.ndarray
+    outputs: np.ndarray
     onward: np.ndarray
 
     @classmethod
-    def of(cls, splits: pa.Table, mean: float = 0.0) -> Router:
+    def of(cls, splits: pa.Table, measure: str, at_root: float) -> Router:
         splits = splits.sort_by("node")
-        parents, inputs, thresholds = _conditions(splits)
+        parents, inputs, thresholds = _columns(splits, "node", "input", "threshold")
         nodes = np.append(children(splits), ROOT)
-        return cls(inputs, thresholds, nodes, np.append(by_side(splits, "mean"), mean), _places(parents, nodes))
+        return cls(inputs, thresholds, nodes, np.append(by_side(splits, measure), at_root), _places(parents, nodes))
 
     def slots(self, values: np.ndarray) -> np.ndarray:
         """Where each row of inputs ends."""
@@ -72,7 +78,7 @@ def children(splits: pa.Table) -> np.ndarray:
 
 
 def by_side(splits: pa.Table, measure: str) -> np.ndarray:
-    """The ``points`` or ``mean`` of each of the :func:`children`."""
+    """The ``points``, ``scale`` or ``mean`` of each of the :func:`children`."""
     return as_matrix([splits[f"left_{measure}"], splits[f"right_{measure}"]]).ravel()
 
 
@@ -96,30 +102,31 @@ class SplitSearch:
 
     Attributes:
         thresholds: The ascending candidates of each input.
-        unit: The label that a ``total`` of 1 stands for.
+        scale: That of the root.
     """
 
     thresholds: Sequence[np.ndarray]
-    unit: float
+    scale: int
     min_leaf_rows: int
     max_depth: int
 
     def placed(self, router: Router, wanted: np.ndarray, batches: Batches) -> Batches:
-        """The points that end in one of the ``wanted`` nodes, each with that ``node``."""
+        """The points that end in one of the ``wanted`` nodes, each with that ``node`` and its ``scale``."""
         is_wanted = np.isin(router.nodes, wanted)
         for points in batches:
             slots = router.slots(self._values(points))
-            yield points.append_column("node", pa.array(router.nodes[slots])).filter(is_wanted[slots])
+            with_node = points.append_column("node", pa.array(router.nodes[slots]))
+            yield with_node.append_column("scale", pa.array(router.outputs[slots])).filter(is_wanted[slots])
 
     def partial_histograms(self, router: Router, wanted: np.ndarray, batches: Batches) -> Batches:
         """What a stream of points adds to the histograms of the ``wanted`` nodes."""
         for points in filter(len, _gathered(self.placed(router, wanted, batches))):
-            nodes, bins = points["node"].to_numpy(), self._bins(self._values(points))
-            yield from self._histograms(nodes, bins, _sums(points)).to_batches()
+            bins = self._bins(self._values(points))
+            yield from self._histograms(bins, *_columns(points, "node", "scale", "weight", "total")).to_batches()
 
     def best_splits(self, histograms: pa.Table) -> pa.Table:
         """The split of each node that has one. Of equally good ones, the first input and lowest threshold win."""
-        nodes, inputs, bins = (histograms[name].to_numpy() for name in ("node", "input", "bin"))
+        nodes, scales, inputs, bins = _columns(histograms, *CELL)
         starts, runs = _runs(nodes, inputs)
         firsts, ends = starts[runs], np.append(starts[1:], len(nodes))[runs]
         # Running sums may wrap around, which leaves their differences exact.
@@ -132,7 +139,8 @@ class SplitSearch:
         weights = sides("weight", cuts)
         left, right = sides("total", cuts) // weights
         gains = (left - right).astype(float) ** 2 * (weights.prod(axis=0, dtype=float) / weights.sum(axis=0))
-        cuts, gains = cuts[gains > 0], gains[gains > 0]
+        differs = np.abs(left - right) > 2 + (np.abs(left) >> _MEAN_BITS)
+        cuts, gains = cuts[differs], gains[differs]
         starts, runs = _runs(nodes[cuts])
         best = np.flatnonzero(gains == np.maximum.reduceat(gains, starts)[runs])
         best = best[_runs(runs[best])[0]]
@@ -141,19 +149,23 @@ class SplitSearch:
         # Where empty bins lie between the two sides, the threshold is the one in their middle.
         offsets = np.cumsum([0, *map(len, self.thresholds)])
         thresholds = np.concatenate(self.thresholds)[offsets[inputs[cuts]] + (bins[cuts] + bins[cuts + 1] - 1) // 2]
-        points, means = sides("points", cuts), sides("total", cuts) / sides("weight", cuts) * self.unit
-        return pa.table([nodes[cuts], inputs[cuts], *points, thresholds, gains[best], *means], SPLITS.names)
+        gains, units = np.ldexp(gains[best], 2 * (scales[cuts] - self.scale)), scales[cuts] - _TOTAL_BITS
+        sizes = [*sides("points", cuts), *(units + np.frexp(sides("mass", cuts))[1])]
+        means = np.ldexp(sides("total", cuts) / sides("weight", cuts), units)
+        return pa.table([nodes[cuts], inputs[cuts], *sizes, thresholds, gains, *means], SPLITS.names)
 
     def branch(self, points: pa.Table) -> pa.Table:
         """All splits from the ``node`` of these points downwards, found level by level."""
-        values, sums, nodes = self._values(points), _sums(points), points["node"].to_numpy()
+        values = self._values(points)
+        nodes, scales, weights, totals = _columns(points, "node", "scale", "weight", "total")
         bins, rows, levels = self._bins(values), np.arange(len(points)), [SPLITS.empty_table()]
         while len(rows) and nodes[0] < 2**self.max_depth:
-            splits = self.best_splits(self._histograms(nodes, bins[rows], sums[rows]))
-            parents, inputs, thresholds = _conditions(splits)
+            splits = self.best_splits(self._histograms(bins[rows], nodes, scales, weights[rows], totals[rows]))
+            parents, inputs, thresholds = _columns(splits, "node", "input", "threshold")
             places = _places(parents, nodes)
             rows, places = rows[places >= 0], places[places >= 0]
-            nodes = 2 * parents[places] + (values[rows, inputs[places]] > thresholds[places])
+            slots = 2 * places + (values[rows, inputs[places]] > thresholds[places])
+            nodes, scales = children(splits)[slots], by_side(splits, "scale")[slots]
             levels.append(splits)
         return pa.concat_tables(levels)
 
@@ -163,21 +175,25 @@ class SplitSearch:
     def _bins(self, values: np.ndarray) -> np.ndarray:
         return np.column_stack([np.searchsorted(own, column) for own, column in zip(self.thresholds, values.T)])
 
-    def _histograms(self, nodes: np.ndarray, bins: np.ndarray, sums: np.ndarray) -> pa.Table:
+    def _histograms(
+        self, bins: np.ndarray, nodes: np.ndarray, scales: np.ndarray, weights: np.ndarray, totals: np.ndarray
+    ) -> pa.Table:
         """The :data:`SUMS` of every bin that has a point, in the order of node, input and bin."""
         distinct, width = np.unique(nodes), len(self.thresholds)
+        places, node_scales = np.searchsorted(distinct, nodes), np.empty_like(distinct)
+        node_scales[places] = scales
         shape = len(distinct), width, max(map(len, self.thresholds)) + 1
-        keys = (np.searchsorted(distinct, nodes)[:, None] * width + np.arange(width)) * shape[2] + bins
-        cells, which = _numbered(keys.ravel())
-        added = np.zeros((2, len(cells)), np.int64)
-        for target, column in zip(added, sums.T):
+        cells, which = _numbered(((places[:, None] * width + np.arange(width)) * shape[2] + bins).ravel())
+        fixed = np.rint(np.ldexp(totals, _TOTAL_BITS - scales)).astype(np.int64)
+        sums = np.zeros((3, len(cells)), np.int64)
+        for target, column in zip(sums, (weights, fixed, np.abs(fixed) + 1)):
             np.add.at(target, which, column.repeat(width))
-        places, inputs, own_bins = np.unravel_index(cells, shape)
-        return pa.table([distinct[places], inputs, own_bins, np.bincount(which), *added], HISTOGRAM.names)
+        places, *cell = np.unravel_index(cells, shape)
+        return pa.table([distinct[places], node_scales[places], *cell, np.bincount(which), *sums], HISTOGRAM.names)
 
 
-def _conditions(splits: pa.Table) -> list[np.ndarray]:
-    return [splits[name].to_numpy() for name in ("node", "input", "threshold")]
+def _columns(table: pa.Table, *names: str) -> list[np.ndarray]:
+    return [table[name].to_numpy() for name in names]
 
 
 def _places(parents: np.ndarray, nodes: np.ndarray) -> np.ndarray:
@@ -186,10 +202,6 @@ def _places(parents: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     return np.where(np.append(parents, 0)[places] == nodes, places, -1)
 
 
-def _sums(points: pa.Table) -> np.ndarray:
-    return as_matrix([points["weight"], points["total"]])
-
-
 def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different keys, and which of them each one is. Keys from a narrow range need no sorting."""
     if keys.max() > 8 * len(keys):

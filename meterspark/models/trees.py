@@ -2,8 +2,8 @@
 
 Examples with equal inputs are merged into weighted points. The root and all other large nodes are split
 from histograms that Spark sums up, one pass per level. Then a single shuffle brings the points of each
-small node together, and its whole branch is grown there. Both ways find the very same splits, so a tree
-depends only on its examples and settings. Only large nodes cost passes, however many leaves there are.
+small node together, and its whole branch is grown there. Both ways find the very same splits.
+Only large nodes cost passes, however many leaves there are.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from meterspark.models.tree_splits import (
+    CELL,
     HISTOGRAM,
     ROOT,
     SPLITS,
@@ -42,7 +43,6 @@ MAX_DEPTH = 62
 THRESHOLD_SAMPLE = 2**16
 
 _LARGEST_FLOAT = 3.4e38
-_TOTAL_BITS = 61
 
 
 @dataclass(frozen=True)
@@ -89,23 +89,21 @@ class Tree:
     ) -> Tree:
         """Learn ``label`` from all ``row_count`` examples, which have finite inputs and labels.
 
-        Labels are summed in fixed point, with the precision that 61 bits leave for so many rows.
         Raises ``ValueError``, before growing anything, if the tree could get more than ``max_leaves``.
         """
-        largest = examples.agg(F.max(F.abs(label))).first()[0]
-        unit = math.ldexp(1, math.frexp(largest)[1] + row_count.bit_length() - _TOTAL_BITS) or math.ulp(0)
         values = [value.alias(f"input_{number}") for number, value in enumerate(input_values(examples, inputs))]
-        sums = F.count("*").alias("weight"), F.sum(F.rint(label / unit).cast("long")).alias("total")
+        sums = F.count("*").alias("weight"), F.sum(label.cast("double")).alias("total")
         with Scratch(examples.sparkSession) as scratch:
             points = scratch.materialize(examples.groupBy(*values).agg(*sums))
-            point_count, total = points.agg(F.count("*"), F.sum("total")).first()
+            point_count, total, largest = points.agg(F.count("*"), F.sum("total"), F.max(F.abs("total"))).first()
             if min(point_count, row_count // settings.min_leaf_rows, 2**settings.max_depth) > settings.max_leaves:
                 enough = row_count // settings.max_leaves + 1
                 raise ValueError(f"the tree could exceed max_leaves; raise that, or set min_leaf_rows to {enough}")
-            thresholds = _thresholds(points.drop(*SUMS), point_count, settings)
-            search = SplitSearch(thresholds, unit, settings.min_leaf_rows, settings.max_depth)
+            thresholds = _thresholds(points.drop("weight", "total"), point_count, settings)
+            scale = math.frexp(largest)[1] + point_count.bit_length()
+            search = SplitSearch(thresholds, scale, settings.min_leaf_rows, settings.max_depth)
             splits = _grow(points, search, settings.branch_points)
-        return cls(splits.sort_by("node"), total / row_count * unit, len(inputs))
+        return cls(splits.sort_by("node"), total / row_count, len(inputs))
 
     def with_output(self, rows: DataFrame, inputs: Sequence[str], name: str, wanted: Column | bool = True) -> DataFrame:
         """Add the model's output as ``name``. It means nothing for rows that have a null input or aren't ``wanted``."""
@@ -115,7 +113,7 @@ class Tree:
         def output(is_wanted: pa.Array, *values: pa.Array) -> pa.Array:
             router, outputs = Router(*shared.value), np.zeros(len(is_wanted))
             own = np.flatnonzero(is_wanted.fill_null(False))
-            outputs[own] = router.means[router.slots(as_matrix(values)[own])]
+            outputs[own] = router.outputs[router.slots(as_matrix(values)[own])]
             return pa.array(outputs)
 
         return rows.withColumn(name, output(F.lit(wanted), *input_values(rows, inputs)))
@@ -123,7 +121,7 @@ class Tree:
     @cached_property
     def _shared_router(self) -> Broadcast:
         """Sent once, however many batches of a stream are scored, and as plain arrays that any worker can read."""
-        return SparkContext.getOrCreate().broadcast(tuple(Router.of(self.splits, self.mean)))
+        return SparkContext.getOrCreate().broadcast(tuple(Router.of(self.splits, "mean", self.mean)))
 
     @property
     def leaf_count(self) -> int:
@@ -174,16 +172,17 @@ def _thresholds(values: DataFrame, count: int, settings: TreeSettings) -> list[n
 def _grow(points: DataFrame, search: SplitSearch, branch_points: int) -> pa.Table:
     top, large, small = SPLITS.empty_table(), np.array([ROOT]), np.empty(0, np.int64)
     while len(large) and large[0] < 2**search.max_depth:
-        level = _split_large_nodes(points, search, Router.of(top), large)
+        level = _split_large_nodes(points, search, top, large)
         nodes, is_large = children(level), by_side(level, "points") > branch_points
         top, large, small = pa.concat_tables([top, level]), nodes[is_large], np.append(small, nodes[~is_large])
-    return pa.concat_tables([top, _grow_branches(points, search, Router.of(top), small)]) if len(small) else top
+    return pa.concat_tables([top, _grow_branches(points, search, top, small)]) if len(small) else top
 
 
-def _split_large_nodes(points: DataFrame, search: SplitSearch, top: Router, nodes: np.ndarray) -> pa.Table:
+def _split_large_nodes(points: DataFrame, search: SplitSearch, top: pa.Table, nodes: np.ndarray) -> pa.Table:
     """One pass over the points. A node's group has a row per input and bin, however many points it holds."""
-    parts = points.mapInArrow(partial(search.partial_histograms, top, nodes), from_arrow_schema(HISTOGRAM))
-    histograms = parts.groupBy("node", "input", "bin").agg(*(F.sum(name).alias(name) for name in SUMS))
+    router = Router.of(top, "scale", search.scale)
+    parts = points.mapInArrow(partial(search.partial_histograms, router, nodes), from_arrow_schema(HISTOGRAM))
+    histograms = parts.groupBy(*CELL).agg(*(F.sum(name).alias(name) for name in SUMS))
 
     def best_split(histogram: pa.Table) -> pa.Table:
         return search.best_splits(histogram.sort_by([("input", "ascending"), ("bin", "ascending")]))
@@ -191,11 +190,12 @@ def _split_large_nodes(points: DataFrame, search: SplitSearch, top: Router, node
     return histograms.groupBy("node").applyInArrow(best_split, from_arrow_schema(SPLITS)).toArrow()
 
 
-def _grow_branches(points: DataFrame, search: SplitSearch, top: Router, nodes: np.ndarray) -> pa.Table:
+def _grow_branches(points: DataFrame, search: SplitSearch, top: pa.Table, nodes: np.ndarray) -> pa.Table:
     """The splits below these small nodes. The points of a large node that has no split stay where they are."""
 
     def branch(own: pa.Table) -> pa.Table:
         return search.branch(own)
 
-    placed = points.mapInArrow(partial(search.placed, top, nodes), f"{points.schema.toDDL()}, node long")
+    place = partial(search.placed, Router.of(top, "scale", search.scale), nodes)
+    placed = points.mapInArrow(place, f"{points.schema.toDDL()}, node long, scale long")
     return placed.groupBy("node").applyInArrow(branch, from_arrow_schema(SPLITS)).toArrow()

@@ -62,9 +62,17 @@ def test_a_tree_is_the_same_whether_the_cluster_or_a_task_splits_its_nodes(spark
 
 
 def test_equal_labels_are_never_split(spark):
-    rows, label = spark.range(3000), F.when(F.col("id") < 2900, 0.1).otherwise(0.7)
-    tree = Tree.fit(rows, ["id"], label, 3000, TreeSettings(1, max_bins=4096, branch_points=500))
-    assert (tree.splits["threshold"].to_pylist(), tree.importances) == ([2899.5], [1])
+    rows, label = spark.range(3000).withColumn("x", F.floor(F.sqrt("id"))), F.when(F.col("x") < 50, 0.1).otherwise(0.7)
+    tree = Tree.fit(rows, ["x"], label, 3000, TreeSettings(1, branch_points=20))
+    assert (tree.splits["threshold"].to_pylist(), tree.importances) == ([49.5], [1])
+
+
+def test_a_huge_label_costs_the_others_no_precision(spark):
+    label = F.when(F.col("id") == 77, 1e17).when(F.col("id") == 150, -1e25).otherwise(F.sin("id"))
+    rows = spark.range(200).withColumn("label", label)
+    tree = Tree.fit(rows, ["id"], F.col("label"), 200, TreeSettings(1, branch_points=100))
+    fitted = tree.with_output(rows, ["id"], "output").toArrow()
+    np.testing.assert_allclose(fitted["output"], fitted["label"], rtol=1e-12, atol=1e-12)
 
 
 def test_a_tree_that_could_outgrow_memory_is_refused_with_a_leaf_size_that_fits(spark):
