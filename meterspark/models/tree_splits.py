@@ -20,6 +20,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ROOT = 1
+TOTAL_BITS = 61
 
 # A point stands for all examples with equal inputs: ``weight`` is their number and ``total`` their labels' sum.
 # ``mass`` bounds the totals of some points, whatever their signs.
@@ -34,7 +35,6 @@ SPLITS = pa.schema(
 Batches = Iterator[pa.RecordBatch]
 
 _POINTS_AT_ONCE = 2**17
-_TOTAL_BITS = 61
 # Means that agree in so many leading bits differ only by rounding.
 _MEAN_BITS = 40
 
@@ -149,7 +149,7 @@ class SplitSearch:
         # Where empty bins lie between the two sides, the threshold is the one in their middle.
         offsets = np.cumsum([0, *map(len, self.thresholds)])
         thresholds = np.concatenate(self.thresholds)[offsets[inputs[cuts]] + (bins[cuts] + bins[cuts + 1] - 1) // 2]
-        gains, units = np.ldexp(gains[best], 2 * (scales[cuts] - self.scale)), scales[cuts] - _TOTAL_BITS
+        gains, units = np.ldexp(gains[best], 2 * (scales[cuts] - self.scale)), scales[cuts] - TOTAL_BITS
         sizes = [*sides("points", cuts), *(units + np.frexp(sides("mass", cuts))[1])]
         means = np.ldexp(sides("total", cuts) / sides("weight", cuts), units)
         return pa.table([nodes[cuts], inputs[cuts], *sizes, thresholds, gains, *means], SPLITS.names)
@@ -184,7 +184,7 @@ class SplitSearch:
         node_scales[places] = scales
         shape = len(distinct), width, max(map(len, self.thresholds)) + 1
         cells, which = _numbered(((places[:, None] * width + np.arange(width)) * shape[2] + bins).ravel())
-        fixed = np.rint(np.ldexp(totals, _TOTAL_BITS - scales)).astype(np.int64)
+        fixed = np.rint(np.ldexp(totals, TOTAL_BITS - scales)).astype(np.int64)
         sums = np.zeros((3, len(cells)), np.int64)
         for target, column in zip(sums, (weights, fixed, np.abs(fixed) + 1)):
             np.add.at(target, which, column.repeat(width))

@@ -27,6 +27,7 @@ from meterspark.models.tree_splits import (
     ROOT,
     SPLITS,
     SUMS,
+    TOTAL_BITS,
     Router,
     SplitSearch,
     as_matrix,
@@ -95,7 +96,7 @@ class Tree:
         sums = F.count("*").alias("weight"), F.sum(label.cast("double")).alias("total")
         with Scratch(examples.sparkSession) as scratch:
             points = scratch.materialize(examples.groupBy(*values).agg(*sums))
-            point_count, total, largest = points.agg(F.count("*"), F.sum("total"), F.max(F.abs("total"))).first()
+            point_count, largest = points.agg(F.count("*"), F.max(F.abs("total"))).first()
             if min(point_count, row_count // settings.min_leaf_rows, 2**settings.max_depth) > settings.max_leaves:
                 enough = row_count // settings.max_leaves + 1
                 raise ValueError(f"the tree could exceed max_leaves; raise that, or set min_leaf_rows to {enough}")
@@ -103,7 +104,7 @@ class Tree:
             scale = math.frexp(largest)[1] + point_count.bit_length()
             search = SplitSearch(thresholds, scale, settings.min_leaf_rows, settings.max_depth)
             splits = _grow(points, search, settings.branch_points)
-        return cls(splits.sort_by("node"), total / row_count, len(inputs))
+            return cls(splits.sort_by("node"), _label_sum(points, scale) / row_count, len(inputs))
 
     def with_output(self, rows: DataFrame, inputs: Sequence[str], name: str, wanted: Column | bool = True) -> DataFrame:
         """Add the model's output as ``name``. It means nothing for rows that have a null input or aren't ``wanted``."""
@@ -163,6 +164,12 @@ def input_values(rows: DataFrame, inputs: Sequence[str]) -> list[Column]:
     return list(map(value_of, inputs))
 
 
+def _label_sum(points: DataFrame, scale: int) -> float:
+    """The sum of all labels, in the root's fixed point, so that it doesn't depend on the partitioning."""
+    unit = max(math.ldexp(1, scale - TOTAL_BITS), math.ulp(0))
+    return points.agg(F.sum(F.rint(F.col("total") / unit).cast("long"))).first()[0] * unit
+
+
 def _thresholds(values: DataFrame, count: int, settings: TreeSettings) -> list[np.ndarray]:
     draw = F.pmod(F.xxhash64(F.lit(settings.seed), *values.columns), F.lit(count))
     sample = values.where(draw < THRESHOLD_SAMPLE).toArrow()
