@@ -77,14 +77,18 @@ _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
-def find_secrets(documents: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES) -> DataFrame:
+def find_secrets(
+    documents: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES, whole_matches: bool = False
+) -> DataFrame:
     """Return ``doc_id`` and ``secrets``, a list of ``(kind, start, end)``, for every row.
 
     Positions count code points, with the end excluded. The list is ordered by start and then by rule;
     secrets of different kinds may overlap. A null or empty text has an empty list. Each row is judged
     alone, so null and repeated ids pass through, and an empty table gives an empty result.
+
+    With ``whole_matches`` a span covers all that its rule matched, such as the name before an assigned value.
     """
-    scanner = _Scanner(rules)
+    scanner = _Scanner(rules, whole_matches)
 
     def find(texts: list[bytes]) -> pa.Array:
         return pa.array([_in_code_points(text, scanner.scan(text)) for text in texts], _SPANS)
@@ -112,10 +116,11 @@ def mask_secrets(
 
 
 class _Scanner:
-    def __init__(self, rules: Sequence[SecretRule]):
+    def __init__(self, rules: Sequence[SecretRule], whole_matches: bool = False):
         if not rules:
             raise ValueError("a scan needs at least one rule")
         self._rules = list(rules)
+        self._whole_matches = whole_matches
         self._patterns = [re.compile(rule.pattern.encode()) for rule in rules]
         self._automaton = ahocorasick.Automaton()
         for rule_no, rule in enumerate(rules):
@@ -134,6 +139,7 @@ class _Scanner:
                     matched_until[rule_no] = match.end()
                     rule, (start, end) = self._rules[rule_no], match.span(match.re.groupindex.get("secret", 0))
                     if end - start >= rule.min_length and (rule.checksum is None or rule.checksum(text[start:end])):
+                        start, end = match.span() if self._whole_matches else (start, end)
                         found.append((start, rule_no, end))
         return [(self._rules[rule_no].kind, start, end) for start, rule_no, end in sorted(found)]
 

@@ -30,11 +30,11 @@ def windows(items, length):
     return [tuple(items[start : start + length]) for start in range(len(items) - length + 1)]
 
 
-def secret_scan(documents):
+def secret_scan(documents, whole_matches=True):
     rows = []
     for doc_id, text in documents.items():
         spans = sorted(
-            (match.start(group), order, kind, match.end(group))
+            (match.start(0 if whole_matches else group), order, kind, match.end(group))
             for order, (kind, pattern, group, least) in enumerate(SECRET_PATTERNS)
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= least

@@ -6,6 +6,7 @@ import zlib
 
 import pytest
 
+from meterspark.llm import queries
 from meterspark.llm.kernels.checksums import BASE58, BASE62, is_base58check, is_bech32
 from meterspark.llm.secret_scan import GENERIC_RULES, SecretRule, find_secrets, mask_secrets
 from tests.llm import brute_force
@@ -65,7 +66,7 @@ def test_the_prefilter_loses_no_match_of_the_plain_patterns(spark):
     chance = random.Random(0)
     texts = ["".join(chance.choices(pieces, k=60)) for _ in range(3000)]
     listed = [",".join(":".join(map(str, span)) for span in found) for found in spans(spark, texts, GENERIC_RULES)]
-    assert listed == [row[-1] for row in brute_force.secret_scan(dict(enumerate(texts)))]
+    assert listed == [row[-1] for row in brute_force.secret_scan(dict(enumerate(texts)), whole_matches=False)]
     assert all(rule.kind in "".join(listed) for rule in GENERIC_RULES)
 
 
@@ -80,3 +81,13 @@ def test_overlapping_secrets_get_one_mask(spark):
     texts = [f"é token='{'ab' * 20}-x' end", "0" * 24, "clean", None]
     masked = rows_of(mask_secrets(documents(spark, enumerate(texts)), mask="*"))
     assert masked == [(0, "é token='*' end"), (1, "*"), (2, "clean"), (3, "")]
+
+
+def test_the_report_spans_an_assignment_from_its_name_and_judges_it_by_its_value(spark, tmp_path):
+    texts = [f"é Token = '{'ab' * 12}'", "password=short"]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = "assign:2:35,hex:11:35"
+    assert rows_of(queries.secret_scan(spark, str(tmp_path))) == [
+        (0, 1, 0, 1, brute_force.sha256(listed), listed),
+        (1, 0, 0, 0, brute_force.sha256(""), ""),
+    ]
