@@ -3,10 +3,11 @@
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from meterspark.models.tree_splits import candidate_thresholds
+from meterspark.models.tree_splits import ROOT, SPLITS, SplitSearch, candidate_thresholds
 from meterspark.models.trees import Tree, TreeSettings
 from meterspark.sources.literals import small_table
 
@@ -85,3 +86,19 @@ def test_thresholds_lie_between_values_and_fill_the_bins_equally():
     assert candidate_thresholds(np.arange(100.0), 4).tolist() == [24.5, 49.5, 74.5]
     assert candidate_thresholds(np.array([0.0, 1, 2, *[3] * 97]), 2).tolist() == [2.5]
     assert candidate_thresholds(np.ones(5), 2).tolist() == []
+
+
+def test_a_task_reads_points_in_blocks_and_sends_one_row_per_bin_however_many_there_are():
+    count, search = 400_000, SplitSearch([np.arange(9) + 0.5], scale=20, min_leaf_rows=1, max_depth=3)
+    points = pa.record_batch({"x": np.arange(count) % 10, "weight": np.full(count, 2), "total": np.ones(count)})
+    blocks = list(search.blocks(points[start : start + 10_000] for start in range(0, count, 10_000)))
+    sent = pa.Table.from_batches(search.partial_histograms(SPLITS.empty_table(), np.array([ROOT]), blocks))
+    assert sum(map(len, blocks)) < count / 100
+    assert sent["weight"].to_pylist() == [count // 5] * 10
+
+
+def test_a_level_with_too_many_bins_for_one_pass_gets_the_same_splits(spark, monkeypatch):
+    examples, settings = as_table(spark, *random_examples(500)), TreeSettings(5, max_depth=2, branch_points=1)
+    at_once = Tree.fit(examples, INPUTS, F.col("label"), 500, settings)
+    monkeypatch.setattr("meterspark.models.trees.BINS_PER_PASS", 1)
+    assert Tree.fit(examples, INPUTS, F.col("label"), 500, settings) == at_once
