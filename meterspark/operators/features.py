@@ -14,6 +14,7 @@ from meterspark.operators.profiles import SERIES_MEAN, SERIES_STD, relative_read
 from meterspark.operators.weather import distinct_weather, with_shifted_hour
 from meterspark.sources.schemas import ALL_MEASURES, READING_COLUMNS, SERIES, WEATHER_KEY
 from meterspark.sources.scratch import materialize
+from meterspark.sources.sizes import fits_broadcast
 
 SERIES_FEATURES = [SERIES_MEAN, SERIES_STD, "meter_usage"]
 CALENDAR_FEATURES = ["hour", "month", "work"]
@@ -95,10 +96,19 @@ def attach_features(facts: DataFrame, profiles: DataFrame, weather: DataFrame, i
 
     names = [*FEATURE_COLUMNS, *(name for name in OPTIONAL_FEATURES if name in inputs)]
     hourly = [name for name in names if name in (*CALENDAR_FEATURES, *WEATHER_FEATURES, "dew_temperature")]
-    profiled = join_lookup(facts, profiles, ["building_id"]).select(
-        *facts.columns, *(feature(name).alias(name) for name in names if name not in hourly)
-    )
-    return join_lookup(profiled, weather.select(*WEATHER_KEY, *hourly), WEATHER_KEY).select(*facts.columns, *names)
+    weather, profiles = weather.select(*WEATHER_KEY, *hourly), _narrowed(profiles, names)
+
+    def with_profile(rows: DataFrame) -> DataFrame:
+        joined = join_lookup(rows, profiles, ["building_id"], stored=True)
+        return joined.select(*rows.columns, *(feature(name).alias(name) for name in names if name not in hourly))
+
+    def with_weather(rows: DataFrame) -> DataFrame:
+        return join_lookup(rows, weather, WEATHER_KEY, stored=True)
+
+    # Where only the weather needs a shuffle, the facts go through it before their profiles widen them.
+    if not fits_broadcast(weather) and fits_broadcast(profiles):
+        return with_profile(with_weather(with_site(facts, profiles)).drop("site_id")).select(*facts.columns, *names)
+    return with_weather(with_profile(facts)).select(*facts.columns, *names)
 
 
 def training_features(
@@ -142,3 +152,11 @@ def with_site_median(facts: DataFrame, buildings: DataFrame, site_medians: DataF
     """Add the ``site_id`` and the ``site_median`` of each row's site and meter type."""
     joined = join_lookup(with_site(facts, buildings), measured(site_medians), ["site_id", "meter"])
     return joined.select(*facts.columns, "site_id", "site_median")
+
+
+def _narrowed(profiles: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The profiles with only the named features, so that the others don't count against a broadcast."""
+    of_series = [name for name in (*SERIES_FEATURES, *SERIES_TRAITS) if name in names]
+    series = F.transform_values("series", lambda _, own: F.struct(*(own[name].alias(name) for name in of_series)))
+    kept = [name for name in profiles.columns if name in ("building_id", "site_medians", *names)]
+    return profiles.select(*kept, series.alias("series"))

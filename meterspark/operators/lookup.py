@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterspark.sources.scratch import materialize
-from meterspark.sources.sizes import fits_broadcast, looks_small
+from meterspark.sources.sizes import fits_broadcast, fits_partitions, looks_small
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", stored: bool = False
+) -> DataFrame:
     """Join ``facts``, in which one key may hold a large share of the rows, to ``lookup``.
 
     A lookup within the session's broadcast limit, by bytes and by rows, is broadcast, and the facts don't move.
@@ -19,14 +21,18 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     Beyond the limit both sides are shuffled, and adaptive execution splits the partitions of hot
     keys. It declines to split a join that shares its partitioning with a neighbouring join or
     aggregation on the same keys, so the join gets one more key that no neighbour has.
+
+    A ``stored`` lookup comes from files with a row per key, which tell its size. If its partitions are small
+    they are hashed, so that the facts are neither sorted nor spilled.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    if looks_small(lookup):
-        # Left to itself, Spark would go by the size of the files and broadcast it.
+    # Left to itself, Spark would go by the size of the files and broadcast a lookup that looks small.
+    if looks_small(lookup) or (stored and fits_partitions(lookup)):
         lookup = lookup.hint("shuffle_hash")
-    route = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+    # This key is false in nearly all rows, so it compresses to nothing in the shuffle.
+    route = F.hash(F.col(keys[0]).try_cast(facts.schema[keys[0]].dataType)) == 0
     routed_facts, routed_lookup = (side.withColumn("_route", route) for side in (facts, lookup))
     return routed_facts.join(routed_lookup, [*keys, "_route"], how).drop("_route")
 

@@ -9,6 +9,8 @@ _MEMORY_FACTOR = 8
 # Files this much smaller than the limit fit however well they compress, so their rows aren't counted.
 _SURELY_SMALL = 8
 _BYTES_PER_FIELD = 8
+# A task can hash so many bytes of compressed files, at up to some 30 times that in memory.
+_HASHED_BYTES = 2**23
 
 
 def looks_small(rows: DataFrame) -> bool:
@@ -27,6 +29,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.count() * (len(rows.columns) + 1) * _BYTES_PER_FIELD <= _MEMORY_FACTOR * limit
 
 
+def fits_partitions(rows: DataFrame) -> bool:
+    """Whether a task can hold one shuffle partition of a table whose keys spread evenly."""
+    partitions = rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
+    return _estimated_bytes(rows) <= partitions * _HASHED_BYTES
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
