@@ -42,11 +42,12 @@ def weather_gaps(facts: DataFrame, buildings: DataFrame, weather: DataFrame) ->
 def append_gap_rows(weather: DataFrame, gaps: DataFrame) -> DataFrame:
     """The distinct weather rows and one empty row per gap, told apart by ``is_gap``.
 
-    A gap whose weather has arrived in the meantime adds no row.
+    A gap whose weather has arrived in the meantime adds no row. The rows are shuffled by time alone, so that
+    :func:`impute_from_peers` needn't shuffle them again.
     """
     present = weather.select(*WEATHER_KEY, F.lit(False).alias("is_gap"), *ALL_MEASURES)
     absent = gaps.select(*WEATHER_KEY, F.lit(True).alias("is_gap"))
-    by_key = present.unionByName(absent, allowMissingColumns=True).groupBy(WEATHER_KEY)
+    by_key = present.unionByName(absent, allowMissingColumns=True).repartition("ts").groupBy(WEATHER_KEY)
     return by_key.agg(F.bool_and("is_gap").alias("is_gap"), *(F.max(name).alias(name) for name in ALL_MEASURES))
 
 

@@ -34,3 +34,12 @@ def test_readings_are_shuffled_to_their_weather_before_they_get_their_profiles(s
         found = features.attach_features(some_readings(spark), profiles, hourly_weather(spark, 5000))
         assert re.findall(r"(\w+)Join", executed_plan(found)) == ["BroadcastHash", "ShuffledHash", "BroadcastHash"]
         assert rows_of(found, "site_id", "meter_usage", "rh") == [(None, None, None), (3, 7, 0), (3, 7, 3), (3, 7, 3)]
+
+
+def test_gaps_and_peers_share_one_shuffle(spark):
+    observed = materialize(table(spark, "weather_train", [{"site_id": 1, "ts": at("01-01"), "wind_speed": 4.0}] * 2))
+    gaps = materialize(table(spark, "weather_train", [{"site_id": 2, "ts": at("01-01")}]))
+    sites = materialize(table(spark, "sites", [(site, 0, site, 0, True, 0) for site in (1, 2)]))
+    filled = weather.impute_rows_and_gaps(observed, gaps, sites)
+    assert shuffles(filled) == 1
+    assert rows_of(filled, "site_id", "wind_speed") == [(1, 4), (2, 4)]
