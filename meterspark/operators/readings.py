@@ -67,7 +67,7 @@ def outlier_bounds(monthly: DataFrame, rules: CleaningRules = DEFAULT_RULES) ->
 def flag_outliers(readings: DataFrame, bounds: DataFrame) -> DataFrame:
     """Add each reading's two ``bounds`` and ``side``: 'low' or 'high' outside them, else null."""
     by_month = readings.withColumn("month", F.month("ts"))
-    return join_lookup(by_month, bounds, SERIES_MONTH).select(
+    return join_lookup(by_month, bounds, SERIES_MONTH, stored=True).select(
         *readings.columns, "lower_bound", "upper_bound", _side().alias("side")
     )
 

@@ -36,6 +36,14 @@ def test_readings_are_shuffled_to_their_weather_before_they_get_their_profiles(s
         assert rows_of(found, "site_id", "meter_usage", "rh") == [(None, None, None), (3, 7, 0), (3, 7, 3), (3, 7, 3)]
 
 
+def test_readings_are_not_sorted_to_meet_their_bounds(spark):
+    bounds = spark.sql("SELECT 1L building_id, 0 meter, 1 month, 1D lower_bound, 5D upper_bound")
+    with configured(spark, NO_BROADCAST):
+        flagged = readings.flag_outliers(some_readings(spark), materialize(bounds))
+        assert "Sort" not in executed_plan(flagged)
+        assert rows_of(flagged, "side") == [(None,), (None,), ("high",), ("high",)]
+
+
 def test_gaps_and_peers_share_one_shuffle(spark):
     observed = materialize(table(spark, "weather_train", [{"site_id": 1, "ts": at("01-01"), "wind_speed": 4.0}] * 2))
     gaps = materialize(table(spark, "weather_train", [{"site_id": 2, "ts": at("01-01")}]))
