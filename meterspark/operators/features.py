@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterspark.functions.calendar import season_code, workday_flag
@@ -125,21 +125,31 @@ def daily_weather_profile(
 ) -> DataFrame:
     """Mean relative energy use and weather per site, meter type and day of the year.
 
-    The means run over readings, so an hour with more readings weighs more.
+    The means run over readings, so an hour with more readings weighs more. ``weather`` has one row per site
+    and time. It meets the readings in one shuffle by site and day, which serves both aggregations too.
     """
     series = measured(with_site(statistics.select(*SERIES, SERIES_MEAN), buildings, "inner"))
+    sited = join_lookup(readings, series, SERIES, "inner", stored=True)
+    observed = weather.dropna(subset=WEATHER_KEY).select(*WEATHER_KEY, F.struct(*WEATHER_FEATURES).alias("weather"))
+    day = ["site_id", "day_of_year"]
+    same_time = Window.partitionBy("ts", *day)
     hourly = (
-        join_lookup(readings, series, SERIES, "inner")
-        .groupBy(*WEATHER_KEY, "meter")
+        sited.select(*WEATHER_KEY, "meter", relative_reading())
+        .unionByName(observed, allowMissingColumns=True)
+        .withColumn("day_of_year", F.dayofyear("ts"))
+        .repartition(*day)
+        .groupBy(*day, "ts", "meter")
         .agg(
-            F.count("*").alias("rows"),
-            F.count(relative_reading()).alias("relative_rows"),
-            F.sum(relative_reading()).alias("relative_total"),
+            F.count("meter").alias("rows"),
+            F.count("relative_reading").alias("relative_rows"),
+            F.sum("relative_reading").alias("relative_total"),
+            *(F.max(F.col("weather")[name]).alias(name) for name in WEATHER_FEATURES),
         )
+        .withColumns({name: F.max(name).over(same_time) for name in WEATHER_FEATURES})
     )
     return (
-        join_lookup(hourly, weather.select(*WEATHER_KEY, *WEATHER_FEATURES), WEATHER_KEY)
-        .groupBy("site_id", "meter", F.dayofyear("ts").alias("day_of_year"))
+        hourly.where(F.col("rows") > 0)
+        .groupBy("site_id", "meter", "day_of_year")
         .agg(
             F.sum("rows").alias("reading_count"),
             F.try_divide(F.sum("relative_total"), F.sum("relative_rows")).alias("relative_reading"),

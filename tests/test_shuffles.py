@@ -51,3 +51,12 @@ def test_gaps_and_peers_share_one_shuffle(spark):
     filled = weather.impute_rows_and_gaps(observed, gaps, sites)
     assert shuffles(filled) == 1
     assert rows_of(filled, "site_id", "wind_speed") == [(1, 4), (2, 4)]
+
+
+def test_the_daily_profile_takes_one_shuffle(spark):
+    buildings = materialize(table(spark, "buildings", [{"building_id": 1, "site_id": 3}]))
+    statistics = materialize(spark.sql(f"SELECT 1L building_id, 0 meter, 2D {features.SERIES_MEAN}"))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k"}):
+        days = features.daily_weather_profile(some_readings(spark), buildings, statistics, hourly_weather(spark, 5000))
+        assert shuffles(days) == 1
+        assert rows_of(days) == [(3, 0, 1, 3, 3, *[2] * 6)]
