@@ -8,16 +8,17 @@ from meterspark.models.boosting import BoostedTrees, BoostingSettings
 from tests.test_trees import INPUTS, as_table, exhaustive_outputs, random_examples
 
 
-def test_each_tree_mends_its_share_of_the_remaining_error(spark, tmp_path):
+def test_each_tree_mends_its_share_of_the_remaining_error(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("meterspark.models.boosting.TREES_PER_REWRITE", 2)
     values, labels = random_examples(400)
-    examples, settings = as_table(spark, values, labels), BoostingSettings(min_leaf_rows=20, max_depth=3, trees=3)
+    examples, settings = as_table(spark, values, labels), BoostingSettings(min_leaf_rows=20, max_depth=3, trees=4)
     BoostedTrees.fit(examples, INPUTS, F.col("label"), len(labels), settings).save(spark, str(tmp_path / "model"))
     model = BoostedTrees.load(spark, str(tmp_path / "model"))
 
     expected, fine = np.zeros(len(labels)), 2.0**30
-    for rate in (1, 0.5, 0.5):
+    for rate in (1, 0.5, 0.5, 0.5):
         expected += rate * exhaustive_outputs(values, (labels - expected) * fine, 20, 3) / fine
     found = model.with_output(examples, INPUTS, "output").toArrow().sort_by("number")["output"]
     np.testing.assert_allclose(found, expected, atol=1e-9)
-    assert [tree.depth for tree in model.trees] == [3, 3, 3]
+    assert [tree.depth for tree in model.trees] == [3] * 4
     assert sum(model.importances) == pytest.approx(1)
