@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meterspark.models.tree_splits import ROOT, SPLITS, SplitSearch, candidate_thresholds
 from meterspark.models.trees import Tree, TreeSettings
 from meterspark.sources.literals import small_table
+from tests.support import written_plans
 
 INPUTS = ["a", "b", "c"]
 
@@ -102,3 +103,20 @@ def test_a_level_with_too_many_bins_for_one_pass_gets_the_same_splits(spark, mon
     at_once = Tree.fit(examples, INPUTS, F.col("label"), 500, settings)
     monkeypatch.setattr("meterspark.models.trees.BINS_PER_PASS", 1)
     assert Tree.fit(examples, INPUTS, F.col("label"), 500, settings) == at_once
+
+
+@pytest.mark.parametrize("different, shuffled", [(1000, False), (10, True)])
+def test_examples_are_shuffled_to_merge_them_only_where_most_repeat(spark, different, shuffled):
+    rows = spark.range(1000).withColumn("x", F.col("id") % different)
+    with written_plans() as plans:
+        tree = Tree.fit(rows, ["x"], F.col("x"), 1000, TreeSettings(1, max_depth=1, max_bins=1000))
+    assert any("Exchange" in plan for plan in plans) == shuffled
+    assert tree.splits["threshold"].to_pylist() == [different / 2 - 0.5]
+
+
+def test_a_lopsided_tree_is_the_same_when_its_passes_leave_out_the_settled_points(spark):
+    rows, label = spark.range(200), F.pow(1.07, "id")
+    with written_plans() as plans:
+        by_cluster = Tree.fit(rows, ["id"], label, 200, TreeSettings(1, branch_points=20))
+    assert len(plans) > 1
+    assert by_cluster == Tree.fit(rows, ["id"], label, 200, TreeSettings(1))
