@@ -14,10 +14,10 @@ from meterspark.functions.labels import rmsle
 from meterspark.models.meter_models import MeterModels, ModelSettings
 from meterspark.models.split import TRAIN, VALIDATION, training_rows, validation_rows
 from meterspark.models.weather_model import WeatherModel
-from meterspark.operators.ordering import with_position
+from meterspark.operators.ordering import with_tier
 from meterspark.sources.literals import small_table
 from meterspark.sources.schemas import READING_COLUMNS
-from meterspark.sources.scratch import materialize
+from meterspark.sources.scratch import materialize, scratch_scope
 
 FIRST_TRAIN_SIZE = 1000
 CURVE_STEPS = 10
@@ -65,19 +65,23 @@ def learning_curve(
     example_count, train_count = examples.agg(F.count("*"), F.count_if(F.col("subset") == TRAIN)).first()
     sizes = range(FIRST_TRAIN_SIZE, train_count, max(1, train_count // CURVE_STEPS))
     # Only exact copies share a draw. They are interchangeable, so any tie-break is repeatable.
-    order = {"_draw": F.xxhash64(*READING_COLUMNS, F.lit(seed)), "_copy": F.monotonically_increasing_id()}
-    shuffled = with_position(training_rows(examples).withColumns(order), list(order), "_position")
-    # Dealt out by position, the first examples lie in all partitions and not just the first.
-    shuffled = materialize(shuffled.drop(*order).repartition("_position"))
-
-    def step(step_no: int, size: int) -> tuple:
-        first = shuffled.where(F.col("_position") < size).drop("_position")
-        scored = MeterModels.fit(first, settings).predict(first.unionByName(validation_rows(examples)))
-        return (step_no, example_count, train_count, size, *scored.agg(*_errors_by_subset()).first())
-
+    draw = F.xxhash64(*READING_COLUMNS, F.lit(seed))
+    needed = list(dict.fromkeys(["meter", "meter_reading", "subset", *settings.inputs]))
+
+    def step(step_no: int) -> tuple:
+        first = tiers.where(F.col("_tier") <= step_no).drop("_tier")
+        scored = MeterModels.fit(first, settings).predict(first.unionByName(held_out))
+        return (step_no, example_count, train_count, sizes[step_no], *scored.agg(*_errors_by_subset()).first())
+
+    with scratch_scope(spark):
+        tiers = with_tier(training_rows(examples), draw, sizes, "_tier").where(F.col("_tier") < len(sizes))
+        tiers = materialize(tiers.select(*needed, "_tier"), partition_by=["_tier"])
+        held_out = materialize(validation_rows(examples).select(needed))
+        # The longest fits start first, so that none of them is left to run alone.
+        steps = run_together(spark, [partial(step, step_no) for step_no in reversed(range(len(sizes)))])
     return small_table(
         spark,
-        run_together(spark, [partial(step, *numbered) for numbered in enumerate(sizes)]),
+        sorted(steps),
         "step_no int, example_count long, train_count long, train_size long, train_rmsle double, val_rmsle double",
     )
 

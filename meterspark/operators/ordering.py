@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +12,9 @@ from pyspark.sql import functions as F
 from meterspark.operators.lookup import join_lookup
 from meterspark.sources.scratch import materialize
 
+# The leading bits of a draw that say in which slice of a random order it lies.
+_SLICE_BITS = 12
+
 
 def with_total_before(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column, name: str
@@ -34,6 +39,29 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame
     return with_total_before(rows.withColumn("_all", F.lit(0)), ["_all"], order, F.lit(1), name).drop("_all")
 
 
+def with_tier(rows: DataFrame, draw: Column, sizes: Sequence[int], name: str) -> DataFrame:
+    """Number tiers so that those up to ``n`` hold exactly the first ``sizes[n]`` rows in the order of ``draw``.
+
+    The draw is a 64-bit hash, and the sizes ascend and stay below the number of rows. Rows with equal draws must
+    be interchangeable. The order is counted in slices, and only the slices in which a tier ends are sorted.
+    """
+    drawn = rows.withColumn("_draw", draw).withColumn("_slice", F.shiftright("_draw", 64 - _SLICE_BITS))
+    counts = dict(sorted(drawn.groupBy("_slice").count().collect()))
+    slices, ends = list(counts), list(accumulate(counts.values()))
+    cut = [slices[bisect_right(ends, size)] for size in sizes]
+    whole = {number: count for number, count in counts.items() if number not in cut}
+    places = [size - sum(count for number, count in whole.items() if number < own) for size, own in zip(sizes, cut)]
+
+    def tiered(part: DataFrame, column: str, starts: Sequence[int]) -> DataFrame:
+        tier = sum(((F.col(column) >= start).cast("int") for start in starts), F.lit(0))
+        return part.select(*rows.columns, tier.alias(name))
+
+    is_cut = F.col("_slice").isin(cut)
+    borderline = materialize(drawn.where(is_cut).withColumn("_copy", F.monotonically_increasing_id()))
+    placed = with_position(borderline, ["_draw", "_copy"], "_place")
+    return tiered(drawn.where(~is_cut), "_slice", cut).unionByName(tiered(placed, "_place", places))
+
+
 def first_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, name: str
 ) -> DataFrame:

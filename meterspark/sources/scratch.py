@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -24,14 +24,14 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     This cuts the lineage for good, and tells the optimizer the true size of the rows. The table lasts
     until the end of the surrounding :func:`scratch_scope`, or else as long as the application.
     """
     scope = _scope.get()
-    return _written(rows, scope.new_path() if scope else f"{scratch_folder(rows.sparkSession)}/rows")
+    return _written(rows, scope.new_path() if scope else f"{scratch_folder(rows.sparkSession)}/rows", partition_by)
 
 
 @contextmanager
@@ -65,8 +65,8 @@ class Scratch:
         return _written(rows, self.new_path())
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _written(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
