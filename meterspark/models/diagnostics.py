@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meterspark.concurrency import run_together
 from meterspark.functions.labels import rmsle
-from meterspark.models.meter_models import MeterModels, ModelSettings
+from meterspark.models.meter_models import MeterModels, ModelSettings, predict_each
 from meterspark.models.split import TRAIN, VALIDATION, training_rows, validation_rows
 from meterspark.models.weather_model import WeatherModel
 from meterspark.operators.ordering import with_tier
@@ -94,28 +94,26 @@ def tune_leaf_size(
     The best has the lowest validation error, with ties to the larger leaves. Meter types
     without both training and validation examples have no rows.
     """
-    spark = examples.sparkSession
-
-    def trial(min_leaf_rows: int) -> list[tuple]:
-        tree = replace(settings.tree, min_leaf_rows=min_leaf_rows)
-        models = MeterModels.fit(training_rows(examples), replace(settings, estimator="tree", tree=tree))
-        errors = models.predict(examples).groupBy("meter").agg(F.count("*"), *_errors_by_subset()).dropna()
-        return [
-            (meter, min_leaf_rows, count, models.regressors[meter].leaf_count, train_error, val_error)
-            for meter, count, train_error, val_error in errors.collect()
-        ]
-
+    fitted = MeterModels.fit_each(training_rows(examples), settings, leaf_sizes)
+    variants = {f"prediction_{number}": models for number, models in enumerate(fitted)}
+    errors = (F.struct(*_errors_by_subset(name)) for name in variants)
+    by_meter = predict_each(variants, examples).groupBy("meter").agg(F.count("*"), *errors)
     trials = small_table(
-        spark,
-        [row for rows in run_together(spark, [partial(trial, size) for size in leaf_sizes]) for row in rows],
+        examples.sparkSession,
+        [
+            (meter, size, count, models.regressors[meter].leaf_count, *pair)
+            for meter, count, *pairs in by_meter.collect()
+            for size, models, pair in zip(leaf_sizes, fitted, pairs)
+            if all(error is not None and not math.isnan(error) for error in pair)
+        ],
         "meter int, min_leaf_rows int, example_count long, leaf_count long, train_rmsle double, val_rmsle double",
     )
     best_first = Window.partitionBy("meter").orderBy("val_rmsle", F.desc("min_leaf_rows"))
     return trials.withColumn("is_best", F.row_number().over(best_first) == 1)
 
 
-def _errors_by_subset() -> list[Column]:
+def _errors_by_subset(prediction: str = "prediction") -> list[Column]:
     return [
-        rmsle(F.when(F.col("subset") == subset, F.col("prediction")), "meter_reading").alias(f"{subset}_rmsle")
+        rmsle(F.when(F.col("subset") == subset, F.col(prediction)), "meter_reading").alias(f"{subset}_rmsle")
         for subset in (TRAIN, VALIDATION)
     ]

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterspark.concurrency import run_together
@@ -90,6 +91,26 @@ class MeterModels:
     @classmethod
     def fit(cls, examples: DataFrame, settings: ModelSettings = ModelSettings()) -> MeterModels:
         """Learn from all ``examples``. Scaling and reduction are shared by the meter types."""
+
+        def fit_one(rows: DataFrame, inputs: Sequence[str], label: Column, row_count: int) -> list[Regressor]:
+            if settings.estimator == "linear":
+                return [LinearModel.fit(rows, inputs, label, settings.l2_penalty)]
+            limits = settings.tree if settings.estimator == "tree" else settings.boosting
+            return [ESTIMATORS[settings.estimator].fit(rows, inputs, label, row_count, limits)]
+
+        return cls._fit_variants(examples, settings, fit_one, 1)[0]
+
+    @classmethod
+    def fit_each(cls, examples: DataFrame, settings: ModelSettings, leaf_sizes: Sequence[int]) -> list[MeterModels]:
+        """The single trees that :meth:`fit` gives for each ``min_leaf_rows``, with their common work done once."""
+        fit_trees = partial(Tree.fit_each, settings=settings.tree, leaf_sizes=leaf_sizes)
+        settings = replace(settings, estimator="tree")
+        return cls._fit_variants(examples, settings, fit_trees, len(leaf_sizes)) if leaf_sizes else []
+
+    @classmethod
+    def _fit_variants(
+        cls, examples: DataFrame, settings: ModelSettings, fit: Callable[..., Sequence[Regressor]], variants: int
+    ) -> list[MeterModels]:
         scale = settings.scale or settings.estimator == "linear"
         pca_share = settings.pca_share if settings.pca else None
         preprocessing = Preprocessing.fit(examples, settings.inputs, scale, pca_share).with_an_output()
@@ -97,16 +118,13 @@ class MeterModels:
         known_types = examples.where(F.col("meter").isin(*METER_TYPES))
         meters = sorted(known_types.groupBy("meter").agg(F.count("*"), F.max("meter_reading")).collect())
 
-        def fit_one(meter: int, row_count: int) -> Regressor:
-            rows = prepared.where(F.col("meter") == meter)
-            if settings.estimator == "linear":
-                return LinearModel.fit(rows, preprocessing.outputs, label, settings.l2_penalty)
-            limits = settings.tree if settings.estimator == "tree" else settings.boosting
-            return ESTIMATORS[settings.estimator].fit(rows, preprocessing.outputs, label, row_count, limits)
+        def fit_one(meter: int, row_count: int) -> Sequence[Regressor]:
+            return fit(prepared.where(F.col("meter") == meter), preprocessing.outputs, label, row_count)
 
         fitted = run_together(examples.sparkSession, [partial(fit_one, meter, count) for meter, count, _ in meters])
         ceilings = {meter: largest for meter, _, largest in meters}
-        return cls(settings.estimator, preprocessing, dict(zip(ceilings, fitted)), ceilings)
+        regressors = [{meter: own[number] for meter, own in zip(ceilings, fitted)} for number in range(variants)]
+        return [cls(settings.estimator, preprocessing, own, ceilings) for own in regressors]
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, between 0 and the meter's largest training reading.
@@ -114,17 +132,7 @@ class MeterModels:
         It is null where an input is, or the meter type has no model. The rows are read once, and
         each passes through the model of its own meter type only.
         """
-        scored = self.preprocessing.transform(rows)
-        label = ceiling = F.when(~all_finite(self.preprocessing.inputs), F.lit(None).cast("double"))
-        for meter, regressor in self.regressors.items():
-            is_own = F.col("meter") == meter
-            scored = regressor.with_output(scored, self.preprocessing.outputs, f"_label_{meter}", is_own)
-            label = label.when(is_own, F.col(f"_label_{meter}"))
-            ceiling = ceiling.when(is_own, self.ceilings[meter])
-        reading = reading_from_label("_label")
-        prediction = F.when(reading > F.col("_ceiling"), F.col("_ceiling")).otherwise(reading)
-        routed = scored.withColumns({"_label": label, "_ceiling": ceiling})
-        return routed.select(*rows.columns, prediction.alias("prediction"))
+        return predict_each({"prediction": self}, rows)
 
     def save(self, store: Store, name: str) -> None:
         """Replace the stored models of that name, all meter types at once."""
@@ -148,3 +156,26 @@ class MeterModels:
         loads = [partial(load, store.spark, f"{version.path}/meter_{meter}") for meter in ceilings]
         regressors = dict(zip(ceilings, run_together(store.spark, loads)))
         return cls(estimator, Preprocessing.from_notes(version.notes["preprocessing"]), regressors, ceilings)
+
+
+def predict_each(variants: Mapping[str, MeterModels], rows: DataFrame) -> DataFrame:
+    """Add the prediction of each variant under its name, in one pass. The variants come from one fit."""
+    if not variants:
+        return rows
+    first = next(iter(variants.values()))
+    scored, inputs = first.preprocessing.transform(rows), first.preprocessing.outputs
+    ceiling = F.when(~all_finite(first.preprocessing.inputs), F.lit(None).cast("double"))
+    labels = {f"_{name}_label": ceiling for name in variants}
+    for meter, largest in first.ceilings.items():
+        is_own = F.col("meter") == meter
+        ceiling = ceiling.when(is_own, largest)
+        for label, models in zip(labels, variants.values()):
+            scored = models.regressors[meter].with_output(scored, inputs, f"{label}_{meter}", is_own)
+            labels[label] = labels[label].when(is_own, F.col(f"{label}_{meter}"))
+
+    def prediction(label: str) -> Column:
+        reading = reading_from_label(label)
+        return F.when(reading > F.col("_ceiling"), F.col("_ceiling")).otherwise(reading)
+
+    routed = scored.withColumns({**labels, "_ceiling": ceiling})
+    return routed.select(*rows.columns, *(prediction(label).alias(name) for name, label in zip(variants, labels)))

@@ -95,6 +95,13 @@ def by_side(splits: pa.Table, measure: str) -> np.ndarray:
     return as_matrix([splits[f"left_{measure}"], splits[f"right_{measure}"]]).ravel()
 
 
+def of_trees(trees: Sequence[pa.Table]) -> pa.Table:
+    """The splits of several trees in one table, each with the number of its ``tree``."""
+    return pa.concat_tables(
+        splits.append_column("tree", [np.full(len(splits), number, np.int16)]) for number, splits in enumerate(trees)
+    )
+
+
 def as_matrix(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     return np.column_stack([column.to_numpy() for column in columns])
 

@@ -11,8 +11,9 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,7 @@ from meterspark.models.tree_splits import (
     by_side,
     candidate_thresholds,
     children,
+    of_trees,
 )
 from meterspark.sources.files import SharedPath
 from meterspark.sources.scratch import Scratch
@@ -52,6 +54,7 @@ BRANCH_SHARE = 1 / 16
 FEW_POINTS = 2**17
 
 _LARGEST_FLOAT = 3.4e38
+_SPLITS_OF_TREES = from_arrow_schema(SPLITS).add("tree", "short")
 
 
 @dataclass(frozen=True)
@@ -100,13 +103,28 @@ class Tree:
 
         Raises ``ValueError``, before growing anything, if the tree could get more than ``max_leaves``.
         """
+        return cls.fit_each(examples, inputs, label, row_count, settings, [settings.min_leaf_rows])[0]
+
+    @classmethod
+    def fit_each(
+        cls,
+        examples: DataFrame,
+        inputs: Sequence[str],
+        label: Column,
+        row_count: int,
+        settings: TreeSettings,
+        leaf_sizes: Sequence[int],
+    ) -> list[Tree]:
+        """What :meth:`fit` gives for each ``min_leaf_rows``. The trees share their points, and most passes."""
+        settings = replace(settings, min_leaf_rows=min(leaf_sizes))
         with Scratch(examples.sparkSession) as scratch:
             points = Points.of(examples, inputs, label, settings, scratch)
             if min(points.count, row_count // settings.min_leaf_rows, 2**settings.max_depth) > settings.max_leaves:
                 enough = row_count // settings.max_leaves + 1
                 raise ValueError(f"the tree could exceed max_leaves; raise that, or set min_leaf_rows to {enough}")
-            splits = grow(points.blocks, points.search, settings.branch_points)
-            return cls(splits, points.label_sum / row_count, len(inputs))
+            searches = [replace(points.search, min_leaf_rows=size) for size in leaf_sizes]
+            grown = _grow_each(points.blocks, searches, settings.branch_points, _Top())
+            return [cls(splits, points.label_sum / row_count, len(inputs)) for splits in grown]
 
     def with_output(self, rows: DataFrame, inputs: Sequence[str], name: str, wanted: Column | bool = True) -> DataFrame:
         """Add the model's output as ``name``. It means nothing for rows that have a null input or aren't ``wanted``."""
@@ -220,51 +238,82 @@ def _thresholds(values: DataFrame, count: int, settings: TreeSettings) -> list[n
     return [candidate_thresholds(column.to_numpy(), settings.max_bins) for column in sample.columns]
 
 
-def grow(blocks: DataFrame, search: SplitSearch, branch_points: int) -> pa.Table:
-    """All splits of the tree over these blocks of points, in the order of their nodes."""
-    top, large, small = SPLITS.empty_table(), np.array([ROOT]), np.empty(0, np.int64)
-    at_once, searched, searched_share = max(1, BINS_PER_PASS // search.offsets[-1]), blocks, 1.0
-    with Scratch(blocks.sparkSession) as scratch:
-        while len(large) and large[0] < 2**search.max_depth:
-            # The last large nodes of a lopsided tree mustn't cost a pass over all points for each level.
-            share = _share_of_points(top, large)
-            if 3 * share < searched_share and searched_share * _point_count(top) > branch_points:
-                searched = scratch.materialize(searched.mapInArrow(partial(search.within, top, large), blocks.schema))
-                searched_share = share
-            passes = np.split(large, range(at_once, len(large), at_once))
-            level = pa.concat_tables(_split_large_nodes(searched, search, top, some) for some in passes).sort_by("node")
-            top = pa.concat_tables([top, level])
-            most = min(branch_points, max(FEW_POINTS, BRANCH_SHARE * _point_count(top)))
-            nodes, is_large = children(level), by_side(level, "points") > most
-            large, small = nodes[is_large], np.append(small, nodes[~is_large])
-    small = small[small < 2**search.max_depth]
-    return pa.concat_tables([top, _grow_branches(blocks, search, top, small)]).sort_by("node") if len(small) else top
+class _Top(NamedTuple):
+    """The ``splits`` that the cluster has found so far, and the ``large`` and ``small`` nodes still to be split."""
+
+    splits: pa.Table = SPLITS.empty_table()
+    large: np.ndarray = np.array([ROOT])
+    small: np.ndarray = np.empty(0, np.int64)
 
+    @property
+    def points(self) -> int:
+        return by_side(self.splits[:1], "points").sum()
 
-def _point_count(top: pa.Table) -> int:
-    return by_side(top[:1], "points").sum()
+    @property
+    def large_share(self) -> float:
+        """The share of the points that lies in large nodes."""
+        sizes = by_side(self.splits, "points")[np.isin(children(self.splits), self.large)]
+        return sizes.sum() / self.points if len(self.splits) else 1.0
 
+    def deepened(self, level: pa.Table, branch_points: int) -> _Top:
+        top = self._replace(splits=pa.concat_tables([self.splits, level]))
+        most = min(branch_points, max(FEW_POINTS, BRANCH_SHARE * top.points))
+        nodes, is_large = children(level), by_side(level, "points") > most
+        return top._replace(large=nodes[is_large], small=np.append(self.small, nodes[~is_large]))
 
-def _share_of_points(top: pa.Table, nodes: np.ndarray) -> float:
-    return by_side(top, "points")[np.isin(children(top), nodes)].sum() / _point_count(top) if len(top) else 1.0
 
+def grow(blocks: DataFrame, search: SplitSearch, branch_points: int) -> pa.Table:
+    """All splits of the tree over these blocks of points, in the order of their nodes."""
+    return _grow_each(blocks, [search], branch_points, _Top())[0]
 
-def _split_large_nodes(blocks: DataFrame, search: SplitSearch, top: pa.Table, nodes: np.ndarray) -> pa.Table:
+
+def _grow_each(blocks: DataFrame, searches: Sequence[SplitSearch], branch_points: int, top: _Top) -> list[pa.Table]:
+    """Finish a tree for each search. They differ in leaf size, and share their passes while their tops agree."""
+    first, searched, searched_share = searches[0], blocks, 1.0
+    at_once = max(1, BINS_PER_PASS // first.offsets[-1])
+    with Scratch(blocks.sparkSession) as scratch:
+        while len(top.large) and top.large[0] < 2**first.max_depth:
+            # The last large nodes of a lopsided tree mustn't cost a pass over all points for each level.
+            if 3 * top.large_share < searched_share and searched_share * top.points > branch_points:
+                unsettled = searched.mapInArrow(partial(first.within, top.splits, top.large), blocks.schema)
+                searched, searched_share = scratch.materialize(unsettled), top.large_share
+            passes = np.split(top.large, range(at_once, len(top.large), at_once))
+            found = pa.concat_tables(_split_large_nodes(searched, searches, top.splits, some) for some in passes)
+            tops = [top.deepened(level.sort_by("node"), branch_points) for level in _by_tree(found, len(searches))]
+            if any(own.splits != tops[0].splits for own in tops[1:]):
+                return [_grow_each(blocks, [search], branch_points, own)[0] for search, own in zip(searches, tops)]
+            top = tops[0]
+    small = top.small[top.small < 2**first.max_depth]
+    if not len(small):
+        return [top.splits] * len(searches)
+    branches = _by_tree(_grow_branches(blocks, searches, top.splits, small), len(searches))
+    return [pa.concat_tables([top.splits, own]).sort_by("node") for own in branches]
+
+
+def _by_tree(splits: pa.Table, count: int) -> list[pa.Table]:
+    numbers, splits = splits["tree"].to_numpy(), splits.drop_columns("tree")
+    return [splits] if count == 1 else [splits.filter(numbers == number) for number in range(count)]
+
+
+def _split_large_nodes(
+    blocks: DataFrame, searches: Sequence[SplitSearch], top: pa.Table, nodes: np.ndarray
+) -> pa.Table:
     """One pass over the points. A node's group has a row per input and bin, however many points it holds."""
-    parts = blocks.mapInArrow(partial(search.partial_histograms, top, nodes), from_arrow_schema(HISTOGRAM))
+    parts = blocks.mapInArrow(partial(searches[0].partial_histograms, top, nodes), from_arrow_schema(HISTOGRAM))
     histograms = parts.repartition("node").groupBy(*CELL).agg(*(F.sum(name).alias(name) for name in SUMS))
 
     def best_split(histogram: pa.Table) -> pa.Table:
-        return search.best_splits(histogram.sort_by([("input", "ascending"), ("bin", "ascending")]))
+        histogram = histogram.sort_by([("input", "ascending"), ("bin", "ascending")])
+        return of_trees([search.best_splits(histogram) for search in searches])
 
-    return histograms.groupBy("node").applyInArrow(best_split, from_arrow_schema(SPLITS)).toArrow()
+    return histograms.groupBy("node").applyInArrow(best_split, _SPLITS_OF_TREES).toArrow()
 
 
-def _grow_branches(blocks: DataFrame, search: SplitSearch, top: pa.Table, nodes: np.ndarray) -> pa.Table:
+def _grow_branches(blocks: DataFrame, searches: Sequence[SplitSearch], top: pa.Table, nodes: np.ndarray) -> pa.Table:
     """The splits below these small nodes. The points of a large node that has no split stay where they are."""
 
     def branch(own: pa.Table) -> pa.Table:
-        return search.branch(own)
+        return of_trees([search.branch(own) for search in searches])
 
-    placed = blocks.mapInArrow(partial(search.placed, top, nodes), from_arrow_schema(PLACED_BLOCKS))
-    return placed.groupBy("node").applyInArrow(branch, from_arrow_schema(SPLITS)).toArrow()
+    placed = blocks.mapInArrow(partial(searches[0].placed, top, nodes), from_arrow_schema(PLACED_BLOCKS))
+    return placed.groupBy("node").applyInArrow(branch, _SPLITS_OF_TREES).toArrow()

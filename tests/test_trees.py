@@ -120,3 +120,15 @@ def test_a_lopsided_tree_is_the_same_when_its_passes_leave_out_the_settled_point
         by_cluster = Tree.fit(rows, ["id"], label, 200, TreeSettings(1, branch_points=20))
     assert len(plans) > 1
     assert by_cluster == Tree.fit(rows, ["id"], label, 200, TreeSettings(1))
+
+
+@pytest.mark.parametrize("leaf_sizes", [(2, 5, 40), (1, 190, 300)], ids=["tops agree", "tops differ"])
+def test_trees_of_several_leaf_sizes_share_their_points_and_equal_exhaustive_searches(spark, leaf_sizes):
+    values, labels = random_examples(400)
+    examples = as_table(spark, values, labels)
+    with written_plans() as plans:
+        trees = Tree.fit_each(examples, INPUTS, F.col("label"), 400, TreeSettings(), leaf_sizes)
+    assert len(plans) == 1
+    for size, tree in zip(leaf_sizes, trees, strict=True):
+        found = tree.with_output(examples, INPUTS, "output").toArrow().sort_by("number")["output"]
+        np.testing.assert_allclose(found, exhaustive_outputs(values, labels, size, 62), atol=1e-9)
