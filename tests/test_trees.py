@@ -1,5 +1,6 @@
 """Trees equal those of an exhaustive search, wherever their nodes are split."""
 
+import re
 from fractions import Fraction
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from meterspark.models.tree_splits import ROOT, SPLITS, SplitSearch, candidate_thresholds
 from meterspark.models.trees import Tree, TreeSettings
 from meterspark.sources.literals import small_table
-from tests.support import written_plans
+from tests.support import executed_plan, written_plans
 
 INPUTS = ["a", "b", "c"]
 
@@ -132,3 +133,10 @@ def test_trees_of_several_leaf_sizes_share_their_points_and_equal_exhaustive_sea
     for size, tree in zip(leaf_sizes, trees, strict=True):
         found = tree.with_output(examples, INPUTS, "output").toArrow().sort_by("number")["output"]
         np.testing.assert_allclose(found, exhaustive_outputs(values, labels, size, 62), atol=1e-9)
+
+
+def test_the_inputs_of_a_row_reach_the_tree_as_one_array_with_zero_for_null(spark):
+    tree = Tree.fit(spark.range(-2, 3).withColumn("x", F.lit(1)), ["x", "id"], F.col("id"), 5, TreeSettings(1))
+    scored = tree.with_output(small_table(spark, [(None, 2), (1, None)], "x int, id long"), ["x", "id"], "output")
+    assert re.search(r"output\(true, array\(", executed_plan(scored))
+    assert {row["id"]: row["output"] for row in scored.collect()} == {2: 2, None: 0}
