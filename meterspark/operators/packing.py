@@ -11,36 +11,50 @@ which occurs so many ``times``, and these packs spread over the cluster like any
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from meterspark.operators.lookup import join_lookup, measured
 from meterspark.operators.quantiles import MAX_GROUP_VALUES, exact_quantiles, interpolated
-from meterspark.sources.schemas import SERIES
+from meterspark.sources.schemas import SERIES, SERIES_MONTH
 from meterspark.sources.scratch import materialize
 
+# A task holds so many readings before it sends them on, and packs about so many at once.
+_SENT_AT_ONCE = 2**20
+_PACKED_AT_ONCE = 2**19
+# Fewer readings than this aren't worth a task.
+_FEW_READINGS = 2**16
+
 
 def pack_readings(
-    readings: DataFrame, sizes: DataFrame | None = None, max_series_rows: int = MAX_GROUP_VALUES
+    readings: DataFrame, sizes: DataFrame | None = None, max_series_rows: int = MAX_GROUP_VALUES, timed: bool = False
 ) -> DataFrame:
     """A scratch table of the packs of the known readings.
 
     ``sizes`` has the ``row_count`` of each series, as the meter usage table does. Without it,
-    the readings are counted first.
+    the readings are counted first. Ordinary packs that are ``timed`` list when their values were ``taken_at``.
     """
     if sizes is None:
-        sizes = readings.groupBy(SERIES).agg(F.count("*").alias("row_count"))
-    crowded = measured(sizes.where(F.col("row_count") > max_series_rows).select(*SERIES, "row_count"))
-    reading, is_crowded = F.col("meter_reading"), F.col("row_count").isNotNull()
-    packs = materialize(
-        join_lookup(readings.dropna(subset="meter_reading"), crowded, SERIES)
-        .groupBy(*SERIES, F.month("ts").alias("month"), F.when(is_crowded, reading).alias("value"))
-        .agg(F.count("*").alias("times"), F.sort_array(F.collect_list(F.when(~is_crowded, reading))).alias("values"))
+        sizes = materialize(readings.groupBy(SERIES).agg(F.count("*").alias("row_count")))
+    total, largest = (figure or 0 for figure in sizes.agg(F.sum("row_count"), F.max("row_count")).first())
+    known = readings.dropna(subset="meter_reading").withColumn("month", F.month("ts"))
+    if largest <= max_series_rows:
+        # Told once that no pack has a ``value``, the optimizer drops the work for crowded series from every plan.
+        return materialize(_listed(known, total, timed)).withColumn("value", F.lit(None).cast("double"))
+    crowded = measured(sizes.where(F.col("row_count") > max_series_rows).select(SERIES))
+    listed = _listed(join_lookup(known, crowded, SERIES, "left_anti"), total, timed)
+    counted = (
+        join_lookup(known, crowded, SERIES, "left_semi")
+        .groupBy(*SERIES_MONTH, F.col("meter_reading").alias("value"))
+        .agg(F.count("*").alias("times"), F.array().cast("array<double>").alias("values"))
     )
-    # Told once that no pack has a ``value``, the optimizer drops the work for crowded series from every plan.
-    return packs.withColumn("value", F.lit(None).cast("double")) if crowded.isEmpty() else packs
+    return materialize(listed.unionByName(counted, allowMissingColumns=True))
 
 
 def ordinary_packs(packs: DataFrame) -> DataFrame:
@@ -81,3 +95,58 @@ def packed_quantiles(packs: DataFrame, within: Sequence[str], quantiles: Mapping
     ordinary = with_quantiles(groups, quantiles).select(*keys, "value_count", *quantiles)
     crowded = crowded_packs(packs).select(*keys, "value", "times")
     return ordinary if crowded.isEmpty() else ordinary.unionByName(exact_quantiles(crowded, keys, quantiles))
+
+
+def _listed(readings: DataFrame, row_count: int, timed: bool) -> DataFrame:
+    """The ordinary packs of at most ``row_count`` readings.
+
+    ``collect_list`` would sort all rows of a task, and spill them. So the series are dealt into lots of bounded
+    size, and the readings travel to their lot as compressed columns.
+    """
+    keys, lists = list(SERIES_MONTH), {"values": "meter_reading"} | ({"taken_at": "ts"} if timed else {})
+    busy = min(2 * readings.sparkSession.sparkContext.defaultParallelism, row_count // _FEW_READINGS)
+    lots = max(1, busy, math.ceil(row_count / _PACKED_AT_ONCE))
+
+    def parcels_of(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.concat_batches(held)
+        labels = {name: pc.list_element(rows["labels"], place) for place, name in enumerate(["lot", *keys])}
+        table = pa.record_batch(labels | {name: rows[name] for name in lists}).sort_by("lot")
+        (numbers, counts), table = table["lot"].value_counts().flatten(), table.drop_columns("lot")
+        parcels, options = [], pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        for count in counts.to_pylist():
+            with pa.ipc.new_stream(sink := pa.BufferOutputStream(), table.schema, options=options) as writer:
+                writer.write(table[:count])
+            parcels.append(sink.getvalue().to_pybytes())
+            table = table[count:]
+        return pa.record_batch({"lot": numbers, "parcel": parcels})
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in filter(len, batches):
+            held.append(batch)
+            if sum(map(len, held)) >= _SENT_AT_ONCE:
+                yield parcels_of(held)
+                held = []
+        if held:
+            yield parcels_of(held)
+
+    def pack(lot: pa.Table) -> pa.Table:
+        options = pa.ipc.IpcReadOptions(use_threads=False)
+        parts = [pa.ipc.open_stream(parcel.as_buffer(), options=options).read_next_batch() for parcel in lot["parcel"]]
+        # Without threads, each list keeps the order of the rows.
+        groups = pa.table(pa.concat_batches(parts).sort_by("values")).group_by(keys, use_threads=False)
+        packs = groups.aggregate([(name, "list") for name in lists]).sort_by([(key, "ascending") for key in keys])
+        return packs.rename_columns({f"{name}_list": name for name in lists})
+
+    # Spark hands over one array much faster than a column for each number.
+    labels = F.array(F.pmod(F.hash(*SERIES), F.lit(lots)).cast("long"), *keys).alias("labels")
+    rows = readings.select(labels, *(F.col(source).alias(name) for name, source in lists.items()))
+    fields = [StructField(key, LongType()) for key in keys]
+    fields += [StructField(name, ArrayType(rows.schema[name].dataType)) for name in lists]
+    packs = rows.mapInArrow(send, "lot long, parcel binary").groupBy("lot").applyInArrow(pack, StructType(fields))
+    return packs.select(
+        *(F.col(key).cast(readings.schema[key].dataType) for key in keys),
+        F.lit(None).cast("double").alias("value"),
+        F.size("values").cast("long").alias("times"),
+        *lists,
+    )

@@ -13,7 +13,8 @@ from meterspark.operators.lookup import join_lookup, measured
 from meterspark.operators.packing import crowded_packs, ordinary_packs, packed_quantiles, unpacked, with_quantiles
 from meterspark.operators.quantiles import QUARTILES
 from meterspark.rules import DEFAULT_RULES, CleaningRules, ExcludedPeriod, OutlierFactors
-from meterspark.sources.schemas import READING_COLUMNS, READING_KEY, SERIES_MONTH
+from meterspark.sources.schemas import READING_COLUMNS, READING_KEY, SERIES, SERIES_MONTH
+from meterspark.sources.scratch import materialize
 
 # What cleaning can decide about a reading, in the order in which it is tested.
 REASONS = ("missing", "excluded", "low", "high", "kept")
@@ -79,10 +80,27 @@ def remove_outliers(readings: DataFrame, monthly: DataFrame, rules: CleaningRule
 
 
 def clean_readings(
-    readings: DataFrame, buildings: DataFrame, monthly: DataFrame, rules: CleaningRules = DEFAULT_RULES
+    readings: DataFrame,
+    buildings: DataFrame,
+    monthly: DataFrame,
+    rules: CleaningRules = DEFAULT_RULES,
+    packs: DataFrame | None = None,
 ) -> DataFrame:
-    """Drop missing readings, bad periods and outliers. Repeated rows stay."""
-    return remove_outliers(trusted_readings(readings, buildings, rules), monthly, rules)
+    """Drop missing readings, bad periods and outliers. Repeated rows stay.
+
+    If ``monthly`` was taken from timed ``packs`` of these readings, giving them spares a shuffle: an ordinary
+    pack holds the quartiles of its month, so only crowded series have their bounds joined.
+    """
+    if packs is None:
+        return remove_outliers(trusted_readings(readings, buildings, rules), monthly, rules)
+    bounded = _with_own_bounds(exclude_periods(packs, buildings, rules), rules)
+    listed = F.inline(F.arrays_zip("taken_at", "values")).alias("ts", "meter_reading")
+    kept = bounded.select(*SERIES, "lower_bound", "upper_bound", listed).where(_side().isNull()).select(READING_COLUMNS)
+    if crowded_packs(packs).isEmpty():
+        return kept
+    crowded = materialize(crowded_packs(packs).select(SERIES).distinct())
+    readings, monthly = (join_lookup(rows, crowded, SERIES, "left_semi") for rows in (readings, monthly))
+    return kept.unionByName(clean_readings(readings, buildings, monthly, rules).select(READING_COLUMNS))
 
 
 def kept_totals(packs: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -93,7 +111,7 @@ def kept_totals(packs: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
     """
     crowded = crowded_packs(packs)
     crowded = join_lookup(crowded, outlier_bounds(monthly_median_iqr(crowded), rules), SERIES_MONTH)
-    ordinary = with_quantiles(ordinary_packs(packs), QUARTILES).withColumn("iqr", _iqr()).withColumns(_bounds(rules))
+    ordinary = _with_own_bounds(packs, rules)
     total = F.sum(F.col("meter_reading") * F.col("times"))
     return (
         unpacked(crowded.unionByName(ordinary.select(crowded.columns)))
@@ -152,6 +170,11 @@ def _bounds(rules: CleaningRules) -> dict[str, Column]:
     return {name: truncate(bound) for name, bound in bounds.items()} if rules.truncate_bounds else bounds
 
 
+def _with_own_bounds(packs: DataFrame, rules: CleaningRules) -> DataFrame:
+    """The ordinary packs, each with the bounds that its values give."""
+    return with_quantiles(ordinary_packs(packs), QUARTILES).withColumn("iqr", _iqr()).withColumns(_bounds(rules))
+
+
 def _side() -> Column:
     reading = F.col("meter_reading")
     return F.when(reading < F.col("lower_bound"), "low").when(reading > F.col("upper_bound"), "high")

@@ -122,7 +122,7 @@ def clean_weather(weather: DataFrame, gaps: DataFrame, sites: DataFrame) -> Data
     borrowed = impute_from_peers(append_gap_rows(weather, gaps), sites)
     borrowed = materialize(borrowed.select(*WEATHER_KEY, *FILLED_MEASURES))
     lacking = _measures_that_a_site_lacks(borrowed)
-    medians = column_medians(distinct_weather(weather), lacking) if lacking else {}
+    medians = column_medians(weather.select(*WEATHER_KEY, *lacking).distinct(), lacking) if lacking else {}
     filled = fill_in_time(borrowed)
     return (
         (filled.fillna(medians) if medians else filled)

@@ -111,7 +111,13 @@ class Cleaning:
 
     def clean_readings(self) -> DataFrame:
         sources = (self._readings(), self.inputs["buildings"], self.monthly_median_iqr())
-        return self._table("clean_readings", lambda: readings.clean_readings(*sources, self.rules))
+
+        def build() -> DataFrame:
+            # Reused statistics may come from other readings than those in the packs.
+            packs = None if self.settings.reuse_supporting else self._packs()
+            return readings.clean_readings(*sources, self.rules, packs)
+
+        return self._table("clean_readings", build)
 
     def clean_buildings(self) -> DataFrame:
         raw = self.inputs["buildings"]
@@ -158,7 +164,7 @@ class Cleaning:
         return rows if end is None else rows.where(F.col("ts") < wall_clock(end))
 
     def _packs(self) -> DataFrame:
-        return self._once("packs", lambda: pack_readings(self._readings(), self._by_series()))
+        return self._once("packs", lambda: pack_readings(self._readings(), self._by_series(), timed=True))
 
     def _outside_bad_periods(self, rows: DataFrame) -> DataFrame:
         return readings.exclude_periods(rows, self.inputs["buildings"], self.rules)

@@ -2,11 +2,13 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterspark.operators import features, readings, weather
+from meterspark.operators.packing import pack_readings
 from meterspark.sources.scratch import materialize
-from tests.support import NO_BROADCAST, at, configured, executed_plan, rows_of, table
+from tests.support import NO_BROADCAST, at, configured, executed_plan, rows_of, table, written_plans
 
 START = "timestamp_ntz '2016-01-01 00:00:00'"
 
@@ -60,3 +62,23 @@ def test_the_daily_profile_takes_one_shuffle(spark):
         days = features.daily_weather_profile(some_readings(spark), buildings, statistics, hourly_weather(spark, 5000))
         assert shuffles(days) == 1
         assert rows_of(days) == [(3, 0, 1, 3, 3, *[2] * 6)]
+
+
+@pytest.mark.parametrize("max_series_rows", [20, 1000])
+def test_cleaning_from_packs_keeps_the_same_readings_without_another_shuffle(spark, max_series_rows):
+    values = [None, -40.0, *map(float, range(10, 20)), 12.0, 900.0]
+    series = [(1, 0, "01"), (1, 0, "07"), (2, 1, "01"), (2, 3, "01"), (799, 0, "02"), (None, 0, "01")]
+    rows = [
+        (building, meter, at(f"{month}-{day % 9 + 1:02d}"), value)
+        for building, meter, month in series
+        for day, value in enumerate(values)
+    ]
+    raw = materialize(table(spark, "readings", rows + rows[20:24]))
+    buildings = materialize(table(spark, "buildings", [{"building_id": 1, "site_id": 0}]))
+    with written_plans() as plans:
+        packs = pack_readings(raw, max_series_rows=max_series_rows, timed=True)
+    assert not any("ObjectHashAggregate" in plan for plan in plans)
+    monthly = materialize(readings.monthly_median_iqr(readings.exclude_periods(packs, buildings)))
+    cleaned = readings.clean_readings(raw, buildings, monthly, packs=packs)
+    assert shuffles(cleaned) == 0
+    assert rows_of(cleaned) == rows_of(readings.clean_readings(raw, buildings, monthly)) != []
