@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from meterspark.models.tree_splits import SPLITS, by_side
+from meterspark.models.tree_splits import FITTED, by_side
 from meterspark.models.trees import Points, Tree, TreeSettings, grow, input_values, shared_routers, summed_outputs
 from meterspark.sources.files import SharedPath
 from meterspark.sources.scratch import Scratch
@@ -104,7 +104,7 @@ class BoostedTrees:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedTrees:
         notes = json.loads(SharedPath(spark, f"{path}/trees.json").read_text())
-        stored = spark.read.schema(from_arrow_schema(SPLITS).add("tree", "long")).parquet(f"{path}/splits").toArrow()
+        stored = spark.read.schema(from_arrow_schema(FITTED).add("tree", "long")).parquet(f"{path}/splits").toArrow()
         splits = (stored.filter(pc.field("tree") == number).drop_columns("tree") for number in range(len(notes)))
         return cls([Tree(own.sort_by("node"), **note) for own, note in zip(splits, notes)])
 
@@ -121,4 +121,4 @@ def _next_splits(residuals: DataFrame, first: SplitSearch, reach: float, branch_
         residuals.unpersist()
     # Gains count in units of their root's scale, and must add up with those of the first tree.
     factors = {"left_mean": rate, "right_mean": rate, "gain": rate * (2 - rate) * 4.0 ** (scale - first.scale)}
-    return pa.table([pc.multiply(splits[name], factors.get(name, 1)) for name in SPLITS.names], SPLITS)
+    return pa.table([pc.multiply(splits[name], factors.get(name, 1)) for name in FITTED.names], FITTED)

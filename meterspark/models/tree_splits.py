@@ -32,6 +32,8 @@ SPLITS = pa.schema(
     [(name, pa.int64()) for name in ("node", "input", "left_points", "right_points", "left_scale", "right_scale")]
     + [(name, pa.float64()) for name in ("threshold", "gain", "left_mean", "right_mean")]
 )
+# What a finished tree keeps of its splits.
+FITTED = pa.schema(map(SPLITS.field, ("node", "input", "threshold", "gain", "left_mean", "right_mean")))
 # Binned points travel many to a row, so that a pass over them costs Spark hardly more than copying bytes.
 BLOCKS = pa.schema([("points", pa.binary())])
 PLACED_BLOCKS = pa.schema([("node", pa.int64()), ("scale", pa.int64()), *BLOCKS])
@@ -171,7 +173,7 @@ class SplitSearch:
         return self.blocks(pa.record_batch(list(matrix.T.copy()), names) for matrix in matrices)
 
     def residuals(self, trees: Sequence[pa.Table], batches: Batches) -> Batches:
-        """Blocks whose labels are what the outputs of these tables of :data:`SPLITS` leave unexplained."""
+        """Blocks whose labels are what the outputs of these :data:`FITTED` trees leave unexplained."""
         routers = [Router.of(self._by_bins(splits), "mean", 0) for splits in trees]
         for points in map(self._points, batches):
             for some in _portions(points):
@@ -206,8 +208,8 @@ class SplitSearch:
                 own = np.flatnonzero(places >= 0)
                 some, places = some.take(own), places.take(own)
                 _add_points(sums, self._cells(some, places), some, scales[places])
-        filled = np.flatnonzero(sums[0])
-        yield from self._as_histograms(wanted, scales, filled, sums[:, filled]).to_batches(_POINTS_AT_ONCE)
+        for filled in _portions(np.flatnonzero(sums[0])):
+            yield from self._as_histograms(wanted, scales, filled, sums[:, filled]).to_batches()
 
     def best_splits(self, histograms: pa.Table) -> pa.Table:
         """The split of each node that has one. Of equally good ones, the first input and lowest threshold win."""
@@ -243,14 +245,14 @@ class SplitSearch:
         """All splits from the ``node`` of these :data:`PLACED_BLOCKS` downwards, found a few nodes at a time."""
         points = np.concatenate([self._points(batch) for batch in blocks.to_batches()])
         pending = [_Level(points, np.zeros(len(points), np.intp), *_columns(blocks[:1], "node", "scale"))]
-        found = [SPLITS.empty_table()]
+        found = [FITTED.empty_table()]
         while pending:
             level = pending.pop()
             if len(level.nodes) > 1 and len(level.points) > _POINTS_SIDE_BY_SIDE:
                 pending += level.halves()
             elif len(level.nodes) and level.nodes[0] < 2**self.max_depth:
                 if len(splits := self.best_splits(self._histograms(*level))):
-                    found.append(splits)
+                    found.append(splits.select(FITTED.names))
                     pending.append(self._below(level, splits))
         return pa.concat_tables(found).combine_chunks()
 

@@ -22,9 +22,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from meterspark.models.shared_arrays import opened, shared
 from meterspark.models.tree_splits import (
     BLOCKS,
     CELL,
+    FITTED,
     HISTOGRAM,
     PLACED_BLOCKS,
     ROOT,
@@ -54,7 +56,6 @@ BRANCH_SHARE = 1 / 16
 FEW_POINTS = 2**17
 
 _LARGEST_FLOAT = 3.4e38
-_SPLITS_OF_TREES = from_arrow_schema(SPLITS).add("tree", "short")
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,7 @@ class TreeSettings:
         max_bins: The most ranges into which candidate thresholds cut an input.
         seed: Seeds the choice of those thresholds.
         branch_points: The most points of which one task grows a branch. It changes only the cost.
-        max_leaves: Every worker holds the tree, at 26 bytes a leaf. A fit that could exceed this is refused.
+        max_leaves: Every executor holds the tree, at 26 bytes a leaf. A fit that could exceed this is refused.
     """
 
     min_leaf_rows: int = 100
@@ -156,7 +157,7 @@ class Tree:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Tree:
-        splits = spark.read.schema(from_arrow_schema(SPLITS)).parquet(f"{path}/splits").toArrow()
+        splits = spark.read.schema(from_arrow_schema(FITTED)).parquet(f"{path}/splits").toArrow()
         return cls(splits.sort_by("node"), **json.loads(SharedPath(spark, f"{path}/tree.json").read_text()))
 
 
@@ -195,17 +196,21 @@ class Points:
 
 def shared_routers(trees: Sequence[Tree]) -> Broadcast:
     """Send the trees to the workers, as plain arrays that any of them can read."""
-    return SparkContext.getOrCreate().broadcast([tuple(Router.of(tree.splits, "mean", tree.mean)) for tree in trees])
+    routers = (Router.of(tree.splits, "mean", tree.mean) for tree in trees)
+    return SparkContext.getOrCreate().broadcast([tuple(map(shared, router)) for router in routers])
 
 
 def summed_outputs(routers: Broadcast, inputs: Sequence[Column], wanted: Column | bool) -> Column:
     """The sum of the outputs of some :func:`shared_routers`, or 0 in a row that isn't ``wanted``."""
+    trees = []
 
     @F.arrow_udf("double")
     def output(is_wanted: pa.Array, values: pa.Array) -> pa.Array:
         outputs, own = np.zeros(len(is_wanted)), np.flatnonzero(is_wanted.fill_null(False))
         if len(own):
-            asked, trees = list_matrix(values).take(own, axis=0), map(Router._make, routers.value)
+            if not trees:
+                trees.extend(Router(*map(opened, arrays)) for arrays in routers.value)
+            asked = list_matrix(values).take(own, axis=0)
             outputs[own] = sum(tree.outputs[tree.leaves(asked)] for tree in trees)
         return pa.array(outputs)
 
@@ -285,11 +290,11 @@ def _grow_each(blocks: DataFrame, searches: Sequence[SplitSearch], branch_points
             if any(own.splits != tops[0].splits for own in tops[1:]):
                 return [_grow_each(blocks, [search], branch_points, own)[0] for search, own in zip(searches, tops)]
             top = tops[0]
-    small = top.small[top.small < 2**first.max_depth]
+    small, upper = top.small[top.small < 2**first.max_depth], top.splits.select(FITTED.names)
     if not len(small):
-        return [top.splits] * len(searches)
+        return [upper] * len(searches)
     branches = _by_tree(_grow_branches(blocks, searches, top.splits, small), len(searches))
-    return [pa.concat_tables([top.splits, own]).sort_by("node") for own in branches]
+    return [pa.concat_tables([upper, own]).sort_by("node") for own in branches]
 
 
 def _by_tree(splits: pa.Table, count: int) -> list[pa.Table]:
@@ -308,7 +313,7 @@ def _split_large_nodes(
         histogram = histogram.sort_by([("input", "ascending"), ("bin", "ascending")])
         return of_trees([search.best_splits(histogram) for search in searches])
 
-    return histograms.groupBy("node").applyInArrow(best_split, _SPLITS_OF_TREES).toArrow()
+    return histograms.groupBy("node").applyInArrow(best_split, from_arrow_schema(SPLITS).add("tree", "short")).toArrow()
 
 
 def _grow_branches(blocks: DataFrame, searches: Sequence[SplitSearch], top: pa.Table, nodes: np.ndarray) -> pa.Table:
@@ -318,4 +323,4 @@ def _grow_branches(blocks: DataFrame, searches: Sequence[SplitSearch], top: pa.T
         return of_trees([search.branch(own) for search in searches])
 
     placed = blocks.mapInArrow(partial(searches[0].placed, top, nodes), from_arrow_schema(PLACED_BLOCKS))
-    return placed.groupBy("node").applyInArrow(branch, _SPLITS_OF_TREES).toArrow()
+    return placed.groupBy("node").applyInArrow(branch, from_arrow_schema(FITTED).add("tree", "short")).toArrow()

@@ -1,5 +1,6 @@
 """Trees equal those of an exhaustive search, wherever their nodes are split."""
 
+import pickle
 import re
 from fractions import Fraction
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterspark.models.tree_splits import ROOT, SPLITS, SplitSearch, candidate_thresholds
-from meterspark.models.trees import Tree, TreeSettings
+from meterspark.models.trees import Tree, TreeSettings, shared_routers
 from meterspark.sources.literals import small_table
 from tests.support import executed_plan, written_plans
 
@@ -140,3 +141,15 @@ def test_the_inputs_of_a_row_reach_the_tree_as_one_array_with_zero_for_null(spar
     scored = tree.with_output(small_table(spark, [(None, 2), (1, None)], "x int, id long"), ["x", "id"], "output")
     assert re.search(r"output\(true, array\(", executed_plan(scored))
     assert {row["id"]: row["output"] for row in scored.collect()} == {2: 2, None: 0}
+
+
+def test_a_large_tree_is_not_copied_into_each_worker(spark):
+    leaves = 2**18
+    nodes = np.arange(1, leaves)
+    width = leaves >> np.log2(nodes).astype(int)
+    middles = (nodes + 0.5) * width - leaves
+    splits = {"node": nodes, "input": 0 * nodes, "threshold": middles - 0.5}
+    tree = Tree(pa.table(splits | {"left_mean": middles - 1, "right_mean": middles}), 0.0, 1)
+    assert len(pickle.dumps(shared_routers([tree]).value)) < 3 * leaves
+    found = tree.with_output(spark.range(0, leaves, 7), ["id"], "output").toArrow()
+    assert found["output"].to_pylist() == found["id"].to_pylist()
