@@ -96,8 +96,6 @@ def clean_readings(
     bounded = _with_own_bounds(exclude_periods(packs, buildings, rules), rules)
     listed = F.inline(F.arrays_zip("taken_at", "values")).alias("ts", "meter_reading")
     kept = bounded.select(*SERIES, "lower_bound", "upper_bound", listed).where(_side().isNull()).select(READING_COLUMNS)
-    if crowded_packs(packs).isEmpty():
-        return kept
     crowded = materialize(crowded_packs(packs).select(SERIES).distinct())
     readings, monthly = (join_lookup(rows, crowded, SERIES, "left_semi") for rows in (readings, monthly))
     return kept.unionByName(clean_readings(readings, buildings, monthly, rules).select(READING_COLUMNS))
