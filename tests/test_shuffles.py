@@ -82,3 +82,17 @@ def test_cleaning_from_packs_keeps_the_same_readings_without_another_shuffle(spa
     cleaned = readings.clean_readings(raw, buildings, monthly, packs=packs)
     assert shuffles(cleaned) == 0
     assert rows_of(cleaned) == rows_of(readings.clean_readings(raw, buildings, monthly)) != []
+
+
+def test_cleaning_reads_the_raw_weather_once_and_fills_it_in_one_shuffle(spark):
+    winds = [(1, "01-01", 4.0), (1, "01-01", 4.0), (1, "02-01", None), (1, "03-01", 6.0), (1, "04-01", 9.0)]
+    rows = [{"site_id": site, "ts": at(day), "wind_speed": wind} for site, day, wind in winds]
+    observed = materialize(table(spark, "weather_train", rows))
+    gaps = materialize(table(spark, "weather_train", [{"site_id": site, "ts": at("01-01")} for site in (2, 3)]))
+    sites = materialize(table(spark, "sites", [(site, 0, site, 0, True, 0) for site in (1, 2)]))
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}), written_plans() as plans:
+        cleaned = weather.clean_weather(observed, gaps, sites)
+    folder = observed.inputFiles()[0].split("/")[-3]
+    assert [plan.count("Exchange hashpartitioning") for plan in plans if folder in plan] == [1]
+    assert shuffles(cleaned) == 0
+    assert rows_of(cleaned, "site_id", "wind_speed") == [(1, 4), (1, 4), (1, 6), (1, 9), (2, 4), (3, 6)]
