@@ -55,7 +55,9 @@ def prepare_examples(store: Store, settings: TrainingSettings = TrainingSettings
             examples = with_weather_input(examples, WeatherModel.load(store))
         columns = dict.fromkeys([*READING_COLUMNS, "subset", *inputs])
         examples = with_subset(examples, settings.hold_out).select(*columns)
-        return store.write(f"{settings.model_name}_examples", examples, partition_by=["meter"])
+        # Folders by meter type cost a sort of all examples, which pays only for the several passes of a tree.
+        folders = [] if settings.model.estimator == "linear" else ["meter"]
+        return store.write(f"{settings.model_name}_examples", examples, partition_by=folders)
 
 
 def feature_sample(examples: DataFrame, inputs: tuple[str, ...]) -> DataFrame:
