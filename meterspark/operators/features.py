@@ -34,6 +34,9 @@ BUILDING_TRAITS = ["use_code", "square_feet", "year_built", "floor_count", "volu
 SERIES_TRAITS = ["median_non_zero", "reading_count", "row_count", "active_count"]
 OPTIONAL_FEATURES = [*BUILDING_TRAITS, *SERIES_TRAITS, "dew_temperature", "site_median"]
 
+# So many days of a site are summed up by one task.
+_DAYS_TOGETHER = 16
+
 
 def join_context(facts: DataFrame, buildings: DataFrame, weather: DataFrame) -> DataFrame:
     """Attach the building's details and the weather of its site and time. No row is lost."""
@@ -126,19 +129,22 @@ def daily_weather_profile(
     """Mean relative energy use and weather per site, meter type and day of the year.
 
     The means run over readings, so an hour with more readings weighs more. ``weather`` has one row per site
-    and time. It meets the readings in one shuffle by site and day, which serves both aggregations too.
+    and time. It meets the readings in one shuffle by site and stretch of days, which serves both aggregations too.
+    The readings travel undivided, beside their series' mean: runs of those compress, and quotients don't.
     """
     series = measured(with_site(statistics.select(*SERIES, SERIES_MEAN), buildings, "inner"))
     sited = join_lookup(readings, series, SERIES, "inner", stored=True)
     observed = weather.dropna(subset=WEATHER_KEY).select(*WEATHER_KEY, F.struct(*WEATHER_FEATURES).alias("weather"))
-    day = ["site_id", "day_of_year"]
-    same_time = Window.partitionBy("ts", *day)
+    stretch = ["site_id", "_stretch"]
+    same_time = Window.partitionBy("ts", *stretch)
     hourly = (
-        sited.select(*WEATHER_KEY, "meter", relative_reading())
+        sited.select(*WEATHER_KEY, "meter", SERIES_MEAN, "meter_reading")
         .unionByName(observed, allowMissingColumns=True)
-        .withColumn("day_of_year", F.dayofyear("ts"))
-        .repartition(*day)
-        .groupBy(*day, "ts", "meter")
+        .withColumn("_stretch", F.floor(F.dayofyear("ts") / _DAYS_TOGETHER))
+        .select(*stretch, "meter", SERIES_MEAN, "weather", "meter_reading", "ts")
+        .repartition(*stretch)
+        .select("*", relative_reading())
+        .groupBy(*stretch, "ts", "meter")
         .agg(
             F.count("meter").alias("rows"),
             F.count("relative_reading").alias("relative_rows"),
@@ -149,12 +155,13 @@ def daily_weather_profile(
     )
     return (
         hourly.where(F.col("rows") > 0)
-        .groupBy("site_id", "meter", "day_of_year")
+        .groupBy(*stretch, "meter", F.dayofyear("ts").alias("day_of_year"))
         .agg(
             F.sum("rows").alias("reading_count"),
             F.try_divide(F.sum("relative_total"), F.sum("relative_rows")).alias("relative_reading"),
             *(weighted_mean(F.col(name), F.col("rows")).alias(name) for name in WEATHER_FEATURES),
         )
+        .drop("_stretch")
     )
 
 

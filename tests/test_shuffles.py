@@ -96,3 +96,15 @@ def test_cleaning_reads_the_raw_weather_once_and_fills_it_in_one_shuffle(spark):
     assert [plan.count("Exchange hashpartitioning") for plan in plans if folder in plan] == [1]
     assert shuffles(cleaned) == 0
     assert rows_of(cleaned, "site_id", "wind_speed") == [(1, 4), (1, 4), (1, 6), (1, 9), (2, 4), (3, 6)]
+
+
+def test_the_daily_profile_keeps_neighbouring_days_together_and_divides_after_the_shuffle(spark):
+    buildings = materialize(table(spark, "buildings", [{"building_id": 1, "site_id": 3}]))
+    statistics = materialize(spark.sql(f"SELECT 1L building_id, 0 meter, 2D {features.SERIES_MEAN}"))
+    hours = hourly_weather(spark, 240)
+    rows = hours.selectExpr("1L building_id", "0 meter", "ts", "double(day(ts)) meter_reading")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        days = features.daily_weather_profile(rows, buildings, statistics, hours)
+        assert "relative_reading" not in executed_plan(days).partition("Exchange hashpartitioning")[2]
+        assert len(set(days.select(F.spark_partition_id()).collect())) == 1
+        assert rows_of(days, "day_of_year", "relative_reading") == [(day, day / 2) for day in range(1, 11)]
