@@ -78,7 +78,7 @@ def prepare_forecast_weather(inputs: Inputs, store: Store) -> DataFrame:
     )
     table = forecast_weather_table(store)
     with scratch_scope(store.spark):
-        table.replace(table.partitions(), clean_weather(raw, gaps, inputs["sites"]))
+        table.overwrite(clean_weather(raw, gaps, inputs["sites"]), in_order=True)
     return table.read()
 
 

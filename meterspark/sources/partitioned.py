@@ -110,9 +110,12 @@ class PartitionedTable:
     def has_applied(self, batch: str | None) -> bool:
         return batch is not None and self._last_batch() == batch
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table. The rows are written where they lie, without a shuffle."""
-        self._publish(self._stamped(rows), {}, None, regroup=False)
+    def overwrite(self, rows: DataFrame, in_order: bool = False) -> None:
+        """Replace the whole table. The rows are written where they lie, without a shuffle.
+
+        Files that are ``in_order`` of the layout's column let a reader skip what it doesn't ask for.
+        """
+        self._publish(self._stamped(rows), {}, None, regroup=False, in_order=in_order)
 
     def replace(self, partitions: Sequence[str], rows: DataFrame) -> None:
         """Drop the stored rows of ``partitions`` and add ``rows``, in one step."""
@@ -165,10 +168,19 @@ class PartitionedTable:
         first = next((first for first in range(len(sizes)) if sizes[first] <= sum(sizes[first + 1 :])), -2)
         return numbers[first:]
 
-    def _publish(self, rows: DataFrame, pieces: dict[str, list[int]], batch: str | None, regroup: bool = True) -> None:
+    def _publish(
+        self,
+        rows: DataFrame,
+        pieces: dict[str, list[int]],
+        batch: str | None,
+        regroup: bool = True,
+        in_order: bool = True,
+    ) -> None:
         rows = rows.withColumn("part", self.layout.number())
         if regroup:
-            rows = rows.hint("rebalance", "part").sortWithinPartitions("part", self.layout.column)
+            rows = rows.hint("rebalance", "part")
+        if in_order:
+            rows = rows.sortWithinPartitions("part", self.layout.column)
         notes = {"schema": self.schema.jsonValue(), "layout": repr(self.layout), "keys": self.keys}
         with self.store.publishing(self.name, pieces=pieces, batch=batch or self._last_batch(), **notes) as version:
             rows.write.partitionBy("part").parquet(version.path)
