@@ -123,6 +123,16 @@ def training_features(
     return features.where(F.col("hour").isNotNull())
 
 
+def without_holes(rows: DataFrame) -> DataFrame:
+    """The rows that ``dropna`` keeps, tested column by column.
+
+    Spark moves such tests ahead of the joins, and then needn't shuffle the columns that nothing else reads.
+    """
+    for name in rows.columns:
+        rows = rows.dropna(subset=[name])
+    return rows
+
+
 def daily_weather_profile(
     readings: DataFrame, buildings: DataFrame, statistics: DataFrame, weather: DataFrame
 ) -> DataFrame:

@@ -114,7 +114,7 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 def pca_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the principal axes of the training features, and return each row's coordinates."""
     store = cleaned_store(spark, data_dir, weather_model=False)
-    rows = materialize(stored_features(store).dropna().select(*READING_KEY, *features.TABLE_FEATURES))
+    rows = materialize(features.without_holes(stored_features(store)).select(*READING_KEY, *features.TABLE_FEATURES))
     reduction = Preprocessing.fit(rows, features.TABLE_FEATURES, pca_share=EXPLAINED_SHARE)
     reduction.save(store, "projection")
     return reduction.transform(rows).select(
