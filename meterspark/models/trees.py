@@ -236,6 +236,22 @@ def chosen_outputs(routers: Mapping[int, Broadcast], choice: Column, inputs: Seq
     return output(F.array(*inputs, F.coalesce(choice.cast("double"), F.lit(math.nan))))
 
 
+def varied_outputs(routers: Broadcast, inputs: Sequence[Column], varied: int, choices: Sequence[float]) -> Column:
+    """A list of the :func:`summed_outputs` for each of the ``choices`` in place of input number ``varied``."""
+    trees = []
+
+    @F.arrow_udf("array<double>")
+    def outputs(values: pa.Array) -> pa.Array:
+        if not trees:
+            trees.extend(Router(*map(opened, arrays)) for arrays in routers.value)
+        asked = list_matrix(values).repeat(len(choices), axis=0)
+        asked[:, varied] = np.tile(choices, len(values))
+        found = sum(tree.outputs[tree.leaves(asked)] for tree in trees)
+        return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * len(choices), found)
+
+    return outputs(F.array(*inputs))
+
+
 def input_values(rows: DataFrame, inputs: Sequence[str]) -> list[Column]:
     """The inputs as trees see them: 0 for null, and fractions in single precision.
 

@@ -9,12 +9,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterspark.functions.numbers import all_finite
-from meterspark.models.trees import Tree, TreeSettings
+from meterspark.models.trees import Tree, TreeSettings, input_values, varied_outputs
 from meterspark.operators.features import WEATHER_FEATURES
+from meterspark.rules import METER_TYPES
 from meterspark.sources.store import Store
 
 STORED_AS = "weather_model"
@@ -23,6 +24,8 @@ OUTPUT = "reading_weather_based"
 # With this many bins, thousands of sites can each be told from their neighbours in ``site_id``.
 UNPRUNED = TreeSettings(min_leaf_rows=1, max_bins=2**14)
 
+_HOURLY_OUTPUTS = "_hourly_outputs"
+
 
 def weather_examples(daily_profile: DataFrame) -> DataFrame:
     """The days of a daily weather profile that have a label and all inputs."""
@@ -44,16 +47,29 @@ class WeatherModel:
             return cls(None, None)
         return cls(Tree.fit(examples, INPUTS, label, count, settings), (lowest, highest))
 
+    def hourly_outputs(self, weather: DataFrame) -> dict[str, Column]:
+        """What to add to the rows of ``weather`` so that all readings of a site and time share one call of the tree."""
+        if self.tree is None:
+            return {}
+        inputs = [F.lit(0.0) if name == "meter" else input_values(weather, [name])[0] for name in INPUTS]
+        outputs = varied_outputs(self.tree.routers, inputs, INPUTS.index("meter"), METER_TYPES)
+        return {_HOURLY_OUTPUTS: F.when(all_finite(["site_id", *WEATHER_FEATURES]), outputs)}
+
     def score(self, rows: DataFrame, untrained: float | None = None) -> DataFrame:
         """Add ``reading_weather_based``, null where an input is.
 
-        A model that had no examples gives the value ``untrained``.
+        A model that had no examples gives the value ``untrained``. Rows that were joined to their
+        :meth:`hourly_outputs` take theirs from those, which have none for an unknown meter type.
         """
         if self.tree is None:
             return rows.withColumn(OUTPUT, F.when(all_finite(INPUTS), F.lit(untrained).cast("double")))
         # Rounding in a leaf's mean must not take it outside the labels that it is the mean of.
         lowest, highest = map(F.lit, self.label_range)
         output = F.least(F.greatest(OUTPUT, lowest), highest)
+        if _HOURLY_OUTPUTS in rows.columns:
+            own = (F.when(F.col("meter") == meter, F.col(_HOURLY_OUTPUTS)[no]) for no, meter in enumerate(METER_TYPES))
+            scored = rows.withColumn(OUTPUT, F.coalesce(*own)).drop(_HOURLY_OUTPUTS)
+            return scored.withColumn(OUTPUT, F.when(F.col(OUTPUT).isNotNull(), output))
         scored = self.tree.with_output(rows, INPUTS, OUTPUT)
         return scored.withColumn(OUTPUT, F.when(all_finite(INPUTS), output))
 

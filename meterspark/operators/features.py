@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -85,11 +85,17 @@ def building_profiles(
     return materialize(buildings.drop("primary_use").join(metered, "building_id", "full"))
 
 
-def attach_features(facts: DataFrame, profiles: DataFrame, weather: DataFrame, inputs: Sequence[str] = ()) -> DataFrame:
+def attach_features(
+    facts: DataFrame,
+    profiles: DataFrame,
+    weather: DataFrame,
+    inputs: Sequence[str] = (),
+    per_hour: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """Add all of :data:`FEATURE_COLUMNS`, and the optional ones among ``inputs``.
 
     They come from the :func:`building_profiles` and the cleaned weather. No row is lost: a feature is null
-    where its source has no row.
+    where its source has no row. The columns ``per_hour`` are worked out once for each weather row, and added too.
     """
 
     def feature(name: str) -> Column:
@@ -99,6 +105,8 @@ def attach_features(facts: DataFrame, profiles: DataFrame, weather: DataFrame, i
 
     names = [*FEATURE_COLUMNS, *(name for name in OPTIONAL_FEATURES if name in inputs)]
     hourly = [name for name in names if name in (*CALENDAR_FEATURES, *WEATHER_FEATURES, "dew_temperature")]
+    if per_hour:
+        weather, names, hourly = weather.withColumns(dict(per_hour)), [*names, *per_hour], [*hourly, *per_hour]
     weather, profiles = weather.select(*WEATHER_KEY, *hourly), _narrowed(profiles, names)
 
     def with_profile(rows: DataFrame) -> DataFrame:
@@ -115,11 +123,16 @@ def attach_features(facts: DataFrame, profiles: DataFrame, weather: DataFrame, i
 
 
 def training_features(
-    readings: DataFrame, buildings: DataFrame, profiles: DataFrame, weather: DataFrame, inputs: Sequence[str] = ()
+    readings: DataFrame,
+    buildings: DataFrame,
+    profiles: DataFrame,
+    weather: DataFrame,
+    inputs: Sequence[str] = (),
+    per_hour: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """The features of those cleaned readings whose cleaned building and weather have no hole."""
     complete_profiles = profiles.join(buildings.dropna(), "building_id", "left_semi")
-    features = attach_features(readings.select(READING_COLUMNS), complete_profiles, weather.dropna(), inputs)
+    features = attach_features(readings.select(READING_COLUMNS), complete_profiles, weather.dropna(), inputs, per_hour)
     return features.where(F.col("hour").isNotNull())
 
 

@@ -40,19 +40,25 @@ def stored_profiles(store: Store, inputs: Sequence[str] = ()) -> DataFrame:
     return building_profiles(*map(store.read, sources), site_medians)
 
 
-def stored_features(store: Store, inputs: Sequence[str] = ()) -> DataFrame:
-    """The labelled feature table, with the optional features among ``inputs``, from the stored tables."""
+def stored_features(store: Store, inputs: Sequence[str] = (), scored_by: WeatherModel | None = None) -> DataFrame:
+    """The labelled feature table, with the optional features among ``inputs``, from the stored tables.
+
+    If the rows are to be ``scored_by`` a weather model, they get its hourly outputs along with their weather.
+    """
     readings, buildings, weather = map(store.read, ["clean_readings", "clean_buildings", "clean_weather"])
-    return training_features(readings, buildings, stored_profiles(store, inputs), weather, inputs)
+    per_hour = scored_by.hourly_outputs(weather) if scored_by else None
+    return training_features(readings, buildings, stored_profiles(store, inputs), weather, inputs, per_hour)
 
 
 def prepare_examples(store: Store, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
     """Store the examples that models learn from: a reading, its ``subset`` and the inputs."""
     inputs = settings.model.inputs
+    store.require("clean_readings")
     with scratch_scope(store.spark):
-        examples = usable_examples(stored_features(store, inputs))
-        if WEATHER_INPUT in inputs:
-            examples = with_weather_input(examples, WeatherModel.load(store))
+        weather_model = WeatherModel.load(store) if WEATHER_INPUT in inputs else None
+        examples = usable_examples(stored_features(store, inputs, weather_model))
+        if weather_model:
+            examples = with_weather_input(examples, weather_model)
         columns = dict.fromkeys([*READING_COLUMNS, "subset", *inputs])
         examples = with_subset(examples, settings.hold_out).select(*columns)
         # Folders by meter type cost a sort of all examples, which pays only for the several passes of a tree.
