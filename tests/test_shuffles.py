@@ -108,3 +108,12 @@ def test_the_daily_profile_keeps_neighbouring_days_together_and_divides_after_th
         assert "relative_reading" not in executed_plan(days).partition("Exchange hashpartitioning")[2]
         assert len(set(days.select(F.spark_partition_id()).collect())) == 1
         assert rows_of(days, "day_of_year", "relative_reading") == [(day, day / 2) for day in range(1, 11)]
+
+
+def test_weather_gaps_take_one_shuffle_and_no_sort(spark):
+    buildings = materialize(table(spark, "buildings", [{"building_id": 1, "site_id": 3}, {"building_id": 2}]))
+    present = [{"site_id": site, "ts": at("01-01")} for site in (3, 3, 4, None)]
+    gaps = weather.weather_gaps(some_readings(spark), buildings, materialize(table(spark, "weather_train", present)))
+    assert shuffles(gaps) == 1
+    assert "Sort" not in executed_plan(gaps)
+    assert rows_of(gaps) == [(None, at("01-01"), 1), (3, at("01-01 03:00"), 2)]
