@@ -36,6 +36,7 @@ SPLITS = pa.schema(
 FITTED = pa.schema(map(SPLITS.field, ("node", "input", "threshold", "gain", "left_mean", "right_mean")))
 # Binned points travel many to a row, so that a pass over them costs Spark hardly more than copying bytes.
 BLOCKS = pa.schema([("points", pa.binary())])
+TOTALLED_BLOCKS = pa.schema([*BLOCKS, ("total", pa.int64())])
 PLACED_BLOCKS = pa.schema([("node", pa.int64()), ("scale", pa.int64()), *BLOCKS])
 
 Batches = Iterator[pa.RecordBatch]
@@ -204,6 +205,13 @@ class SplitSearch:
         matrices = (list_matrix(rows.column(0)) for rows in batches if len(rows))
         return self.blocks(pa.record_batch(list(matrix.T.copy()), names) for matrix in matrices)
 
+    def totalled_blocks(self, batches: Batches) -> Batches:
+        """The :meth:`blocks_of_lists`, each with the ``total`` of its labels in the root's fixed point."""
+        for blocks in self.blocks_of_lists(batches):
+            points = self._points(blocks)
+            totals = np.add.reduceat(_in_fixed_point(points["total"], np.array([self.scale])), _block_starts(points))
+            yield pa.record_batch([blocks["points"], totals], TOTALLED_BLOCKS)
+
     def residuals(self, trees: Sequence[pa.Table], batches: Batches) -> Batches:
         """Blocks whose labels are what the outputs of these :data:`FITTED` trees leave unexplained."""
         routers = [Router.of(self._by_bins(splits), "mean", 0) for splits in trees]
@@ -421,8 +429,11 @@ def _add_points(sums: np.ndarray, cells: np.ndarray, points: np.ndarray, scales:
 
 
 def _as_blocks(points: np.ndarray) -> pa.RecordBatch:
-    starts = np.arange(0, len(points), max(1, _BLOCK_BYTES // points.itemsize))
-    return pa.record_batch([_as_binary(points, starts)], BLOCKS)
+    return pa.record_batch([_as_binary(points, _block_starts(points))], BLOCKS)
+
+
+def _block_starts(points: np.ndarray) -> np.ndarray:
+    return np.arange(0, len(points), max(1, _BLOCK_BYTES // points.itemsize))
 
 
 def _as_binary(points: np.ndarray, starts: np.ndarray) -> pa.Array:

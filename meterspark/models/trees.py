@@ -33,6 +33,7 @@ from meterspark.models.tree_splits import (
     SPLITS,
     SUMS,
     TOTAL_BITS,
+    TOTALLED_BLOCKS,
     Router,
     SplitSearch,
     by_side,
@@ -178,7 +179,9 @@ class Points:
         values = [value.alias(name) for name, value in zip(names, input_values(examples, inputs))]
         points = examples.select(*values, F.lit(1).alias("weight"), label.cast("double").alias("total"))
         extent = F.count("*"), F.max(F.abs("total"))
-        count, largest, different = points.agg(*extent, F.approx_count_distinct(F.xxhash64(*names))).first()
+        # Spark doesn't compile the argument of an approximate count, so the hash is taken before it.
+        hashed = points.select("total", F.xxhash64(*names).alias("hash"))
+        count, largest, different = hashed.agg(*extent, F.approx_count_distinct("hash")).first()
         with Scratch(examples.sparkSession) as unbinned:
             # Merging takes a shuffle. It pays if it halves the points, or may show that the tree fits after all.
             if 2 * different <= count or count // settings.min_leaf_rows > settings.max_leaves:
@@ -190,8 +193,9 @@ class Points:
             scale = math.frexp(largest)[1] + count.bit_length()
             search = SplitSearch(thresholds, scale, settings.min_leaf_rows, settings.max_depth)
             listed = points.select(F.array(*points.columns).alias("point"))
-            blocks = scratch.materialize(listed.mapInArrow(search.blocks_of_lists, from_arrow_schema(BLOCKS)))
-            return cls(blocks, search, count, _label_sum(points, scale))
+            blocks = scratch.materialize(listed.mapInArrow(search.totalled_blocks, from_arrow_schema(TOTALLED_BLOCKS)))
+            label_sum = math.ldexp(blocks.agg(F.sum("total")).first()[0], scale - TOTAL_BITS)
+            return cls(blocks.select(BLOCKS.names), search, count, label_sum)
 
 
 def shared_routers(trees: Sequence[Tree]) -> Broadcast:
@@ -267,15 +271,11 @@ def input_values(rows: DataFrame, inputs: Sequence[str]) -> list[Column]:
     return list(map(value_of, inputs))
 
 
-def _label_sum(points: DataFrame, scale: int) -> float:
-    """The sum of all labels, in the root's fixed point, so that it doesn't depend on the partitioning."""
-    unit = max(math.ldexp(1, scale - TOTAL_BITS), math.ulp(0))
-    return points.agg(F.sum(F.rint(F.col("total") / unit).cast("long"))).first()[0] * unit
-
-
 def _thresholds(values: DataFrame, count: int, settings: TreeSettings) -> list[np.ndarray]:
     draw = F.pmod(F.xxhash64(F.lit(settings.seed), *values.columns), F.lit(count))
-    sample = values.where(draw < THRESHOLD_SAMPLE).distinct().toArrow()
+    # Spark would copy the formula of every input into a filter, and so scale the columns anew for each component.
+    drawn = F.inline(F.when(draw < THRESHOLD_SAMPLE, F.array(F.struct(*values.columns))))
+    sample = values.select(drawn).distinct().toArrow()
     return [candidate_thresholds(column.to_numpy(), settings.max_bins) for column in sample.columns]
 
 

@@ -153,3 +153,26 @@ def test_a_large_tree_is_not_copied_into_each_worker(spark):
     assert len(pickle.dumps(shared_routers([tree]).value)) < 3 * leaves
     found = tree.with_output(spark.range(0, leaves, 7), ["id"], "output").toArrow()
     assert found["output"].to_pylist() == found["id"].to_pylist()
+
+
+def test_a_fit_reads_its_examples_three_times(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = spark.range(1000, numPartitions=2).mapInArrow(counted, "id long")
+    tree = Tree.fit(rows, ["id"], F.col("id") - 600, 1000, TreeSettings(max_depth=1))
+    assert read.value == 3000
+    assert (tree.mean, tree.splits["threshold"].to_pylist()) == (-100.5, [499.5])
+
+
+def test_drawing_thresholds_works_out_once_what_several_inputs_share(spark, monkeypatch):
+    scaled = spark.range(100).select(F.sqrt("id").alias("scaled"))
+    rows = scaled.select(*((F.col("scaled") * factor).alias(name) for factor, name in enumerate(INPUTS, 2)))
+    plans, to_arrow = [], type(rows).toArrow
+    monkeypatch.setattr(type(rows), "toArrow", lambda frame: plans.append(executed_plan(frame)) or to_arrow(frame))
+    Tree.fit(rows, INPUTS, F.col("a"), 100, TreeSettings(max_depth=0))
+    assert [plan.count("SQRT") for plan in plans] == [1]
