@@ -39,7 +39,7 @@ def backtest(
     MeterModels.fit(examples, training.model).save(store, training.model_name)
 
     later = later_readings(inputs["readings"], cutoff)
-    scored = Forecaster.load(store, training.model_name, weather_table="clean_weather").score(later)
+    scored = Forecaster.load(store, training.model_name, weather_table="clean_weather").score(later, dense=True)
     stored = store.write("backtest", scored.select(*READING_COLUMNS, "prediction"))
     publish_report(store, "backtest_errors", error_report(stored))
     return stored

@@ -50,13 +50,15 @@ class Forecaster:
         ]
         return cls(*run_together(store.spark, loads))
 
-    def score(self, requests: DataFrame) -> DataFrame:
+    def score(self, requests: DataFrame, dense: bool = False) -> DataFrame:
         """Add the features and a ``prediction`` to every row of a table or a stream.
 
         A row needs ``building_id``, ``meter`` and ``ts``. One that cannot be scored stays, with
-        a null prediction.
+        a null prediction. Requests are ``dense`` if they far outnumber the rows of weather. The weather
+        model is then asked once per site and time, which gives the same predictions.
         """
-        features = attach_features(requests, self.profiles, self.weather, self.models.preprocessing.inputs)
+        per_hour = self.weather_model.hourly_outputs(self.weather) if dense else None
+        features = attach_features(requests, self.profiles, self.weather, self.models.preprocessing.inputs, per_hour)
         return self.models.predict(with_weather_input(features, self.weather_model))
 
 
